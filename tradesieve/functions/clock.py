@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTES_PER_HOUR = 60
-MINUTES_PER_DAY = 24 * MINUTES_PER_HOUR
+
+_ORIGIN = datetime.min
 
 
 def utc_now() -> datetime:
@@ -33,33 +34,29 @@ def load_day() -> Column:
     return F.col("loaded_at").cast("date")
 
 
-def minutes(count: int | Column) -> Column:
+def minutes(count: int) -> Column:
     """An interval of ``count`` minutes."""
-    return F.expr("INTERVAL 1 MINUTE") * count
-
+    return F.expr(f"INTERVAL {count:d} MINUTES")
 
-def minute_number(time: Column) -> Column:
-    """Whole minutes from the start of 1970 to ``time``, rounded down."""
-    days = F.unix_date(time.cast("date")).cast("bigint")
-    return days * MINUTES_PER_DAY + F.hour(time) * MINUTES_PER_HOUR + F.minute(time)
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later``; the fraction is dropped."""
+    return (later - earlier).cast("bigint")
 
-def at_minute(number: Column) -> Column:
-    """The inverse of :func:`minute_number`."""
-    return moment(datetime(1970, 1, 1)) + minutes(number)
 
+def period_number(time: Column, length: int = MINUTES_PER_HOUR) -> Column:
+    """The running number of the clock period of ``length`` minutes that holds ``time``.
 
-def period_start(time: Column, length: int = MINUTES_PER_HOUR) -> Column:
-    """``time`` rounded down to a multiple of ``length`` minutes."""
-    number = minute_number(time)
-    return at_minute(number - F.pmod(number, F.lit(length)))
+    Grouping by this number and converting once per group is much cheaper than rounding each time.
+    """
+    return F.call_function("div", seconds_between(moment(_ORIGIN), time), F.lit(length * 60))
 
 
-def tick_at_or_after(time: Column, every: int = MINUTES_PER_HOUR) -> Column:
-    """``time`` rounded up to a multiple of ``every`` minutes."""
-    return period_start(time - F.expr("INTERVAL 1 MICROSECOND"), every) + minutes(every)
+def period_start(number: Column, length: int = MINUTES_PER_HOUR) -> Column:
+    """The time at which a numbered period begins."""
+    return moment(_ORIGIN) + minutes(length) * number
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``; the fraction is dropped."""
-    return (later - earlier).cast("bigint")
+def tick_number(time: Column, every: int = MINUTES_PER_HOUR) -> Column:
+    """The number of the first period that begins at or after ``time``."""
+    return period_number(time - F.expr("INTERVAL 1 MICROSECOND"), every) + 1

@@ -26,7 +26,7 @@ def _log_scale(value: Column) -> Column:
 def _measures() -> dict[str, Column]:
     return {
         "size": _log_scale(F.col("notional")),
-        "price": _log_scale(F.col("price") * 100),
+        "price": _log_scale(F.col("price") * 100.0),
         "term": _log_scale(F.datediff("maturity_date", "trade_date")),
     }
 

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesieve.functions.clock import MINUTES_PER_HOUR, minutes, moment, period_start
+from tradesieve.functions.clock import MINUTES_PER_HOUR, minutes, moment, period_number, period_start
+from tradesieve.session import checkpointed
 
 _SATURDAY = 5
 
@@ -16,14 +17,14 @@ def hourly_volumes(messages: DataFrame, train_before: datetime, until: datetime)
     Only sources that delivered before ``train_before`` are included.
     """
     hour = minutes(MINUTES_PER_HOUR)
-    counts = (
-        messages.where(F.col("source_system").isNotNull())
-        .groupBy("source_system", period_start(F.col("loaded_at")).alias("load_hour"))
+    counts = checkpointed(
+        messages.groupBy("source_system", period_number(F.col("loaded_at")).alias("load_hour"))
         .agg(F.count("*").alias("actual"))
+        .withColumn("load_hour", period_start(F.col("load_hour")))
     )
-    first_midnight = messages.agg(F.min("loaded_at").cast("date").cast("timestamp_ntz")).scalar()
+    first_midnight = counts.agg(F.min("load_hour").cast("date").cast("timestamp_ntz")).scalar()
     return (
-        counts.where(F.col("load_hour") < moment(train_before))
+        counts.where(F.col("source_system").isNotNull() & (F.col("load_hour") < moment(train_before)))
         .select("source_system")
         .distinct()
         .withColumn("start", first_midnight)

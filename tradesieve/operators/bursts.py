@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.clock import minutes, period_start
+from tradesieve.functions.clock import minutes, period_number
 
 DEFAULT_GAP_MINUTES = 30
 
@@ -43,7 +43,7 @@ def extend_bursts(known: DataFrame, messages: DataFrame, gap_minutes: int = DEFA
         "version AS lowest_version",
         "version AS highest_version",
     )
-    pieces = known.unionByName(_fuse(singles, period_start(F.col("first_event"), gap_minutes)))
+    pieces = known.unionByName(_fuse(singles, period_number(F.col("first_event"), gap_minutes)))
 
     trade = Window.partitionBy("trade_id").orderBy("first_event")
     reach = F.max("last_event").over(trade.rowsBetween(Window.unboundedPreceding, -1)) + minutes(gap_minutes)

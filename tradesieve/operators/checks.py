@@ -1,8 +1,12 @@
 """Data checks: invariants of whole tables, as opposed to the rules that judge single messages."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import Enum
 from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from tradesieve import schema
 from tradesieve.functions.measures import present, record
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.skew import annotate
+from tradesieve.session import small_table
 
 PASS = "PASS"
 FAIL = "FAIL"
@@ -18,22 +23,37 @@ FAIL = "FAIL"
 # The fields without which a message is incomplete.
 REQUIRED_FIELDS = ("trade_id", "version", "trade_date", "maturity_date", "notional", "currency", "counterparty")
 
+_CATALOGUE = schema.table_of(
+    number=schema.INTEGER, relation=schema.TEXT, check_name=schema.TEXT, column_name=schema.TEXT, counting=schema.TEXT
+)
+
+
+class Counting(Enum):
+    """What counts as one failure of a check."""
+
+    ROWS = "each offending row"
+    VALUES = "each distinct offending value"
+    REPEATED_VALUES = "each offending value that is on more than one row"
+
 
 @dataclass(frozen=True)
 class Check:
-    """A named test of one column.
-
-    ``offends`` marks the failing rows. Failures are counted by row, or by distinct value if
-    ``per_value``. If ``needs_occurrences``, ``offends`` may refer to :func:`occurrences`.
-    """
+    """A named test of one column. ``offends`` marks the rows that count against it."""
 
     name: str
     column: str
     offends: Callable[[], Column]
-    per_value: bool = False
-    needs_occurrences: bool = False
+    counting: Counting = Counting.ROWS
+
+
+class Subset(NamedTuple):
+    """A relation that is a part of ``rows``. All subsets of the same rows are checked in one scan."""
+
+    rows: DataFrame
+    condition: Column
 
 
+Relations = Mapping[str, DataFrame | Subset]
 Suite = Mapping[str, Sequence[Check]]
 
 
@@ -49,14 +69,12 @@ def not_null(column: str) -> Check:
 
 def unique(column: str) -> Check:
     """One failure per non-null value that is on more than one row."""
-    return Check(
-        "unique", column, lambda: F.col(column).isNotNull() & (F.col(occurrences(column)) > 1), needs_occurrences=True
-    )
+    return Check("unique", column, lambda: F.col(column).isNotNull(), Counting.REPEATED_VALUES)
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """One failure per distinct value outside ``values``. Null passes."""
-    return Check("accepted_values", column, lambda: ~F.col(column).isin(list(values)), per_value=True)
+    return Check("accepted_values", column, lambda: ~F.col(column).isin(list(values)), Counting.VALUES)
 
 
 def date_order(first: str, second: str) -> Check:
@@ -81,37 +99,55 @@ def standard_suite(rules: Rules = STANDARD_RULES) -> Suite:
     }
 
 
-def _count_failures(relation: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    def result(check: Check) -> Column:
-        offends = check.offends()
-        failures = F.count_distinct(F.when(offends, F.col(check.column))) if check.per_value else F.count_if(offends)
-        return record(relation=relation, check_name=check.name, column_name=check.column, failures=failures)
-
-    return rows.agg(F.array(*map(result, checks)).alias("results")).select(F.inline("results"))
+def _offence(number: int, check: Check, in_relation: Column) -> Column:
+    value = F.lit(None) if check.counting is Counting.ROWS else F.col(check.column)
+    return F.when(in_relation & check.offends(), record(number=number, value=value.cast("string")))
 
 
-def run_checks(relations: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+def run_checks(relations: Relations, suite: Suite) -> DataFrame:
     """One row per check with its number of ``failures`` and its ``status``. No check stops another.
 
-    All checks of a relation share one scan, except that each uniqueness check groups its own column.
+    Each table is scanned once for all its checks, and all offences are counted in one aggregation.
     """
-    counts = []
-    for relation, checks in suite.items():
-        rows = relations[relation]
-        if row_checks := [check for check in checks if not check.needs_occurrences]:
-            counts.append(_count_failures(relation, rows, row_checks))
+    offences, catalogue = defaultdict(list), []
+    for name, checks in suite.items():
+        relation = relations[name]
+        rows, condition = relation if isinstance(relation, Subset) else (relation, F.lit(True))
         for check in checks:
-            if check.needs_occurrences:
-                values = rows.groupBy(check.column).agg(F.count("*").alias(occurrences(check.column)))
-                counts.append(_count_failures(relation, values, [check]))
-    return reduce(DataFrame.union, counts).withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(FAIL))
+            offences[rows].append(_offence(len(catalogue), check, condition))
+            catalogue.append(dict(zip(_CATALOGUE.names, (len(catalogue), name, check.name, check.column, check.counting.name))))
+
+    tallies = {
+        Counting.ROWS: F.sum("count"),
+        Counting.VALUES: F.count("*"),
+        Counting.REPEATED_VALUES: F.count_if(F.col("count") > 1),
+    }
+    counted = (
+        reduce(DataFrame.union, (rows.select(F.inline(present(found))) for rows, found in offences.items()))
+        .groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(*(tally.alias(counting.name) for counting, tally in tallies.items()))
+    )
+    failures = F.coalesce(*(F.when(F.col("counting") == way.name, F.col(way.name)) for way in Counting), F.lit(0))
+    return (
+        small_table(counted.sparkSession, catalogue, _CATALOGUE)
+        .join(counted, "number", "left")
+        .select("relation", "check_name", "column_name", failures.alias("failures"))
+        .withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(FAIL))
+    )
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per row and check that it fails, with ``check_name`` and ``column_name`` in front."""
+    """One row per row and check that it fails, with ``check_name`` and ``column_name`` in front.
+
+    A uniqueness check also adds the column named by :func:`occurrences`.
+    """
+    fails = {}
     for check in checks:
-        if check.needs_occurrences:
-            rows = annotate(rows, [check.column], **{occurrences(check.column): F.count(check.column)})
-    failed = present(F.when(check.offends(), record(check_name=check.name, column_name=check.column)) for check in checks)
-    fails_any = reduce(Column.__or__, (check.offends() for check in checks))
-    return rows.where(fails_any).select(F.inline(failed), "*")
+        fails[check] = check.offends()
+        if check.counting is Counting.REPEATED_VALUES:
+            rows = annotate(rows, [check.column], **{occurrences(check.column): F.count_if(check.offends())})
+            fails[check] &= F.col(occurrences(check.column)) > 1
+    failed = present(F.when(fails[check], record(check_name=check.name, column_name=check.column)) for check in checks)
+    return rows.where(reduce(or_, fails.values())).select(F.inline(failed), "*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradesieve import schema
 from tradesieve.functions.precedence import newest_first, strongest_first, unnumbered
 from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, is_sound
-from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, shard, sum_of
+from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, shard, shard_count, sum_of
 
 
 def strongest(messages: DataFrame, *keys: Column | str) -> DataFrame:
@@ -44,6 +44,11 @@ def disposition(max_version: Column, wins: Column, rules: Rules) -> Column:
     )
 
 
+def is_valid() -> Column:
+    """Whether a classified message belongs in the valid table."""
+    return F.col("disposition") == schema.VALID_CURRENT
+
+
 def is_rejected() -> Column:
     """Whether a classified message belongs in the rejection log. Superseded ones do not."""
     return F.col("disposition").startswith(schema.REJECTED_PREFIX)
@@ -97,15 +102,15 @@ def _spread_standing(messages: DataFrame) -> DataFrame:
     """
     topped = SpreadGroups(["trade_id"]).annotate(messages, max_version=F.max("version"))
     lower = F.coalesce(F.col("version") < F.col("max_version"), F.lit(False))
-    contenders = (
-        topped.where(~lower)
-        .withColumn("_heat", shard(messages))
-        .withColumn("wins", _opens_version(_by_strength("trade_id", "_heat")))
-        .withColumn("_heat", F.when(~F.col("wins"), F.col("_heat")))
-        .withColumn("wins", F.col("wins") & _opens_version(_by_strength("trade_id", "_heat")))
-        .drop("_heat")
-    )
-    return topped.where(lower).withColumn("wins", F.lit(False)).unionByName(contenders)
+    contenders = topped.where(~lower).withColumns({"wins": F.lit(True), "_heat": shard(messages)})
+    finalists = _compete(contenders).withColumn("_heat", F.when(~F.col("wins"), F.col("_heat")))
+    return topped.where(lower).withColumn("wins", F.lit(False)).unionByName(_compete(finalists).drop("_heat"))
+
+
+def _compete(contenders: DataFrame) -> DataFrame:
+    """Leave one winner per version and heat. Copies compress so well that Spark would merge the tasks if it could."""
+    heats = contenders.repartition(shard_count(contenders), "trade_id", "_heat")
+    return heats.withColumn("wins", F.col("wins") & _opens_version(_by_strength("trade_id", "_heat")))
 
 
 def rank_versions(messages: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:

@@ -9,12 +9,15 @@ component analysis", 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradesieve.functions.measures import record
 from tradesieve.operators.skew import HotKeys
-from tradesieve.session import checkpointed
+from tradesieve.session import checkpointed, written
 
 
-def _reversed(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    node, other = F.col("node"), F.col("other")
+    directions = F.array(record(node=node, other=other), record(node=other, other=node))
+    return links.where(node != other).select(F.inline(directions)).distinct()
 
 
 def _choose_hubs(edges: DataFrame, seed: int) -> DataFrame:
@@ -35,13 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node that is linked only to itself gets no row.
     """
-    links = links.select("node", "other").where(F.col("node") != F.col("other"))
-    edges = checkpointed(links.unionByName(_reversed(links)).distinct())
+    edges = written(_both_ways(links))
     passes = []
     while not edges.isEmpty():
         hot = HotKeys.find(edges, ["node"])
         hubs = checkpointed(_choose_hubs(edges, seed=len(passes)))
-        edges = checkpointed(_contract(edges, hubs, hot))
+        edges = written(_contract(edges, hubs, hot))
         passes.append((hubs, hot))
 
     components = edges.withColumnRenamed("other", "component")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradesieve import schema
 from tradesieve.functions.clock import day_of, moment
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.classification import current_messages, is_rejected
-from tradesieve.operators.skew import join_by_key
+from tradesieve.operators.classification import current_messages, is_rejected, is_valid
+from tradesieve.operators.skew import KeySet
 
 
 def has_matured(run_time: datetime) -> Column:
@@ -17,11 +17,15 @@ def has_matured(run_time: datetime) -> Column:
     return F.col("maturity_date") < day_of(run_time)
 
 
+def trade_status(run_time: datetime) -> Column:
+    """``EXPIRED`` for a trade that has matured, else ``ACTIVE``, also if it has no maturity."""
+    return F.when(has_matured(run_time), schema.EXPIRED).otherwise(schema.ACTIVE)
+
+
 def as_trades(messages: DataFrame, run_time: datetime) -> DataFrame:
     """Give messages the columns of the valid table, as a run at ``run_time`` writes them."""
-    status = F.when(has_matured(run_time), schema.EXPIRED).otherwise(schema.ACTIVE)
     return messages.withColumnRenamed("status", "booking_status").withColumns(
-        {"trade_status": status, "processed_at": moment(run_time)}
+        {"trade_status": trade_status(run_time), "processed_at": moment(run_time)}
     )
 
 
@@ -37,7 +41,7 @@ def valid_trades(messages: DataFrame, run_time: datetime, rules: Rules = STANDAR
 
 def accepted_trades(classified: DataFrame, run_time: datetime) -> DataFrame:
     """:func:`valid_trades` for messages that are already classified."""
-    return as_trades(classified.where(F.col("disposition") == schema.VALID_CURRENT).drop("disposition"), run_time)
+    return as_trades(classified.where(is_valid()).drop("disposition"), run_time)
 
 
 def active_trades(trades: DataFrame) -> DataFrame:
@@ -60,10 +64,11 @@ def not_yet_logged(entries: DataFrame, log: DataFrame) -> DataFrame:
     """The ``entries`` whose trade, version and file match no row of ``log``.
 
     Entries are not compared with each other. Null equals nothing, so an entry without a trade id or
-    version always passes.
+    version always passes. If the entries are few, the log is only scanned, however long it has grown.
     """
-    logged = log.select(*schema.LOG_KEY).dropna().distinct()
-    return join_by_key(entries, logged, schema.LOG_KEY, "left_anti")
+    keys = KeySet(entries, *schema.LOG_KEY)
+    logged = log.select(*schema.LOG_KEY).dropna()
+    return keys.attach(entries, (keys.pick(logged) if keys.is_small else logged).distinct(), "left_anti")
 
 
 def is_due_to_expire(run_time: datetime) -> Column:

@@ -15,7 +15,7 @@ from tradesieve.functions.clock import load_day
 from tradesieve.functions.measures import record
 from tradesieve.functions.precedence import has_full_key, packed
 from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, first_fault
-from tradesieve.operators.classification import is_rejected, strongest
+from tradesieve.operators.classification import is_rejected, is_valid, strongest
 from tradesieve.operators.facts import as_log_entries
 from tradesieve.operators.skew import Groups, HotKeys, by_group
 from tradesieve.operators.versions import leadership_periods, overtaken_messages
@@ -26,13 +26,15 @@ def run_days(messages: DataFrame) -> DataFrame:
     return messages.select(load_day().alias("load_day")).distinct()
 
 
-def _each_run_day(spans: DataFrame, days: DataFrame) -> DataFrame:
-    """Repeat each span for every ``load_day`` from its ``first_day`` up to, not including, its ``end_day``."""
-    calendar = days.agg(F.collect_list("load_day")).scalar()
-    covered = F.filter(
-        "_calendar", lambda day: (day >= F.col("first_day")) & F.coalesce(day < F.col("end_day"), F.lit(True))
-    )
-    return spans.withColumn("_calendar", calendar).withColumn("load_day", F.explode(covered)).drop("_calendar")
+def _calendar(days: DataFrame) -> Column:
+    return days.agg(F.collect_list("load_day")).scalar()
+
+
+def _each_covered_day(spans: DataFrame, candidates: Column) -> DataFrame:
+    """Repeat each span for the ``candidates`` from its ``first_day`` up to, not including, its ``end_day``."""
+    first, end = F.col("first_day"), F.col("end_day")
+    covered = F.filter("_days", lambda day: (day >= first) & (end.isNull() | (day < end)))
+    return spans.withColumn("_days", candidates).withColumn("load_day", F.explode(covered)).drop("_days")
 
 
 def leader_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -46,14 +48,14 @@ def leader_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
 
 def valid_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The span of days on which each message was ``VALID_CURRENT``."""
-    return leader_spans(messages, rules).where(F.col("disposition") == schema.VALID_CURRENT)
+    return leader_spans(messages, rules).where(is_valid())
 
 
-def rejection_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The spans of days on which each message was rejected.
+def disposition_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The spans of days on which each message was valid or rejected.
 
-    There are two at most: for its content while it leads, and as a lower version for good once a
-    higher one has landed.
+    There are two at most: it is judged by its content while it leads, and is a lower version for good
+    once a higher one has landed.
     """
     lower = overtaken_messages(messages).select(
         *messages.columns,
@@ -61,31 +63,38 @@ def rejection_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
         F.lit(None).cast("date").alias("end_day"),
         F.lit(schema.LOWER_VERSION).alias("disposition"),
     )
-    return lower.unionByName(leader_spans(messages, rules).where(is_rejected()))
+    return lower.unionByName(leader_spans(messages, rules))
 
 
-def logging_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The spans of days on which each message was written to the log.
+def written_spans(
+    messages: DataFrame, columns: Sequence[str], rules: Rules = STANDARD_RULES, log_only: bool = False
+) -> DataFrame:
+    """The spans of days on which each message was written to the valid table or the log, with its ``columns``.
 
     A key is logged only by the first run that rejects any of its messages. A message without a full
     key matches no stored entry, so every run that rejects it logs it again.
     """
+    logged_once = is_rejected() & has_full_key()
 
-    def with_first_run(spans: DataFrame, keys: Groups) -> DataFrame:
-        return keys.annotate(spans, _first_run=F.min("first_day"))
+    def with_first_run(rows: DataFrame, keys: Groups) -> DataFrame:
+        return keys.annotate(rows, _first_run=F.min(F.when(logged_once, F.col("first_day"))))
 
+    spans = disposition_spans(messages, rules).select(*columns, "disposition", "first_day", "end_day")
+    if log_only:
+        spans = spans.where(is_rejected())
     return (
         HotKeys.find(messages, schema.LOG_KEY)
-        .by_group(rejection_spans(messages, rules), with_first_run)
-        .where(~has_full_key() | (F.col("first_day") == F.col("_first_run")))
-        .withColumn("end_day", F.when(has_full_key(), F.date_add("first_day", 1)).otherwise(F.col("end_day")))
+        .by_group(spans, with_first_run, costly=True)
+        .where(~logged_once | (F.col("first_day") == F.col("_first_run")))
+        .withColumn("end_day", F.when(logged_once, F.date_add("first_day", 1)).otherwise(F.col("end_day")))
         .drop("_first_run")
     )
 
 
 def replayed_log(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The rejection log that daily runs would have built, each entry stamped with its run's midnight."""
-    entries = _each_run_day(logging_spans(messages, rules), run_days(messages))
+    candidates = F.when(has_full_key(), F.array("first_day")).otherwise(_calendar(run_days(messages)))
+    entries = _each_covered_day(written_spans(messages, messages.columns, rules, log_only=True), candidates)
     return as_log_entries(entries, F.date_add("load_day", 1).cast("timestamp_ntz"))
 
 
@@ -106,7 +115,7 @@ def daily_totals(spans: DataFrame, days: DataFrame, by: Sequence[str], **amounts
         .withColumns({name: F.sum(name).over(timeline) for name in amounts})
         .withColumn("end_day", F.lead("first_day").over(timeline))
     )
-    return _each_run_day(levels, days).select("load_day", *by, *amounts)
+    return _each_covered_day(levels, _calendar(days)).select("load_day", *by, *amounts)
 
 
 def log_discrepancies(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -116,7 +125,8 @@ def log_discrepancies(messages: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
     """
     still_rejected = F.col("end_day").isNull()
     keys = (
-        rejection_spans(messages.where(has_full_key()), rules)
+        disposition_spans(messages.where(has_full_key()), rules)
+        .where(is_rejected())
         .groupBy(*schema.LOG_KEY, "first_day", "disposition")
         .agg(F.count("*").alias("rejected"), F.count_if(still_rejected).alias("rejected_now"))
         .groupBy(*schema.LOG_KEY)

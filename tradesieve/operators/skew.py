@@ -159,13 +159,16 @@ class HotKeys:
             return cls(keys, None)
         return cls(keys, F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in heaviest)})"))
 
-    def by_group(self, rows: DataFrame, work: GroupWork) -> DataFrame:
+    def by_group(self, rows: DataFrame, work: GroupWork, costly: bool = False) -> DataFrame:
         """Run ``work`` on the ordinary rows and on the hot ones, each with the fitting :class:`Groups`.
 
-        Ordinary rows arrive partitioned by key, so all steps of ``work`` share that one shuffle.
+        Ordinary rows arrive partitioned by key, so all steps of ``work`` share that one shuffle. With
+        hot keys ``rows`` is read several times; if that is ``costly``, it is checkpointed first.
         """
         if self.test is None:
             return work(rows.repartition(*self.keys), Groups(self.keys))
+        if costly:
+            rows = checkpointed(rows)
         ordinary = work(rows.where(~self.test).repartition(*self.keys), Groups(self.keys))
         return ordinary.unionByName(work(rows.where(self.test), SpreadGroups(self.keys)))
 
@@ -198,24 +201,24 @@ def join_by_key(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
 
 
 class KeySet:
-    """The distinct values of a text column, for picking their rows out of much larger tables.
+    """The distinct ``keys`` of some rows, for finding their matches in much larger tables.
 
-    The set is measured once. A small one is broadcast, so the large table is scanned but not
-    shuffled; a larger one takes a salted shuffle join.
+    Its size is bounded once, by that of the key columns with repeats. A small set is broadcast, so the
+    large table is scanned but not shuffled; a larger one takes a salted shuffle join.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key = key
-        self._values = rows.select(key).distinct()
-        row_bytes = F.coalesce(F.octet_length(key), F.lit(0)) + _ROW_OVERHEAD_BYTES
-        self._bytes = self._values.agg(F.sum(row_bytes)).first()[0] or 0
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._keys = keys
+        self._values = rows.select(*keys).distinct()
+        self._bytes = rows.agg(F.sum(F.octet_length(F.concat_ws(" ", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        self.is_small = self._bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def __bool__(self) -> bool:
         return self._bytes > 0
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose key is in the set. Null is a key like any other."""
-        return self.attach(rows, self._values, "left_semi")
+        """The ``rows`` whose key is in the set. Null is a value like any other."""
+        return self.attach(rows, self._values, "left_semi") if self else rows.where("false")
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column ``name`` that says whether a row's key is in the set."""
@@ -223,6 +226,6 @@ class KeySet:
 
     def attach(self, rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``summary`` with at most one row, of a few numbers, per key of the set."""
-        if self._bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-            return join_null_safe(rows, F.broadcast(summary), [self._key], how)
-        return join_by_key(rows, summary, [self._key], how)
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(summary), self._keys, how)
+        return join_by_key(rows, summary, self._keys, how)

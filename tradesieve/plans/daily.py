@@ -6,13 +6,12 @@ from datetime import datetime
 
 from tradesieve.errors import Outcome
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.checks import standard_suite
 from tradesieve.operators.classification import classify
 from tradesieve.plans.expiry import expire_trades
 from tradesieve.plans.load import LoadResult, load_files
-from tradesieve.plans.marts import stage_landed, stored_relations, write_facts
-from tradesieve.plans.quality import CheckReport, candidate_relations, check
-from tradesieve.session import cached
+from tradesieve.plans.marts import stage_landed, write_facts
+from tradesieve.plans.quality import CheckReport, check_candidate, check_stored
+from tradesieve.session import cached, small_table
 from tradesieve.sources.dropfolder import ENDINGS
 from tradesieve.sources.store import Store
 
@@ -42,22 +41,33 @@ def run_daily(
     """Bring ``store`` up to date with ``drop_folder``.
 
     Bad data does not stop the run: good files are landed and both fact tables written, and the
-    problems are returned at the end. Failed checks only skip the expiry step, or with ``gate`` keep
+    run is recorded and returned as failed at the end. Failed checks only skip the expiry step, or with ``gate`` keep
     the fact tables as they were. With ``strict``, an unreadable value fails the run at once.
 
     To restart a stopped run, call it again with the same ``run_time``.
     """
     load = load_files(store, drop_folder, run_time, endings)
-    messages = stage_landed(store, strict)
-    suite = standard_suite(rules)
-    with cached(classify(messages, rules)) as classified:
+    with cached(classify(stage_landed(store, strict), rules)) as classified:
         if gate:
-            checks = check(store, candidate_relations(messages, classified, run_time), suite, run_time)
+            checks = check_candidate(store, classified, run_time, rules)
             if checks.succeeded:
                 write_facts(store, classified, run_time)
         else:
             write_facts(store, classified, run_time)
-            checks = check(store, stored_relations(store, classified), suite, run_time)
+            checks = check_stored(store, classified, run_time, rules)
     if checks.succeeded:
         expire_trades(store, run_time)
-    return DailyRun(load, checks)
+    run = DailyRun(load, checks)
+    _record(store, run, run_time)
+    return run
+
+
+def _record(store: Store, run: DailyRun, run_time: datetime) -> None:
+    entry = {
+        "run_time": run_time,
+        "status": "SUCCEEDED" if run.succeeded else "FAILED",
+        "files_loaded": run.load.files_loaded,
+        "rows_loaded": run.load.rows_loaded,
+        "problems": "\n".join(run.problems),
+    }
+    store.run_history.append(small_table(store.spark, [entry], store.run_history.schema))

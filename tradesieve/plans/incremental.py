@@ -1,5 +1,12 @@
-"""Updating the fact tables from new messages, without classifying or rewriting untouched trades."""
+"""Updating the fact tables from new messages, without classifying or rewriting untouched trades.
 
+New messages only have to compete with the stored leaders of their trades, valid or not. The older
+messages matter once more, when a higher version overtakes theirs and they must be logged. So each
+message is shuffled a fixed number of times in its life, even on a trade that every run touches.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,64 +15,82 @@ from pyspark.sql import functions as F
 from tradesieve import schema
 from tradesieve.functions.clock import moment
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.classification import classify, is_leader
-from tradesieve.operators.facts import as_messages, as_trades, not_yet_logged, rejected_trades
+from tradesieve.operators.classification import classify, is_leader, is_rejected, is_valid
+from tradesieve.operators.facts import as_messages, as_trades
 from tradesieve.operators.skew import KeySet
 from tradesieve.plans.expiry import expire_trades
+from tradesieve.plans.marts import log_rejections
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
-from tradesieve.sources.tables import Step
+from tradesieve.sources.tables import Step, Table
 
 _HIGH_WATER_MARK = "loaded through"
 
 
+def known_leaders(store: Store) -> Table:
+    """The leaders among all messages that :func:`run_increment` has taken in."""
+    return store.table("leaders", schema.MESSAGE, ["trade_id"])
+
+
 def high_water_mark(store: Store) -> datetime | None:
-    """The newest load time that :func:`run_increment` has taken into the valid table."""
-    mark = store.valid_trades.progress(_HIGH_WATER_MARK)
+    """The newest load time that :func:`run_increment` has taken in."""
+    mark = known_leaders(store).progress(_HIGH_WATER_MARK)
     return datetime.fromisoformat(mark) if mark else None
 
 
 def run_increment(store: Store, history: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
-    """Take in the messages of ``history`` loaded after the high-water mark, then expire matured trades.
+    """Expire matured trades and take in the messages of ``history`` loaded after the high-water mark.
 
-    The touched trades are classified again from their whole history, so the table always has the
-    trades of a full rebuild. Load times must not go backwards between runs. The mark is stored with
-    the last write, so a stopped run is simply done again.
+    The valid table then has the trades of a full rebuild. Load times must not go backwards between
+    runs. The mark is stored with the last write, so a stopped run is simply done again.
     """
-    mark = high_water_mark(store)
-    fresh = history.where(F.col("loaded_at") > moment(mark)) if mark else history
-    if newest := fresh.agg(F.max("loaded_at")).first()[0]:
-        touched = KeySet(fresh, "trade_id")
-        _update_trades(store, touched, touched.pick(history), run_time, rules, Step(_HIGH_WATER_MARK, newest.isoformat()))
     expire_trades(store, run_time)
+    mark = high_water_mark(store)
+    is_fresh = F.col("loaded_at") > moment(mark) if mark else F.lit(True)
+    newest = history.where(is_fresh).agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return
+    known, step = known_leaders(store), Step(_HIGH_WATER_MARK, newest.isoformat())
+    with judged_against(known, history.where(is_fresh), rules) as classified:
+        log_new_rejections(store, classified, history.where(~is_fresh), run_time, step)
+        _upsert_trades(store, classified, run_time, step)
+        known.upsert(classified.where(is_leader()), step=step)
+
+
+@contextmanager
+def judged_against(known: Table, fresh: DataFrame, rules: Rules) -> Iterator[DataFrame]:
+    """Classify ``fresh`` messages with the ``known`` leaders of their trades; ``is_fresh`` tells them apart."""
+    with cached(known.look_up(KeySet(fresh, "trade_id").pick)) as leaders:
+        contenders = leaders.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+        with cached(classify(contenders, rules)) as classified:
+            yield classified
+
+
+def log_new_rejections(store: Store, classified: DataFrame, earlier: DataFrame, run_time: datetime, step: Step) -> None:
+    """Log the fresh rejections of :func:`judged_against`, and the ``earlier`` messages it finds overtaken."""
+    dethroned = classified.where(~F.col("is_fresh") & (F.col("disposition") == schema.LOWER_VERSION))
+    overtaken = KeySet(dethroned, "trade_id", "version").pick(earlier).withColumn("disposition", F.lit(schema.LOWER_VERSION))
+    fresh = classified.where(F.col("is_fresh") & is_rejected()).drop("is_fresh")
+    with cached(fresh.unionByName(overtaken)) as rejected:
+        log_rejections(store, rejected, run_time, step)
 
 
 def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
     """Upsert ``batch`` into the valid table, comparing it with that table instead of with the history.
 
-    This needs no history, but the table forgets a trade that an invalid message has deleted, so a
-    stale message can bring it back. ``run_time`` identifies the batch: a restart must reuse it, and
-    the next batch needs a later one.
+    This needs no other state, but the table forgets a trade that an invalid message has deleted, so
+    a stale message can bring it back. Rejections are logged first, because the upsert forgets the
+    stored rows that lose. ``run_time`` identifies the batch: a restart must reuse it, and the next
+    batch needs a later one.
     """
-    if touched := KeySet(batch, "trade_id"):
-        contenders = as_messages(touched.pick(store.valid_trades.read())).unionByName(batch)
-        _update_trades(store, touched, contenders, run_time, rules, Step("merge", run_time.isoformat()))
     expire_trades(store, run_time)
+    if touched := KeySet(batch, "trade_id"):
+        step = Step("merge", run_time.isoformat())
+        stored = as_messages(store.valid_trades.look_up(touched.pick))
+        with cached(stored), cached(classify(stored.unionByName(batch), rules)) as classified:
+            log_rejections(store, classified, run_time, step)
+            _upsert_trades(store, classified, run_time, step)
 
 
-def _update_trades(
-    store: Store, touched: KeySet, contenders: DataFrame, run_time: datetime, rules: Rules, step: Step
-) -> None:
-    """Log first: the upsert forgets the stored rows that this update turns into rejections."""
-    with cached(classify(contenders, rules)) as classified:
-        log_touched(store, touched, classified, run_time, step)
-        changes = as_trades(classified.where(is_leader()), run_time)
-        store.valid_trades.upsert(changes, keep=F.col("disposition") == schema.VALID_CURRENT, step=step)
-
-
-def log_touched(store: Store, touched: KeySet, classified: DataFrame, run_time: datetime, step: Step) -> None:
-    """Append the new rejections of the ``touched`` trades, looking only at those trades' log entries."""
-    entries = rejected_trades(classified, run_time)
-    if store.rejections.version:
-        entries = not_yet_logged(entries, touched.pick(store.ever_logged()))
-    store.rejections.append(entries, step)
+def _upsert_trades(store: Store, classified: DataFrame, run_time: datetime, step: Step) -> None:
+    store.valid_trades.upsert(as_trades(classified.where(is_leader()), run_time), keep=is_valid(), step=step)

@@ -19,7 +19,7 @@ from tradesieve.functions.clock import moment
 from tradesieve.functions.payload import is_blank
 from tradesieve.operators.files import file_outcomes, number_scanned, salvage_verdicts, tally_scanned
 from tradesieve.session import checkpointed, small_table
-from tradesieve.sources.dropfolder import ENDINGS, DropFolder, write_json_lines
+from tradesieve.sources.dropfolder import ENDINGS, DropFolder, is_one_of, write_json_lines
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 
@@ -65,28 +65,27 @@ def load_files(store: Store, path: str, loaded_at: datetime, endings: Sequence[s
     listed = folder.names()
     result = LoadResult()
     for start in range(0, len(listed), FILES_PER_PORTION):
-        portion = _named(store, listed[start : start + FILES_PER_PORTION])
-        if names := [row.file_name for row in untried(store, portion).collect()]:
-            tallied = _named(store, names).join(tally_scanned(folder.lines(names)), "file_name", "left")
-            result += settle(store, file_outcomes(tallied), folder.lines, loaded_at)
+        if names := untried(store, listed[start : start + FILES_PER_PORTION]):
+            result += settle(store, names, folder.lines, loaded_at)
     return result
 
 
-def _named(store: Store, names: Sequence[str]) -> DataFrame:
-    return small_table(store.spark, [{"file_name": name} for name in names], schema.table_of(file_name=schema.TEXT))
+def _recorded(store: Store, names: Sequence[str], *statuses: str) -> set[str]:
+    history = store.load_history.read().where(F.col("status").isin(*statuses) & is_one_of("file_name", names))
+    return {row.file_name for row in history.select("file_name").collect()}
 
 
-def untried(store: Store, files: DataFrame) -> DataFrame:
-    """The ``files`` that no load has landed or quarantined yet."""
-    settled = store.load_history.read().where(F.col("status").isin(schema.LOADED, schema.QUARANTINED))
-    return files.join(settled, "file_name", "left_anti")
+def untried(store: Store, names: Sequence[str]) -> list[str]:
+    """Those of a portion of file ``names`` that no load has landed or quarantined yet."""
+    return sorted(set(names) - _recorded(store, names, schema.LOADED, schema.QUARANTINED))
 
 
 def settle(
-    store: Store, outcomes: DataFrame, lines_of: Callable[[Sequence[str]], DataFrame], loaded_at: datetime
+    store: Store, names: Sequence[str], lines_of: Callable[[Sequence[str]], DataFrame], loaded_at: datetime
 ) -> LoadResult:
-    """Act on the ``outcomes`` of one bounded portion of files. Lines go from file to table unshuffled."""
-    files = outcomes.toArrow().to_pylist()
+    """Judge a portion of files in one scan and land the sound ones in a second. No line is shuffled."""
+    listing = small_table(store.spark, [{"file_name": name} for name in names], schema.table_of(file_name=schema.TEXT))
+    files = file_outcomes(listing.join(tally_scanned(lines_of(names)), "file_name", "left")).toArrow().to_pylist()
     sound = {file["file_name"]: file["rows_loaded"] for file in files if file["status"] == schema.LOADED}
     quarantined = sorted(file["file_name"] for file in files if file["status"] == schema.QUARANTINED)
     result = LoadResult(len(sound), sum(sound.values()), tuple(quarantined))
@@ -141,7 +140,5 @@ def write_salvage(lines: DataFrame, outcomes: DataFrame, target: str) -> DataFra
 def salvage_quarantined(store: Store, drop_folder: str, target: str) -> DataFrame:
     """:func:`write_salvage` for the files that ``store`` has quarantined and that still lie in the folder."""
     folder = DropFolder(store.spark, drop_folder)
-    quarantined = store.load_history.read().where(F.col("status") == schema.QUARANTINED)
-    still_there = _named(store, folder.names()).join(quarantined, "file_name", "left_semi")
-    lines = number_scanned(folder.lines([row.file_name for row in still_there.collect()]))
-    return write_salvage(lines, quarantined, target)
+    lines = number_scanned(folder.lines(_recorded(store, folder.names(), schema.QUARANTINED)))
+    return write_salvage(lines, store.load_history.read(), target)

@@ -9,7 +9,7 @@ from tradesieve.operators.classification import classify
 from tradesieve.operators.facts import accepted_trades, not_yet_logged, rejected_trades, valid_trades
 from tradesieve.operators.replay import replayed_log
 from tradesieve.operators.staging import stage
-from tradesieve.session import cached
+from tradesieve.session import across_cores, cached
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 
@@ -28,7 +28,7 @@ def stage_landed(store: Store, strict: bool = False) -> DataFrame:
     """Type the rows landed since the last call and return all messages. Old JSON is never parsed again."""
     staged, landed = store.messages.progress(_STAGED_THROUGH) or 0, store.landing.version
     if staged < landed:
-        fresh = store.landing.appended(staged, landed)
+        fresh = across_cores(store.landing.appended(staged, landed))
         store.messages.append(stage(fresh, strict=strict), Step(_STAGED_THROUGH, landed))
     return store.messages.read()
 
@@ -38,13 +38,13 @@ def rebuild_valid_trades(store: Store, messages: DataFrame, run_time: datetime,
     store.valid_trades.replace(valid_trades(messages, run_time, rules))
 
 
-def log_rejections(store: Store, classified: DataFrame, run_time: datetime, job: str = "build") -> None:
+def log_rejections(store: Store, classified: DataFrame, run_time: datetime, step: Step | None = None) -> None:
     """Append the rejected messages that neither the log nor its archive holds.
 
-    A ``job`` writes once per run time. A restart therefore does not repeat the entries without a
-    full key, which no comparison with the log could recognise.
+    This happens once per ``step``, by default once per run time. A restart therefore does not repeat
+    the entries without a full key, which no comparison with the log could recognise.
     """
-    step = Step(job, run_time.isoformat())
+    step = step or Step("build", run_time.isoformat())
     if store.rejections.has_done(step):
         return
     entries = rejected_trades(classified, run_time)
@@ -69,10 +69,8 @@ def stored_relations(store: Store, classified: DataFrame) -> dict[str, DataFrame
     }
 
 
-def register_views(store: Store, classified: DataFrame | None = None) -> None:
+def register_views(store: Store, classified: DataFrame) -> None:
     """Offer the store's relations, as they are now, to ``spark.sql`` under the names in ``VIEWS``."""
-    if classified is None:
-        classified = classify(store.messages.read())
     for relation, rows in stored_relations(store, classified).items():
         rows.createOrReplaceTempView(VIEWS[relation])
 

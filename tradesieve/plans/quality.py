@@ -1,7 +1,6 @@
 """Running the data checks, and publishing a valid table only if it passes them."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -15,9 +14,10 @@ from tradesieve import schema
 from tradesieve.errors import Outcome
 from tradesieve.functions.clock import moment
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.checks import REQUIRED_FIELDS, Suite, run_checks, standard_suite
-from tradesieve.operators.classification import classify
-from tradesieve.operators.facts import accepted_trades, rejected_trades
+from tradesieve.operators.checks import REQUIRED_FIELDS, Relations, Subset, Suite, run_checks, standard_suite
+from tradesieve.operators.classification import classify, is_rejected, is_valid
+from tradesieve.operators.facts import accepted_trades, trade_status
+from tradesieve.plans.marts import stored_relations
 from tradesieve.session import cached, small_table
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Table
@@ -49,7 +49,7 @@ class Publication(Outcome):
         return self.checks.problems
 
 
-def check(store: Store, relations: Mapping[str, DataFrame], suite: Suite, run_time: datetime) -> CheckReport:
+def check(store: Store, relations: Relations, suite: Suite, run_time: datetime) -> CheckReport:
     """Run every check of ``suite`` and add the results to the store's check history."""
     report = CheckReport(run_checks(relations, suite).toArrow().to_pylist())
     results = small_table(store.spark, report.results, schema.CHECK_RESULT).coalesce(1)
@@ -59,30 +59,30 @@ def check(store: Store, relations: Mapping[str, DataFrame], suite: Suite, run_ti
     return report
 
 
-def candidate_relations(messages: DataFrame, classified: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
-    """The four relations that a build would give, none of them stored yet."""
-    return {
-        "staged": messages,
-        "classified": classified,
-        "valid": accepted_trades(classified, run_time),
-        "rejected": rejected_trades(classified, run_time),
-    }
+def check_stored(store: Store, classified: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> CheckReport:
+    """Run the standard checks on the stored tables and on the classification they were built from."""
+    return check(store, stored_relations(store, classified), standard_suite(rules), run_time)
 
 
-def check_messages(store: Store, messages: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> CheckReport:
-    """Run the standard checks on what a build from ``messages`` would give, without writing that."""
-    with cached(classify(messages, rules)) as classified:
-        return check(store, candidate_relations(messages, classified, run_time), standard_suite(rules), run_time)
+def candidate_relations(classified: DataFrame, run_time: datetime) -> Relations:
+    """The four relations that a build would give, as parts of one table so that one scan checks them all."""
+    rows = classified.withColumns({"trade_status": trade_status(run_time), "rejection_reason": F.col("disposition")})
+    return {"staged": rows, "classified": rows, "valid": Subset(rows, is_valid()), "rejected": Subset(rows, is_rejected())}
+
+
+def check_candidate(store: Store, classified: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> CheckReport:
+    """Run the standard checks on what a build from ``classified`` would give, without writing that."""
+    return check(store, candidate_relations(classified, run_time), standard_suite(rules), run_time)
 
 
 def publish_checked(store: Store, messages: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> Publication:
     """Rebuild the valid table from ``messages``, but let readers keep the old one if any check fails."""
     with cached(classify(messages, rules)) as classified:
-        candidate = candidate_relations(messages, classified, run_time)
-        report = check(store, candidate, standard_suite(rules), run_time)
+        report = check_candidate(store, classified, run_time, rules)
+        candidate = accepted_trades(classified, run_time)
         if report.succeeded:
-            store.valid_trades.replace(candidate["valid"])
-        return Publication(candidate["valid"].count(), report)
+            store.valid_trades.replace(candidate)
+        return Publication(candidate.count(), report)
 
 
 def incomplete_messages(store: Store) -> Table:

@@ -170,7 +170,7 @@ DAILY_MERGE_DRIFT_SQL = f"""
 WITH RECURSIVE numbered AS (SELECT *, dense_rank() OVER (ORDER BY loaded_at::DATE) AS run FROM {sql.KEYED_MESSAGES}),
 winners AS (
     SELECT *, {sql.fault()} AS fault,
-           row_number() OVER (PARTITION BY trade_id ORDER BY version DESC, {sql.WINNER_FIRST}) AS strength,
+           rank() OVER (PARTITION BY trade_id ORDER BY version DESC, {sql.WINNER_FIRST}) AS strength,
            dense_rank() OVER (PARTITION BY trade_id ORDER BY run) AS turn
     FROM numbered
     QUALIFY row_number() OVER (PARTITION BY trade_id, run ORDER BY version DESC, {sql.WINNER_FIRST}) = 1),

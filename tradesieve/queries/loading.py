@@ -14,7 +14,7 @@ from tradesieve.plans import layout, load, marts
 from tradesieve.queries import sql
 from tradesieve.queries.defaults import MONTH_END
 from tradesieve.reports import dashboard, profiling
-from tradesieve.sources.datasets import dataset_path, read_dataset
+from tradesieve.sources.datasets import dataset_path, read_dataset, read_landed
 from tradesieve.sources.store import Store
 
 # An export holds the text of plain files only.
@@ -76,7 +76,7 @@ QUALIFY file_name <> original_file_name
 
 def stage_trades(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The landed JSON as typed trade messages."""
-    return staging.stage(read_dataset(spark, data_dir, "raw_trades"), strict=strict)
+    return staging.stage(read_landed(spark, data_dir), strict=strict)
 
 
 STAGE_TRADES_SQL = f"SELECT * FROM {sql.staged()}"
@@ -84,7 +84,7 @@ STAGE_TRADES_SQL = f"SELECT * FROM {sql.staged()}"
 
 def stage_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed values that cannot be typed and would break a strict build."""
-    return staging.cast_failures(read_dataset(spark, data_dir, "raw_trades"))
+    return staging.cast_failures(read_landed(spark, data_dir))
 
 
 STAGE_CAST_FAILURES_SQL = sql.union_all(
@@ -100,7 +100,7 @@ STAGE_CAST_FAILURES_SQL = sql.union_all(
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that each booking system has sent, and since when."""
-    return profiling.schema_drift(read_dataset(spark, data_dir, "raw_trades"))
+    return profiling.schema_drift(read_landed(spark, data_dir))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
@@ -120,7 +120,7 @@ FROM (SELECT {sql.json_string("source_system")} AS source_system, entry.key AS f
 def partition_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landing table by load day, reload its newest day, and return a manifest of the copy."""
     store = Store.scratch(spark)
-    layout.replace_days(store, read_dataset(spark, data_dir, "raw_trades"))
+    layout.replace_days(store, read_landed(spark, data_dir))
     layout.replace_days(store, layout.read_days(store, layout.stored_days(store)[-1:]))
     return profiling.landing_manifest(layout.landing_by_day(store).read())
 

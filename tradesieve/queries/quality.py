@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradesieve.functions.measures import total_notional
 from tradesieve.operators import checks
+from tradesieve.operators.classification import classify
 from tradesieve.plans import quality
 from tradesieve.queries import sql
 from tradesieve.queries.defaults import MONTH_END
@@ -18,7 +19,7 @@ from tradesieve.sources.store import Store
 def quality_check_suite(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END, enforce: bool = False) -> DataFrame:
     """The results of all 16 checks. A failed run is logged, and with ``enforce`` also raised."""
     store = Store.scratch(spark)
-    report = quality.check_messages(store, read_messages(spark, data_dir), run_time)
+    report = quality.check_candidate(store, classify(read_messages(spark, data_dir)), run_time)
     if enforce:
         report.raise_if_failed()
     return store.check_history.read().drop("checked_at")

@@ -5,18 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesieve.functions.clock import (
-    MINUTES_PER_HOUR,
-    at_minute,
-    minute_number,
-    minutes,
-    moment,
-    period_start,
-    tick_at_or_after,
-)
+from tradesieve import schema
+from tradesieve.functions.clock import MINUTES_PER_HOUR, minutes, moment, period_number, period_start, tick_number
 from tradesieve.functions.measures import percent
 from tradesieve.functions.rules import STANDARD_RULES, Rules, is_sound
-from tradesieve.operators.replay import daily_totals, logging_spans, run_days, valid_spans
+from tradesieve.operators.classification import is_rejected, is_valid
+from tradesieve.operators.replay import daily_totals, run_days, written_spans
 
 # The alert fires when more than this many rejections fall in a window of this many minutes.
 ALERT_THRESHOLD = 10
@@ -44,7 +38,7 @@ def alert_history(
 
     A tick sees the entries of the ``window_minutes`` up to and including it.
     """
-    minute = minute_number(tick_at_or_after(F.col("rejected_at"), every=1))
+    minute = tick_number(F.col("rejected_at"), every=1)
     per_minute = log.groupBy(minute.alias("minute")).agg(F.count("*").alias("rejections"))
     next_tick = F.col("minute") + F.pmod(-F.col("minute"), F.lit(every_minutes))
     last_seen = F.col("minute") + (window_minutes - 1)
@@ -59,7 +53,7 @@ def alert_history(
     state = F.when(F.col("rejections") > threshold, "TRIGGERED").otherwise("CONDITION_FALSE")
     return (
         seen.unionByName(all_ticks)
-        .groupBy(at_minute(F.col("tick")).alias("tick"))
+        .groupBy(period_start(F.col("tick"), length=1).alias("tick"))
         .agg(F.sum("rejections").alias("rejections"))
         .withColumn("state", state)
     )
@@ -72,7 +66,7 @@ def spike_causes(log: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
         -F.col("reason_rejections"), "top_reason", "reason_rejections", "top_source", "source_rejections"
     )
     return (
-        log.groupBy(tick_at_or_after(F.col("rejected_at")).alias("tick"), "rejection_reason", "source_system")
+        log.groupBy(tick_number(F.col("rejected_at")).alias("tick"), "rejection_reason", "source_system")
         .count()
         .groupBy("tick", F.col("rejection_reason").alias("top_reason"))
         .agg(
@@ -83,6 +77,7 @@ def spike_causes(log: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
         .groupBy("tick")
         .agg(F.sum("reason_rejections").alias("rejections"), F.min(best_reason).alias("top"))
         .where(F.col("rejections") > threshold)
+        .withColumn("tick", period_start(F.col("tick")))
         .selectExpr(
             "tick",
             "rejections",
@@ -98,16 +93,16 @@ def spike_causes(log: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
 def rejection_ratios(messages: DataFrame, limit_percent: float = 10, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per daily run, whether its new log entries exceed ``limit_percent`` of the valid trades."""
     days = run_days(messages)
-    spans = (
-        valid_spans(messages, rules)
-        .selectExpr("first_day", "end_day", "1 AS valid", "0 AS logged")
-        .union(logging_spans(messages, rules).selectExpr("first_day", "end_day", "0", "1"))
-        .union(days.selectExpr("load_day", "NULL", "0", "0"))
+    every_day = days.select(F.col("load_day").alias("first_day"), F.lit("").alias("disposition"))
+    totals = daily_totals(
+        written_spans(messages, schema.LOG_KEY, rules).unionByName(every_day, allowMissingColumns=True),
+        days,
+        by=[],
+        valid_trades=is_valid().cast("int"),
+        new_rejections=is_rejected().cast("int"),
     )
     valid, logged = F.col("valid_trades"), F.col("new_rejections")
-    return daily_totals(spans, days, [], valid_trades=F.col("valid"), new_rejections=F.col("logged")).withColumns(
-        {"pct": percent(logged, valid), "triggered": logged * 100 > valid * limit_percent}
-    )
+    return totals.withColumns({"pct": percent(logged, valid), "triggered": logged * 100 > valid * limit_percent})
 
 
 def rate_spikes(
@@ -121,14 +116,10 @@ def rate_spikes(
 
     The ``baseline`` rate is smoothed towards one half, and the limit is a binomial control limit.
     """
-    recent = (
-        Window.partitionBy("source_system")
-        .orderBy(minute_number(F.col("load_hour")))
-        .rangeBetween(-history_hours * MINUTES_PER_HOUR, -1)
-    )
+    recent = Window.partitionBy("source_system").orderBy("load_hour").rangeBetween(-history_hours, -1)
     expected = F.col("messages") * F.col("baseline")
     return (
-        messages.groupBy("source_system", period_start(F.col("loaded_at")).alias("load_hour"))
+        messages.groupBy("source_system", period_number(F.col("loaded_at")).alias("load_hour"))
         .agg(F.count("*").alias("messages"), F.count_if(~is_sound(rules)).alias("invalid"))
         .withColumn(
             "baseline",
@@ -136,4 +127,5 @@ def rate_spikes(
         )
         .withColumn("limit_count", expected + deviations * F.sqrt(expected * (1 - F.col("baseline"))))
         .withColumn("spike", (F.col("invalid") > threshold) & (F.col("invalid") > F.col("limit_count")))
+        .withColumn("load_hour", period_start(F.col("load_hour")))
     )

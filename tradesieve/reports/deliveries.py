@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.clock import load_day, minutes, period_start, seconds_between
+from tradesieve.functions.clock import load_day, minutes, period_number, seconds_between
 from tradesieve.functions.measures import percent
 from tradesieve.operators.classification import is_rejected
 
@@ -73,7 +73,7 @@ def silences(messages: DataFrame, tolerated_minutes: int = TOLERATED_MINUTES) ->
         messages.where(F.col("source_system").isNotNull())
         .groupBy("source_system", "loaded_at")
         .count()
-        .groupBy("source_system", period_start(F.col("loaded_at"), tolerated_minutes))
+        .groupBy("source_system", period_number(F.col("loaded_at"), tolerated_minutes))
         .agg(F.min(F.struct("loaded_at", "count")).alias("first_load"), F.max("loaded_at").alias("silent_from"))
         .withColumn("next_load", next_load)
         .withColumn("silent_until", F.coalesce("next_load.loaded_at", end_of_feed))

@@ -85,6 +85,7 @@ LOAD_HISTORY = table_of(*FILE_OUTCOME, settled_at=TIME)
 
 CHECK_RESULT = table_of(relation=TEXT, check_name=TEXT, column_name=TEXT, failures=INTEGER, status=TEXT)
 CHECK_HISTORY = table_of(*CHECK_RESULT, checked_at=TIME)
+RUN_HISTORY = table_of(run_time=TIME, status=TEXT, files_loaded=INTEGER, rows_loaded=INTEGER, problems=TEXT)
 
 # The economic terms of a deal, as opposed to its identity and delivery details.
 TERMS = ("trade_date", "maturity_date", "counterparty", "instrument_type", "notional", "currency", "price")

@@ -57,6 +57,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, whose true size the planner can see.
+
+    A checkpoint inherits the size estimate of its plan, which explodes in a loop of self-joins.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are recomputed from lineage."""
@@ -67,6 +77,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal a ``scan`` out to all cores if it has fewer splits, ahead of costly work on each row.
+
+    A table of any real size has far more splits than that and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A DataFrame of a few local records, handed over as Arrow so that no Python worker starts."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

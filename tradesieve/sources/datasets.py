@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradesieve import schema
+from tradesieve.session import across_cores
 
 DATASETS = {
     "raw_trades": schema.LANDING,
@@ -23,6 +24,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
+def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed JSON, ready to be parsed on all cores."""
+    return across_cores(read_dataset(spark, data_dir, "raw_trades"))
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trade messages."""
     return read_dataset(spark, data_dir, "trade_messages")

@@ -64,6 +64,11 @@ class Store:
         """The result of every data check that was run. Append-only."""
         return self.table("check_history", schema.CHECK_HISTORY)
 
+    @cached_property
+    def run_history(self) -> Table:
+        """Whether each daily run that reached its end succeeded or failed. Append-only."""
+        return self.table("run_history", schema.RUN_HISTORY)
+
     def ever_logged(self) -> DataFrame:
         """All audit entries, archived ones included."""
         return self.rejections.read().unionByName(self.archive.read())

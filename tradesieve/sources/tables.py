@@ -9,7 +9,7 @@ Nothing is ever deleted or overwritten. A table is meant to have one writer at a
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -25,8 +25,16 @@ from tradesieve.sources.filesystem import Files
 # Upserts pile up until there are this many, and are then merged into one.
 MAX_OPEN_UPSERTS = 12
 
+_APPENDS = "appends"
+_REWRITES = "rewrites"
 _KEPT = "_kept"
 
+Pick = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Step(NamedTuple):
     """How far a ``writer`` has come. It is stored with the rows, so a restart knows what is done."""
@@ -54,7 +62,7 @@ class Table:
     """A table with a declared ``schema`` under ``path``. It reads as empty until first written.
 
     Every write takes an optional :class:`Step`, and is skipped if that step is already done.
-    :meth:`upsert` needs a ``key``.
+    A table with a ``key`` takes upserts; one without takes appends.
     """
 
     def __init__(
@@ -78,6 +86,11 @@ class Table:
         """The number of writes so far."""
         return self._contents().version
 
+    @property
+    def appends_folder(self) -> str:
+        """Where appended rows, and no others, appear. A stream can follow it."""
+        return f"{self.path}/{_APPENDS}"
+
     def progress(self, writer: str) -> int | str | None:
         """The position of the last step that ``writer`` completed."""
         return self._contents().progress.get(writer)
@@ -88,10 +101,11 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at ``version``. Later writes do not affect them."""
-        parts = (self._contents() if version is None else self._load(version)).parts
-        if not any(part.upsert for part in parts):
-            return self._scan(parts, self.schema)
-        return self._latest_per_key(parts).where(_KEPT).drop(_KEPT)
+        return self._rows((self._contents() if version is None else self._load(version)).parts, _everything)
+
+    def look_up(self, pick: Pick) -> DataFrame:
+        """The current rows of the keys that ``pick`` lets through. Only these are merged with upserts."""
+        return self._rows(self._contents().parts, pick)
 
     def appended(self, after: int, through: int) -> DataFrame:
         """The rows that an append-only table gained between two versions."""
@@ -121,14 +135,16 @@ class Table:
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add ``rows`` to the table."""
+        if self.key:
+            raise ValueError(f"{self.path} has a key; upsert into it instead")
         if not self.has_done(step):
             before = self._contents()
-            self._commit(before, [*before.parts, self._write(self._conform(rows), before)], step)
+            self._commit(before, [*before.parts, self._write(self._conform(rows), before, _APPENDS)], step)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Write one folder per value of ``column``, replacing those partitions and no others."""
         before = self._contents()
-        folder = self._write(self._conform(rows, F.col(column)), before, column).folder
+        folder = self._write(self._conform(rows, F.col(column)), before, partition_by=[column]).folder
         written = {
             name.removeprefix(f"{column}="): f"{folder}/{name}"
             for name in self._files.names(f"{self.path}/{folder}")
@@ -144,9 +160,11 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        if not self.has_done(step):
-            before = self._contents()
-            changes = self._write(self._conform(rows, F.lit(keep).alias(_KEPT)), before)
+        before = self._contents()
+        if not before.parts:
+            self.replace(rows.where(F.lit(keep)), step)
+        elif not self.has_done(step):
+            changes = self._write(self._conform(rows, F.lit(keep).eqNullSafe(True).alias(_KEPT)), before)
             self._commit(before, [*before.parts, changes], step)
             self._merge_upserts()
 
@@ -160,20 +178,28 @@ class Table:
         if 4 * self._size(recent) >= self._size(bulk):
             self.replace(self.read())
         else:
-            self._commit(before, [*bulk, self._write(self._latest_per_key(recent), before)], None)
+            self._commit(before, [*bulk, self._write(self._latest_per_key(recent, _everything), before)], None)
 
-    def _latest_per_key(self, parts: Sequence[_Part]) -> DataFrame:
-        """The rows of ``parts``, deletion marks included, whose key no later part upserts."""
+    def _rows(self, parts: Sequence[_Part], pick: Pick) -> DataFrame:
+        if not any(part.upsert for part in parts):
+            return pick(self._scan(parts, self.schema))
+        return self._latest_per_key(parts, pick).where(f"{_KEPT} IS NOT FALSE").drop(_KEPT)
+
+    def _latest_per_key(self, parts: Sequence[_Part], pick: Pick) -> DataFrame:
+        """The rows of ``parts``, deletion marks included, whose key no later part upserts.
+
+        Both sides of the join are plain shuffles, so adaptive execution splits a key with many rows.
+        """
         marked = table_of(*self.schema, **{_KEPT: BooleanType()})
-        scans = {part: self._scan([part], marked).withColumn("_version", F.lit(part.version)) for part in parts}
+        scans = (self._scan([part], marked).withColumn("_version", F.lit(part.version)) for part in parts)
+        rows = pick(reduce(DataFrame.union, scans))
         last_upserts = (
-            reduce(DataFrame.union, (scan for part, scan in scans.items() if part.upsert))
+            rows.where(F.col("_version").isin([part.version for part in parts if part.upsert]))
             .groupBy(*(F.col(name).alias(f"_key_{name}") for name in self.key))
             .agg(F.max("_version").alias("_last"))
         )
         outdated = [*(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in self.key), F.expr("_version < _last")]
-        rows = reduce(DataFrame.union, scans.values()).join(last_upserts, outdated, "left_anti")
-        return rows.drop("_version").fillna({_KEPT: True})
+        return rows.join(last_upserts, outdated, "left_anti").drop("_version")
 
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
         if parts:
@@ -189,9 +215,9 @@ class Table:
             raise TypeError(f"rows for {self.path} lack {', '.join(wrong)}")
         return rows.select(*self.schema.names, *extra)
 
-    def _write(self, rows: DataFrame, before: _Contents, *partition_by: str) -> _Part:
+    def _write(self, rows: DataFrame, before: _Contents, area: str = _REWRITES, partition_by: Sequence[str] = ()) -> _Part:
         version = before.version + 1
-        part = _Part(f"{version:08d}-{uuid.uuid4().hex[:12]}", version, upsert=_KEPT in rows.columns)
+        part = _Part(f"{area}/{version:08d}-{uuid.uuid4().hex[:12]}", version, upsert=_KEPT in rows.columns)
         rows.write.options(**self._parquet_options).partitionBy(*partition_by).parquet(self._location(part))
         return part
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradesieve import schema
-from tradesieve.functions.clock import tick_at_or_after, utc_now
+from tradesieve.functions.clock import period_start, tick_number, utc_now
 from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.classification import classify, leaders
+from tradesieve.operators.classification import is_leader, leaders
 from tradesieve.operators.skew import KeySet
 from tradesieve.operators.versions import arrival_verdicts
-from tradesieve.plans.incremental import log_touched
+from tradesieve.plans.incremental import judged_against, log_new_rejections
 from tradesieve.reports.alerts import ALERT_THRESHOLD
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
@@ -42,16 +42,18 @@ def maintain_rejection_log(
     A trade can have any number of those, so they are kept in a table rather than in per-key state.
     """
     history = store.table("audited_messages", schema.MESSAGE)
+    known = store.table("audited_leaders", schema.MESSAGE, ["trade_id"])
 
     def append(batch: DataFrame, step: Step) -> None:
         keyed = batch.where(has_full_key())
         unkeyed_messages(store).append(batch.where(~has_full_key()), step)
+        if not known.has_done(step):
+            with judged_against(known, keyed, rules) as classified:
+                log_new_rejections(store, classified, history.read(), clock(), step)
+                known.upsert(classified.where(is_leader()), step=step)
         history.append(keyed, step)
-        if touched := KeySet(keyed, "trade_id"):
-            with cached(classify(touched.pick(history.read()), rules)) as classified:
-                log_touched(store, touched, classified, clock(), step)
 
-    return start(store, "rejection_log", messages, append, last_written=store.rejections, interval=interval)
+    return start(store, "rejection_log", messages, append, last_written=history, interval=interval)
 
 
 def verdicts(store: Store) -> Table:
@@ -69,7 +71,7 @@ def answer_arrivals(
     known = store.table("verdict_leaders", schema.MESSAGE, ["trade_id"])
 
     def answer(batch: DataFrame, step: Step) -> None:
-        with cached(KeySet(batch, "trade_id").pick(known.read())) as earlier:
+        with cached(known.look_up(KeySet(batch, "trade_id").pick)) as earlier:
             verdicts(store).append(arrival_verdicts(batch, earlier, rules), step)
             known.upsert(leaders(earlier.unionByName(batch)), step=step)
 
@@ -87,13 +89,14 @@ def watch_rejections(
     """Keep :func:`alerts` current from a stream of ``log`` entries. A late entry updates its own hour."""
     table = alerts(store)
     busy_hours = (
-        log.groupBy(tick_at_or_after(F.col("rejected_at")).alias("tick"))
+        log.groupBy(tick_number(F.col("rejected_at")).alias("tick"))
         .agg(
             F.count("*").alias("rejections"),
             F.min("rejected_at").alias("first_rejected_at"),
             F.max("rejected_at").alias("last_rejected_at"),
         )
         .where(F.col("rejections") > threshold)
+        .withColumn("tick", period_start(F.col("tick")))
     )
 
     def upsert(changed: DataFrame, step: Step) -> None:

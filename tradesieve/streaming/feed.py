@@ -49,7 +49,7 @@ def track_bursts(
     table = bursts(store)
 
     def extend(batch: DataFrame, step: Step) -> None:
-        known = KeySet(batch, "trade_id").pick(table.read())
+        known = table.look_up(KeySet(batch, "trade_id").pick)
         table.upsert(extend_bursts(known, batch, gap_minutes), step=step)
 
     timed = messages.select("trade_id", "version", "event_timestamp")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradesieve.functions.clock import utc_now
-from tradesieve.operators.files import file_outcomes, tally_scanned
 from tradesieve.plans.load import FILES_PER_PORTION, record_unaccounted_files, settle, untried
 from tradesieve.sources.dropfolder import ENDINGS, is_one_of, watch
 from tradesieve.sources.store import Store
@@ -26,12 +25,13 @@ def ingest_files(
     """Watch ``drop_folder`` and land each new file once. A bad file is quarantined and the stream goes on.
 
     The load history decides what is new, as it does for the batch loader, so either can take over
-    from the other.
+    from the other. ``files_per_batch`` bounds the file names handled at once.
     """
 
     def land(lines: DataFrame, _: Step) -> None:
         record_unaccounted_files(store)
-        outcomes = untried(store, file_outcomes(tally_scanned(lines)))
-        settle(store, outcomes, lambda names: lines.where(is_one_of("file_name", names)), clock())
+        arrived = [row.file_name for row in lines.select("file_name").distinct().collect()]
+        if new := untried(store, arrived):
+            settle(store, new, lambda names: lines.where(is_one_of("file_name", names)), clock())
 
     return start(store, "ingest", watch(store.spark, drop_folder, files_per_batch, endings), land, interval=interval)

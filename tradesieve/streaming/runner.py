@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tradesieve.sources.filesystem import Files
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
 
@@ -31,13 +32,23 @@ BatchHandler = Callable[[DataFrame, Step], None]
 
 
 def follow(spark: SparkSession, folder: str, columns: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear under ``folder``, such as an append-only table's."""
+    """A stream of the Parquet files that appear under ``folder``."""
     reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
 
 
+def follow_table(table: Table) -> DataFrame:
+    """A stream of the rows appended to ``table``.
+
+    It sees files before the table names them. If the table's writer stops just in between and
+    appends again, the stream gets those rows twice.
+    """
+    Files(table.spark, table.path).make_folder(table.appends_folder)
+    return follow(table.spark, table.appends_folder, table.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block, those ``settings`` that the session leaves unset."""

@@ -89,7 +89,7 @@ def maintain_active_notional(
     def update(leaders: DataFrame, step: Step) -> None:
         counts = is_sound(rules) & F.col("currency").isNotNull()
         with cached(leaders.select(*POSITION.names, counts.alias("counts"))) as changed:
-            replaced = KeySet(changed, "trade_id").pick(positions.read())
+            replaced = positions.look_up(KeySet(changed, "trade_id").pick)
             ladder.replace(_moved(ladder.read(), added=changed.where("counts"), removed=replaced), step)
             unmatured = ladder.read().where(~has_matured(clock()) | F.col("maturity_date").isNull())
             totals = [F.sum("trades").alias("active_trades"), total_notional().alias("notional")]
