@@ -114,8 +114,12 @@ def unruly_feed(seed: int, count: int = 400, trade_ids: int = 40):
                 pick.choice([None, "", "HOT", "HOT", *(f"T{pick.randrange(trade_ids)}" for _ in range(6))]),
                 pick.choice([None, -1, 0, 1, 1, 1, 2, 2, 3, 7]),
                 trade_date=pick.choice([None, *["2024-01-01"] * 6, "2024-01-20"]),
-                maturity_date=pick.choice([None, "2024-01-10", "2024-01-16", "2024-01-31", "2024-02-01", *["2025-06-30"] * 5]),
-                counterparty=pick.choice([None, "", "  ", "Acme", " ACME ", "Ébène  SA", "😀", f"CP-{pick.randrange(30)}"]),
+                maturity_date=pick.choice(
+                    [None, "2024-01-10", "2024-01-16", "2024-01-31", "2024-02-01", *["2025-06-30"] * 5]
+                ),
+                counterparty=pick.choice(
+                    [None, "", "  ", "Acme", " ACME ", "Ébène  SA", "😀", f"CP-{pick.randrange(30)}"]
+                ),
                 instrument_type=pick.choice([None, "bond", *schema.INSTRUMENTS]),
                 notional=pick.choice([None, 0, -5, "0.01", 1250, 1250, 999999, "2500000.50", 3 * 10**9, 10**6]),
                 currency=pick.choice([None, "usd", "CNY", "INR", *["USD", "EUR"] * 4]),
@@ -146,24 +150,43 @@ def unruly_data_folder(folder: Path, seed: int) -> str:
     pick = random.Random(seed)
     run_times = [datetime(2022, 12, 31, 23, 59), datetime(2023, 1, 1), datetime(2023, 12, 31, 23), datetime(2024, 1, 1)]
     book = [
-        as_fact(fields, trade_status=pick.choice(["ACTIVE", "ACTIVE", "EXPIRED", "active"]), processed_at=pick.choice(run_times))
+        as_fact(
+            fields,
+            trade_status=pick.choice(["ACTIVE", "ACTIVE", "EXPIRED", "active"]),
+            processed_at=pick.choice(run_times),
+        )
         for fields in unruly_feed(seed + 1, 300, trade_ids=200)
     ]
     book += [row | {"trade_id": f"TWIN{number % 40}"} for number, row in enumerate(book[:60])]
     log = [
-        as_fact(fields, rejection_reason=pick.choice([schema.LOWER_VERSION, "OTHER"]), rejected_at=pick.choice(run_times))
+        as_fact(
+            fields, rejection_reason=pick.choice([schema.LOWER_VERSION, "OTHER"]), rejected_at=pick.choice(run_times)
+        )
         for fields in unruly_feed(seed + 2, 120)
     ]
-    oddities = ["17", "null", '"ping"', "[1]", "{}", '{"trade_id": 7, "notional": "n/a", "price": [1], "version": "2.5"}']
+    oddities = [
+        "17",
+        "null",
+        '"ping"',
+        "[1]",
+        "{}",
+        '{"trade_id": 7, "notional": "n/a", "price": [1], "version": "2.5"}',
+    ]
     raw = [
-        fields | {"raw_payload": pick.choice([payload(fields)] * 30 + oddities)} for fields in unruly_feed(seed + 3, 200)
+        fields | {
+            "raw_payload": pick.choice([payload(fields)] * 30 + oddities)
+        } for fields in unruly_feed(seed + 3, 200)
     ]
     raw[0]["source_file_name"] = "d0.jsonl"
 
     sound = [payload(fields) for fields in unruly_feed(seed + 4, 60)] + oddities + ["", " \t"] * 3
     broken = ['{"a": 1} junk', '{"a": {"b": 1, "b": 2}}', '{"trade_id": "cut', "plain prose"]
     contents = {f"d{number}.jsonl": pick.choices(sound + broken, k=pick.randrange(8)) for number in range(24)}
-    contents |= {"again.jsonl": sound[:3], "again 100%+é.jsonl": ["", *reversed(sound[:3])], "more.jsonl": sound[:3] * 2}
+    contents |= {
+        "again.jsonl": sound[:3],
+        "again 100%+é.jsonl": ["", *reversed(sound[:3])],
+        "more.jsonl": sound[:3] * 2,
+    }
     contents |= {"half.jsonl.tmp": sound[:3], "LOUD.JSONL": broken, "empty.jsonl": []}
     arrivals = [datetime(2024, 1, 29), datetime(2024, 1, 30), datetime(2024, 1, 30, 12), datetime(2024, 2, 3)]
     return write_data_folder(
@@ -188,7 +211,9 @@ def bag(rows, *columns) -> Counter:
     elif columns:
         rows = [[row[name] for name in columns] for row in rows]
     values = (row.values() if isinstance(row, dict) else row for row in rows)
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in values)
+    return Counter(
+        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in values
+    )
 
 
 def assert_matches_sql(result, statement: str, data_dir) -> None:

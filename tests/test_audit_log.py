@@ -21,7 +21,10 @@ def load_days(feed):
 def test_a_backfill_equals_running_every_day(spark, store):
     feed = unruly_feed(6, count=250)
     runs = [
-        (datetime.combine(day + timedelta(days=1), time.min), brute_force.loaded_by(feed, datetime.combine(day, time.max)))
+        (
+            datetime.combine(day + timedelta(days=1), time.min),
+            brute_force.loaded_by(feed, datetime.combine(day, time.max)),
+        )
         for day in load_days(feed)
     ]
     backfill_log(store, messages(spark, feed))
@@ -51,7 +54,11 @@ def test_reconciliation_names_each_kind_of_discrepancy(spark):
         *[message("in order"), message("in order", 2, **next_day)],
     ]
     assert bag(log_discrepancies(messages(spark, feed)), "trade_id", "logged", "rejected_now", "finding") == bag(
-        [("missing", 1, 2, "MISSING_ENTRIES"), ("surplus", 1, 0, "SURPLUS_ENTRIES"), ("changed", 1, 1, "REASON_CHANGED")]
+        [
+            ("missing", 1, 2, "MISSING_ENTRIES"),
+            ("surplus", 1, 0, "SURPLUS_ENTRIES"),
+            ("changed", 1, 1, "REASON_CHANGED"),
+        ]
     )
 
 

@@ -28,9 +28,15 @@ def test_each_of_the_16_checks_finds_its_planted_defect(spark):
 
 def test_any_condition_can_be_a_check(spark):
     suite = [Check("plausible", "price", lambda: F.col("price") > 150), unique("counterparty")]
-    book = trades(spark, [trade("A", price=151), trade("B"), trade("C", counterparty=None), trade("D", counterparty=None)])
-    assert bag(run_checks({"book": book}, {"book": suite}), "check_name", "failures") == bag([("plausible", 1), ("unique", 1)])
-    assert bag(failing_rows(book, suite), "check_name", "trade_id") == bag([("plausible", "A"), ("unique", "A"), ("unique", "B")])
+    book = trades(
+        spark, [trade("A", price=151), trade("B"), trade("C", counterparty=None), trade("D", counterparty=None)]
+    )
+    assert bag(run_checks({"book": book}, {"book": suite}), "check_name", "failures") == bag(
+        [("plausible", 1), ("unique", 1)]
+    )
+    assert bag(failing_rows(book, suite), "check_name", "trade_id") == bag(
+        [("plausible", "A"), ("unique", "A"), ("unique", "B")]
+    )
 
 
 def test_a_candidate_is_published_only_once_it_passes(spark, store):

@@ -89,7 +89,11 @@ def test_currencies_and_rules_are_settings(spark):
 
 
 def test_ties_take_consecutive_ranks(spark, either_plan):
-    feed = [message(version=1)] * 40 + [message(version=1, event_timestamp=None), message(version=None), message(version=3)]
+    feed = [message(version=1)] * 40 + [
+        message(version=1, event_timestamp=None),
+        message(version=None),
+        message(version=3),
+    ]
     ranked = rank_versions(messages(spark, feed)).collect()
     assert {row.max_version for row in ranked} == {3}
     assert sorted(row.version_rank for row in ranked if row.version == 1) == list(range(1, 42))
@@ -97,7 +101,9 @@ def test_ties_take_consecutive_ranks(spark, either_plan):
 
 
 def test_a_trade_expires_the_day_after_it_matures(spark):
-    feed = [message(day, maturity_date=day) for day in ("2024-03-14", "2024-03-15")] + [message("open", maturity_date=None)]
+    feed = [message(day, maturity_date=day) for day in ("2024-03-14", "2024-03-15")] + [
+        message("open", maturity_date=None)
+    ]
     assert bag(valid_trades(messages(spark, feed), RUN_TIME), "trade_id", "trade_status", "processed_at") == bag(
         [("2024-03-14", "EXPIRED", RUN_TIME), ("2024-03-15", "ACTIVE", RUN_TIME), ("open", "ACTIVE", RUN_TIME)]
     )

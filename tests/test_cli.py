@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import bag, deliver, line, message, write_parquet
 from tradesieve import schema
-from tradesieve.cli import main
+from tradesieve.cli import EXIT_FINDINGS, main
 from tradesieve.streaming import audit, feed
 
 
@@ -18,13 +18,13 @@ def test_a_day_step_by_step(run, store, drop, tmp_path, capsys):
     deliver(drop, "bad.jsonl", line("C"), "broken")
     at, currencies = ("--at", "2024-03-15T13:00+01:00"), ("--currencies", "CNY", "EUR")
 
-    assert run("load", drop, store.root, *at) == 1
+    assert run("load", drop, store.root, *at) == EXIT_FINDINGS
     assert "quarantined: bad.jsonl" in capsys.readouterr().err
     assert run("salvage", drop, store.root, tmp_path / "salvage") == 0
     assert run("build", store.root, *at, *currencies) == 0
     assert run("check", store.root, *at, *currencies) == 0
     assert run("alert", store.root, *at) == 0
-    assert run("alert", store.root, "--at", "2024-03-15T12:59", "--threshold", 0) == 1
+    assert run("alert", store.root, "--at", "2024-03-15T12:59", "--threshold", 0) == EXIT_FINDINGS
     assert run("stream", "alerts", store.root, "--threshold", 0) == 0
     assert run("expire", store.root, "--at", "2025-03-09") == 0
     assert run("archive", store.root, "--at", "2025-03-16") == 0
@@ -60,6 +60,13 @@ def test_each_way_of_building_the_fact_tables(run, store, drop, tmp_path, comman
     assert (store.valid_trades.read().count(), store.rejections.read().count()) == (valid, rejected)
 
 
+@pytest.mark.parametrize("command", ["check", "alert"])
+def test_a_missing_store_is_not_taken_for_a_clean_one(run, tmp_path, capsys, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(command, tmp_path / "mistyped")
+    assert "there is no store" in capsys.readouterr().err
+
+
 def test_a_query_writes_its_whole_result(spark, run, data_root, tmp_path):
     assert run("query", "status_breakdown", data_root / "sf0.001", "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import RUN_TIME, bag, deliver, landed, line, stopped_before_commit_to
+from tradesieve.functions.rules import trade_rules
 from tradesieve.plans import daily
 from tradesieve.plans.daily import run_daily
 from tradesieve.plans.marts import build_marts
@@ -25,14 +26,18 @@ def test_the_log_keeps_what_each_run_saw(store, drop):
     deliver(drop, "f2.jsonl", line("X", 2), line("Y", 2), line("Z", 2))
     run_daily(store, drop, DAY_3)
 
-    assert bag(store.valid_trades.read(), "trade_id", "version", "processed_at") == bag((name, 2, DAY_3) for name in "XYZ")
+    assert bag(store.valid_trades.read(), "trade_id", "version", "processed_at") == bag(
+        (name, 2, DAY_3) for name in "XYZ"
+    )
     assert bag(store.rejections.read(), *ENTRY) == {
         ("Y", 1, INVALID_NOTIONAL, DAY_1): 1,
         ("Z", 1, INVALID_NOTIONAL, DAY_1): 1,
         ("X", 1, LOWER_VERSION, DAY_3): 2,
     }
     assert bag(store.check_history.read(), "status") == {("PASS",): 3 * 16}
-    assert bag(store.run_history.read(), "run_time", "status") == bag((day, "SUCCEEDED") for day in (DAY_1, DAY_2, DAY_3))
+    assert bag(store.run_history.read(), "run_time", "status") == bag(
+        (day, "SUCCEEDED") for day in (DAY_1, DAY_2, DAY_3)
+    )
 
 
 def test_bad_data_fails_the_run_only_after_the_tables_are_written(store, drop, monkeypatch):
@@ -74,7 +79,17 @@ def test_a_restarted_run_equals_an_undisturbed_one(spark, store, drop, stopped_a
 
     assert store.messages.read().count() == 3
     assert bag(store.valid_trades.read(), "trade_id", "version") == {("A", 2): 1}
-    assert bag(store.rejections.read(), *ENTRY) == bag([("A", 1, LOWER_VERSION, DAY_1), (None, 1, INVALID_NOTIONAL, DAY_1)])
+    assert bag(store.rejections.read(), *ENTRY) == bag(
+        [("A", 1, LOWER_VERSION, DAY_1), (None, 1, INVALID_NOTIONAL, DAY_1)]
+    )
+
+
+def test_a_backdated_build_still_logs_what_it_removes(spark, store):
+    store.landing.append(landed(spark, [line("A"), line(None, notional=0)]))
+    build_marts(store, DAY_2)
+    build_marts(store, DAY_1, trade_rules(["EUR"]))
+    assert store.valid_trades.read().isEmpty()
+    assert bag(store.rejections.read(), "trade_id", "rejected_at") == bag([(None, DAY_2), ("A", DAY_1)])
 
 
 def test_a_build_offers_four_views_and_logs_unkeyed_rejections_every_run(spark, store):

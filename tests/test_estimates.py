@@ -21,11 +21,16 @@ def assert_is_quantile(estimate, values, level, tolerance):
 def test_distinct_counts(spark):
     pick = random.Random(1)
     feed = [
-        message(f"T{pick.randrange(30_000)}", counterparty=f"C{pick.randrange(900)}", loaded_at=START + timedelta(days=day))
+        message(
+            f"T{pick.randrange(30_000)}", counterparty=f"C{pick.randrange(900)}", loaded_at=START + timedelta(days=day)
+        )
         for day in (0, 1, 6, 7, 20)
         for _ in range(6_000)
     ]
-    feed += [message(None, counterparty=None, loaded_at="2024-02-10"), message("", counterparty="", loaded_at="2024-02-11")]
+    feed += [
+        message(None, counterparty=None, loaded_at="2024-02-10"),
+        message("", counterparty="", loaded_at="2024-02-11"),
+    ]
 
     rows = estimates.distinct_counts(messages(spark, feed)).collect()
 
@@ -44,7 +49,9 @@ def test_notional_quantiles_are_notionals_even_beyond_double_precision(spark):
         "JPY": [Decimal(pick.randrange(10**24)) / 100 for _ in range(300)],
         None: [Decimal("0.10")],
     }
-    book = [trade(currency=currency, notional=value) for currency, values in groups.items() for value in [*values, None]]
+    book = [
+        trade(currency=currency, notional=value) for currency, values in groups.items() for value in [*values, None]
+    ]
     rows = estimates.notional_quantiles(trades(spark, book)).collect()
     assert len(rows) == len(groups)
     for row in rows:

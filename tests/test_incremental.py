@@ -29,20 +29,28 @@ def test_increments_equal_full_runs(spark, store, either_plan):
 
 
 def test_a_stale_version_does_not_revive_a_deleted_trade_even_across_a_stop(spark, store):
-    history = [message("A", 3, notional=0), message("A", 2, loaded_at="2024-03-11"), message("B", loaded_at="2024-03-12")]
+    history = [
+        message("A", 3, notional=0),
+        message("A", 2, loaded_at="2024-03-11"),
+        message("B", loaded_at="2024-03-12"),
+    ]
     run_increment(store, messages(spark, history[:1]), RUN_TIME)
     with stopped_before_commit_to("leaders"):
         run_increment(store, messages(spark, history[:2]), RUN_TIME)
     run_increment(Store(spark, store.root), messages(spark, history), RUN_TIME)
 
     assert bag(store.valid_trades.read(), "trade_id") == {("B",): 1}
-    assert bag(store.rejections.read(), "version", "rejection_reason") == bag([(3, INVALID_NOTIONAL), (2, LOWER_VERSION)])
+    assert bag(store.rejections.read(), "version", "rejection_reason") == bag(
+        [(3, INVALID_NOTIONAL), (2, LOWER_VERSION)]
+    )
 
 
 def test_a_merge_inserts_replaces_keeps_and_deletes(spark, store):
     book = [trade("replaced"), trade("kept", 5), trade("deleted"), trade("untouched"), trade("untouched")]
     store.valid_trades.replace(trades(spark, book))
-    batch = messages(spark, [message("new"), message("replaced", 2), message("kept", 4), message("deleted", 2, notional=0)])
+    batch = messages(
+        spark, [message("new"), message("replaced", 2), message("kept", 4), message("deleted", 2, notional=0)]
+    )
     later = RUN_TIME + timedelta(days=1)
 
     with stopped_before_commit_to("valid_trades"):

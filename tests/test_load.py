@@ -9,6 +9,7 @@ from tests.support import RUN_TIME, bag, deliver, landed, line, session_settings
 from tradesieve.errors import RunFailed
 from tradesieve.plans import load
 from tradesieve.plans.load import LoadResult, load_files, salvage_quarantined
+from tradesieve.sources.dropfolder import DropFolder
 from tradesieve.sources.store import Store
 
 NEXT_RUN = RUN_TIME + timedelta(days=1)
@@ -61,6 +62,27 @@ def test_settled_files_are_never_opened_again_but_late_ones_are_taken(store, dro
     assert bag(store.landing.read()) == bag([(line("B"), "b.jsonl.gz", RUN_TIME), (line("A"), "a.jsonl", NEXT_RUN)])
 
 
+def test_broken_compression_and_encoding_quarantine_only_their_own_file(store, drop, tmp_path):
+    packed = gzip.compress("\n".join(line(f"T{number}") for number in range(500)).encode())
+    (drop / "whole.jsonl.gz").write_bytes(packed)
+    (drop / "cut off.jsonl.gz").write_bytes(packed[:-100])
+    (drop / "plain.jsonl.gz").write_bytes(line("A").encode())
+    (drop / "latin.jsonl").write_bytes('{"counterparty": "Crédit"}'.encode("latin-1"))
+    quarantined = ("cut off.jsonl.gz", "latin.jsonl", "plain.jsonl.gz")
+    assert load_files(store, drop, RUN_TIME) == LoadResult(1, 500, quarantined)
+    assert bag(salvage_quarantined(store, drop, str(tmp_path / "salvage")), "file_name") == {("latin.jsonl",): 1}
+
+
+def test_a_passing_read_failure_leaves_the_file_untried(spark, store, drop):
+    deliver(drop, "a.jsonl", line("A"))
+    folder = DropFolder(spark, drop)
+    (drop / "a.jsonl").rename(drop / "away")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load.load_portion(store, folder, folder.names, RUN_TIME)
+    (drop / "away").rename(drop / "a.jsonl")
+    assert load_files(store, drop, RUN_TIME) == LoadResult(1, 1)
+
+
 def test_an_empty_folder_is_no_error(store, drop):
     assert load_files(store, drop, RUN_TIME) == LoadResult()
 

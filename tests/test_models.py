@@ -16,6 +16,8 @@ from tradesieve.models.anomalies import unusual_trade_scores
 from tradesieve.models.price_limits import price_limits
 from tradesieve.models.segments import counterparty_segments
 from tradesieve.models.volume import forecast_volumes
+from tradesieve.queries import models
+from tradesieve.sources.datasets import dataset_path
 
 START = datetime(2024, 1, 1)
 SPLIT = datetime(2024, 1, 22)
@@ -61,7 +63,9 @@ def test_amendment_risk_ranks_held_out_bookings_nearly_as_well_as_the_truth(spar
         chances[str(number)] = chance = 1 / (1 + np.exp(4 - 0.4 * size - (kind == "CDS") - 0.7 * (source is None)))
         loaded_at = START if number % 2 else SPLIT
         notional = round(10**size) if number % 100 else pick.choice([None, 0])
-        feed.append(message(str(number), instrument_type=kind, source_system=source, notional=notional, loaded_at=loaded_at))
+        feed.append(
+            message(str(number), instrument_type=kind, source_system=source, notional=notional, loaded_at=loaded_at)
+        )
         if pick.random() < chance:
             feed.append(message(str(number), 2, loaded_at=loaded_at))
 
@@ -109,14 +113,19 @@ def test_the_forecast_ignores_an_outage_and_follows_a_weekly_pattern(spark):
 
 def test_segments_are_tighter_than_grouping_by_favourite_instrument(spark):
     generator = np.random.default_rng(3)
-    counts = {f"C{number}": generator.multinomial(12, generator.dirichlet([2, 1, 0.5, 0.2, 0.2])) for number in range(120)}
+    counts = {
+        f"C{number}": generator.multinomial(12, generator.dirichlet([2, 1, 0.5, 0.2, 0.2])) for number in range(120)
+    }
     counts["twin"] = counts["C0"] * 2
     book = [
         trade(counterparty=name, instrument_type=kind)
         for name, mix in counts.items()
         for kind in np.repeat(schema.INSTRUMENTS, mix).tolist()
     ]
-    book += [trade(counterparty="small")] * 4 + [trade(counterparty="small", instrument_type="bond"), *[trade(counterparty=None)] * 9]
+    book += [trade(counterparty="small")] * 4 + [
+        trade(counterparty="small", instrument_type="bond"),
+        *[trade(counterparty=None)] * 9,
+    ]
 
     def spread(group_of):
         groups = defaultdict(list)
@@ -156,5 +165,40 @@ def test_planted_booking_errors_get_the_highest_scores(spark, either_plan):
     rows = sorted(unusual_trade_scores(trades(spark, book)).collect(), key=lambda row: -row.score)
 
     assert len(rows) == len(book)
-    assert {(row.trade_id, row.main_factor) for row in rows[:4]} == {(name, name) for name in ("size", "price", "term", "counterparty")}
+    assert {(row.trade_id, row.main_factor) for row in rows[:4]} == {
+        (name, name) for name in ("size", "price", "term", "counterparty")
+    }
     assert (rows[-1].trade_id, rows[-1].score) == (None, 0)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_amendment_risk_keeps_up_with_group_averages_on_the_sample_export(spark, data_root, size):
+    feed = pd.read_parquet(dataset_path(data_root / size, "trade_messages")).dropna(subset="trade_id")
+    bookings = feed[feed.version == 1].sort_values("loaded_at").drop_duplicates("trade_id").set_index("trade_id")
+    bookings["amended"] = feed.groupby("trade_id").version.max() > 1
+    bookings["desk"] = bookings.instrument_type.astype(str) + "/" + bookings.source_system.astype(str)
+    training, held_out = bookings[bookings.loaded_at < SPLIT], bookings[bookings.loaded_at >= SPLIT]
+    averages = held_out.desk.map(training.groupby("desk").amended.mean()).fillna(training.amended.mean())
+
+    risks = models.amendment_risk_model(spark, data_root / size).toPandas().set_index("trade_id")
+
+    assert risks.amended.to_dict() == held_out.amended.to_dict()
+    assert area_under_curve(risks.risk, risks.amended) >= area_under_curve(averages, held_out.amended)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_weekday_means_on_the_sample_export(spark, data_root, size):
+    feed = pd.read_parquet(dataset_path(data_root / size, "trade_messages"))
+    volumes = feed.groupby(["source_system", feed.loaded_at.dt.floor("h")]).size().to_dict()
+
+    def weekday_mean(row):
+        hours = [row.load_hour - timedelta(weeks=weeks) for weeks in range(1, 5)]
+        return np.mean([volumes.get((row.source_system, hour), 0) for hour in hours if START <= hour < SPLIT])
+
+    rows = models.feed_volume_forecast(spark, data_root / size).collect()
+
+    assert len(rows) == 240 * feed.source_system.nunique()
+    assert all(row.actual == volumes.get((row.source_system, row.load_hour), 0) for row in rows)
+    assert sum(abs(row.forecast - row.actual) for row in rows) < sum(
+        abs(weekday_mean(row) - row.actual) for row in rows
+    )

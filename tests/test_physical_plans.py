@@ -45,7 +45,9 @@ def test_winners_are_picked_before_the_shuffle(spark, data_dir):
     assert "LessThanOrEqual(loaded_at" in plan
 
 
-@pytest.mark.parametrize("query", [loading.stage_trades, loading.stage_cast_failures, loading.landing_to_currency_exposure])
+@pytest.mark.parametrize(
+    "query", [loading.stage_trades, loading.stage_cast_failures, loading.landing_to_currency_exposure]
+)
 def test_each_document_is_parsed_once(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("parseJson") == 1
 
@@ -63,7 +65,9 @@ def test_a_clustered_history_has_each_trade_in_one_stretch(spark, store, data_di
         layout.cluster_history(store, feed)
     stored = layout.history_by_trade(store).read()
 
-    files = [pq.read_table(urlparse(uri).path)["trade_id"].drop_null().to_pylist() for uri in sorted(stored.inputFiles())]
+    files = [
+        pq.read_table(urlparse(uri).path)["trade_id"].drop_null().to_pylist() for uri in sorted(stored.inputFiles())
+    ]
     ids = [trade_id for file in files for trade_id in file]
     assert len(files) == 8 and ids == sorted(ids)
     assert bag(stored) == bag(feed)
@@ -74,7 +78,9 @@ def test_a_clustered_history_has_each_trade_in_one_stretch(spark, store, data_di
 
 def test_replacing_a_day_leaves_the_other_folders_alone(spark, store):
     documents = [line("C"), "17", line("A"), line("B"), line("A")]
-    layout.replace_days(store, landed(spark, documents, datetime(2024, 1, 1)).union(landed(spark, documents, datetime(2024, 1, 2))))
+    layout.replace_days(
+        store, landed(spark, documents, datetime(2024, 1, 1)).union(landed(spark, documents, datetime(2024, 1, 2)))
+    )
     first_day = Path(layout.landing_by_day(store).folders()[0])
     assert pq.read_table(first_day)["raw_payload"].to_pylist() == sorted(documents)
 

@@ -17,6 +17,7 @@ WITH_HOT_KEY_PLAN = [
     "daily_merge_drift",
     "duplicate_bookings",
     "mark_expired_trades",
+    "rejection_repair_times",
     "salvage_quarantined_files",
     "trade_book_check_failures",
     "valid_trade_history",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, bag, entries, entry, message, messages, trade, trades
 from tradesieve.functions import display
-from tradesieve.reports import alerts, amendments, dashboard, deliveries
+from tradesieve.reports import alerts, amendments, dashboard, deliveries, exposure
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -42,7 +42,11 @@ def test_the_panels_of_a_small_book(spark):
     panels = dashboard.panels(trades(spark, book), entries(spark, log))
 
     assert tuple(panels["headline"].first()) == (3, 1, 4, 8, Decimal("3000001248.50"), "3", "1", "4", "$3,000,001,248")
-    assert [row.legend for row in panels["status_breakdown"].collect()] == ["Active (38%)", "Expired (12%)", "Rejected (50%)"]
+    assert [row.legend for row in panels["status_breakdown"].collect()] == [
+        "Active (38%)",
+        "Expired (12%)",
+        "Rejected (50%)",
+    ]
     assert [row.label for row in panels["rejection_reasons"].collect()] == ["Lower version", "OTHER"]
     assert [row.label for row in panels["notional_by_currency"].collect()] == ["$3.0B", "$1.3K", "$0"]
     assert [(row.trade_id, row.rejected_text) for row in panels["recent_rejections"].collect()] == [
@@ -76,17 +80,32 @@ def test_the_alert_window_is_open_at_its_start(spark, age_of_eleventh, counted):
 @pytest.mark.parametrize(("every", "window"), [(60, 60), (15, 60), (60, 20)])
 def test_alert_history_equals_counting_at_each_tick(spark, every, window):
     start = datetime(2024, 3, 10)
-    times = [start + timedelta(minutes=minutes) + shift for minutes in (0, 40, 120, 121, 400) for shift in (timedelta(0), MICROSECOND)]
-    history = alerts.alert_history(entries(spark, [entry(rejected_at=time) for time in times]), every, window, threshold=1)
+    times = [
+        start + timedelta(minutes=minutes) + shift
+        for minutes in (0, 40, 120, 121, 400)
+        for shift in (timedelta(0), MICROSECOND)
+    ]
+    history = alerts.alert_history(
+        entries(spark, [entry(rejected_at=time) for time in times]), every, window, threshold=1
+    )
 
     ticks = [start + timedelta(minutes=minutes) for minutes in range(0, 600, every)]
     counts = {tick: sum(tick - timedelta(minutes=window) < time <= tick for time in times) for tick in ticks}
     last = min(tick for tick in ticks if tick >= max(times))
     assert bag(history) == bag(
-        (tick, count, "TRIGGERED" if count > 1 else "CONDITION_FALSE") for tick, count in counts.items() if count or tick <= last
+        (
+            tick, count, "TRIGGERED" if count > 1 else "CONDITION_FALSE"
+        ) for tick, count in counts.items() if count or tick <= last
     )
 
 
+def test_alert_history_over_a_chosen_period(spark):
+    hours = [RUN_TIME + timedelta(hours=count) for count in range(4)]
+    log = entries(spark, [entry(rejected_at=time) for time in (hours[0], hours[0] + MICROSECOND, hours[3])])
+    history = alerts.alert_history(log, period=(hours[1], hours[3] - MICROSECOND))
+    assert bag(history, "tick", "rejections") == bag([(hours[1], 1), (hours[2], 0)])
+
+
 def test_exactly_three_hours_is_neither_late_nor_silent(spark):
     made = datetime(2024, 3, 10, 0, 30)
     on_time = made + timedelta(hours=3)
@@ -102,7 +121,9 @@ def test_exactly_three_hours_is_neither_late_nor_silent(spark):
         ],
     )
     assert bag(deliveries.late_files(feed)) == {("f1", late, on_time, 10_800, 2): 1}
-    assert bag(deliveries.silences(feed)) == bag([("SYS_0", on_time, late, 10_800, 2), ("stopped", made, late, 21_600, 0)])
+    assert bag(deliveries.silences(feed)) == bag(
+        [("SYS_0", on_time, late, 10_800, 2), ("stopped", made, late, 21_600, 0)]
+    )
 
 
 def test_a_version_gap_can_span_the_whole_integer_range(spark):
@@ -111,5 +132,22 @@ def test_a_version_gap_can_span_the_whole_integer_range(spark):
 
 
 def test_changed_amounts_are_shown_without_exponents(spark):
-    changes = amendments.field_changes(messages(spark, [message(price=0), message(version=3, price="0.000001", notional=None)]))
-    assert bag(changes, "field", "old_value", "new_value") == bag([("price", "0.000000", "0.000001"), ("notional", "1000.00", None)])
+    changes = amendments.field_changes(
+        messages(spark, [message(price=0), message(version=3, price="0.000001", notional=None)])
+    )
+    assert bag(changes, "field", "old_value", "new_value") == bag(
+        [("price", "0.000000", "0.000001"), ("notional", "1000.00", None)]
+    )
+
+
+def test_movements_lead_from_opening_to_closing_notional(spark):
+    next_run = {"loaded_at": "2024-03-12 10:00"}
+    feed = [
+        *[message("amended", notional=100), message("amended", 2, notional=130, **next_run)],
+        *[message("invalidated", notional=20), message("invalidated", 2, notional=0, **next_run)],
+        *[message("rolled", notional=3, maturity_date="2024-03-11"), message("rolled", 2, notional=4, **next_run)],
+    ]
+    movements = exposure.notional_movements(messages(spark, feed))
+    assert bag(movements, "opening", *exposure.MOVEMENTS, "closing") == bag(
+        [(0, 123, 0, 0, 0, 123), (123, 4, 30, -20, -3, 134)]
+    )

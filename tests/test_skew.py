@@ -17,11 +17,15 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adapti
 @pytest.fixture
 def lopsided(spark):
     """90,000 rows, a third of them with a null key."""
-    return spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, NULL, CAST(id % 1000 AS STRING)) AS key")
+    return spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, NULL, CAST(id % 1000 AS STRING)) AS key"
+    )
 
 
 def largest_hot_share(rows):
-    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key").isNull()), F.max(rows.columns[-1])).collect()
+    per_task = rows.groupBy(F.spark_partition_id()).agg(
+        F.count_if(F.col("key").isNull()), F.max(rows.columns[-1])
+    ).collect()
     return max(task[1] for task in per_task) / sum(task[1] for task in per_task)
 
 

@@ -80,18 +80,42 @@ def test_strict_mode_names_the_unreadable_value(spark):
 
 
 def test_only_top_level_keys_of_objects_count(spark):
-    documents = ["17", "null", '"text"', f"[{line()}]", '{"Notional": 1, "origin": {"trade_id": "X"}}', f"{line()} junk", ""]
+    documents = [
+        "17",
+        "null",
+        '"text"',
+        f"[{line()}]",
+        '{"Notional": 1, "origin": {"trade_id": "X"}}',
+        f"{line()} junk",
+        "",
+    ]
     assert bag(stage(landed(spark, documents)), *schema.PAYLOAD.names) == {(None,) * 12: len(documents)}
 
 
 def test_other_fields_can_be_declared(spark):
-    staged = stage(landed(spark, ['{"desk": "D1", "fee": "1.005"}']), schema.table_of(desk=schema.TEXT, fee=schema.MONEY))
+    staged = stage(
+        landed(spark, ['{"desk": "D1", "fee": "1.005"}']), schema.table_of(desk=schema.TEXT, fee=schema.MONEY)
+    )
     assert bag(staged) == bag([("D1", Decimal("1.01"), "f1", message()["loaded_at"])])
 
 
 def test_a_document_is_exactly_one_strict_json_value(spark):
     sound = ['{"a": 1}', ' \t{"a": {"a": 1}} ', "17", "null", '"x"', "[]", '[{"a": 1}, {"a": 1}]', '{"a": 1, "A": 2}']
-    broken = ["", "1 2", "1,2", "1,", "{}{}", "{} junk", "{}]", "{},0]", "1],[2", "[1", '{"a": "cut', "prose", "{} // note"]
+    broken = [
+        "",
+        "1 2",
+        "1,2",
+        "1,",
+        "{}{}",
+        "{} junk",
+        "{}]",
+        "{},0]",
+        "1],[2",
+        "[1",
+        '{"a": "cut',
+        "prose",
+        "{} // note",
+    ]
     broken += ["NaN", "01", "{'a': 1}", "{a: 1}", '{"a": 1,}', '"tab\there"', '[{"a": 1, "a": 1}]', r'{"a": 1, "a": 2}']
     parsed = with_document(landed(spark, sound + broken), "raw_payload")
     assert bag(parsed.where("document IS NOT NULL"), "raw_payload") == bag([text] for text in sound)

@@ -7,7 +7,17 @@ from itertools import count
 import pytest
 
 from tests import brute_force
-from tests.support import RUN_TIME, bag, deliver, entry, line, message, stopped_before_commit_to, unruly_feed, write_parquet
+from tests.support import (
+    RUN_TIME,
+    bag,
+    deliver,
+    entry,
+    line,
+    message,
+    stopped_before_commit_to,
+    unruly_feed,
+    write_parquet,
+)
 from tradesieve import schema
 from tradesieve.operators.facts import as_messages
 from tradesieve.plans.load import LoadResult, load_files
@@ -69,7 +79,9 @@ def test_the_streamed_valid_table_equals_a_rebuild(store, send):
     stored = store.valid_trades.read()
     assert bag(as_messages(stored)) == bag(brute_force.current(messages))
     for row in stored.collect():
-        assert (row.trade_status == "EXPIRED") == (row.maturity_date is not None and row.maturity_date < MONTH_END.date())
+        assert (row.trade_status == "EXPIRED") == (
+            row.maturity_date is not None and row.maturity_date < MONTH_END.date()
+        )
 
 
 def test_a_batch_whose_checkpoint_was_lost_is_not_written_twice(store, send, tmp_path):
@@ -150,7 +162,12 @@ def test_a_late_message_joins_two_bursts(store, send):
         return [message(trade_id, version, event_timestamp=at(minute)) for minute in minutes]
 
     ignored = [*sent(None, 1, 0, 0, 0, 0, 0), message("A", event_timestamp=None)]
-    send(feed.track_bursts, [*sent("A", 1, 0, 29, 59), *sent("A", 4, 119, 119, 149.01), *sent("B", None, *range(5)), *ignored])
+    send(
+        feed.track_bursts,
+        [*sent("A", 1, 0, 29, 59), *sent("A", 4, 119, 119, 149.01), *sent("B", None, *range(5)), *ignored],
+    )
     assert bag(feed.suspicious_bursts(store), "trade_id") == {("B",): 1}
     send(feed.track_bursts, sent("A", None, 10, 89), stopped_at="bursts")
-    assert bag(feed.suspicious_bursts(store)) == bag([("A", at(0), at(119), 7, 1, 4), ("B", at(0), at(4), 5, None, None)])
+    assert bag(feed.suspicious_bursts(store)) == bag(
+        [("A", at(0), at(119), 7, 1, 4), ("B", at(0), at(4), 5, None, None)]
+    )

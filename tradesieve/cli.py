@@ -1,4 +1,4 @@
-"""The command line. Exit status 1 means that the job did its work but found something to look at."""
+"""The command line."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tradesieve
 from tradesieve import schema
 from tradesieve.errors import RunFailed
 from tradesieve.functions.clock import utc_now
@@ -25,6 +26,12 @@ from tradesieve.streaming.runner import follow_table
 
 Options = argparse.Namespace
 
+# The job did its work but found bad data. Unlike a crash (1), this is not worth a retry.
+EXIT_FINDINGS = 3
+
+# Only these may start a new store. For the others, a mistyped path must not look like a clean one.
+STORE_CREATING_COMMANDS = ("daily", "load", "watch", "merge")
+
 ROWS_SHOWN = 50
 
 RULE_STREAMS = {
@@ -36,13 +43,14 @@ RULE_STREAMS = {
 FEED_STREAMS = {"resends": feed.drop_resends, "bursts": feed.track_bursts}
 
 
-def _utc_time(text: str) -> datetime:
+def iso_time(text: str) -> datetime:
+    """A time in UTC, which is also assumed if ``text`` names no zone."""
     time = datetime.fromisoformat(text)
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
 ARGUMENTS = {
-    "store": {"help": "folder of the store; it is created if absent"},
+    "store": {"help": "folder of the store"},
     "drop_folder": {"help": "folder of JSON-lines files, or one such file"},
     "batch": {"help": "Parquet dataset of typed messages"},
     "target": {"help": "new folder to write into"},
@@ -50,13 +58,13 @@ ARGUMENTS = {
     "stream": {"choices": [*RULE_STREAMS, *FEED_STREAMS, "alerts"]},
     "query": {"choices": sorted(library_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of exported Parquet datasets"},
-    "--at": {"type": _utc_time, "help": "run time in ISO format, UTC (default: now); reuse it to restart a run"},
+    "--at": {"type": iso_time, "help": "run time in ISO format, UTC (default: now); reuse it to restart a run"},
     "--currencies": {"nargs": "+", "default": schema.CURRENCIES, "metavar": "CODE", "help": "the allowed currencies"},
     "--strict": {"action": "store_true", "help": "fail on a value that cannot be typed"},
     "--gate": {"action": "store_true", "help": "write the fact tables only if all checks pass"},
     "--years": {"type": int, "default": 1, "help": "retention period (default: %(default)s)"},
     "--window": {"type": int, "default": alerts.ALERT_WINDOW_MINUTES, "help": "minutes (default: %(default)s)"},
-    "--threshold": {"type": int, "default": alerts.ALERT_THRESHOLD, "help": "rejections tolerated (default: %(default)s)"},
+    "--threshold": {"type": int, "default": alerts.ALERT_THRESHOLD, "help": "entries (default: %(default)s)"},
     "--interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "--output": {"help": f"new folder for the whole result as Parquet; without it {ROWS_SHOWN} rows are printed"},
 }
@@ -72,7 +80,8 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 def _daily(store: Store, options: Options) -> None:
     """Load new files, build both fact tables, check them and expire matured trades."""
     rules = trade_rules(options.currencies)
-    daily.run_daily(store, options.drop_folder, options.at, rules, strict=options.strict, gate=options.gate).raise_if_failed()
+    run = daily.run_daily(store, options.drop_folder, options.at, rules, strict=options.strict, gate=options.gate)
+    run.raise_if_failed()
 
 
 def _load(store: Store, options: Options) -> None:
@@ -94,7 +103,8 @@ def _build(store: Store, options: Options) -> None:
 
 def _increment(store: Store, options: Options) -> None:
     """Update both fact tables from the messages landed since the last increment."""
-    incremental.run_increment(store, marts.stage_landed(store, options.strict), options.at, trade_rules(options.currencies))
+    history = marts.stage_landed(store, options.strict)
+    incremental.run_increment(store, history, options.at, trade_rules(options.currencies))
 
 
 def _merge(store: Store, options: Options) -> None:
@@ -110,8 +120,8 @@ def _backfill(store: Store, options: Options) -> None:
 
 def _back_out(store: Store, options: Options) -> None:
     """Rebuild the valid table without the files whose messages are mostly invalid."""
-    changes = backout.back_out_bad_batches(store, marts.stage_landed(store), options.at, trade_rules(options.currencies))
-    _deliver(changes, options.output)
+    rules = trade_rules(options.currencies)
+    _deliver(backout.back_out_bad_batches(store, marts.stage_landed(store), options.at, rules), options.output)
 
 
 def _check(store: Store, options: Options) -> None:
@@ -206,8 +216,8 @@ COMMANDS: dict[str, tuple[Callable[..., None], Sequence[str]]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tradesieve", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parser = argparse.ArgumentParser(prog="tradesieve", description=tradesieve.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=inspect.getdoc(handler), description=inspect.getdoc(handler))
         for argument in arguments:
@@ -218,12 +228,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
+    needs_store = "store" in options and options.command not in STORE_CREATING_COMMANDS
+    if needs_store and not Store(spark, options.store).exists():
+        parser.error(f"there is no store at {options.store}")
     try:
         options.handler(Store(spark, options.store) if "store" in options else spark, options)
     except RunFailed as failure:
         print("FAILED:", *failure.problems, sep="\n  ", file=sys.stderr)
-        return 1
+        return EXIT_FINDINGS
     return 0

@@ -9,6 +9,9 @@ NUMBER_PATTERN = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})? *\z"
 DATE_PATTERN = r"^\d{4}-\d\d-\d\d\z"
 TIME_PATTERN = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
+# JSON's names for Spark's variant types. All other variant types are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 
 def typed(text: Column, kind: DataType) -> Column:
     """Read ``text`` as ``kind``; null if it cannot be read.
@@ -32,7 +35,7 @@ def typed(text: Column, kind: DataType) -> Column:
 def json_type(value: Column) -> Column:
     """JSON's own name for the type of a variant ``value``."""
     family = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')")
+    names = F.create_map(*(F.lit(name) for pair in JSON_TYPES.items() for name in pair))
     return F.coalesce(F.try_element_at(names, family), F.when(value.isNotNull(), "number"))
 
 

@@ -54,7 +54,9 @@ def train(bookings: DataFrame) -> PipelineModel | None:
     if not examples:
         return None
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=features, outputCol="features")
-    regression = LogisticRegression(weightCol="count", regParam=PRIOR_STRENGTH / examples, standardization=False, tol=1e-5)
+    regression = LogisticRegression(
+        weightCol="count", regParam=PRIOR_STRENGTH / examples, standardization=False, tol=1e-5
+    )
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 

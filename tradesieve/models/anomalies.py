@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve.functions.measures import record
-from tradesieve.operators.skew import HotKeys, join_null_safe
+from tradesieve.operators.skew import KeySet, join_null_safe
+from tradesieve.session import checkpointed
 
 # Fewer peers than this say nothing about what is usual.
 MIN_PEERS = 10
@@ -67,8 +68,8 @@ def unusual_trade_scores(trades: DataFrame) -> DataFrame:
     any other trades, or if those avoid this instrument. A missing figure adds nothing.
     """
     pair = ["counterparty", "instrument_type"]
-    compared = HotKeys.find(trades, ["instrument_type"]).join(trades, _instrument_norms(trades))
-    compared = HotKeys.find(trades, pair).join(compared, _habits(trades))
+    norms, habits = checkpointed(_instrument_norms(trades)), checkpointed(_habits(trades))
+    compared = KeySet(habits, *pair).attach(KeySet(norms, "instrument_type").attach(trades, norms), habits)
 
     book_share, dealings = F.col("book_share"), F.col("dealings")
     own_share = (F.col("alike") - 1 + book_share * _PRIOR_TRADES) / (dealings - 1 + _PRIOR_TRADES)

@@ -84,7 +84,8 @@ def date_order(first: str, second: str) -> Check:
 
 def standard_suite(rules: Rules = STANDARD_RULES) -> Suite:
     """The 16 checks of a run, by the relation they test."""
-    dispositions = [schema.VALID_CURRENT, schema.SUPERSEDED, schema.LOWER_VERSION, *(rule.disposition for rule in rules)]
+    dispositions = [schema.VALID_CURRENT, schema.SUPERSEDED, schema.LOWER_VERSION]
+    dispositions += [rule.disposition for rule in rules]
     return {
         "staged": [not_null(column) for column in REQUIRED_FIELDS],
         "classified": [not_null("trade_id"), not_null("disposition"), accepted_values("disposition", dispositions)],
@@ -114,8 +115,9 @@ def run_checks(relations: Relations, suite: Suite) -> DataFrame:
         relation = relations[name]
         rows, condition = relation if isinstance(relation, Subset) else (relation, F.lit(True))
         for check in checks:
-            offences[rows].append(_offence(len(catalogue), check, condition))
-            catalogue.append(dict(zip(_CATALOGUE.names, (len(catalogue), name, check.name, check.column, check.counting.name))))
+            number = len(catalogue)
+            offences[rows].append(_offence(number, check, condition))
+            catalogue.append(dict(zip(_CATALOGUE.names, (number, name, check.name, check.column, check.counting.name))))
 
     tallies = {
         Counting.ROWS: F.sum("count"),

@@ -113,15 +113,17 @@ def _compete(contenders: DataFrame) -> DataFrame:
     return heats.withColumn("wins", F.col("wins") & _opens_version(_by_strength("trade_id", "_heat")))
 
 
-def rank_versions(messages: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+def rank_versions(
+    messages: DataFrame, key: str = "trade_id", version: str = "version", order: Sequence[Column] | None = None
+) -> DataFrame:
     """Add the trade's ``max_version`` and each message's ``version_rank`` within its own version.
 
     Ranks run from 1 without gaps or ties, newest message first unless another ``order`` is given.
     """
 
     def rank(rows: DataFrame, trades: Groups) -> DataFrame:
-        ranked = trades.preceding(rows, order or newest_first(), within=["version"], _ahead=sum_of(F.lit(1)))
-        return trades.annotate(ranked, max_version=F.max("version"))
+        ranked = trades.preceding(rows, order or newest_first(), within=[version], _ahead=sum_of(F.lit(1)))
+        return trades.annotate(ranked, max_version=F.max(version))
 
-    ranked = by_group(messages, ["trade_id"], rank)
-    return ranked.withColumn("version_rank", F.coalesce("_ahead", F.lit(0)) + 1).drop("_ahead")
+    ranked = by_group(messages, [key], rank)
+    return ranked.withColumn("version_rank", F.zeroifnull("_ahead") + 1).drop("_ahead")

@@ -46,7 +46,9 @@ def changes_between(
     )
     return (
         lanes.withColumn("maturity_date", new["maturity_date"])
-        .select("trade_id", change.alias("change"), *_both_sides("version", "version"), *_both_sides("notional", "notional"))
+        .select(
+            "trade_id", change.alias("change"), *_both_sides("version", "version"), *_both_sides("notional", "notional")
+        )
         .where(F.col("change").isNotNull())
     )
 

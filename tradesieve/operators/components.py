@@ -22,7 +22,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _choose_hubs(edges: DataFrame, seed: int) -> DataFrame:
     """The ``hub`` that each node merges into."""
-    own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("hub")) for end in edges.columns)
+    own, neighbour = (record(draw=F.xxhash64(F.lit(seed), end), hub=F.col(end)) for end in ("node", "other"))
     return edges.groupBy("node").agg(F.min(F.least(own, neighbour))["hub"].alias("hub"))
 
 

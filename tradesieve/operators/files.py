@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradesieve import schema
 from tradesieve.functions.payload import is_blank
-from tradesieve.operators.skew import annotate, join_by_key
+from tradesieve.operators.skew import KeySet, annotate
 from tradesieve.operators.staging import with_document
 from tradesieve.session import checkpointed
 
@@ -22,11 +22,11 @@ def has_ending(endings: Sequence[str]) -> Column:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add ``blank``, and ``bad`` for any other line that is not exactly one strict JSON value."""
+    """Add ``blank``, and ``bad`` for any other line that is not exactly one strict JSON value in UTF-8."""
     return (
         with_document(lines, "line_text")
         .withColumn("blank", is_blank(F.col("line_text")))
-        .withColumn("bad", ~F.col("blank") & F.col("document").isNull())
+        .withColumn("bad", ~F.col("blank") & (F.col("document").isNull() | ~F.is_valid_utf8("line_text")))
         .drop("document")
     )
 
@@ -114,8 +114,10 @@ def load_report(files: DataFrame, lines: DataFrame, landed: DataFrame, endings:
 
 def salvage_verdicts(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each non-blank line of a quarantined file: ``SALVAGED`` if it can be sent again, else ``BAD``."""
-    quarantined = outcomes.where(F.col("status") == schema.QUARANTINED)
-    affected = join_by_key(lines, quarantined.select("file_name", F.col("errors").alias("file_errors")), ["file_name"])
+    quarantined = checkpointed(
+        outcomes.where(F.col("status") == schema.QUARANTINED).selectExpr("file_name", "errors AS file_errors")
+    )
+    affected = KeySet(quarantined, "file_name").attach(lines, quarantined)
     verdict = F.when(F.col("bad"), "BAD").otherwise("SALVAGED")
     return (
         judge_lines(affected)

@@ -18,7 +18,7 @@ from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, f
 from tradesieve.operators.classification import is_rejected, is_valid, strongest
 from tradesieve.operators.facts import as_log_entries
 from tradesieve.operators.skew import Groups, HotKeys, by_group
-from tradesieve.operators.versions import leadership_periods, overtaken_messages
+from tradesieve.operators.versions import leadership_days, overtaken_messages
 
 
 def run_days(messages: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _each_covered_day(spans: DataFrame, candidates: Column) -> DataFrame:
 def leader_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each message that led its lane at the end of a day, with its disposition and its span of days."""
     return (
-        leadership_periods(messages, load_day())
+        leadership_days(messages)
         .withColumnsRenamed({"led_from": "first_day", "led_until": "end_day"})
         .withColumn("disposition", content_verdict(rules))
     )
@@ -98,26 +98,31 @@ def replayed_log(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     return as_log_entries(entries, F.date_add("load_day", 1).cast("timestamp_ntz"))
 
 
-def daily_totals(spans: DataFrame, days: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
-    """Sum ``amounts`` over the spans that cover each of ``days``, from each group's first span on.
-
-    A span adds its amounts on its first day and takes them back on its end day, so it costs two
-    rows before the map-side aggregation, however long it is.
-    """
-    start = record(first_day=F.col("first_day"), **amounts)
-    end = record(first_day=F.col("end_day"), **{name: -amount for name, amount in amounts.items()})
+def totals_to_date(events: DataFrame, days: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
+    """For each of ``days``, sum ``amounts`` over the events whose ``day`` has come, from a group's first on."""
     timeline = Window.partitionBy(*by).orderBy("first_day")
     levels = (
-        spans.select(*by, F.inline(F.array(start, end)))
-        .where(F.col("first_day").isNotNull())
-        .groupBy(*by, "first_day")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        events.where(F.col("day").isNotNull())
+        .groupBy(*by, F.col("day").alias("first_day"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .withColumns({name: F.sum(name).over(timeline) for name in amounts})
         .withColumn("end_day", F.lead("first_day").over(timeline))
     )
     return _each_covered_day(levels, _calendar(days)).select("load_day", *by, *amounts)
 
 
+def daily_totals(spans: DataFrame, days: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
+    """For each of ``days``, sum ``amounts`` over the spans that cover it.
+
+    A span adds its amounts on its first day and takes them back on its end day, so it costs two
+    rows before the map-side aggregation, however long it is.
+    """
+    start = record(day=F.col("first_day"), **amounts)
+    end = record(day=F.col("end_day"), **{name: -amount for name, amount in amounts.items()})
+    events = spans.select(*by, F.inline(F.array(start, end)))
+    return totals_to_date(events, days, by, **{name: F.col(name) for name in amounts})
+
+
 def log_discrepancies(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The log keys for which the log of daily runs and today's classification disagree.
 

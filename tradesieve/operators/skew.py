@@ -123,8 +123,9 @@ class SpreadGroups(Groups):
             .select(*range_keys, F.when(F.count("*").over(before) > 0, carry).alias("_carry"))
             .where(F.col("_carry").isNotNull())
         )
+        local = Groups(range_keys).preceding(ranges, order, **folds)
         return (
-            join_null_safe(Groups(range_keys).preceding(ranges, order, **folds), F.broadcast(carried), range_keys, "left")
+            join_null_safe(local, F.broadcast(carried), range_keys, "left")
             .withColumns({name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()})
             .drop("_range", "_carry")
         )
@@ -211,7 +212,8 @@ class KeySet:
         self._keys = keys
         self._values = rows.select(*keys).distinct()
         self._bytes = rows.agg(F.sum(F.octet_length(F.concat_ws(" ", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        self.is_small = self._bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = self._bytes <= limit
 
     def __bool__(self) -> bool:
         return self._bytes > 0

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradesieve.functions.clock import load_day, seconds_between
 from tradesieve.functions.precedence import has_full_key, packed, strongest_first, unnumbered
-from tradesieve.functions.rules import STANDARD_RULES, Rules, is_sound
+from tradesieve.functions.rules import STANDARD_RULES, Rules, first_fault, is_sound
 from tradesieve.operators.classification import disposition, strongest
 from tradesieve.operators.skew import Groups, by_group, greatest_of, join_by_key, least_of
 
@@ -30,22 +31,30 @@ def overtaken_messages(messages: DataFrame) -> DataFrame:
     return join_by_key(numbered, overtaken.drop("first_loaded_at"), ["trade_id", "version"])
 
 
-def leadership_periods(messages: DataFrame, arrival: Column) -> DataFrame:
-    """Each message that led its lane on ``arrival``, with ``led_from`` and the exclusive ``led_until``.
+def _periods(messages: DataFrame, trades: Groups, arrival: Column) -> DataFrame:
+    arrivals = messages.withColumns({"_lane": unnumbered(), "led_from": arrival})
+    challengers = strongest(arrivals, "trade_id", "_lane", "led_from")
+    compared = trades.preceding(challengers, ["led_from"], within=["_lane"], _rival=greatest_of(packed()))
+    winners = compared.where(beats(F.col("_rival"))).drop("_rival")
+    ended = trades.preceding(winners, [F.desc("led_from")], within=["_lane"], led_until=least_of("led_from"))
+    return ended.drop("_lane")
 
-    ``arrival`` is the load time, or anything coarser such as the load day. A beaten message never
-    leads again, so these periods state the outcome at every past moment without classifying once
-    per moment.
+
+def leadership_periods(messages: DataFrame) -> DataFrame:
+    """Each message that led its lane when it landed, with ``led_from`` and the exclusive ``led_until``.
+
+    A beaten message never leads again, so these periods state the outcome at every past moment
+    without classifying once per moment.
     """
+    return by_group(messages, ["trade_id"], lambda rows, trades: _periods(rows, trades, F.col("loaded_at")))
 
-    def periods(rows: DataFrame, trades: Groups) -> DataFrame:
-        arrivals = rows.withColumns({"_lane": unnumbered(), "led_from": arrival})
-        challengers = strongest(arrivals, "trade_id", "_lane", "led_from")
-        compared = trades.preceding(challengers, ["led_from"], within=["_lane"], _rival=greatest_of(packed()))
-        winners = compared.where(beats(F.col("_rival"))).drop("_rival")
-        return trades.preceding(winners, [F.desc("led_from")], within=["_lane"], led_until=least_of("led_from"))
 
-    return by_group(messages, ["trade_id"], periods).drop("_lane")
+def leadership_days(messages: DataFrame) -> DataFrame:
+    """:func:`leadership_periods` as seen at the end of each day.
+
+    A hot trade is cut to one message per lane and day on the map side, so plain windows do for it too.
+    """
+    return by_group(messages, ["trade_id"], lambda rows, trades: _periods(rows, Groups(trades.keys), load_day()))
 
 
 def validity_periods(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -53,10 +62,36 @@ def validity_periods(messages: DataFrame, rules: Rules = STANDARD_RULES) -> Data
 
     A trade's periods never overlap; while an invalid message leads, there is a gap.
     """
-    periods = leadership_periods(messages.where(has_full_key()), F.col("loaded_at"))
+    periods = leadership_periods(messages.where(has_full_key()))
     return periods.where(is_sound(rules)).withColumnsRenamed({"led_from": "valid_from", "led_until": "valid_to"})
 
 
+def invalid_periods(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Each stretch in which invalid messages led a trade, up to the sound one that repaired it, if any.
+
+    The source and reason are those of the first message; ``invalid_leaders`` counts them all.
+    """
+
+    def with_repair(rows: DataFrame, trades: Groups) -> DataFrame:
+        periods = _periods(rows, trades, F.col("loaded_at"))
+        judged = periods.select("trade_id", "led_from", "source_system", first_fault(rules).alias("fault"))
+        next_sound = least_of(F.when(F.col("fault").isNull(), F.col("led_from")))
+        return trades.preceding(judged, [F.desc("led_from")], repaired_at=next_sound)
+
+    return (
+        by_group(messages.where(has_full_key()), ["trade_id"], with_repair)
+        .where(F.col("fault").isNotNull())
+        .groupBy("trade_id", "repaired_at")
+        .agg(
+            F.min("led_from").alias("invalid_from"),
+            F.min_by("source_system", "led_from").alias("source_system"),
+            F.min_by("fault", "led_from").alias("rejection_reason"),
+            F.count("*").alias("invalid_leaders"),
+        )
+        .withColumn("repair_seconds", seconds_between(F.col("invalid_from"), F.col("repaired_at")))
+    )
+
+
 def arrival_verdicts(messages: DataFrame, earlier: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add the ``verdict`` each message had on landing, and the highest ``known_version`` at that time.
 

@@ -41,8 +41,8 @@ def high_water_mark(store: Store) -> datetime | None:
 def run_increment(store: Store, history: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
     """Expire matured trades and take in the messages of ``history`` loaded after the high-water mark.
 
-    The valid table then has the trades of a full rebuild. Load times must not go backwards between
-    runs. The mark is stored with the last write, so a stopped run is simply done again.
+    The valid table then has the trades of a full rebuild. Every load must have a later time than
+    those already taken in. The mark is stored with the last write, so a stopped run is done again.
     """
     expire_trades(store, run_time)
     mark = high_water_mark(store)
@@ -68,8 +68,9 @@ def judged_against(known: Table, fresh: DataFrame, rules: Rules) -> Iterator[Dat
 
 def log_new_rejections(store: Store, classified: DataFrame, earlier: DataFrame, run_time: datetime, step: Step) -> None:
     """Log the fresh rejections of :func:`judged_against`, and the ``earlier`` messages it finds overtaken."""
-    dethroned = classified.where(~F.col("is_fresh") & (F.col("disposition") == schema.LOWER_VERSION))
-    overtaken = KeySet(dethroned, "trade_id", "version").pick(earlier).withColumn("disposition", F.lit(schema.LOWER_VERSION))
+    lower = F.lit(schema.LOWER_VERSION)
+    former_leaders = classified.where(~F.col("is_fresh") & (F.col("disposition") == lower))
+    overtaken = KeySet(former_leaders, "trade_id", "version").pick(earlier).withColumn("disposition", lower)
     fresh = classified.where(F.col("is_fresh") & is_rejected()).drop("is_fresh")
     with cached(fresh.unionByName(overtaken)) as rejected:
         log_rejections(store, rejected, run_time, step)
@@ -80,17 +81,15 @@ def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Ru
 
     This needs no other state, but the table forgets a trade that an invalid message has deleted, so
     a stale message can bring it back. Rejections are logged first, because the upsert forgets the
-    stored rows that lose. ``run_time`` identifies the batch: a restart must reuse it, and the next
-    batch needs a later one.
+    stored rows that lose.
     """
     expire_trades(store, run_time)
     if touched := KeySet(batch, "trade_id"):
-        step = Step("merge", run_time.isoformat())
         stored = as_messages(store.valid_trades.look_up(touched.pick))
         with cached(stored), cached(classify(stored.unionByName(batch), rules)) as classified:
-            log_rejections(store, classified, run_time, step)
-            _upsert_trades(store, classified, run_time, step)
+            log_rejections(store, classified, run_time)
+            _upsert_trades(store, classified, run_time)
 
 
-def _upsert_trades(store: Store, classified: DataFrame, run_time: datetime, step: Step) -> None:
+def _upsert_trades(store: Store, classified: DataFrame, run_time: datetime, step: Step | None = None) -> None:
     store.valid_trades.upsert(as_trades(classified.where(is_leader()), run_time), keep=is_valid(), step=step)

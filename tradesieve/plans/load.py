@@ -6,11 +6,13 @@ rows themselves and no file is loaded twice.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve import schema
@@ -19,7 +21,7 @@ from tradesieve.functions.clock import moment
 from tradesieve.functions.payload import is_blank
 from tradesieve.operators.files import file_outcomes, number_scanned, salvage_verdicts, tally_scanned
 from tradesieve.session import checkpointed, small_table
-from tradesieve.sources.dropfolder import ENDINGS, DropFolder, is_one_of, write_json_lines
+from tradesieve.sources.dropfolder import ENDINGS, DropFolder, damaged_file, is_one_of, write_json_lines
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 
@@ -28,6 +30,9 @@ log = logging.getLogger(__name__)
 # A longer backlog is loaded in several portions, which bounds the file names held in one plan.
 FILES_PER_PORTION = 50_000
 
+# Files that average fewer rows are regrouped on landing, so that they do not become tiny Parquet files.
+SMALL_FILE_ROWS = 10_000
+
 _ACCOUNTED_FOR = "landing version"
 _NAMES_SHOWN = 10
 
@@ -62,47 +67,63 @@ def load_files(store: Store, path: str, loaded_at: datetime, endings: Sequence[s
     """
     record_unaccounted_files(store)
     folder = DropFolder(store.spark, path, endings)
-    listed = folder.names()
     result = LoadResult()
-    for start in range(0, len(listed), FILES_PER_PORTION):
-        if names := untried(store, listed[start : start + FILES_PER_PORTION]):
-            result += settle(store, names, folder.lines, loaded_at)
+    for start in range(0, len(folder.names), FILES_PER_PORTION):
+        result += load_portion(store, folder, folder.names[start : start + FILES_PER_PORTION], loaded_at)
     return result
 
 
-def _recorded(store: Store, names: Sequence[str], *statuses: str) -> set[str]:
-    history = store.load_history.read().where(F.col("status").isin(*statuses) & is_one_of("file_name", names))
-    return {row.file_name for row in history.select("file_name").collect()}
-
-
-def untried(store: Store, names: Sequence[str]) -> list[str]:
-    """Those of a portion of file ``names`` that no load has landed or quarantined yet."""
-    return sorted(set(names) - _recorded(store, names, schema.LOADED, schema.QUARANTINED))
-
-
-def settle(
-    store: Store, names: Sequence[str], lines_of: Callable[[Sequence[str]], DataFrame], loaded_at: datetime
-) -> LoadResult:
-    """Judge a portion of files in one scan and land the sound ones in a second. No line is shuffled."""
-    listing = small_table(store.spark, [{"file_name": name} for name in names], schema.table_of(file_name=schema.TEXT))
-    files = file_outcomes(listing.join(tally_scanned(lines_of(names)), "file_name", "left")).toArrow().to_pylist()
+def load_portion(store: Store, folder: DropFolder, names: Sequence[str], loaded_at: datetime) -> LoadResult:
+    """Judge the untried ones among a bounded number of files in one scan, and land the sound ones in a second."""
+    untried = set(names) - _recorded(store, names, F.col("status").isin(schema.LOADED, schema.QUARANTINED))
+    if not untried:
+        return LoadResult()
+    files = _judge(store, folder, untried)
     sound = {file["file_name"]: file["rows_loaded"] for file in files if file["status"] == schema.LOADED}
-    quarantined = sorted(file["file_name"] for file in files if file["status"] == schema.QUARANTINED)
-    result = LoadResult(len(sound), sum(sound.values()), tuple(quarantined))
+    result = LoadResult(len(sound), sum(sound.values()), tuple(sorted(untried - sound.keys())))
 
     step = None
     if result.rows_loaded:
-        documents = lines_of(list(sound)).where(~is_blank(F.col("line_text")))
-        renamed = documents.withColumnsRenamed({"line_text": "raw_payload", "file_name": "source_file_name"})
-        store.landing.append(renamed.withColumn("loaded_at", moment(loaded_at)))
+        landed = (
+            folder.lines(sound)
+            .where(~is_blank(F.col("line_text")))
+            .selectExpr("line_text AS raw_payload", "file_name AS source_file_name")
+            .withColumn("loaded_at", moment(loaded_at))
+        )
+        files_are_small = result.rows_loaded < result.files_loaded * SMALL_FILE_ROWS
+        store.landing.append(landed.hint("rebalance") if files_are_small else landed)
         step = Step(_ACCOUNTED_FOR, store.landing.version)
-    if files:
-        record_outcomes(store, small_table(store.spark, files, schema.FILE_OUTCOME).coalesce(1), loaded_at, step)
+    record_outcomes(store, small_table(store.spark, files, schema.FILE_OUTCOME).coalesce(1), loaded_at, step)
     for problem in result.problems:
         log.warning(problem)
     return result
 
 
+def _recorded(store: Store, names: Sequence[str], outcome: Column) -> set[str]:
+    history = store.load_history.read().where(outcome & is_one_of("file_name", names))
+    return {row.file_name for row in history.select("file_name").collect()}
+
+
+def _judge(store: Store, folder: DropFolder, names: set[str]) -> list[dict[str, Any]]:
+    """One outcome per file. A file that cannot be decompressed is quarantined and the scan is repeated.
+
+    Any other failure may pass, so it ends the load and leaves all these files untried.
+    """
+    damaged: set[str] = set()
+    while True:
+        readable = names - damaged
+        listing = small_table(store.spark, [{"file_name": name} for name in readable], schema.FILE_LISTING)
+        outcomes = file_outcomes(listing.join(tally_scanned(folder.lines(readable)), "file_name", "left"))
+        unreadable = {"status": schema.QUARANTINED, "rows_parsed": 0, "rows_loaded": 0, "errors": 1}
+        try:
+            judged = [row.asDict() for row in outcomes.collect()]
+            return judged + [{"file_name": name, **unreadable} for name in damaged]
+        except Py4JJavaError as failure:
+            if (name := damaged_file(failure)) not in readable:
+                raise
+            damaged.add(name)
+
+
 def record_outcomes(store: Store, outcomes: DataFrame, settled_at: datetime, step: Step | None = None) -> None:
     """Append per-file outcomes to the load history."""
     store.load_history.append(outcomes.withColumn("settled_at", moment(settled_at)), step)
@@ -140,5 +161,5 @@ def write_salvage(lines: DataFrame, outcomes: DataFrame, target: str) -> DataFra
 def salvage_quarantined(store: Store, drop_folder: str, target: str) -> DataFrame:
     """:func:`write_salvage` for the files that ``store`` has quarantined and that still lie in the folder."""
     folder = DropFolder(store.spark, drop_folder)
-    lines = number_scanned(folder.lines(_recorded(store, folder.names(), schema.QUARANTINED)))
-    return write_salvage(lines, store.load_history.read(), target)
+    with_bad_lines = _recorded(store, folder.names, F.col("first_error_line").isNotNull())
+    return write_salvage(number_scanned(folder.lines(with_bad_lines)), store.load_history.read(), target)

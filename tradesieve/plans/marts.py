@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.classification import classify
 from tradesieve.operators.facts import accepted_trades, not_yet_logged, rejected_trades, valid_trades
@@ -41,14 +42,14 @@ def rebuild_valid_trades(store: Store, messages: DataFrame, run_time: datetime,
 def log_rejections(store: Store, classified: DataFrame, run_time: datetime, step: Step | None = None) -> None:
     """Append the rejected messages that neither the log nor its archive holds.
 
-    This happens once per ``step``, by default once per run time. A restart therefore does not repeat
-    the entries without a full key, which no comparison with the log could recognise.
+    Entries without a full key cannot be recognised in the log. So that a restart does not repeat
+    them, they are written once per ``step``, by default once per run time.
     """
-    step = step or Step("build", run_time.isoformat())
-    if store.rejections.has_done(step):
-        return
+    step = step or Step("run", run_time.isoformat())
     entries = rejected_trades(classified, run_time)
-    if store.rejections.version:
+    if store.rejections.has_done(step):
+        entries, step = entries.where(has_full_key()), None
+    if store.rejections.version or store.archive.version:
         entries = not_yet_logged(entries, store.ever_logged())
     store.rejections.append(entries, step)
 

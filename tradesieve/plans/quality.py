@@ -67,15 +67,20 @@ def check_stored(store: Store, classified: DataFrame, run_time: datetime, rules:
 def candidate_relations(classified: DataFrame, run_time: datetime) -> Relations:
     """The four relations that a build would give, as parts of one table so that one scan checks them all."""
     rows = classified.withColumns({"trade_status": trade_status(run_time), "rejection_reason": F.col("disposition")})
-    return {"staged": rows, "classified": rows, "valid": Subset(rows, is_valid()), "rejected": Subset(rows, is_rejected())}
+    valid, rejected = Subset(rows, is_valid()), Subset(rows, is_rejected())
+    return {"staged": rows, "classified": rows, "valid": valid, "rejected": rejected}
 
 
-def check_candidate(store: Store, classified: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> CheckReport:
+def check_candidate(
+    store: Store, classified: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES
+) -> CheckReport:
     """Run the standard checks on what a build from ``classified`` would give, without writing that."""
     return check(store, candidate_relations(classified, run_time), standard_suite(rules), run_time)
 
 
-def publish_checked(store: Store, messages: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> Publication:
+def publish_checked(
+    store: Store, messages: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES
+) -> Publication:
     """Rebuild the valid table from ``messages``, but let readers keep the old one if any check fails."""
     with cached(classify(messages, rules)) as classified:
         report = check_candidate(store, classified, run_time, rules)

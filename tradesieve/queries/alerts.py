@@ -50,7 +50,8 @@ def rejection_spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTION_SPIKE_DRIVERS_SQL = f"""
-SELECT tick, rejections, rejection_reason AS top_reason, reason_rejections, reason_rejections / rejections AS reason_share,
+SELECT tick, rejections, rejection_reason AS top_reason, reason_rejections,
+       reason_rejections / rejections AS reason_share,
        source_system AS top_source, source_rejections
 FROM (SELECT {sql.HOURLY_TICK} AS tick, rejection_reason, source_system,
              count(*) OVER (PARTITION BY tick) AS rejections,
@@ -70,10 +71,12 @@ def rejection_ratio_alert(spark: SparkSession, data_dir: str, limit_percent: flo
 
 REJECTION_RATIO_ALERT_SQL = f"""
 SELECT load_day, valid_trades, coalesce(logged, 0) AS new_rejections,
-       (100.0 * new_rejections / nullif(valid_trades, 0))::DOUBLE AS pct, new_rejections * 10 > valid_trades AS triggered
+       (100.0 * new_rejections / nullif(valid_trades, 0))::DOUBLE AS pct,
+       new_rejections * 10 > valid_trades AS triggered
 FROM (SELECT load_day, run_time, count(*) FILTER (disposition = 'VALID_CURRENT') AS valid_trades
       FROM {sql.classified(sql.SEEN_BY_DAILY_RUNS, "load_day, trade_id")} GROUP BY ALL)
-LEFT JOIN (SELECT rejected_at AS run_time, count(*) AS logged FROM {sql.log_of_runs(sql.SEEN_BY_DAILY_RUNS)} GROUP BY ALL)
+LEFT JOIN (SELECT rejected_at AS run_time, count(*) AS logged
+           FROM {sql.log_of_runs(sql.SEEN_BY_DAILY_RUNS)} GROUP BY ALL)
 USING (run_time)
 """
 
@@ -87,7 +90,8 @@ REJECTION_RATE_SPIKES_SQL = f"""
 SELECT *, (coalesce(sum(invalid) OVER week, 0) + 1) / (coalesce(sum(messages) OVER week, 0) + 2) AS baseline,
        messages * baseline + 4 * sqrt(messages * baseline * (1 - baseline)) AS limit_count,
        invalid > 10 AND invalid > limit_count AS spike
-FROM (SELECT source_system, date_trunc('hour', loaded_at) AS load_hour, count(*) AS messages, count({sql.fault()}) AS invalid
+FROM (SELECT source_system, date_trunc('hour', loaded_at) AS load_hour, count(*) AS messages,
+             count({sql.fault()}) AS invalid
       FROM trade_messages GROUP BY ALL)
 WINDOW week AS (PARTITION BY source_system ORDER BY load_hour
                 RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING)

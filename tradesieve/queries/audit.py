@@ -65,7 +65,9 @@ WHERE trade_id IS NOT NULL AND version IS NOT NULL AND finding IS NOT NULL
 """
 
 
-def archive_rejection_log(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_START, years: int = 1) -> DataFrame:
+def archive_rejection_log(
+    spark: SparkSession, data_dir: str, run_time: datetime = MONTH_START, years: int = 1
+) -> DataFrame:
     """Move old audit entries to the archive, and return the entries of both tiers."""
     store = Store.scratch(spark)
     store.rejections.adopt(dataset_path(data_dir, "rejection_log"))

@@ -33,7 +33,8 @@ def source_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOURCE_DAILY_SCORECARD_SQL = f"""
-SELECT *, 100 * invalid / messages AS invalid_pct, 100 * sum(invalid) OVER week / sum(messages) OVER week AS invalid_pct_7d
+SELECT *, 100 * invalid / messages AS invalid_pct,
+       100 * sum(invalid) OVER week / sum(messages) OVER week AS invalid_pct_7d
 FROM (SELECT source_system, loaded_at::DATE AS load_day, count(*) AS messages, count(DISTINCT trade_id) AS trades,
              count(*) FILTER (disposition = 'SUPERSEDED_SAME_VERSION') AS superseded,
              count(*) FILTER (starts_with(disposition, 'REJECTED_')) AS rejected,
@@ -76,6 +77,21 @@ WHERE silent_until > silent_from + INTERVAL 3 HOURS
 """
 
 
+def source_resend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how long afterwards, each booking system sends a message again."""
+    return deliveries.resend_counts(read_messages(spark, data_dir))
+
+
+SOURCE_RESEND_COUNTS_SQL = """
+SELECT source_system, sum(copies)::BIGINT AS messages, messages - count(*) AS resends, max(copies) AS most_copies,
+       max(spread) AS longest_spread_seconds, 100 * resends / messages AS resend_pct
+FROM (SELECT * EXCLUDE (source_file_name, loaded_at), count(*) AS copies,
+             date_sub('second', min(loaded_at), max(loaded_at)) AS spread
+      FROM trade_messages GROUP BY ALL)
+GROUP BY source_system
+"""
+
+
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trades and counterparties per day, and trades per trailing week and to date."""
     return estimates.distinct_counts(read_messages(spark, data_dir))

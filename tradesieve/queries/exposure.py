@@ -1,8 +1,12 @@
 """Queries on notional and counterparties."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tradesieve.operators.facts import valid_trades
 from tradesieve.queries import sql
+from tradesieve.queries.defaults import MONTH_END
 from tradesieve.reports import estimates, exposure
 from tradesieve.sources.datasets import read_messages, read_trades
 
@@ -20,6 +24,46 @@ GROUP BY ALL
 """
 
 
+def daily_notional_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change in active notional per currency, split into bookings, amendments and removals."""
+    return exposure.notional_movements(read_messages(spark, data_dir))
+
+
+DAILY_NOTIONAL_MOVEMENTS_SQL = f"""
+WITH runs AS (
+    SELECT loaded_at::DATE AS load_day, lead(load_day) OVER (ORDER BY load_day) AS next_day
+    FROM trade_messages GROUP BY load_day),
+today AS MATERIALIZED (
+    SELECT load_day, {{'id': trade_id, 'lane': version IS NULL}}::JSON::VARCHAR AS lane, currency, maturity_date,
+           coalesce(notional, 0) AS notional
+    FROM {sql.classified(sql.SEEN_BY_DAILY_RUNS, "load_day, trade_id")}
+    WHERE disposition = 'VALID_CURRENT' AND currency IS NOT NULL AND (maturity_date < load_day) IS NOT TRUE),
+before AS (
+    SELECT next_day AS load_day, lane, currency, notional, (maturity_date < next_day) IS TRUE AS matured
+    FROM today JOIN runs USING (load_day) WHERE next_day IS NOT NULL),
+movements AS (
+    SELECT load_day, today.currency, if(NOT before.matured, 'amended', 'booked') AS kind, today.notional AS amount
+    FROM today LEFT JOIN before USING (load_day, lane)
+    UNION ALL
+    SELECT load_day, before.currency,
+           CASE WHEN matured THEN 'matured' WHEN today.currency IS NULL THEN 'invalidated' ELSE 'amended' END,
+           -before.notional
+    FROM before LEFT JOIN today USING (load_day, lane)
+    UNION ALL SELECT load_day, currency, 'opening', notional FROM before
+    UNION ALL SELECT load_day, currency, 'closing', notional FROM today
+    UNION ALL SELECT DISTINCT runs.load_day, currency, 'none', 0 FROM today JOIN runs ON runs.load_day > today.load_day)
+SELECT load_day, currency,
+       coalesce(sum(amount) FILTER (kind = 'opening'), 0) AS opening,
+       coalesce(sum(amount) FILTER (kind = 'booked'), 0) AS booked,
+       coalesce(sum(amount) FILTER (kind = 'amended'), 0) AS amended,
+       coalesce(sum(amount) FILTER (kind = 'invalidated'), 0) AS invalidated,
+       coalesce(sum(amount) FILTER (kind = 'matured'), 0) AS matured,
+       coalesce(sum(amount) FILTER (kind = 'closing'), 0) AS closing
+FROM movements
+GROUP BY load_day, currency
+"""
+
+
 def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active notional that matures in each month, per currency, and how much then remains."""
     return exposure.maturity_ladder(read_trades(spark, data_dir))
@@ -87,8 +131,10 @@ def counterparty_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTERPARTY_LINK_GROUPS_SQL = """
-WITH RECURSIVE named AS (SELECT DISTINCT trade_id, counterparty FROM trade_messages WHERE trim(counterparty, ' ') <> ''),
-links AS (SELECT DISTINCT a.counterparty AS one, b.counterparty AS other FROM named AS a JOIN named AS b USING (trade_id)),
+WITH RECURSIVE named AS (
+    SELECT DISTINCT trade_id, counterparty FROM trade_messages WHERE trim(counterparty, ' ') <> ''),
+links AS (
+    SELECT DISTINCT a.counterparty AS one, b.counterparty AS other FROM named AS a JOIN named AS b USING (trade_id)),
 reach AS (
     SELECT counterparty, counterparty AS reached FROM named
     UNION
@@ -97,6 +143,22 @@ SELECT counterparty, min(reached) AS group_name, count(DISTINCT reached) AS grou
 """
 
 
+def counterparty_group_exposure(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END) -> DataFrame:
+    """Active notional per currency and group of linked counterparty names."""
+    messages = read_messages(spark, data_dir)
+    return exposure.group_exposure(valid_trades(messages, run_time), exposure.linked_counterparties(messages))
+
+
+COUNTERPARTY_GROUP_EXPOSURE_SQL = f"""
+SELECT group_name, currency, count(DISTINCT counterparty) AS names, count(*) AS trades,
+       {sql.TOTAL_NOTIONAL} AS notional, max(name_notional) AS largest_name_notional
+FROM (SELECT *, coalesce(sum(notional) OVER (PARTITION BY counterparty, currency), 0) AS name_notional
+      FROM {sql.valid_table()} WHERE trade_status = 'ACTIVE' AND currency IS NOT NULL)
+JOIN ({COUNTERPARTY_LINK_GROUPS_SQL}) USING (counterparty)
+GROUP BY group_name, currency
+"""
+
+
 def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme trade sizes per currency and instrument."""
     return estimates.notional_quantiles(read_trades(spark, data_dir))

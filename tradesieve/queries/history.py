@@ -21,18 +21,36 @@ def valid_trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.select("trade_id", "valid_from", "valid_to", "version", *terms, "source_file_name")
 
 
-VALID_TRADE_HISTORY_SQL = f"""
-WITH leading_at_each_load AS (
+_LEADING_ON_ARRIVAL = f"""(
     SELECT * FROM {sql.classified(sql.seen_at_each_load(sql.KEYED_MESSAGES), "moment, trade_id")}
-    WHERE disposition NOT IN ('REJECTED_LOWER_VERSION', 'SUPERSEDED_SAME_VERSION'))
+    WHERE loaded_at = moment AND disposition NOT IN ('REJECTED_LOWER_VERSION', 'SUPERSEDED_SAME_VERSION'))"""
+
+VALID_TRADE_HISTORY_SQL = f"""
 SELECT trade_id, loaded_at AS valid_from, lead(moment) OVER (PARTITION BY trade_id ORDER BY moment) AS valid_to,
        version, counterparty, notional, currency, price, maturity_date, source_file_name
-FROM leading_at_each_load
-WHERE loaded_at = moment
+FROM {_LEADING_ON_ARRIVAL}
 QUALIFY disposition = 'VALID_CURRENT'
 """
 
 
+def rejection_repair_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each trade stayed out of the valid table before a sound message repaired it."""
+    return versions.invalid_periods(read_messages(spark, data_dir))
+
+
+REJECTION_REPAIR_TIMES_SQL = f"""
+WITH leaders AS MATERIALIZED {_LEADING_ON_ARRIVAL}
+SELECT trade_id, repaired_at, min(loaded_at) AS invalid_from, first(source_system ORDER BY loaded_at) AS source_system,
+       first(disposition ORDER BY loaded_at) AS rejection_reason, count(*) AS invalid_leaders,
+       date_sub('second', invalid_from, repaired_at) AS repair_seconds
+FROM (SELECT *, (SELECT min(s.loaded_at) FROM leaders AS s
+                 WHERE s.trade_id = m.trade_id AND s.loaded_at > m.loaded_at AND s.disposition = 'VALID_CURRENT'
+                ) AS repaired_at
+      FROM leaders AS m WHERE disposition <> 'VALID_CURRENT')
+GROUP BY trade_id, repaired_at
+"""
+
+
 def valid_trade_changes(
     spark: SparkSession, data_dir: str, since: datetime = MID_MONTH, run_time: datetime = MONTH_END
 ) -> DataFrame:
@@ -46,7 +64,8 @@ SELECT coalesce(o.trade_id, n.trade_id) AS trade_id,
        CASE WHEN o.trade_id IS NULL THEN 'INSERT'
             WHEN n.trade_id IS NULL THEN 'DELETE'
             WHEN o IS DISTINCT FROM n THEN 'UPDATE'
-            WHEN n.maturity_date >= DATE '{MID_MONTH.date()}' AND n.maturity_date < DATE '{MONTH_END.date()}' THEN 'EXPIRE'
+            WHEN n.maturity_date >= DATE '{MID_MONTH.date()}' AND n.maturity_date < DATE '{MONTH_END.date()}'
+                THEN 'EXPIRE'
        END AS change,
        o.version AS old_version, n.version AS new_version, o.notional AS old_notional, n.notional AS new_notional
 FROM {sql.current("known")} AS o FULL JOIN {sql.current(sql.KEYED_MESSAGES)} AS n ON o.trade_id = n.trade_id
@@ -61,10 +80,12 @@ def vanished_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VANISHED_TRADES_SQL = f"""
 WITH ordered AS (
-    SELECT *, {sql.fault()} AS fault, row_number() OVER (PARTITION BY trade_id ORDER BY version DESC, {sql.WINNER_FIRST}) AS n
+    SELECT *, {sql.fault()} AS fault,
+           row_number() OVER (PARTITION BY trade_id ORDER BY version DESC, {sql.WINNER_FIRST}) AS n
     FROM {sql.KEYED_MESSAGES})
 SELECT trade_id, w.version AS rejected_version, w.fault AS rejection_reason, w.source_file_name AS rejected_file,
-       s.version AS sound_version, s.notional AS sound_notional, s.currency AS sound_currency, s.source_file_name AS sound_file
+       s.version AS sound_version, s.notional AS sound_notional, s.currency AS sound_currency,
+       s.source_file_name AS sound_file
 FROM (SELECT * FROM ordered WHERE n = 1 AND fault IS NOT NULL) AS w
 JOIN (SELECT * FROM ordered WHERE fault IS NULL QUALIFY n = min(n) OVER (PARTITION BY trade_id)) AS s USING (trade_id)
 """
@@ -94,7 +115,8 @@ def amendment_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AMENDMENT_FIELD_CHANGES_SQL = f"""
 WITH winners AS (
-    SELECT * FROM {sql.KEYED_MESSAGES} QUALIFY row_number() OVER (PARTITION BY trade_id, version ORDER BY {sql.WINNER_FIRST}) = 1)
+    SELECT * FROM {sql.KEYED_MESSAGES}
+    QUALIFY row_number() OVER (PARTITION BY trade_id, version ORDER BY {sql.WINNER_FIRST}) = 1)
 """ + sql.union_all(
     [
         f"""SELECT trade_id, version, lag(version) OVER trade AS previous_version, '{term}' AS field,

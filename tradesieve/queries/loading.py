@@ -21,9 +21,14 @@ from tradesieve.sources.store import Store
 PLAIN_ENDINGS = (".jsonl",)
 
 
+def _incoming(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_dataset(spark, data_dir, "incoming_files"), read_dataset(spark, data_dir, "incoming_lines")
+
+
 def file_load_report(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END) -> DataFrame:
     """The outcome of a load for every file in the drop folder, as appended to the load history."""
-    listing, lines, landed = (read_dataset(spark, data_dir, name) for name in ("incoming_files", "incoming_lines", "raw_trades"))
+    listing, lines = _incoming(spark, data_dir)
+    landed = read_dataset(spark, data_dir, "raw_trades")
     store = Store.scratch(spark)
     load.record_outcomes(store, files.load_report(listing, lines, landed, PLAIN_ENDINGS), run_time)
     return store.load_history.read().drop("settled_at")
@@ -45,8 +50,8 @@ FROM (SELECT *, CASE WHEN NOT ends_with(file_name, '.jsonl') THEN 'IGNORED'
 
 def salvage_quarantined_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split quarantined files into lines that can be sent again and lines that someone must repair."""
-    lines = read_dataset(spark, data_dir, "incoming_lines")
-    taken = read_dataset(spark, data_dir, "incoming_files").where(files.has_ending(PLAIN_ENDINGS))
+    listing, lines = _incoming(spark, data_dir)
+    taken = listing.where(files.has_ending(PLAIN_ENDINGS))
     outcomes = files.file_outcomes(taken.join(files.tally_numbered(lines), "file_name"))
     return load.write_salvage(lines, outcomes, target or Store.scratch(spark).path("salvage"))
 
@@ -62,7 +67,7 @@ QUALIFY file_errors > 0
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier file's content under a new name."""
-    return files.resent_files(read_dataset(spark, data_dir, "incoming_files"), read_dataset(spark, data_dir, "incoming_lines"))
+    return files.resent_files(*_incoming(spark, data_dir))
 
 
 RESENT_FILES_SQL = f"""
@@ -144,13 +149,17 @@ def build_trade_marts(
 
     outcomes = {"staged": "'ALL'", "classified": "disposition", "valid": "trade_status", "rejected": "rejection_reason"}
     published = (
-        spark.table(marts.VIEWS[name]).selectExpr(f"'{name}' AS relation", f"{outcome} AS outcome", "trade_id", "notional")
+        spark.sql(f"SELECT '{name}' AS relation, {outcome} AS outcome, trade_id, notional FROM {marts.VIEWS[name]}")
         for name, outcome in outcomes.items()
     )
     return (
         reduce(DataFrame.union, published)
         .groupBy("relation", "outcome")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("trade_id").alias("trades"), total_notional().alias("notional"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("trade_id").alias("trades"),
+            total_notional().alias("notional"),
+        )
     )
 
 
@@ -160,7 +169,8 @@ SELECT relation, outcome, count(*) AS row_count, count(DISTINCT trade_id) AS tra
 FROM (SELECT 'staged' AS relation, 'ALL' AS outcome, trade_id, notional FROM judged
       UNION ALL SELECT 'classified', disposition, trade_id, notional FROM judged
       UNION ALL SELECT 'valid', trade_status, trade_id, notional FROM {sql.valid_table(sql.staged())}
-      UNION ALL SELECT 'rejected', disposition, trade_id, notional FROM judged WHERE starts_with(disposition, 'REJECTED_'))
+      UNION ALL SELECT 'rejected', disposition, trade_id, notional
+                FROM judged WHERE starts_with(disposition, 'REJECTED_'))
 GROUP BY ALL
 """
 

@@ -16,7 +16,9 @@ from tradesieve.sources.datasets import dataset_path, read_messages, read_trades
 from tradesieve.sources.store import Store
 
 
-def quality_check_suite(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END, enforce: bool = False) -> DataFrame:
+def quality_check_suite(
+    spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END, enforce: bool = False
+) -> DataFrame:
     """The results of all 16 checks. A failed run is logged, and with ``enforce`` also raised."""
     store = Store.scratch(spark)
     report = quality.check_candidate(store, classify(read_messages(spark, data_dir)), run_time)
@@ -48,8 +50,9 @@ def _suite_sql(source: str) -> str:
                     FROM (SELECT trade_id FROM valid GROUP BY trade_id HAVING count(*) > 1)
           UNION ALL SELECT 'classified', 'accepted_values', 'disposition', count(DISTINCT disposition) FROM classified
                     WHERE disposition NOT IN (
-                        'VALID_CURRENT', 'SUPERSEDED_SAME_VERSION', 'REJECTED_LOWER_VERSION', 'REJECTED_INVALID_NOTIONAL',
-                        'REJECTED_INVALID_CURRENCY', 'REJECTED_INVALID_DATES', 'REJECTED_PAST_MATURITY')
+                        'VALID_CURRENT', 'SUPERSEDED_SAME_VERSION', 'REJECTED_LOWER_VERSION',
+                        'REJECTED_INVALID_NOTIONAL', 'REJECTED_INVALID_CURRENCY', 'REJECTED_INVALID_DATES',
+                        'REJECTED_PAST_MATURITY')
           UNION ALL SELECT 'valid', 'accepted_values', 'trade_status', count(DISTINCT trade_status) FROM valid
                     WHERE trade_status NOT IN ('ACTIVE', 'EXPIRED')
           UNION ALL SELECT 'valid', 'date_order', 'maturity_date', count(*) FROM valid WHERE maturity_date < trade_date
@@ -86,8 +89,10 @@ def gated_publish(spark: SparkSession, data_dir: str, run_time: datetime = MONTH
 
 def _attempt_sql(number: int, source: str) -> str:
     return f"""
-    SELECT {number}::BIGINT AS attempt, (SELECT count(*) FROM trade_messages) - (SELECT count(*) FROM {source}) AS set_aside,
-           count(*) AS candidate_rows, (SELECT count(*) FROM ({_suite_sql(source)}) WHERE failures > 0) AS failed_checks,
+    SELECT {number}::BIGINT AS attempt,
+           (SELECT count(*) FROM trade_messages) - (SELECT count(*) FROM {source}) AS set_aside,
+           count(*) AS candidate_rows,
+           (SELECT count(*) FROM ({_suite_sql(source)}) WHERE failures > 0) AS failed_checks,
            {sql.TOTAL_NOTIONAL} AS candidate_notional
     FROM {sql.valid_table(source)}
     """
@@ -115,7 +120,8 @@ def missing_field_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_FIELD_ROWS_SQL = sql.union_all(
     [
-        f"""SELECT '{column}' AS column_name, trade_id, version, source_system, event_timestamp, source_file_name, loaded_at
+        f"""SELECT '{column}' AS column_name, trade_id, version, source_system, event_timestamp,
+                   source_file_name, loaded_at
             FROM trade_messages WHERE {column} IS NULL"""
         for column in checks.REQUIRED_FIELDS
     ]
@@ -163,8 +169,10 @@ def message_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MESSAGE_COLUMN_PROFILE_SQL = sql.union_all(
     [
-        f"""SELECT source_system, '{column}' AS column_name, count(*) AS messages, count(*) - count({column}) AS null_count,
-                   count(*) FILTER (trim({column}::VARCHAR, ' ') = '') AS blank_count, count(DISTINCT {column}) AS distinct_count
+        f"""SELECT source_system, '{column}' AS column_name, count(*) AS messages,
+                   count(*) - count({column}) AS null_count,
+                   count(*) FILTER (trim({column}::VARCHAR, ' ') = '') AS blank_count,
+                   count(DISTINCT {column}) AS distinct_count
             FROM trade_messages GROUP BY source_system"""
         for column in profiling.PROFILED_FIELDS
     ]

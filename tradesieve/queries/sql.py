@@ -35,12 +35,15 @@ def fault(currencies: Sequence[str] = schema.CURRENCIES) -> str:
         if(maturity_date < loaded_at::DATE, '{schema.PAST_MATURITY}', NULL))"""
 
 
-def classified(source: str = "trade_messages", trade: str = "trade_id", currencies: Sequence[str] = schema.CURRENCIES) -> str:
+def classified(
+    source: str = "trade_messages", trade: str = "trade_id", currencies: Sequence[str] = schema.CURRENCIES
+) -> str:
     """``source`` with a disposition. Rows compete if they agree in the columns named by ``trade``."""
     return f"""(
         SELECT *, coalesce(
             if(version < max(version) OVER (PARTITION BY {trade}), '{schema.LOWER_VERSION}', NULL),
-            if(row_number() OVER (PARTITION BY {trade}, version ORDER BY {WINNER_FIRST}) > 1, '{schema.SUPERSEDED}', NULL),
+            if(row_number() OVER (PARTITION BY {trade}, version ORDER BY {WINNER_FIRST}) > 1,
+               '{schema.SUPERSEDED}', NULL),
             {fault(currencies)},
             '{schema.VALID_CURRENT}') AS disposition
         FROM {source})"""

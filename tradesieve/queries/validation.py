@@ -13,7 +13,7 @@ from tradesieve.operators import classification, comparison, facts
 from tradesieve.plans import backout, expiry, incremental, marts
 from tradesieve.queries import sql
 from tradesieve.queries.defaults import INCREMENT_TIMES, MID_MONTH, MONTH_END
-from tradesieve.sources.datasets import dataset_path, read_messages
+from tradesieve.sources.datasets import dataset_path, read_messages, read_trades
 from tradesieve.sources.store import Store
 
 # The standard list with INR out and CNY in.
@@ -52,6 +52,32 @@ def refresh_valid_trades(spark: SparkSession, data_dir: str, run_time: datetime
 REFRESH_VALID_TRADES_SQL = f"SELECT * FROM {sql.valid_table()}"
 
 
+def rejected_messages(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END) -> DataFrame:
+    """Every message that is rejected today, shaped as a log entry, whether or not a log holds it."""
+    return facts.rejected_trades(classify_messages(spark, data_dir), run_time)
+
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT {sql.FACT_COLUMNS}, disposition AS rejection_reason, TIMESTAMP '{MONTH_END}' AS rejected_at
+FROM {sql.classified()}
+WHERE starts_with(disposition, 'REJECTED_')
+"""
+
+
+def revalidate_trade_book(
+    spark: SparkSession, data_dir: str, currencies: Sequence[str] = schema.CURRENCIES
+) -> DataFrame:
+    """The stored valid trades that the rules would no longer accept, after hand edits or a rule change."""
+    judged = classification.classify(facts.as_messages(read_trades(spark, data_dir)), trade_rules(currencies))
+    return judged.where(~classification.is_valid())
+
+
+REVALIDATE_TRADE_BOOK_SQL = f"""
+WITH stored ({sql.MESSAGE_COLUMNS}) AS (SELECT * EXCLUDE (trade_status, processed_at) FROM trade_book)
+SELECT * FROM {sql.classified("stored")} WHERE disposition <> 'VALID_CURRENT'
+"""
+
+
 def valid_trades_as_of(spark: SparkSession, data_dir: str, as_of: datetime = MID_MONTH) -> DataFrame:
     """The valid table as it stood at a past moment."""
     return facts.valid_trades(read_messages(spark, data_dir).where(F.col("loaded_at") <= moment(as_of)), as_of)
@@ -63,7 +89,9 @@ SELECT * FROM {sql.valid_table("known", MID_MONTH)}
 """
 
 
-def incremental_valid_trades(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENT_TIMES) -> DataFrame:
+def incremental_valid_trades(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENT_TIMES
+) -> DataFrame:
     """The valid table after incremental runs at ``run_times``; the last takes all remaining messages."""
     messages = read_messages(spark, data_dir)
     root = Store.scratch(spark).root
@@ -76,7 +104,8 @@ def incremental_valid_trades(spark: SparkSession, data_dir: str, run_times: Sequ
 INCREMENTAL_VALID_TRADES_SQL = f"""
 SELECT rebuilt.* REPLACE (last_run AS processed_at)
 FROM {sql.valid_table()} AS rebuilt
-JOIN (SELECT trade_id, max({sql.first_run("loaded_at", INCREMENT_TIMES)}) AS last_run FROM trade_messages GROUP BY ALL) AS runs
+JOIN (SELECT trade_id, max({sql.first_run("loaded_at", INCREMENT_TIMES)}) AS last_run
+      FROM trade_messages GROUP BY ALL) AS runs
   ON rebuilt.trade_id IS NOT DISTINCT FROM runs.trade_id
 """
 
@@ -98,7 +127,8 @@ def mark_expired_trades(spark: SparkSession, data_dir: str, run_time: datetime =
 
 
 MARK_EXPIRED_TRADES_SQL = f"""
-SELECT * REPLACE (if(maturity_date < DATE '{MONTH_END.date()}', 'EXPIRED', trade_status) AS trade_status) FROM trade_book
+SELECT * REPLACE (if(maturity_date < DATE '{MONTH_END.date()}', 'EXPIRED', trade_status) AS trade_status)
+FROM trade_book
 """
 
 MERGE_INTO_TRADE_BOOK_SQL = f"""
@@ -139,12 +169,16 @@ def back_out_bad_files(spark: SparkSession, data_dir: str, run_time: datetime =
 BACK_OUT_BAD_FILES_SQL = f"""
 WITH kept AS (
     SELECT * FROM trade_messages
-    QUALIFY 2 * count({sql.fault()}) OVER (PARTITION BY source_file_name) <= count(*) OVER (PARTITION BY source_file_name))
+    QUALIFY 2 * count({sql.fault()}) OVER (PARTITION BY source_file_name)
+        <= count(*) OVER (PARTITION BY source_file_name))
 SELECT coalesce(o.trade_id, n.trade_id) AS trade_id, coalesce(o.version, n.version) AS version,
-       CASE WHEN o.loaded_at IS NULL THEN 'RESTORED' WHEN n.loaded_at IS NULL THEN 'REMOVED' ELSE 'REPLACED' END AS change,
+       CASE WHEN o.loaded_at IS NULL THEN 'RESTORED'
+            WHEN n.loaded_at IS NULL THEN 'REMOVED'
+            ELSE 'REPLACED' END AS change,
        o.source_file_name AS old_file, o.notional AS old_notional,
        n.source_file_name AS new_file, n.notional AS new_notional
 FROM {sql.current()} AS o
-FULL JOIN {sql.current("kept")} AS n ON o.trade_id IS NOT DISTINCT FROM n.trade_id AND o.version IS NOT DISTINCT FROM n.version
+FULL JOIN {sql.current("kept")} AS n
+    ON o.trade_id IS NOT DISTINCT FROM n.trade_id AND o.version IS NOT DISTINCT FROM n.version
 WHERE o IS DISTINCT FROM n
 """

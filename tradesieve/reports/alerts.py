@@ -33,30 +33,37 @@ def alert_history(
     every_minutes: int = MINUTES_PER_HOUR,
     window_minutes: int = ALERT_WINDOW_MINUTES,
     threshold: int = ALERT_THRESHOLD,
+    period: tuple[datetime, datetime] | None = None,
 ) -> DataFrame:
-    """The alert at every tick that the log spans, quiet ones included.
+    """The alert at every tick of ``period``, by default all that the log spans, quiet ticks included.
 
-    A tick sees the entries of the ``window_minutes`` up to and including it.
+    A tick sees the entries of the ``window_minutes`` up to and including it. The log is reduced to
+    counts per minute first, and ticks are worked out as minute numbers.
     """
+    if period:
+        start, end = map(moment, period)
+        log = log.where(F.col("rejected_at").between(start - minutes(window_minutes), end))
     minute = tick_number(F.col("rejected_at"), every=1)
     per_minute = log.groupBy(minute.alias("minute")).agg(F.count("*").alias("rejections"))
-    next_tick = F.col("minute") + F.pmod(-F.col("minute"), F.lit(every_minutes))
-    last_seen = F.col("minute") + (window_minutes - 1)
-    step = F.lit(every_minutes)
 
-    seen = per_minute.where(next_tick <= last_seen).select(
-        F.explode(F.sequence(next_tick, last_seen, step)).alias("tick"), "rejections"
-    )
-    all_ticks = per_minute.agg(F.sequence(F.min(next_tick), F.max(next_tick), step).alias("ticks")).select(
-        F.explode("ticks").alias("tick"), F.lit(0).alias("rejections")
-    )
-    state = F.when(F.col("rejections") > threshold, "TRIGGERED").otherwise("CONDITION_FALSE")
-    return (
-        seen.unionByName(all_ticks)
+    step = F.lit(every_minutes)
+    next_tick = F.col("minute") + F.pmod(-F.col("minute"), step)
+    last_seen = F.col("minute") + (window_minutes - 1)
+    seen_by = F.when(next_tick <= last_seen, F.sequence(next_tick, last_seen, step))
+    bounds = [F.min(next_tick), F.max(next_tick)]
+    if period:
+        bounds = [tick_number(time, every_minutes) * step for time in (start, end)]
+    all_ticks = per_minute.agg(F.sequence(*bounds, step).alias("ticks"), F.lit(0).alias("rejections"))
+
+    history = (
+        per_minute.select(seen_by.alias("ticks"), "rejections")
+        .unionByName(all_ticks)
+        .select(F.explode("ticks").alias("tick"), "rejections")
         .groupBy(period_start(F.col("tick"), length=1).alias("tick"))
         .agg(F.sum("rejections").alias("rejections"))
-        .withColumn("state", state)
+        .withColumn("state", F.when(F.col("rejections") > threshold, "TRIGGERED").otherwise("CONDITION_FALSE"))
     )
+    return history.where(F.col("tick").between(start, end)) if period else history
 
 
 def spike_causes(log: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:

@@ -33,7 +33,8 @@ def field_changes(messages: DataFrame) -> DataFrame:
 
     def change(term: str) -> Column:
         old, new = F.col("previous")[term], F.col(term)
-        return F.when(~old.eqNullSafe(new), record(field=term, old_value=old.cast("string"), new_value=new.cast("string")))
+        shown = record(field=term, old_value=old.cast("string"), new_value=new.cast("string"))
+        return F.when(~old.eqNullSafe(new), shown)
 
     return (
         by_group(messages.where(has_full_key()), ["trade_id"], with_previous)
@@ -57,7 +58,10 @@ def version_gaps(messages: DataFrame) -> DataFrame:
         by_group(messages.where(has_full_key()), ["trade_id"], with_previous)
         .where(F.col("previous") + 1 < F.col("version"))
         .selectExpr(
-            "trade_id", "previous + 1 AS first_missing", "version - 1 AS last_missing", "first_loaded_at AS next_loaded_at"
+            "trade_id",
+            "previous + 1 AS first_missing",
+            "version - 1 AS last_missing",
+            "first_loaded_at AS next_loaded_at",
         )
     )
 

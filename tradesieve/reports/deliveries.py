@@ -86,3 +86,19 @@ def silences(messages: DataFrame, tolerated_minutes: int = TOLERATED_MINUTES) ->
             F.zeroifnull("next_load.count").alias("resumed_messages"),
         )
     )
+
+
+def resend_counts(messages: DataFrame) -> DataFrame:
+    """Per source, how many of its rows repeat an identical message, and how far apart copies have landed."""
+    return (
+        messages.groupBy(*schema.PAYLOAD.names)
+        .agg(F.count("*").alias("copies"), seconds_between(F.min("loaded_at"), F.max("loaded_at")).alias("spread"))
+        .groupBy("source_system")
+        .agg(
+            F.sum("copies").alias("messages"),
+            F.sum(F.col("copies") - 1).alias("resends"),
+            F.max("copies").alias("most_copies"),
+            F.max("spread").alias("longest_spread_seconds"),
+        )
+        .withColumn("resend_pct", percent(F.col("resends"), F.col("messages")))
+    )

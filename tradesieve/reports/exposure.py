@@ -3,28 +3,62 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesieve.functions.measures import total_notional
+from tradesieve.functions.measures import record, total_notional
+from tradesieve.functions.precedence import unnumbered
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.components import connected_components
 from tradesieve.operators.facts import active_trades
-from tradesieve.operators.replay import daily_totals, run_days, valid_spans
+from tradesieve.operators.replay import daily_totals, run_days, totals_to_date, valid_spans
 from tradesieve.operators.skew import Groups, annotate, by_group
 from tradesieve.session import checkpointed
 
 # Two bookings are the same deal if they agree in all of these.
 DEAL = ("counterparty", "instrument_type", "currency", "notional", "price", "trade_date", "maturity_date")
 
+MOVEMENTS = ("booked", "amended", "invalidated", "matured")
 
-def daily_active_notional(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Active trades and notional per currency at the end of each load day, as it was known then."""
-    active = (
+
+def _active_spans(messages: DataFrame, rules: Rules) -> DataFrame:
+    """The span of days on which each message with a currency was valid and had not matured."""
+    return (
         valid_spans(messages, rules)
         .where(F.col("currency").isNotNull())
         .withColumn("end_day", F.least("end_day", F.date_add("maturity_date", 1)))
         .where(F.col("end_day").isNull() | (F.col("end_day") > F.col("first_day")))
     )
+
+
+def daily_active_notional(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Active trades and notional per currency at the end of each load day, as it was known then."""
     amounts = {"active_trades": F.lit(1), "notional": F.zeroifnull("notional")}
-    return daily_totals(active, run_days(messages), ["currency"], **amounts).where(F.col("active_trades") > 0)
+    totals = daily_totals(_active_spans(messages, rules), run_days(messages), ["currency"], **amounts)
+    return totals.where(F.col("active_trades") > 0)
+
+
+def notional_movements(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Why active notional moved from each load day to the next: opening, four signed movements, closing.
+
+    A trade is ``booked`` when it becomes active, ``amended`` by the difference when another active
+    message replaces its own, and leaves as ``matured`` or else as ``invalidated``.
+    """
+    lane = Window.partitionBy("trade_id", unnumbered()).orderBy("first_day")
+    first, end, amount = F.col("first_day"), F.col("end_day"), F.zeroifnull("notional")
+    matures = F.coalesce(end > F.col("maturity_date"), F.lit(False))
+    comes_as = F.when(F.lag(F.when(~matures, end)).over(lane) == first, "amended").otherwise("booked")
+    goes_as = F.when(matures, "matured").when(F.lead(first).over(lane) == end, "amended").otherwise("invalidated")
+    both = F.array(record(day=first, kind=comes_as, amount=amount), record(day=end, kind=goes_as, amount=-amount))
+    events = _active_spans(messages, rules).withColumn("events", both).select("currency", F.inline("events"))
+
+    amounts = {kind: F.when(F.col("kind") == kind, F.col("amount")).otherwise(0) for kind in MOVEMENTS}
+    to_date = totals_to_date(events, run_days(messages), ["currency"], closing=F.col("amount"), **amounts)
+    runs = Window.partitionBy("currency").orderBy("load_day")
+    return to_date.select(
+        "load_day",
+        "currency",
+        F.lag("closing", default=0).over(runs).alias("opening"),
+        *((F.col(kind) - F.lag(kind, default=0).over(runs)).alias(kind) for kind in MOVEMENTS),
+        "closing",
+    )
 
 
 def maturity_ladder(trades: DataFrame) -> DataFrame:
@@ -121,3 +155,24 @@ def linked_counterparties(messages: DataFrame) -> DataFrame:
         .select(F.col("node").alias("counterparty"), F.coalesce("component", "node").alias("component"))
     )
     return annotate(members, ["component"], group_name=F.min("counterparty"), group_size=F.count("*")).drop("component")
+
+
+def group_exposure(trades: DataFrame, groups: DataFrame) -> DataFrame:
+    """Active notional per currency and group of :func:`linked_counterparties`.
+
+    ``largest_name_notional`` is the most that a report by single names would show of it.
+    """
+    return (
+        active_trades(trades)
+        .where(F.col("currency").isNotNull())
+        .groupBy("counterparty", "currency")
+        .agg(F.count("*").alias("trades"), total_notional().alias("name_notional"))
+        .join(groups, "counterparty")
+        .groupBy("group_name", "currency")
+        .agg(
+            F.count("*").alias("names"),
+            F.sum("trades").alias("trades"),
+            total_notional("name_notional").alias("notional"),
+            F.max("name_notional").alias("largest_name_notional"),
+        )
+    )

@@ -4,20 +4,24 @@ Files are only ever read. A sender must write under another ending and rename wh
 start with a dot or an underscore are hidden, as everywhere in Spark.
 """
 
+import re
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tradesieve.sources.filesystem import Files
+from tradesieve.sources.filesystem import ANY_AGE, Files
 
 ENDINGS = (".jsonl", ".jsonl.gz")
 
 # Spark reports file names percent-encoded, except that it leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+_READ_FAILURE = re.compile(r"FAILED_READ_FILE.*? while reading file (?P<uri>\S+)\. ")
+_DECOMPRESSORS = ("org.apache.hadoop.io.compress.", "java.util.zip.")
+
 
 def is_one_of(expression: str, names: Collection[str]) -> Column:
     """Whether a SQL ``expression`` equals one of many names; far quicker to build than ``isin``."""
@@ -25,37 +29,62 @@ def is_one_of(expression: str, names: Collection[str]) -> Column:
     return F.expr(f"CAST({expression} AS BINARY) IN ({literals})") if names else F.lit(False)
 
 
-def _open(reader: DataFrameReader | DataStreamReader, path: str, endings: Sequence[str]) -> DataFrame:
-    return reader.text(path, lineSep="\n", pathGlobFilter=f"*{{{','.join(endings)}}}")
+def _glob(endings: Sequence[str]) -> str:
+    return f"*{{{','.join(endings)}}}"
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    """``file_name``, ``line_text`` and ``split_start``, the offset of the piece of file that one task reads."""
-    without_return = "if(endswith(value, '\\r'), left(value, length(value) - 1), value)"
-    return text.selectExpr(
-        f"{_FILE_NAME} AS file_name", "_metadata.file_block_start AS split_start", f"{without_return} AS line_text"
-    )
+def _base_name(uri: str) -> str:
+    return unquote(uri.rpartition("/")[2])
 
 
 class DropFolder:
     """The files that lay at ``path``, a folder or one named file, when this object was made."""
 
     def __init__(self, spark: SparkSession, path: str, endings: Sequence[str] = ENDINGS):
-        self._text = _open(spark.read, str(path), endings)
+        self._text = spark.read.text(str(path), lineSep="\n", pathGlobFilter=_glob(endings))
 
+    @cached_property
     def names(self) -> list[str]:
         """The base names of the files, empty ones included, from the listing that Spark holds anyway."""
-        return sorted({unquote(uri.rpartition("/")[2]) for uri in self._text.inputFiles()})
+        return sorted(map(_base_name, self._text.inputFiles()))
 
     def lines(self, names: Collection[str]) -> DataFrame:
-        """The lines of the named files. Spark prunes by name while planning and opens no other file."""
-        return _lines(self._text.where(is_one_of(_FILE_NAME, names)))
+        """The lines of the named files. Spark prunes by name while planning and opens no other file.
+
+        Beside ``file_name`` and ``line_text`` is ``split_start``, the offset of the piece of the file
+        that one task reads.
+        """
+        others = set(self.names).difference(names)
+        wanted = ~is_one_of(_FILE_NAME, others) if len(others) < len(names) else is_one_of(_FILE_NAME, names)
+        return self._text.where(wanted).selectExpr(
+            f"{_FILE_NAME} AS file_name",
+            "_metadata.file_block_start AS split_start",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        )
+
+
+def damaged_file(failure: Exception) -> str | None:
+    """The name of the file whose broken compression made a scan fail; None for any other ``failure``."""
+    error, name = getattr(failure, "java_exception", None), None
+    while error is not None:
+        if reading := _READ_FAILURE.search(error.getMessage() or ""):
+            name = _base_name(reading["uri"])
+        frames = error.getStackTrace()
+        if error.getCause() is None and len(frames) and frames[0].getClassName().startswith(_DECOMPRESSORS):
+            return name
+        error = error.getCause()
+    return None
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int, endings: Sequence[str] = ENDINGS) -> DataFrame:
-    """A stream of the lines of each file that appears. A file is never divided between batches."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _lines(_open(reader, str(folder), endings))
+    """A stream of the ``file_name`` of each file with content that appears. No file is opened."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter=_glob(endings), maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+        .load(str(folder))
+        .selectExpr(f"{_FILE_NAME} AS file_name")
+    )
 
 
 def write_json_lines(lines: DataFrame, folder: str) -> None:

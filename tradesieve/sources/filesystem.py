@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# File streams skip files a week older than the newest by default, which would drop late deliveries.
+ANY_AGE = "36500d"
+
 
 class Files:
     """The Hadoop file system that holds ``location``: HDFS, an object store or the local disk."""

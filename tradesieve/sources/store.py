@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tradesieve import schema
 from tradesieve.session import scratch_folder
+from tradesieve.sources.filesystem import Files
 from tradesieve.sources.tables import Table
 
 
@@ -23,6 +24,9 @@ class Store:
         """An empty store in the cluster's shared folder, for trial runs."""
         return cls(spark, scratch_folder(spark, "store"))
 
+    def exists(self) -> bool:
+        return Files(self.spark, self.root).exists(self.root)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -198,8 +198,9 @@ class Table:
             .groupBy(*(F.col(name).alias(f"_key_{name}") for name in self.key))
             .agg(F.max("_version").alias("_last"))
         )
-        outdated = [*(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in self.key), F.expr("_version < _last")]
-        return rows.join(last_upserts, outdated, "left_anti").drop("_version")
+        same_key = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in self.key]
+        latest = rows.join(last_upserts, same_key, "left").where("_last IS NULL OR _version >= _last")
+        return latest.select(marked.names)
 
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
         if parts:
@@ -209,13 +210,14 @@ class Table:
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """The declared columns of ``rows``. A wrong type fails here rather than at some later read."""
-        found = dict(rows.dtypes)
-        wrong = [column.simpleString() for column in self.schema if found.get(column.name) != column.dataType.simpleString()]
-        if wrong:
+        found = {column.simpleString() for column in rows.schema}
+        if wrong := [column.simpleString() for column in self.schema if column.simpleString() not in found]:
             raise TypeError(f"rows for {self.path} lack {', '.join(wrong)}")
         return rows.select(*self.schema.names, *extra)
 
-    def _write(self, rows: DataFrame, before: _Contents, area: str = _REWRITES, partition_by: Sequence[str] = ()) -> _Part:
+    def _write(
+        self, rows: DataFrame, before: _Contents, area: str = _REWRITES, partition_by: Sequence[str] = ()
+    ) -> _Part:
         version = before.version + 1
         part = _Part(f"{area}/{version:08d}-{uuid.uuid4().hex[:12]}", version, upsert=_KEPT in rows.columns)
         rows.write.options(**self._parquet_options).partitionBy(*partition_by).parquet(self._location(part))

@@ -9,7 +9,7 @@ from tradesieve.operators.bursts import BURST, DEFAULT_GAP_MINUTES, extend_burst
 from tradesieve.operators.skew import KeySet
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
-from tradesieve.streaming.runner import start
+from tradesieve.streaming.runner import LARGE_STATE, start
 
 
 def distinct_messages(store: Store) -> Table:
@@ -34,7 +34,9 @@ def drop_resends(store: Store, messages: DataFrame, *, interval: str | None = No
         .where(F.col("first.batch_time") == F.col("last_batch_time"))
         .select(*schema.PAYLOAD.names, "first.source_file_name", "first.loaded_at")
     )
-    return start(store, "resends", first_sightings, table.append, last_written=table, interval=interval, large_state=True)
+    return start(
+        store, "resends", first_sightings, table.append, last_written=table, interval=interval, settings=LARGE_STATE
+    )
 
 
 def bursts(store: Store) -> Table:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradesieve.functions.clock import utc_now
-from tradesieve.plans.load import FILES_PER_PORTION, record_unaccounted_files, settle, untried
-from tradesieve.sources.dropfolder import ENDINGS, is_one_of, watch
+from tradesieve.plans.load import FILES_PER_PORTION, load_portion, record_unaccounted_files
+from tradesieve.sources.dropfolder import ENDINGS, DropFolder, watch
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 from tradesieve.streaming.runner import Clock, start
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def ingest_files(
     store: Store,
@@ -28,10 +30,13 @@ def ingest_files(
     from the other. ``files_per_batch`` bounds the file names handled at once.
     """
 
-    def land(lines: DataFrame, _: Step) -> None:
+    def land(arrivals: DataFrame, _: Step) -> None:
         record_unaccounted_files(store)
-        arrived = [row.file_name for row in lines.select("file_name").distinct().collect()]
-        if new := untried(store, arrived):
-            settle(store, new, lambda names: lines.where(is_one_of("file_name", names)), clock())
-
-    return start(store, "ingest", watch(store.spark, drop_folder, files_per_batch, endings), land, interval=interval)
+        folder = DropFolder(store.spark, drop_folder, endings)
+        still_there = {row.file_name for row in arrivals.collect()}.intersection(folder.names)
+        load_portion(store, folder, sorted(still_there), clock())
+
+    # By default Spark looks up every file of a batch in a task of its own.
+    settings = {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}
+    new_files = watch(store.spark, drop_folder, files_per_batch, endings)
+    return start(store, "ingest", new_files, land, interval=interval, settings=settings)

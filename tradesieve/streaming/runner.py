@@ -6,20 +6,20 @@ Spark hands a batch over again after a stop. Each write therefore carries the ba
 No stream has a watermark. A message can be weeks late and must still be judged.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tradesieve.sources.filesystem import Files
+from tradesieve.session import default_settings
+from tradesieve.sources.filesystem import ANY_AGE, Files
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
 
 # State that grows with the trades belongs on disk, not on the executors' heap.
-LARGE_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,7 +33,7 @@ BatchHandler = Callable[[DataFrame, Step], None]
 
 def follow(spark: SparkSession, folder: str, columns: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``."""
-    reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -49,19 +49,6 @@ def follow_table(table: Table) -> DataFrame:
     return follow(table.spark, table.appends_folder, table.schema)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for one block, those ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     store: Store,
     name: str,
@@ -70,12 +57,13 @@ def start(
     *,
     last_written: Table | None = None,
     interval: str | None = None,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream ``name`` of ``store``, passing each batch of changed rows to ``handle``.
 
     It runs every ``interval``, or without one until it has caught up. A repeated batch is not handled
-    at all if ``last_written``, the handler's final table, already has it.
+    at all if ``last_written``, the handler's final table, already has it. ``settings`` apply to this
+    stream unless the session has its own.
     """
 
     def handle_once(batch: DataFrame, number: int) -> None:
@@ -93,5 +81,5 @@ def start(
         .trigger(**trigger)
         .foreachBatch(handle_once)
     )
-    with _defaults(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
+    with default_settings(stream.sparkSession, settings or {}):
         return writer.start()

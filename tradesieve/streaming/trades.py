@@ -19,7 +19,7 @@ from tradesieve.plans.expiry import expire_trades
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
-from tradesieve.streaming.runner import Clock, start
+from tradesieve.streaming.runner import LARGE_STATE, Clock, start
 
 POSITION = schema.table_of(trade_id=schema.TEXT, currency=schema.TEXT, maturity_date=schema.DAY, notional=schema.MONEY)
 LADDER = schema.table_of(currency=schema.TEXT, maturity_date=schema.DAY, trades=schema.INTEGER, notional=schema.MONEY)
@@ -61,7 +61,7 @@ def maintain_valid_trades(
 
     changes = changed_leaders(messages)
     return start(
-        store, "valid_trades", changes, upsert, last_written=store.valid_trades, interval=interval, large_state=True
+        store, "valid_trades", changes, upsert, last_written=store.valid_trades, interval=interval, settings=LARGE_STATE
     )
 
 
@@ -97,7 +97,9 @@ def maintain_active_notional(
             positions.upsert(changed, keep=F.col("counts"), step=step)
 
     changes = changed_leaders(messages)
-    return start(store, "active_notional", changes, update, last_written=positions, interval=interval, large_state=True)
+    return start(
+        store, "active_notional", changes, update, last_written=positions, interval=interval, settings=LARGE_STATE
+    )
 
 
 def _moved(ladder: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
