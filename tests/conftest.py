@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import FORCE_SPREADING, session_settings
+from tests.support import FORCE_SPREADING, session_settings, write_data_folder
 from tradesieve.session import build_session
 from tradesieve.sources.store import Store
 
@@ -42,6 +42,16 @@ def drop(tmp_path) -> Path:
     return folder
 
 
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Runs a query on a new data folder with the given records, and returns its rows."""
+
+    def run(query, **datasets):
+        return query(spark, write_data_folder(tmp_path_factory.mktemp("data"), **datasets)).collect()
+
+    return run
+
+
 @pytest.fixture(params=["plain", "spread"])
 def either_plan(request, spark):
     """Runs a test as it is, and again with most keys counted as hot and nothing small enough to broadcast."""

@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradesieve import schema
@@ -24,6 +25,7 @@ from tradesieve.sources.filesystem import Files
 RUN_TIME = datetime(2024, 3, 15, 12)
 
 FORCE_SPREADING = {HOT_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 SOUND_MESSAGE = {
     "trade_id": "A",
@@ -225,6 +227,13 @@ def assert_matches_sql(result, statement: str, data_dir) -> None:
         assert bag(result) == bag(expected.fetchall())
 
 
+def largest_share_of_null_keys(rows) -> float:
+    """How many of the rows with a null ``key`` the busiest task of the last stage has, from 0 to 1."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key").isNull()), F.max(rows.columns[-1]))
+    counts = [task[1] for task in tasks.collect()]
+    return max(counts) / sum(counts)
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

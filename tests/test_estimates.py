@@ -6,7 +6,10 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.support import bag, entries, entry, message, messages, trade, trades
+from tests.support import bag, entry, message, trade
+from tradesieve.queries.audit import rejection_review_sample
+from tradesieve.queries.deliveries import approx_distinct_trades, approx_load_delay_quantiles, runaway_trades
+from tradesieve.queries.exposure import approx_notional_quantiles
 from tradesieve.reports import estimates
 
 START = datetime(2024, 1, 1)
@@ -18,7 +21,7 @@ def assert_is_quantile(estimate, values, level, tolerance):
     assert sum(value <= estimate for value in values) >= (level - tolerance) * len(values) - 1
 
 
-def test_distinct_counts(spark):
+def test_distinct_counts(run_on):
     pick = random.Random(1)
     feed = [
         message(
@@ -32,7 +35,7 @@ def test_distinct_counts(spark):
         message("", counterparty="", loaded_at="2024-02-11"),
     ]
 
-    rows = estimates.distinct_counts(messages(spark, feed)).collect()
+    rows = run_on(approx_distinct_trades, trade_messages=feed)
 
     assert len(rows) == 7
     for row in rows:
@@ -42,7 +45,7 @@ def test_distinct_counts(spark):
             assert math.isclose(row[estimate], len(seen - {None}), rel_tol=0.03)
 
 
-def test_notional_quantiles_are_notionals_even_beyond_double_precision(spark):
+def test_notional_quantiles_are_notionals_even_beyond_double_precision(run_on):
     pick = random.Random(2)
     groups = {
         "USD": [Decimal(pick.randrange(-(10**4), 10**11)) / 100 for _ in range(20_000)],
@@ -52,7 +55,7 @@ def test_notional_quantiles_are_notionals_even_beyond_double_precision(spark):
     book = [
         trade(currency=currency, notional=value) for currency, values in groups.items() for value in [*values, None]
     ]
-    rows = estimates.notional_quantiles(trades(spark, book)).collect()
+    rows = run_on(approx_notional_quantiles, trade_book=book)
     assert len(rows) == len(groups)
     for row in rows:
         values = groups[row.currency]
@@ -61,14 +64,14 @@ def test_notional_quantiles_are_notionals_even_beyond_double_precision(spark):
             assert_is_quantile(estimate, values, level, 0.001)
 
 
-def test_load_delay_quantiles(spark):
+def test_load_delay_quantiles(run_on):
     pick = random.Random(3)
     delays, feed = defaultdict(list), [message(event_timestamp=None), message(event_timestamp="2030-01-01")]
     for _ in range(10_000):
         source, seconds = pick.choice([None, "SYS_0"]), round(pick.expovariate(1 / 4000), 3)
         delays[source].append(math.floor(seconds))
         feed.append(message(source_system=source, loaded_at=START, event_timestamp=START - timedelta(seconds=seconds)))
-    rows = estimates.load_delay_quantiles(messages(spark, feed)).collect()
+    rows = run_on(approx_load_delay_quantiles, trade_messages=feed)
     assert len(rows) == 2
     for row in rows:
         values = delays[row.source_system]
@@ -77,6 +80,11 @@ def test_load_delay_quantiles(spark):
             assert_is_quantile(estimate, values, level, 0.002)
 
 
+def test_runaway_trades_are_counted_exactly_while_the_ids_are_few(run_on):
+    feed = [message(name) for name in [None] * 500 + [""] * 3 + ["flood"] * 1_500 + list(map(str, range(997)))]
+    assert bag(run_on(runaway_trades, trade_messages=feed)) == bag([("flood", 1_500, 2_500), ("", 3, 2_500)])
+
+
 def test_runaway_trades_among_more_ids_than_the_sketch_holds(spark):
     total = 400_000
     feed = spark.range(total + 5_000, numPartitions=3).selectExpr(
@@ -91,7 +99,7 @@ def test_runaway_trades_among_more_ids_than_the_sketch_holds(spark):
     assert estimates.runaway_trades(feed.where("trade_id IS NULL")).isEmpty()
 
 
-def test_the_review_sample_is_repeatable_and_fair_to_repeated_entries(spark, monkeypatch):
+def test_the_review_sample_is_repeatable_and_fair_to_repeated_entries(run_on, monkeypatch):
     monkeypatch.setattr(estimates, "COPIES_PER_CHUNK", 30)
     log = [entry(None, None, reason="RARE", rejected_at=START)] * 3
     for month in range(1, 13):
@@ -99,9 +107,9 @@ def test_the_review_sample_is_repeatable_and_fair_to_repeated_entries(spark, mon
         log += [entry(f"T{number}", rejected_at=rejected_at) for number in range(100)]
         log += [entry("copied", rejected_at=rejected_at)] * 100
 
-    sample = estimates.review_sample(entries(spark, log)).collect()
+    sample = run_on(rejection_review_sample, rejection_log=log)
 
-    assert bag(sample) == bag(estimates.review_sample(entries(spark, log[::-1]).repartition(3)))
+    assert bag(sample) == bag(run_on(rejection_review_sample, rejection_log=log[::-1]))
     assert bag(sample, "draw", "stratum_rows", "weight") == bag(
         [(draw, 200, 8.0) for draw in range(1, 26)] * 12 + [(draw, 3, 1.0) for draw in (1, 2, 3)]
     )

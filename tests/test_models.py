@@ -9,19 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import bag, message, messages, trade, trades
+from tests.support import bag, message, trade
 from tradesieve import schema
-from tradesieve.models.amendment_risk import amendment_risks
-from tradesieve.models.anomalies import unusual_trade_scores
-from tradesieve.models.price_limits import price_limits
-from tradesieve.models.segments import counterparty_segments
-from tradesieve.models.volume import forecast_volumes
 from tradesieve.queries import models
 from tradesieve.sources.datasets import dataset_path
 
 START = datetime(2024, 1, 1)
 SPLIT = datetime(2024, 1, 22)
-END = datetime(2024, 1, 29)
+END = datetime(2024, 2, 1)
 
 
 def clip_exactly(prices):
@@ -36,7 +31,7 @@ def clip_exactly(prices):
         kept, passes = inside, passes + 1
 
 
-def test_price_limits_equal_exact_arithmetic(spark, either_plan):
+def test_price_limits_equal_exact_arithmetic(run_on, either_plan):
     pick = random.Random(1)
     groups = {
         "heavy tails": [f"{pick.gauss(100, 2):.4f}" for _ in range(300)] + ["130", "1000", "-50", "0", "1e15"],
@@ -46,7 +41,7 @@ def test_price_limits_equal_exact_arithmetic(spark, either_plan):
         "alone": ["5"],
     }
     book = [trade(instrument_type=name, price=price) for name, prices in groups.items() for price in [*prices, None]]
-    found = price_limits(trades(spark, [*book, trade(instrument_type=None)])).collect()
+    found = run_on(models.price_outlier_limits, trade_book=[*book, trade(instrument_type=None)])
     assert {row[0]: tuple(row[1:]) for row in found} == {name: clip_exactly(prices) for name, prices in groups.items()}
 
 
@@ -55,7 +50,7 @@ def area_under_curve(scores, outcomes):
     return (ranks[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
 
-def test_amendment_risk_ranks_held_out_bookings_nearly_as_well_as_the_truth(spark):
+def test_amendment_risk_ranks_held_out_bookings_nearly_as_well_as_the_truth(run_on):
     pick = random.Random(2)
     feed, chances = [message(None), message("no booking", 2, loaded_at=END)], {}
     for number in range(4_000):
@@ -69,7 +64,7 @@ def test_amendment_risk_ranks_held_out_bookings_nearly_as_well_as_the_truth(spar
         if pick.random() < chance:
             feed.append(message(str(number), 2, loaded_at=loaded_at))
 
-    rows = amendment_risks(messages(spark, feed), SPLIT).collect()
+    rows = run_on(models.amendment_risk_model, trade_messages=feed)
 
     assert len(rows) == 2_000 and all(0 <= row.risk <= 1 for row in rows)
     outcomes = [row.amended for row in rows]
@@ -77,23 +72,23 @@ def test_amendment_risk_ranks_held_out_bookings_nearly_as_well_as_the_truth(spar
     assert area_under_curve([row.risk for row in rows], outcomes) > best_possible - 0.02
 
     without_outcomes = [fields for fields in feed if fields["version"] == 1 or fields["loaded_at"] < SPLIT]
-    blind = amendment_risks(messages(spark, without_outcomes[::-1]), SPLIT)
+    blind = run_on(models.amendment_risk_model, trade_messages=without_outcomes[::-1])
     assert bag(blind, "trade_id", "risk") == bag(rows, "trade_id", "risk")
 
 
 @pytest.mark.parametrize("history", [[], [message("old", loaded_at=START)]])
-def test_amendment_risk_with_nothing_to_learn(spark, history):
-    (row,) = amendment_risks(messages(spark, [*history, message("new", loaded_at=END)]), SPLIT).collect()
+def test_amendment_risk_with_nothing_to_learn(run_on, history):
+    (row,) = run_on(models.amendment_risk_model, trade_messages=[*history, message("new", loaded_at=END)])
     assert 0 <= row.risk <= 0.5
 
 
-def test_the_forecast_ignores_an_outage_and_follows_a_weekly_pattern(spark):
+def test_the_forecast_ignores_an_outage_and_follows_a_weekly_pattern(run_on):
     def normal_volume(source, hour):
         if source == "weekly":
             return 6 * (hour.weekday() == 2)
         return 4 if hour.weekday() < 5 and 8 <= hour.hour < 18 else 1
 
-    hours = [START + timedelta(hours=number) for number in range(28 * 24)]
+    hours = [START + timedelta(hours=number) for number in range(31 * 24)]
     feed = [
         message(source_system=source, loaded_at=hour + timedelta(minutes=59))
         for source in ("office", "weekly")
@@ -103,7 +98,7 @@ def test_the_forecast_ignores_an_outage_and_follows_a_weekly_pattern(spark):
     ]
     feed += [message(source_system=None, loaded_at=START), message(source_system="newcomer", loaded_at=SPLIT)]
 
-    assert bag(forecast_volumes(messages(spark, feed), SPLIT, END)) == bag(
+    assert bag(run_on(models.feed_volume_forecast, trade_messages=feed)) == bag(
         (source, hour, normal_volume(source, hour) * (hour.day != 23), float(normal_volume(source, hour)))
         for source in ("office", "weekly")
         for hour in hours
@@ -111,7 +106,7 @@ def test_the_forecast_ignores_an_outage_and_follows_a_weekly_pattern(spark):
     )
 
 
-def test_segments_are_tighter_than_grouping_by_favourite_instrument(spark):
+def test_segments_are_tighter_than_grouping_by_favourite_instrument(run_on):
     generator = np.random.default_rng(3)
     counts = {
         f"C{number}": generator.multinomial(12, generator.dirichlet([2, 1, 0.5, 0.2, 0.2])) for number in range(120)
@@ -133,15 +128,15 @@ def test_segments_are_tighter_than_grouping_by_favourite_instrument(spark):
             groups[group_of(name)].append(mix / mix.sum())
         return sum(np.var(profiles, axis=0).sum() * len(profiles) for profiles in groups.values())
 
-    segments = {row.counterparty: row.segment for row in counterparty_segments(trades(spark, book)).collect()}
+    segments = {row.counterparty: row.segment for row in run_on(models.counterparty_segments, trade_book=book)}
 
     assert segments.keys() == counts.keys() and set(segments.values()) <= {1, 2, 3, 4, 5}
     assert segments["twin"] == segments["C0"]
     assert spread(segments.get) < spread(lambda name: counts[name].argmax())
-    assert counterparty_segments(trades(spark, [])).isEmpty()
+    assert run_on(models.counterparty_segments) == []
 
 
-def test_planted_booking_errors_get_the_highest_scores(spark, either_plan):
+def test_planted_booking_errors_get_the_highest_scores(run_on, either_plan):
     pick = random.Random(4)
 
     def usual(trade_id, kind, **changes):
@@ -162,7 +157,7 @@ def test_planted_booking_errors_get_the_highest_scores(spark, either_plan):
         usual("counterparty", "BOND", counterparty="IRS house 0"),
         usual(None, None, notional=None, price=None, trade_date=None, counterparty=None),
     ]
-    rows = sorted(unusual_trade_scores(trades(spark, book)).collect(), key=lambda row: -row.score)
+    rows = sorted(run_on(models.unusual_trade_scores, trade_book=book), key=lambda row: -row.score)
 
     assert len(rows) == len(book)
     assert {(row.trade_id, row.main_factor) for row in rows[:4]} == {

@@ -4,15 +4,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import FORCE_SPREADING, bag, plan_of, session_settings
+from tests.support import FORCE_SPREADING, NO_BROADCASTS, bag, largest_share_of_null_keys, plan_of, session_settings
 from tradesieve import schema
 from tradesieve.operators import skew
 from tradesieve.operators.components import connected_components
 from tradesieve.operators.skew import HotKeys, KeySet, annotate, by_group, greatest_of, join_by_key, sum_of
 from tradesieve.session import small_table
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @pytest.fixture
 def lopsided(spark):
@@ -22,13 +20,6 @@ def lopsided(spark):
     )
 
 
-def largest_hot_share(rows):
-    per_task = rows.groupBy(F.spark_partition_id()).agg(
-        F.count_if(F.col("key").isNull()), F.max(rows.columns[-1])
-    ).collect()
-    return max(task[1] for task in per_task) / sum(task[1] for task in per_task)
-
-
 def test_only_oversized_keys_are_hot(lopsided):
     assert bag(lopsided.where(HotKeys.find(lopsided, ["key"]).test), "key") == {(None,): 30_000}
     assert HotKeys.find(lopsided, ["id"]).test is None
@@ -36,10 +27,10 @@ def test_only_oversized_keys_are_hot(lopsided):
 
 def test_a_hot_key_is_spread_over_tasks(spark, lopsided):
     with session_settings(spark, NO_BROADCASTS):
-        assert largest_hot_share(annotate(lopsided, ["key"], size=F.count("*"))) <= 0.5
-        assert largest_hot_share(join_by_key(lopsided, lopsided.groupBy("key").count(), ["key"])) <= 0.5
+        assert largest_share_of_null_keys(annotate(lopsided, ["key"], size=F.count("*"))) <= 0.5
+        assert largest_share_of_null_keys(join_by_key(lopsided, lopsided.groupBy("key").count(), ["key"])) <= 0.5
         running = by_group(lopsided, ["key"], lambda rows, groups: groups.preceding(rows, ["id"], total=sum_of("id")))
-        assert largest_hot_share(running) <= 0.5
+        assert largest_share_of_null_keys(running) <= 0.5
 
 
 def test_folds_are_exact_also_for_keys_that_miss_the_hot_list(spark, monkeypatch):

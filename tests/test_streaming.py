@@ -84,7 +84,7 @@ def test_the_streamed_valid_table_equals_a_rebuild(store, send):
         )
 
 
-def test_a_batch_whose_checkpoint_was_lost_is_not_written_twice(store, send, tmp_path):
+def test_a_batch_that_was_written_but_not_confirmed_is_not_written_again(store, send, tmp_path):
     send(feed.drop_resends, [message("A")])
     for marker in (tmp_path / "store/_streams/resends/commits").iterdir():
         marker.unlink()
@@ -93,6 +93,14 @@ def test_a_batch_whose_checkpoint_was_lost_is_not_written_twice(store, send, tmp
     assert bag(feed.distinct_messages(store).read()) == bag([message("A"), message("B")])
 
 
+def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_rows(send, tmp_path):
+    for _ in range(2):
+        send(audit.watch_rejections, [entry()], columns=schema.REJECTION)
+    (tmp_path / "store/_streams").rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="checkpoint of alerts was reset"):
+        send(audit.watch_rejections, [entry()], columns=schema.REJECTION)
+
+
 def test_totals_take_back_what_is_replaced(store, send):
     messages = unruly_feed(9)
     send(trades.maintain_active_notional, messages[:200], clock=lambda: datetime(2024, 1, 2))

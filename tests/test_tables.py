@@ -3,7 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of, session_settings, stopped_before_commit_to, write_parquet
+from tests.support import (
+    NO_BROADCASTS,
+    bag,
+    largest_share_of_null_keys,
+    session_settings,
+    stopped_before_commit_to,
+    write_parquet,
+)
 from tradesieve import schema
 from tradesieve.errors import WriteConflict
 from tradesieve.session import small_table
@@ -86,16 +93,9 @@ def test_a_key_with_very_many_stored_rows_is_split_when_upserts_are_merged(spark
     stored = spark.range(0, 60_000, numPartitions=8)
     table.replace(stored.selectExpr("if(id % 2 = 0, NULL, CAST(id AS STRING)) AS key", "xxhash64(id) AS value"))
     table.upsert(pairs(spark, ("1", 0)))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-    }
-    with session_settings(spark, small_cluster):
-        rows = table.read()
-        assert len(rows.collect()) == 60_000
-        assert "skew=true" in plan_of(rows)
+    with session_settings(spark, NO_BROADCASTS):
+        assert table.read().count() == 60_000
+        assert largest_share_of_null_keys(table.read()) <= 0.5
 
 
 def test_unsuitable_writes_are_refused(spark, store):

@@ -13,7 +13,7 @@ class RunFailed(RuntimeError):
 
 
 class WriteConflict(RuntimeError):
-    """Another job changed a table while this one was writing to it."""
+    """A table is not in the state that its writer expects, as when another job has changed it."""
 
 
 class Outcome(ABC):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tradesieve.errors import WriteConflict
+from tradesieve.operators.skew import join_by_key
 from tradesieve.schema import table_of
 from tradesieve.sources.filesystem import Files
 
@@ -61,7 +62,7 @@ class _Contents:
 class Table:
     """A table with a declared ``schema`` under ``path``. It reads as empty until first written.
 
-    Every write takes an optional :class:`Step`, and is skipped if that step is already done.
+    A write that is given a :class:`Step` is skipped if that step is already done.
     A table with a ``key`` takes upserts; one without takes appends.
     """
 
@@ -186,20 +187,13 @@ class Table:
         return self._latest_per_key(parts, pick).where(f"{_KEPT} IS NOT FALSE").drop(_KEPT)
 
     def _latest_per_key(self, parts: Sequence[_Part], pick: Pick) -> DataFrame:
-        """The rows of ``parts``, deletion marks included, whose key no later part upserts.
-
-        Both sides of the join are plain shuffles, so adaptive execution splits a key with many rows.
-        """
+        """The rows of ``parts``, deletion marks included, whose key no later part upserts."""
         marked = table_of(*self.schema, **{_KEPT: BooleanType()})
         scans = (self._scan([part], marked).withColumn("_version", F.lit(part.version)) for part in parts)
         rows = pick(reduce(DataFrame.union, scans))
-        last_upserts = (
-            rows.where(F.col("_version").isin([part.version for part in parts if part.upsert]))
-            .groupBy(*(F.col(name).alias(f"_key_{name}") for name in self.key))
-            .agg(F.max("_version").alias("_last"))
-        )
-        same_key = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in self.key]
-        latest = rows.join(last_upserts, same_key, "left").where("_last IS NULL OR _version >= _last")
+        upserted = rows.where(F.col("_version").isin([part.version for part in parts if part.upsert]))
+        last_upserts = upserted.groupBy(*self.key).agg(F.max("_version").alias("_last"))
+        latest = join_by_key(rows, last_upserts, self.key, "left").where("_last IS NULL OR _version >= _last")
         return latest.select(marked.names)
 
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:

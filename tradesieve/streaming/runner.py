@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tradesieve.errors import WriteConflict
 from tradesieve.session import default_settings
 from tradesieve.sources.filesystem import ANY_AGE, Files
 from tradesieve.sources.store import Store
@@ -68,11 +69,14 @@ def start(
 
     def handle_once(batch: DataFrame, number: int) -> None:
         step = Step(f"stream {name}", number)
-        if last_written is not None and last_written.has_done(step):
+        written = last_written.progress(step.writer) if last_written else None
+        if written is None or written < number:
+            handle(batch, step)
+        elif written == number:
             # Stateful operators commit only when their output is read to the end.
             batch.write.format("noop").mode("append").save()
         else:
-            handle(batch, step)
+            raise WriteConflict(f"{last_written.path} is at batch {written}; the checkpoint of {name} was reset")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
