@@ -21,7 +21,7 @@ def test_increments_equal_full_runs(spark, store, either_plan):
     assert bag(brute_force.with_full_key(store.rejections.read().collect())) == bag(
         brute_force.with_full_key(brute_force.log_after(runs))
     )
-    assert high_water_mark(store) == max(fields["loaded_at"] for fields in feed)
+    assert high_water_mark(store) == (max(fields["loaded_at"] for fields in feed), len(feed))
 
     versions = store.valid_trades.version, store.rejections.version
     run_increment(store, messages(spark, feed), runs[-1][0])
@@ -45,6 +45,12 @@ def test_a_stale_version_does_not_revive_a_deleted_trade_even_across_a_stop(spar
     )
 
 
+def test_a_backdated_load_is_reported_rather_than_missed(spark, store):
+    run_increment(store, messages(spark, [message("A")]), RUN_TIME)
+    with pytest.raises(ValueError, match="1 message.* behind the high-water mark"):
+        run_increment(store, messages(spark, [message("A"), message("B")]), RUN_TIME)
+
+
 def test_a_merge_inserts_replaces_keeps_and_deletes(spark, store):
     book = [trade("replaced"), trade("kept", 5), trade("deleted"), trade("untouched"), trade("untouched")]
     store.valid_trades.replace(trades(spark, book))

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -9,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, landed, line, plan_of, session_settings
+from tradesieve.operators.classification import classify, current_messages
+from tradesieve.operators.skew import HOT_ROWS_SETTING
+from tradesieve.operators.versions import validity_periods
 from tradesieve.plans import layout
 from tradesieve.queries import alerts, dashboard, history, loading, validation
-from tradesieve.session import scratch_folder
+from tradesieve.session import scratch_folder, shared_folder
 from tradesieve.sources.datasets import read_messages
 
 
@@ -76,6 +80,15 @@ def test_a_clustered_history_has_each_trade_in_one_stretch(spark, store, data_di
     assert bag(lookup) == bag(feed.where(F.col("trade_id") == ids[0]))
 
 
+def test_a_bucketed_history_is_classified_without_a_shuffle(spark, store, data_dir):
+    feed = read_messages(spark, data_dir)
+    with session_settings(spark, {HOT_ROWS_SETTING: "500"}):
+        bucketed = layout.bucket_history(store, feed, "bucketed_history")
+    for operator in (classify, current_messages, validity_periods):
+        assert "Exchange" not in plan_of(operator(bucketed))
+    assert bag(classify(bucketed)) == bag(classify(feed))
+
+
 def test_replacing_a_day_leaves_the_other_folders_alone(spark, store):
     documents = [line("C"), "17", line("A"), line("B"), line("A")]
     layout.replace_days(
@@ -97,3 +110,10 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     first, second = scratch_folder(spark, "trial"), scratch_folder(spark, "trial")
     assert first != second
     assert second.startswith(configured or spark.sparkContext.getCheckpointDir())
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

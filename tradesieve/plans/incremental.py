@@ -8,6 +8,7 @@ message is shuffled a fixed number of times in its life, even on a trade that ev
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +33,37 @@ def known_leaders(store: Store) -> Table:
     return store.table("leaders", schema.MESSAGE, ["trade_id"])
 
 
-def high_water_mark(store: Store) -> datetime | None:
-    """The newest load time that :func:`run_increment` has taken in."""
-    mark = known_leaders(store).progress(_HIGH_WATER_MARK)
-    return datetime.fromisoformat(mark) if mark else None
+class Mark(NamedTuple):
+    """The newest load time taken in, and the number of messages up to it."""
+
+    loaded_at: datetime
+    messages: int
+
+
+def high_water_mark(store: Store) -> Mark | None:
+    """How far :func:`run_increment` has come."""
+    position = known_leaders(store).progress(_HIGH_WATER_MARK)
+    if position is None:
+        return None
+    loaded_at, messages = position.split()
+    return Mark(datetime.fromisoformat(loaded_at), int(messages))
 
 
 def run_increment(store: Store, history: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
     """Expire matured trades and take in the messages of ``history`` loaded after the high-water mark.
 
-    The valid table then has the trades of a full rebuild. Every load must have a later time than
-    those already taken in. The mark is stored with the last write, so a stopped run is done again.
+    The valid table then has the trades of a full rebuild. The mark is stored with the last write, so
+    a stopped run is simply done again. A load dated at or before the mark is an error, not a gap.
     """
-    expire_trades(store, run_time)
     mark = high_water_mark(store)
-    is_fresh = F.col("loaded_at") > moment(mark) if mark else F.lit(True)
-    newest = history.where(is_fresh).agg(F.max("loaded_at")).first()[0]
-    if newest is None:
+    is_fresh = F.col("loaded_at") > moment(mark.loaded_at) if mark else F.lit(True)
+    newest, total, earlier = history.agg(F.max("loaded_at"), F.count("*"), F.count_if(~is_fresh)).first()
+    if mark and earlier > mark.messages:
+        raise ValueError(f"{earlier - mark.messages} message(s) landed behind the high-water mark {mark.loaded_at}")
+    expire_trades(store, run_time)
+    if earlier == total:
         return
-    known, step = known_leaders(store), Step(_HIGH_WATER_MARK, newest.isoformat())
+    known, step = known_leaders(store), Step(_HIGH_WATER_MARK, f"{newest.isoformat()} {total:020d}")
     with judged_against(known, history.where(is_fresh), rules) as classified:
         log_new_rejections(store, classified, history.where(~is_fresh), run_time, step)
         _upsert_trades(store, classified, run_time, step)

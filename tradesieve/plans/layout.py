@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradesieve import schema
 from tradesieve.functions.clock import load_day
-from tradesieve.operators.skew import shard
+from tradesieve.operators.skew import HotKeys, shard, shard_count
 from tradesieve.operators.staging import with_trade_id
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Table
@@ -37,6 +37,20 @@ def look_up_trade(store: Store, trade_id: str) -> DataFrame:
     return history_by_trade(store).read().where(F.col("trade_id") == trade_id)
 
 
+def bucket_history(store: Store, messages: DataFrame, name: str) -> DataFrame:
+    """Save ``messages`` as the new catalog table ``name``, bucketed by trade, and return that table.
+
+    Classification and the per-trade reports then read it without a shuffle, which pays as soon as a
+    few of them run on the same history. There are as many buckets as shuffle partitions. Each is
+    written by one task, except that the rows of hot trades are written where they lie.
+    """
+    buckets, hot = shard_count(messages), HotKeys.find(messages, ["trade_id"]).test
+    is_hot = F.lit(False) if hot is None else hot
+    rows = messages.where(~is_hot).repartition(buckets, "trade_id").unionByName(messages.where(is_hot))
+    rows.write.bucketBy(buckets, "trade_id").sortBy("trade_id").saveAsTable(name, "parquet", path=store.path(name))
+    return store.spark.table(name)
+
+
 def cluster_valid_trades(store: Store) -> None:
     """Rewrite the valid table in order of trade, folding in its open upserts."""
     store.valid_trades.replace(clustered(store.valid_trades.read(), "trade_id"))

@@ -54,8 +54,8 @@ def check(store: Store, relations: Relations, suite: Suite, run_time: datetime)
     report = CheckReport(run_checks(relations, suite).toArrow().to_pylist())
     results = small_table(store.spark, report.results, schema.CHECK_RESULT).coalesce(1)
     store.check_history.append(results.withColumn("checked_at", moment(run_time)))
-    for problem in report.problems:
-        log.warning(problem)
+    if not report.succeeded:
+        log.warning("the run at %s failed %d of %d checks", run_time, len(report.problems), len(report.results))
     return report
 
 

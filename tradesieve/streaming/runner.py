@@ -32,12 +32,9 @@ Clock = Callable[[], datetime]
 BatchHandler = Callable[[DataFrame, Step], None]
 
 
-def follow(spark: SparkSession, folder: str, columns: StructType, files_per_batch: int | None = None) -> DataFrame:
+def follow(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``."""
-    reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(str(folder))
 
 
 def follow_table(table: Table) -> DataFrame:
