@@ -74,7 +74,7 @@ def test_one_of_very_many_copies_wins_and_no_task_gets_them_all(spark):
     tasks = classify(copies).groupBy(F.spark_partition_id(), "disposition").count().collect()
     assert sum(task["count"] for task in tasks) == 60_000
     assert [task["count"] for task in tasks if task.disposition == VALID_CURRENT] == [1]
-    assert max(task["count"] for task in tasks) <= 30_000
+    assert max(task["count"] for task in tasks) <= 60_000 / 8 + 8
 
 
 def test_currencies_and_rules_are_settings(spark):

@@ -30,7 +30,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, lopsided):
         assert largest_share_of_null_keys(annotate(lopsided, ["key"], size=F.count("*"))) <= 0.5
         assert largest_share_of_null_keys(join_by_key(lopsided, lopsided.groupBy("key").count(), ["key"])) <= 0.5
         running = by_group(lopsided, ["key"], lambda rows, groups: groups.preceding(rows, ["id"], total=sum_of("id")))
-        assert largest_share_of_null_keys(running) <= 0.5
+        assert largest_share_of_null_keys(running) <= 0.2
 
 
 def test_folds_are_exact_also_for_keys_that_miss_the_hot_list(spark, monkeypatch):

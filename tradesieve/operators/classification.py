@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradesieve import schema
 from tradesieve.functions.precedence import newest_first, strongest_first, unnumbered
 from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, is_sound
-from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, shard, shard_count, sum_of
+from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, one_task_each, shard, shard_count, sum_of
 
 
 def strongest(messages: DataFrame, *keys: Column | str) -> DataFrame:
@@ -103,14 +103,16 @@ def _spread_standing(messages: DataFrame) -> DataFrame:
     topped = SpreadGroups(["trade_id"]).annotate(messages, max_version=F.max("version"))
     lower = F.coalesce(F.col("version") < F.col("max_version"), F.lit(False))
     contenders = topped.where(~lower).withColumns({"wins": F.lit(True), "_heat": shard(messages)})
-    finalists = _compete(contenders).withColumn("_heat", F.when(~F.col("wins"), F.col("_heat")))
+    # Negative, so that no final has the number of a heat.
+    final = -1 - F.pmod(F.hash("trade_id"), F.lit(shard_count(messages)))
+    finalists = _compete(contenders).withColumn("_heat", F.when(F.col("wins"), final).otherwise(F.col("_heat")))
     return topped.where(lower).withColumn("wins", F.lit(False)).unionByName(_compete(finalists).drop("_heat"))
 
 
 def _compete(contenders: DataFrame) -> DataFrame:
-    """Leave one winner per version and heat. Copies compress so well that Spark would merge the tasks if it could."""
-    heats = contenders.repartition(shard_count(contenders), "trade_id", "_heat")
-    return heats.withColumn("wins", F.col("wins") & _opens_version(_by_strength("trade_id", "_heat")))
+    """Leave one winner per version and heat."""
+    opens = _opens_version(_by_strength("trade_id", "_heat"))
+    return one_task_each(contenders, "_heat").withColumn("wins", F.col("wins") & opens)
 
 
 def rank_versions(

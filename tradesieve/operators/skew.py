@@ -70,6 +70,11 @@ def shard(rows: DataFrame) -> Column:
     return F.spark_partition_id() % shard_count(rows)
 
 
+def one_task_each(rows: DataFrame, number: str) -> DataFrame:
+    """Give each shard ``number`` a task of its own. Hashing would let shards collide, or be merged as small."""
+    return rows.repartitionById(shard_count(rows), number)
+
+
 def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -123,7 +128,7 @@ class SpreadGroups(Groups):
             .select(*range_keys, F.when(F.count("*").over(before) > 0, carry).alias("_carry"))
             .where(F.col("_carry").isNotNull())
         )
-        local = Groups(range_keys).preceding(ranges, order, **folds)
+        local = Groups(range_keys).preceding(one_task_each(ranges, "_range"), order, **folds)
         return (
             join_null_safe(local, F.broadcast(carried), range_keys, "left")
             .withColumns({name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()})

@@ -97,7 +97,8 @@ RECENT_VALID_TRADES_SQL = """
 SELECT row_number() OVER (ORDER BY processed_at DESC, trade_id, version, source_file_name, trade_status,
                                    maturity_date, counterparty, notional, currency) AS place,
        trade_id, version, trade_status, maturity_date, counterparty, notional, currency,
-       format('${:,.2f}', notional::DOUBLE) AS notional_text
+       format('${}{:,}{}', if(notional < 0, '-', ''), floor(abs(notional))::HUGEINT, right(notional::VARCHAR, 3))
+           AS notional_text
 FROM trade_book
 QUALIFY place <= 200
 """

@@ -135,11 +135,12 @@ def version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VERSION_GAPS_SQL = f"""
-SELECT trade_id, lag(version) OVER (PARTITION BY trade_id ORDER BY version) + 1 AS first_missing,
-       version - 1 AS last_missing, min(loaded_at) AS next_loaded_at
-FROM {sql.KEYED_MESSAGES}
-GROUP BY trade_id, version
-QUALIFY first_missing <= last_missing
+SELECT trade_id, first_missing, version - 1 AS last_missing, next_loaded_at
+FROM (SELECT trade_id, version, min(loaded_at) AS next_loaded_at,
+             lag(version) OVER (PARTITION BY trade_id ORDER BY version) + 1 AS first_missing
+      FROM {sql.KEYED_MESSAGES}
+      GROUP BY trade_id, version)
+WHERE first_missing < version
 """
 
 

@@ -12,8 +12,6 @@ from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 from tradesieve.streaming.runner import Clock, start
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def ingest_files(
     store: Store,
@@ -36,7 +34,5 @@ def ingest_files(
         still_there = {row.file_name for row in arrivals.collect()}.intersection(folder.names)
         load_portion(store, folder, sorted(still_there), clock())
 
-    # By default Spark looks up every file of a batch in a task of its own.
-    settings = {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}
     new_files = watch(store.spark, drop_folder, files_per_batch, endings)
-    return start(store, "ingest", new_files, land, interval=interval, settings=settings)
+    return start(store, "ingest", new_files, land, interval=interval)
