@@ -42,7 +42,7 @@ def test_streams_follow_the_landing_table(run, store, drop):
     deliver(drop, "a.jsonl", *[line("A", maturity_date="2999-01-01")] * 5)
     assert run("watch", drop, store.root) == 0
     assert run("stream", "valid-trades", store.root) == 0
-    assert run("stream", "bursts", store.root) == 0
+    assert run("stream", "bursts", store.root, "--files-per-batch", 1) == 0
     assert bag(store.valid_trades.read(), "trade_id", "trade_status") == {("A", "ACTIVE"): 1}
     assert bag(feed.suspicious_bursts(store), "messages") == {(5,): 1}
 

@@ -21,6 +21,7 @@ from tests.support import (
 from tradesieve import schema
 from tradesieve.operators.facts import as_messages
 from tradesieve.plans.load import LoadResult, load_files
+from tradesieve.sources import tables
 from tradesieve.sources.store import Store
 from tradesieve.streaming import audit, feed, ingest, trades
 from tradesieve.streaming.runner import follow
@@ -84,6 +85,29 @@ def test_the_streamed_valid_table_equals_a_rebuild(store, send):
         )
 
 
+def test_a_running_stream_takes_a_backlog_in_steps_and_then_new_files(spark, store, drop, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_OPEN_UPSERTS", 2)
+    messages = unruly_feed(14)
+
+    def arrive(number):
+        write_parquet(drop / ".partial", messages[number::4], schema.MESSAGE)
+        (drop / ".partial").rename(drop / f"{number}.parquet")
+
+    for number in range(3):
+        arrive(number)
+    source = follow(spark, drop, schema.MESSAGE, files_per_batch=1)
+    query = trades.maintain_valid_trades(store, source, clock=lambda: MONTH_END, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrive(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert store.valid_trades.progress("stream valid_trades") == 3
+    assert bag(as_messages(store.valid_trades.read())) == bag(brute_force.current(messages))
+
+
 def test_a_batch_that_was_written_but_not_confirmed_is_not_written_again(store, send, tmp_path):
     send(feed.drop_resends, [message("A")])
     for marker in (tmp_path / "store/_streams/resends/commits").iterdir():

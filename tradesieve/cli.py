@@ -66,6 +66,7 @@ ARGUMENTS = {
     "--window": {"type": int, "default": alerts.ALERT_WINDOW_MINUTES, "help": "minutes (default: %(default)s)"},
     "--threshold": {"type": int, "default": alerts.ALERT_THRESHOLD, "help": "entries (default: %(default)s)"},
     "--interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--output": {"help": f"new folder for the whole result as Parquet; without it {ROWS_SHOWN} rows are printed"},
 }
 
@@ -175,16 +176,16 @@ def _watch(store: Store, options: Options) -> None:
 
 def _stream(store: Store, options: Options) -> None:
     """Keep a table current from the landing table or, for alerts, from the rejection log."""
-    if options.stream == "alerts":
-        query = audit.watch_rejections(
-            store, follow_table(store.rejections), threshold=options.threshold, interval=options.interval
-        )
-    elif options.stream in FEED_STREAMS:
-        query = FEED_STREAMS[options.stream](store, stage(follow_table(store.landing)), interval=options.interval)
+    name, interval = options.stream, options.interval
+    if name == "verdicts" and options.files_per_batch:
+        raise ValueError("verdicts need each load in one batch, so --files-per-batch cannot be used")
+    source = follow_table(store.rejections if name == "alerts" else store.landing, options.files_per_batch)
+    if name == "alerts":
+        query = audit.watch_rejections(store, source, threshold=options.threshold, interval=interval)
+    elif name in FEED_STREAMS:
+        query = FEED_STREAMS[name](store, stage(source), interval=interval)
     else:
-        query = RULE_STREAMS[options.stream](
-            store, stage(follow_table(store.landing)), rules=trade_rules(options.currencies), interval=options.interval
-        )
+        query = RULE_STREAMS[name](store, stage(source), rules=trade_rules(options.currencies), interval=interval)
     query.awaitTermination()
 
 
@@ -210,7 +211,7 @@ COMMANDS: dict[str, tuple[Callable[..., None], Sequence[str]]] = {
     "dashboard": (_dashboard, ["store"]),
     "sql": (_sql, ["store", "statement", "--currencies", "--output"]),
     "watch": (_watch, ["drop_folder", "store", "--interval"]),
-    "stream": (_stream, ["stream", "store", "--interval", "--currencies", "--threshold"]),
+    "stream": (_stream, ["stream", "store", "--interval", "--files-per-batch", "--currencies", "--threshold"]),
     "query": (_query, ["query", "data_dir", "--output"]),
 }
 

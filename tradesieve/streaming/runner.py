@@ -32,19 +32,24 @@ Clock = Callable[[], datetime]
 BatchHandler = Callable[[DataFrame, Step], None]
 
 
-def follow(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear under ``folder``."""
-    return spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge=ANY_AGE).parquet(str(folder))
+def follow(spark: SparkSession, folder: str, columns: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that appear under ``folder``.
+
+    ``files_per_batch`` works off a backlog in steps, so that a stop repeats only one of them.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge=ANY_AGE, **limit)
+    return reader.parquet(str(folder))
 
 
-def follow_table(table: Table) -> DataFrame:
+def follow_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows appended to ``table``.
 
     It sees files before the table names them. If the table's writer stops just in between and
     appends again, the stream gets those rows twice.
     """
     Files(table.spark, table.path).make_folder(table.appends_folder)
-    return follow(table.spark, table.appends_folder, table.schema)
+    return follow(table.spark, table.appends_folder, table.schema, files_per_batch)
 
 
 def start(
