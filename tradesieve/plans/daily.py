@@ -40,9 +40,9 @@ def run_daily(
 ) -> DailyRun:
     """Bring ``store`` up to date with ``drop_folder``.
 
-    Bad data does not stop the run: good files are landed and both fact tables written, and the
-    run is recorded and returned as failed at the end. Failed checks only skip the expiry step, or with ``gate`` keep
-    the fact tables as they were. With ``strict``, an unreadable value fails the run at once.
+    Bad data does not stop the run. Good files are landed and both fact tables written, and only then
+    is the run recorded and returned as failed. Failed checks skip the expiry step, and with ``gate``
+    also keep the fact tables as they were. With ``strict``, an unreadable value fails the run at once.
 
     To restart a stopped run, call it again with the same ``run_time``.
     """
