@@ -8,6 +8,7 @@ their rows a plan that spreads them, while all other rows take the plain, single
 Both plans are exact. Which keys count as hot decides only where rows go, never what comes out.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,17 +18,19 @@ from pyspark.sql import functions as F
 
 from tradesieve.session import checkpointed
 
+# A key is hot if it has more rows than this share of a mean shuffle partition. At most
+# partitions / share keys can, which bounds all that is collected or broadcast per hot key.
+HOT_SHARE_SETTING = "spark.tradesieve.hotKeyShare"
+DEFAULT_HOT_SHARE = 1.0
+
+# Fewer rows than these are never worth spreading.
 HOT_ROWS_SETTING = "spark.tradesieve.hotKeyRows"
-DEFAULT_HOT_ROWS = 20_000
+DEFAULT_HOT_ROWS = 1_000
 
 BROADCAST_BYTES_SETTING = "spark.tradesieve.broadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Bounds all that is collected or broadcast per hot key. A key that misses the cut takes the plain
-# plan, and holds less than one part in this many of the rows.
-MAX_HOT_KEYS = 10_000
-
-_SAMPLE_HITS = 40
+_SAMPLE_HITS = 20
 _ROW_OVERHEAD_BYTES = 48
 
 Order = Sequence[Column | str]
@@ -100,7 +103,7 @@ class Groups:
 
 
 class SpreadGroups(Groups):
-    """The same results over at most ``MAX_HOT_KEYS`` groups of any size."""
+    """The same results over the few hot groups, which may be of any size."""
 
     def annotate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Aggregate to one row per hot key and broadcast that; the rows themselves never move."""
@@ -149,21 +152,23 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate group sizes now, in one job that reads only the key columns and shuffles a sample."""
-        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        hits = min(limit, _SAMPLE_HITS)
+        settings = rows.sparkSession.conf
+        least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        most_keys = math.ceil(shard_count(rows) / float(settings.get(HOT_SHARE_SETTING, str(DEFAULT_HOT_SHARE))))
+        hits = min(least_rows, _SAMPLE_HITS)
         fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        heaviest = (
+        sampled = dict(
             rows.selectExpr(f"{fingerprint} AS fingerprint")
-            .sample(hits / limit, seed=0)
-            .groupBy("fingerprint")
+            .sample(hits / least_rows, seed=0)
+            .rollup("fingerprint")
             .count()
             .where(F.col("count") > hits)
             .orderBy(F.desc("count"), "fingerprint")
-            .take(MAX_HOT_KEYS)
+            .take(most_keys + 1)
         )
-        if not heaviest:
-            return cls(keys, None)
-        return cls(keys, F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in heaviest)})"))
+        total = sampled.pop(None, 0)
+        hot = [f"{value}L" for value, count in sampled.items() if count * most_keys > total]
+        return cls(keys, F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None)
 
     def by_group(self, rows: DataFrame, work: GroupWork, costly: bool = False) -> DataFrame:
         """Run ``work`` on the ordinary rows and on the hot ones, each with the fitting :class:`Groups`.

@@ -28,6 +28,9 @@ RECOMMENDED_SETTINGS = {
 # Without this, a cached plan keeps every shuffle partition, and each becomes a file when written.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once a step is written, nothing reads the shuffle files behind it again.
+_STEP_WRITE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``spark-submit`` supplies the master by default."""
@@ -81,7 +84,8 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which explodes in a loop of self-joins.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    with default_settings(rows.sparkSession, _STEP_WRITE):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
