@@ -211,6 +211,18 @@ def join_by_key(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     return HotKeys.find(rows, keys).join(rows, summary, how)
 
 
+def _fits_broadcast(rows: DataFrame, size: int) -> bool:
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def join_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that is measured now: broadcast if it is small, else by a salted shuffle."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if _fits_broadcast(rows, size):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return join_by_key(rows, lookup.dropna(subset=list(keys)), keys)
+
+
 class KeySet:
     """The distinct ``keys`` of some rows, for finding their matches in much larger tables.
 
@@ -222,8 +234,7 @@ class KeySet:
         self._keys = keys
         self._values = rows.select(*keys).distinct()
         self._bytes = rows.agg(F.sum(F.octet_length(F.concat_ws(" ", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = self._bytes <= limit
+        self.is_small = _fits_broadcast(rows, self._bytes)
 
     def __bool__(self) -> bool:
         return self._bytes > 0
