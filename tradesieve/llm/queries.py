@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 
 from tradesieve.llm.bpe import BytePairCodec, encode_documents, tokenizer_path
 from tradesieve.llm.chat import format_conversations, read_turns, trained_text
-from tradesieve.llm.corpus import keyed_texts, read_table
+from tradesieve.llm.corpus import binary_labels, in_fold, keyed_texts, read_table
+from tradesieve.llm.decontamination import PositionalIndex, contamination
 from tradesieve.llm.exact_dedup import exact_duplicates
+from tradesieve.llm.jaccard_join import jaccard_components
 from tradesieve.llm.line_dedup import remove_repeated_lines
+from tradesieve.llm.lm_scoring import score_documents
+from tradesieve.llm.quality import score_quality
+from tradesieve.llm.suffix_dedup import remove_repeated_substrings
+from tradesieve.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+# A classifier predicts label 1 from this score on.
+DECISION_SCORE = 0.3
+
+# The fold that each model does not learn from, and the number of folds.
+TOXICITY_HELD_OUT = (2, 4)
+LANGUAGE_MODEL_HELD_OUT = (1, 5)
+QUALITY_HELD_OUT = (0, 5)
+
 
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
@@ -34,11 +48,101 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its family of near copies and its number of direct links."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the groups of lines that stand earlier in the corpus, and how much was cut."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _predictions(scores: DataFrame, held_out: tuple[int, int]) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scores.select("doc_id", in_fold(*held_out).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: tuple[int, int]) -> DataFrame:
+    return binary_labels(read_table(spark, data_dir, "labels").where(~in_fold(*held_out)), name)
+
+
+def folder_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the folder's labelled documents give, without the held-out fold."""
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether the model was allowed to learn from it."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), folder_toxicity_model(spark, data_dir))
+    return _predictions(scores, TOXICITY_HELD_OUT)
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good text, and whether the model was allowed to learn from it."""
+    labels = _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT)
+    return _predictions(score_quality(read_table(spark, data_dir, "documents"), labels), QUALITY_HELD_OUT)
+
+
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), split AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT DISTINCT least(len(words), 13) AS size FROM split WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, size, unnest([{'start': start, 'phrase': array_to_string(words[start:start + size - 1], ' ')}
+                                      FOR start IN range(1, len(words) - size + 2)], recursive := true)
+    FROM split JOIN sizes ON NOT is_item OR size = least(len(words), 13)
+), hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS place
+    FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item
+)
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM split LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id
+"""
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and from which items."""
+    index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
+    return contamination(index, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.concat_ws(",", "item_ids")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def repeated_substring_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in long repeated strings, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under the context tree and under plain word frequencies."""
+    held_out = in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    scores = score_documents(read_table(spark, data_dir, "documents"), training=~held_out)
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
+    return scores.select("doc_id", held_out.alias("held_out"), *measures)
+
+
 def token_digests() -> list[Column]:
     """The count and digests of what a round trip through ``encode_documents`` returns."""
     return [

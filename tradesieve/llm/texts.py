@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -126,10 +127,14 @@ class Texts:
         """The stretches between ASCII white space."""
         return self.runs((self.data != ord(" ")) & ~self.between("\t", "\r"))
 
+    @cached_property
+    def _eight_bytes_from(self) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+
     def lanes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The first ``sizes`` bytes, eight at most, from each of ``starts``, as one number."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))[starts] & _LANE_MASKS[np.minimum(sizes, 8)]
+        return self._eight_bytes_from[starts] & _LANE_MASKS[np.minimum(sizes, 8)]
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each range."""
@@ -142,13 +147,3 @@ class Texts:
             lanes = self.lanes(starts[owners] + skipped, sizes[owners] - skipped)
             hashes[long] += np.add.reduceat(mix(lanes + skipped.astype(np.uint64) * GOLDEN), offsets_of(more)[:-1])
         return hashes
-
-    def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
-        """With these byte ranges cut out. They must be in order and must not overlap."""
-        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.data)]])
-        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-        gone = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
-        return Texts(self.data[stays], self.offsets - gone)
-
-    def to_arrow(self) -> pa.Array:
-        return binary_array(self.data, self.offsets)
