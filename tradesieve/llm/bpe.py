@@ -118,6 +118,9 @@ class BytePairCodec:
         steps = {step: spec[step] for step in ("normalizer", "pre_tokenizer")}
         self._splitter_spec = json.dumps({**steps, "model": {"type": "BPE", "vocab": {}, "merges": []}})
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_encode_stretches"}
+
     def _encode_word(self, word: str) -> bytes:
         symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
         return array("i", merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)).tobytes()
