@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve.llm.corpus import whole_text
+from tradesieve.llm.logistic import sigmoid
 from tradesieve.llm.texts import GOLDEN, SLICE_ROWS, Texts, mix, offsets_of, ranks_within, run_heads
 from tradesieve.session import across_cores, written
 
@@ -36,6 +37,10 @@ STATISTICS = (
 POOLING = 0.2
 SHRINKAGE = 0.05
 
+# Far from both classes a quadratic form decides by chance. So a statistic is held within this many standard
+# deviations of at least one class.
+_TRUSTED_DEVIATIONS = 4
+
 # Shares are taken as if each text had this many more plain words, so that very short ones do not look extreme.
 _PRIOR_WORDS = 10
 _PRIOR_WORD_BYTES = 6
@@ -149,10 +154,11 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two ``classes``, or none if a label was never seen, and the log odds of label 1 before reading a text."""
+    """The log odds of label 1 before reading a text and, if both labels were seen, their ``classes``."""
 
-    classes: tuple[Gaussian, ...]
     prior_log_odds: float
+    classes: tuple[Gaussian, ...] = ()
+    trusted_range: tuple[np.ndarray, ...] = ()
 
     @classmethod
     def fit(cls, labelled: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE) -> "QualityModel":
@@ -161,20 +167,23 @@ class QualityModel:
         counts = moments[:, 0, 0]
         prior_log_odds = float(np.log((counts[1] + 1) / (counts[0] + 1)))
         if not counts.all():
-            return cls((), prior_log_odds)
+            return cls(prior_log_odds)
         means, scatters = zip(*map(_mean_and_scatter, moments))
         pooled = sum(scatters) / counts.sum()
         sphere = np.diag(np.diag(_mean_and_scatter(moments.sum(axis=0))[1]) / counts.sum() + 1e-6)
         blended = ((1 - pooling) * scatter / count + pooling * pooled for scatter, count in zip(scatters, counts))
         covariances = ((1 - shrinkage) * covariance + shrinkage * sphere for covariance in blended)
-        return cls(tuple(map(Gaussian.of, means, covariances)), prior_log_odds)
+        reach = _TRUSTED_DEVIATIONS * np.sqrt(np.abs(np.diagonal(scatters, axis1=1, axis2=2)) / counts[:, None])
+        trusted_range = (means - reach).min(axis=0), (means + reach).max(axis=0)
+        return cls(prior_log_odds, tuple(map(Gaussian.of, means, covariances)), trusted_range)
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of statistics."""
         log_odds = np.full(len(rows), self.prior_log_odds)
         if self.classes:
+            rows = np.clip(rows, *self.trusted_range)
             log_odds += self.classes[1].log_density(rows) - self.classes[0].log_density(rows)
-        return np.exp(-np.logaddexp(0, -log_odds))
+        return sigmoid(log_odds)
 
     def score(self, statistics: DataFrame) -> DataFrame:
         """From the rows of :func:`document_statistics` to ``(doc_id, score)``."""
