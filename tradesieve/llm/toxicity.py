@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve.llm.corpus import keyed_texts, whole_text
-from tradesieve.llm.incidence import Incidence
 from tradesieve.llm.logistic import Sparse, fit_paired, sigmoid
 from tradesieve.llm.texts import GOLDEN, Spans, Texts
 from tradesieve.session import across_cores, written
@@ -45,7 +44,7 @@ IDENTITY_TERMS = (
 # Beginnings of words, in bytes, that count as features, so that inflected forms share their evidence.
 _STEM_BYTES = (4, 5, 6, 7)
 
-# A feature counts by as much as its log odds ratio exceeds this many standard errors, if that is worthwhile.
+# A feature counts by as much as the log ratio of its two rates exceeds this many standard errors, if by enough.
 _STANDARD_ERRORS = 2.3
 _LEAST_EVIDENCE = 0.25
 
@@ -141,22 +140,25 @@ class ToxicityModel:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many clean texts of a slice each feature stands."""
+    """How often each feature stands in the toxic and the clean texts of a slice. A word counts once per text."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for part, texts in _lowered_slices(batch["text"]):
             words = _words(texts)
-            found = [(keys[present], words.rows[present]) for keys, present in _features(texts, words)]
-            matrix = Incidence.of(*map(np.concatenate, zip(*found)), len(texts))
-            toxic = np.bincount(matrix.columns[labels[part][matrix.rows] == 1], minlength=len(matrix.keys))
-            yield pa.record_batch({"key": matrix.keys.view(np.int64), "toxic": toxic, "clean": matrix.counts - toxic})
+            features, is_toxic = list(_features(texts, words)), labels[part][words.rows] == 1
+            first = np.zeros(len(is_toxic), bool)
+            first[np.unique(features[0][0] + words.rows.astype(np.uint64), return_index=True)[1]] = True
+            found = [(keys[present & first], is_toxic[present & first]) for keys, present in features]
+            keys, in_toxic = map(np.concatenate, zip(*found))
+            distinct, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            toxic = np.bincount(places[in_toxic], minlength=len(distinct))
+            yield pa.record_batch({"key": distinct.view(np.int64), "toxic": toxic, "clean": counts - toxic})
 
 
 def _choose_vocabulary(sample: DataFrame, toxic_texts: int, clean_texts: int, size: int) -> Vocabulary:
-    with_and_without = [F.sum("toxic"), clean_texts - F.sum("clean"), F.sum("clean"), toxic_texts - F.sum("toxic")]
-    cells = [count + 0.5 for count in with_and_without]
-    log_odds_ratio = F.log(cells[0] * cells[1] / (cells[2] * cells[3]))
-    evidence = F.abs(log_odds_ratio) - _STANDARD_ERRORS * F.sqrt(sum(1 / cell for cell in cells))
+    toxic, clean = F.sum("toxic") + 0.5, F.sum("clean") + 0.5
+    log_rate_ratio = F.log(toxic / toxic_texts) - F.log(clean / clean_texts)
+    evidence = F.abs(log_rate_ratio) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
     chosen = (
         sample.mapInArrow(_count_features, "key long, toxic long, clean long")
         .groupBy("key")
