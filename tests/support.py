@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradesieve import schema
-from tradesieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
+from tradesieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING, HOT_SHARE_SETTING
 from tradesieve.session import small_table
 from tradesieve.sources.datasets import DATASETS, dataset_path
 from tradesieve.sources.filesystem import Files
 
 RUN_TIME = datetime(2024, 3, 15, 12)
 
-FORCE_SPREADING = {HOT_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FORCE_SPREADING = {
+    HOT_ROWS_SETTING: "3",
+    HOT_SHARE_SETTING: "0.001",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 SOUND_MESSAGE = {

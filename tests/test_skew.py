@@ -33,16 +33,22 @@ def test_a_hot_key_is_spread_over_tasks(spark, lopsided):
         assert largest_share_of_null_keys(running) <= 0.2
 
 
-def test_folds_are_exact_also_for_keys_that_miss_the_hot_list(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(300).selectExpr("id", "nullif(id % 5, 0) AS key")
+def test_a_key_is_hot_by_its_share_of_a_partition(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 5000, 0, id) AS key")
+    assert HotKeys.find(rows, ["key"]).test is None
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert rows.where(HotKeys.find(rows, ["key"]).test).count() == 5000
+
+
+def test_folds_are_exact_for_hot_and_ordinary_keys_side_by_side(spark):
+    rows = spark.range(17).selectExpr("id", "nullif(id % 5, 0) AS key")
 
     def fold(part, groups):
         return groups.preceding(part, ["id"], previous=greatest_of("id"), total=sum_of("id"))
 
     expected = []
     for key in range(5):
-        ids = range(key, 300, 5)
+        ids = range(key, 17, 5)
         expected += zip(ids, [key or None] * len(ids), [None, *ids], [None, *accumulate(ids)])
     with session_settings(spark, FORCE_SPREADING):
         assert bag(by_group(rows, ["key"], fold)) == bag(expected)
