@@ -20,6 +20,15 @@ READABLE = [
     ("notional", '"-10.005"', Decimal("-10.01")),
     ("notional", "2.5e6", Decimal("2500000.00")),
     ("notional", "123456789012345678901234567890.125", Decimal("123456789012345678901234567890.13")),
+    ("notional", "1.2345678901234567891e17", Decimal("123456789012345678.91")),
+    ("notional", f"0.004{'9' * 40}", Decimal("0.00")),
+    ("notional", "0.0049999999999999999999999999999999999", Decimal("0.00")),
+    ("notional", '"1e00002"', Decimal("100.00")),
+    ("notional", "1e-999999999999", Decimal("0.00")),
+    ("notional", r'7E0, "note": "a \\\": 1e5", "more": [1, {"deep": -2.5}, true]', Decimal("7.00")),
+    ("version", "9007199254740993e0", 9007199254740993),
+    ("counterparty", "1234567890" * 4, "1234567890" * 4),
+    ("counterparty", '"rate: 1e5, 7"', "rate: 1e5, 7"),
     ("price", "1.0000005", Decimal("1.000001")),
     ("price", "1E-7", Decimal(0)),
     ("price", "null", None),
@@ -41,6 +50,7 @@ UNREADABLE = [
     ("notional", '"NaN"'),
     ("notional", "1e36"),
     ("notional", "1e400"),
+    ("notional", '"1e999999999999"'),
     ("notional", '{"amount": 1}'),
     ("price", "[1]"),
     ("trade_date", '"2024-02-30"'),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, TimestampNTZType
 
 # Accepted spellings. Spark's casts alone would also take '2024' as a date and '10:30' as a time today.
-NUMBER_PATTERN = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})? *\z"
+NUMBER_PATTERN = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 DATE_PATTERN = r"^\d{4}-\d\d-\d\d\z"
 TIME_PATTERN = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
@@ -13,6 +13,12 @@ TIME_PATTERN = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
+def _decimal(number: Column, kind: DecimalType) -> Column:
+    """The exact value, rounded. A double only tells the far ranges, where a huge exponent would make that endless."""
+    magnitude = F.abs(number.try_cast("double"))
+    return F.when(magnitude < 1e-40, F.lit(0).cast(kind)).when(magnitude < 1e40, number.try_cast(kind))
+
+
 def typed(text: Column, kind: DataType) -> Column:
     """Read ``text`` as ``kind``; null if it cannot be read.
 
@@ -22,7 +28,7 @@ def typed(text: Column, kind: DataType) -> Column:
         case StringType():
             return text
         case DecimalType():
-            return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(kind))
+            return F.when(text.rlike(NUMBER_PATTERN), _decimal(text, kind))
         case LongType():
             return typed(text, DecimalType(38, 0)).try_cast(kind)
         case DateType():

@@ -1,5 +1,7 @@
 """From landed JSON text to typed trade messages."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -8,6 +10,15 @@ from tradesieve import schema
 from tradesieve.functions.measures import present, record
 from tradesieve.functions.payload import string_field, typed
 
+# Spark's parser reads a number with an exponent, or with more digits than a decimal has, as a double.
+_INEXACT_NUMBER = r":\s*+-?+(?:[\d.]++[eE]|[\d.]{39})"
+_UP_TO_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)'
+)
+
+# A character that Unicode reserves for a program's own use. It tells a quoted number from a string.
+_WAS_NUMBER = "﷐"
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` as a variant, or null unless it is exactly one JSON value.
@@ -32,14 +43,31 @@ def with_trade_id(landed: DataFrame) -> DataFrame:
     return parsed.withColumn("trade_id", string_field(F.col("document"), "trade_id")).drop("document")
 
 
-def _with_field_texts(landed: DataFrame, fields: StructType) -> DataFrame:
+def _with_exact_numbers(payload: Column) -> Column:
+    """``payload`` with its numbers in quotes if any would lose digits, which few payloads have."""
+    quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, f'$1"{_WAS_NUMBER}$2"')
+    return F.when(payload.rlike(_INEXACT_NUMBER), quoted).otherwise(payload)
+
+
+def _with_field_texts(landed: DataFrame, fields: StructType, aliases: Mapping[str, str]) -> DataFrame:
     """Add ``texts``, a struct with each declared field as text, taken in one pass over the document."""
     as_text = schema.table_of(**dict.fromkeys(fields.names, schema.TEXT))
-    return with_document(landed, "raw_payload").withColumn("texts", F.col("document").try_cast(as_text))
+    exact = landed.withColumn("raw_payload", _with_exact_numbers(F.col("raw_payload")))
+    rows = with_document(exact, "raw_payload").withColumn("texts", F.col("document").try_cast(as_text))
+    for alias, name in sorted(aliases.items()):
+        other = F.col("document").try_cast(schema.table_of(**{alias: schema.TEXT}))[alias]
+        rows = rows.withColumn("texts", F.col("texts").withField(name, F.coalesce(F.col("texts")[name], other)))
+    return rows
 
 
 def _text(field: StructField) -> Column:
-    return F.col("texts")[field.name]
+    text = F.col("texts")[field.name]
+    return F.when(text.startswith(_WAS_NUMBER), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _string(field: StructField) -> Column:
+    """The field's value if the payload has it as a JSON string."""
+    return F.when(~F.col("texts")[field.name].startswith(_WAS_NUMBER), string_field(F.col("document"), field.name))
 
 
 def _is_unreadable(field: StructField) -> Column:
@@ -54,22 +82,28 @@ def _value(field: StructField, strict: bool) -> Column:
     return F.coalesce(value, F.when(_text(field).isNotNull(), F.raise_error(complaint)))
 
 
-def stage(landed: DataFrame, fields: StructType = schema.PAYLOAD, strict: bool = False) -> DataFrame:
+def stage(
+    landed: DataFrame,
+    fields: StructType = schema.PAYLOAD,
+    strict: bool = False,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """One typed message per landed row: the declared ``fields``, then file name and load time.
 
     Keys are case-sensitive and top-level only; other keys are ignored. A missing key, a JSON null or
     a payload that is no object gives null. So does an unreadable value, unless ``strict`` makes it
-    fail the job.
+    fail the job. ``aliases`` map other keys to fields, and count where a field's own key is missing or null.
     """
     values = (_value(field, strict).alias(field.name) for field in fields)
-    return _with_field_texts(landed, fields).select(*values, *schema.LINEAGE.names)
+    return _with_field_texts(landed, fields, aliases or {}).select(*values, *schema.LINEAGE.names)
 
 
 def cast_failures(landed: DataFrame) -> DataFrame:
     """One row per landed value that would fail a strict build; ``bad_text`` shows it if it is a string."""
     failures = present(
-        F.when(_is_unreadable(field), record(field=field.name, bad_text=string_field(F.col("document"), field.name)))
+        F.when(_is_unreadable(field), record(field=field.name, bad_text=_string(field)))
         for field in schema.PAYLOAD
         if field.dataType != schema.TEXT
     )
-    return _with_field_texts(landed, schema.PAYLOAD).select(*schema.LINEAGE.names, "texts.trade_id", F.inline(failures))
+    trade_id = _text(schema.PAYLOAD["trade_id"]).alias("trade_id")
+    return _with_field_texts(landed, schema.PAYLOAD, {}).select(*schema.LINEAGE.names, trade_id, F.inline(failures))
