@@ -135,6 +135,22 @@ def test_segments_are_tighter_than_grouping_by_favourite_instrument(run_on):
     assert spread(segments.get) < spread(lambda name: counts[name].argmax())
     assert run_on(models.counterparty_segments) == []
 
+    shares = {name: mix / mix.sum() for name, mix in counts.items()}
+    centres = {one: np.mean([shares[name] for name in shares if segments[name] == one], 0) for one in segments.values()}
+    for name, share in shares.items():
+        distances = {number: np.square(share - centre).sum() for number, centre in centres.items()}
+        assert distances[segments[name]] == pytest.approx(min(distances.values()))
+
+
+@pytest.mark.parametrize("peers", [0, 1, 8, 9])
+def test_a_wild_trade_scores_high_however_rare_its_instrument(run_on, peers):
+    sizes = random.Random(5)
+    kinds = ["BOND"] * 100 + ["BNOD"] * peers
+    book = [trade(instrument_type=kind, notional=sizes.randrange(10**6, 3 * 10**6)) for kind in kinds]
+    rows = run_on(models.unusual_trade_scores, trade_book=[*book, trade("wild", instrument_type="BNOD", notional=10**15)])
+    wild, runner_up = sorted(rows, key=lambda row: -row.score)[:2]
+    assert (wild.trade_id, wild.main_factor) == ("wild", "size") and wild.score > max(8, 4 * runner_up.score)
+
 
 def test_planted_booking_errors_get_the_highest_scores(run_on, either_plan):
     pick = random.Random(4)

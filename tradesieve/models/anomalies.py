@@ -7,8 +7,8 @@ from tradesieve.functions.measures import record
 from tradesieve.operators.skew import KeySet, join_null_safe
 from tradesieve.session import checkpointed
 
-# Fewer peers than this say nothing about what is usual.
-MIN_PEERS = 10
+# With this many trades, an instrument's own quartiles count as much as those of the whole book.
+_EVEN_PEERS = 5
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -43,14 +43,30 @@ def _surprise(z: Column) -> Column:
 
 
 def _instrument_norms(trades: DataFrame) -> DataFrame:
-    """Per instrument, the quartiles of each measure and its share of the book."""
-    quartiles = (
-        F.when(F.count(value) >= MIN_PEERS, F.percentile(value, [0.25, 0.5, 0.75])).alias(f"usual_{name}")
-        for name, value in _measures().items()
+    """Per instrument, its share of the book and the quartiles of each measure.
+
+    The fewer trades it has, the further these are drawn towards the whole book's. So a trade under a
+    misspelt instrument is measured against all trades, rather than against itself.
+    """
+    figures = [F.count("*").alias("peers")]
+    for name, value in _measures().items():
+        figures += [F.count(value).alias(f"known_{name}"), F.percentile(value, [0.25, 0.5, 0.75]).alias(name)]
+    book = trades.agg(*figures).select(F.struct("*")).scalar()
+
+    def usual(name: str) -> Column:
+        weight = 1 / (1 + F.pow(F.try_divide(F.lit(_EVEN_PEERS), f"known_{name}"), 2))
+        return F.zip_with(name, f"book.{name}", lambda own, whole: weight * own + (1 - weight) * whole)
+
+    return (
+        trades.groupBy("instrument_type")
+        .agg(*figures)
+        .withColumn("book", book)
+        .select(
+            "instrument_type",
+            (F.col("peers") / F.col("book.peers")).alias("book_share"),
+            *(usual(name).alias(f"usual_{name}") for name in _measures()),
+        )
     )
-    book_size = trades.agg(F.count("*")).scalar()
-    norms = trades.groupBy("instrument_type").agg(F.count("*").alias("peers"), *quartiles)
-    return norms.withColumn("book_share", F.col("peers") / book_size)
 
 
 def _habits(trades: DataFrame) -> DataFrame:

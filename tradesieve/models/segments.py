@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tradesieve import schema
 from tradesieve.session import checkpointed
 
-# Refinement ends once no centre moves this far in any share.
-SETTLED_WITHIN = 0.002
-MAX_PASSES = 20
-
 Centres = dict[int, list[float]]
 
 
@@ -43,25 +39,19 @@ def _nearest(centres: Centres) -> Column:
     return F.expr(f"array_min(array({', '.join(choices)})).segment")
 
 
-def _have_settled(old: Centres, new: Centres) -> bool:
-    moves = (abs(a - b) for number in new for a, b in zip(old[number], new[number]))
-    return old.keys() == new.keys() and all(move < SETTLED_WITHIN for move in moves)
-
-
 def counterparty_segments(
     trades: DataFrame, instruments: Sequence[str] = schema.INSTRUMENTS, min_trades: int = 5
 ) -> DataFrame:
     """Number each counterparty's ``segment``, of which there are as many as instruments.
 
     This is k-means started from the grouping by most traded instrument. No pass can increase the
-    spread, so the result is at least as tight as that grouping, and it needs no random seed.
+    spread, so the result is at least as tight as that grouping, and it needs no random seed. It goes on
+    until a pass brings no new centres, when every counterparty is in the segment of its nearest one.
     """
     profiles = checkpointed(instrument_profiles(trades, instruments, min_trades))
     segment = F.array_position("shares", F.array_max("shares"))
-    centres: Centres = {}
-    for _ in range(MAX_PASSES):
-        previous, centres = centres, _centres(profiles, segment, len(instruments))
-        if _have_settled(previous, centres):
-            break
+    tried: list[Centres] = [{}]
+    while (centres := _centres(profiles, segment, len(instruments))) not in tried:
+        tried.append(centres)
         segment = _nearest(centres)
     return profiles.select("counterparty", "trades", segment.alias("segment"))
