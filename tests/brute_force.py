@@ -1,5 +1,7 @@
 """The business rules in plain Python, one message and one run at a time."""
 
+from datetime import datetime
+
 from tests.support import as_fact
 from tradesieve import schema
 
@@ -53,6 +55,15 @@ def log_after(runs):
     return log
 
 
+def touched_by_runs(feed, run_times):
+    """Each run time with the messages so far of those trades that have a new one since the run before."""
+    runs = []
+    for earlier, run_time in zip([datetime.min, *run_times], run_times):
+        touched = {message["trade_id"] for message in feed if earlier < message["loaded_at"] <= run_time}
+        runs.append((run_time, [message for message in loaded_by(feed, run_time) if message["trade_id"] in touched]))
+    return runs
+
+
 def loaded_by(feed, time):
     return [message for message in feed if message["loaded_at"] <= time]
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -243,6 +244,19 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_jobs(spark):
+    """Yields a list that, after the block, holds the ids of the Spark jobs that the block started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -7,7 +7,7 @@ from tests.support import RUN_TIME, bag, entries, entry, message, messages, stop
 from tradesieve.operators.classification import classify
 from tradesieve.operators.replay import log_discrepancies, merge_drift
 from tradesieve.plans.marts import backfill_log, log_rejections
-from tradesieve.plans.retention import archive_rejections, entries_by_tier, retention_cutoff
+from tradesieve.plans.retention import archive_rejections, entries_by_tier, log_with_retention, retention_cutoff
 from tradesieve.sources.store import Store
 
 CUTOFF = RUN_TIME.replace(year=2023)
@@ -18,7 +18,7 @@ def load_days(feed):
     return sorted({fields["loaded_at"].date() for fields in feed})
 
 
-def test_a_backfill_equals_running_every_day(spark, store):
+def test_a_backfill_equals_running_every_day(spark, store, either_plan):
     feed = unruly_feed(6, count=250)
     runs = [
         (
@@ -69,7 +69,22 @@ def test_archived_keys_still_count_as_logged(spark, store):
     assert bag(entries_by_tier(store), "trade_id", "tier") == bag([("A", "cold"), ("B", "hot")])
 
 
-@pytest.mark.parametrize("stopped_at", ["archive", "rejections"])
+def test_a_run_rewrites_only_the_boundary_month_and_never_opens_the_archive(spark, store, tmp_path):
+    times = {"old": datetime(2022, 5, 1), "just too old": TOO_OLD, "on the cutoff": CUTOFF, "newer": datetime(2023, 9, 1)}
+    store.rejections.append(entries(spark, [entry(name, rejected_at=time) for name, time in times.items()]))
+    september = store.rejections.folders({"2023-09-01"})
+    archive_rejections(store, RUN_TIME)
+    assert store.rejections.partitions() == ["2023-03-01", "2023-09-01"]
+    assert store.archive.partitions() == ["2022-05-01", "2023-03-01"]
+
+    for path in (tmp_path / "store/archive").rglob("*.parquet"):
+        path.write_text("out of reach")
+    log_with_retention(store, messages(spark, [message(name, notional=0) for name in (*times, "new")]), RUN_TIME)
+    assert bag(store.rejections.read(), "trade_id") == bag([("on the cutoff",), ("newer",), ("new",)])
+    assert store.rejections.folders({"2023-09-01"}) == september
+
+
+@pytest.mark.parametrize("stopped_at", ["archive", "archived_keys", "rejections"])
 def test_a_stopped_move_loses_and_doubles_nothing(spark, store, stopped_at):
     old = entry("old", rejected_at=TOO_OLD)
     store.rejections.append(entries(spark, [old, old, entry("on the cutoff", rejected_at=CUTOFF)]))

@@ -18,17 +18,21 @@ def test_a_day_step_by_step(run, store, drop, tmp_path, capsys):
     deliver(drop, "bad.jsonl", line("C"), "broken")
     at, currencies = ("--at", "2024-03-15T13:00+01:00"), ("--currencies", "CNY", "EUR")
 
-    assert run("load", drop, store.root, *at) == EXIT_FINDINGS
+    assert run("load", drop, store.root, *at, "--move-to", tmp_path) == EXIT_FINDINGS
     assert "quarantined: bad.jsonl" in capsys.readouterr().err
-    assert run("salvage", drop, store.root, tmp_path / "salvage") == 0
+    assert run("salvage", tmp_path / "quarantine", store.root, tmp_path / "salvage") == 0
     assert run("build", store.root, *at, *currencies) == 0
     assert run("check", store.root, *at, *currencies) == 0
     assert run("alert", store.root, *at) == 0
     assert run("alert", store.root, "--at", "2024-03-15T12:59", "--threshold", 0) == EXIT_FINDINGS
+    assert run("ratio-alert", store.root, "--percent", 100) == 0
+    assert run("ratio-alert", store.root, "--percent", 99.9) == EXIT_FINDINGS
+    assert run("repair", store.root, "ccy=currency", *at, *currencies) == 0
     assert run("stream", "alerts", store.root, "--threshold", 0) == 0
     assert run("expire", store.root, "--at", "2025-03-09") == 0
     assert run("archive", store.root, "--at", "2025-03-16") == 0
     assert run("cluster", store.root) == 0
+    assert run("compact", store.root) == 0
     assert run("dashboard", store.root) == 0
     assert run("sql", store.root, "SELECT concat(trade_id, ' is ', trade_status) FROM valid_trades") == 0
 
@@ -49,13 +53,18 @@ def test_streams_follow_the_landing_table(run, store, drop):
 
 @pytest.mark.parametrize(
     ("command", "valid", "rejected"),
-    [("daily", 1, 1), ("increment", 1, 1), ("merge", 1, 1), ("backfill", 0, 1), ("back-out", 1, 0)],
+    [
+        *((command, 1, 1) for command in ("daily", "daily-increment", "increment", "merge")),
+        ("backfill", 0, 1),
+        ("log", 0, 1),
+        ("back-out", 1, 0),
+    ],
 )
 def test_each_way_of_building_the_fact_tables(run, store, drop, tmp_path, command, valid, rejected):
     batch = tmp_path / "batch.parquet"
     write_parquet(batch, [message("A"), message("A", 2)], schema.MESSAGE)
     store.messages.adopt(str(batch))
-    inputs = {"daily": [drop], "merge": [batch]}.get(command, [])
+    inputs = {"daily": [drop], "daily-increment": [drop], "merge": [batch]}.get(command, [])
     assert run(command, *inputs, store.root) == 0
     assert (store.valid_trades.read().count(), store.rejections.read().count()) == (valid, rejected)
 

@@ -8,8 +8,10 @@ from tests.support import RUN_TIME, bag, deliver, landed, line, stopped_before_c
 from tradesieve.functions.rules import trade_rules
 from tradesieve.plans import daily
 from tradesieve.plans.daily import run_daily
+from tradesieve.plans.daily_increment import run_daily_increment
 from tradesieve.plans.marts import build_marts
-from tradesieve.schema import INVALID_NOTIONAL, LOWER_VERSION
+from tradesieve.plans.repair import repair_renamed_keys
+from tradesieve.schema import INVALID_CURRENCY, INVALID_NOTIONAL, LOWER_VERSION, VALID_CURRENT
 from tradesieve.sources.store import Store
 
 DAY_1, DAY_2, DAY_3 = (RUN_TIME + timedelta(days=days) for days in range(3))
@@ -84,12 +86,63 @@ def test_a_restarted_run_equals_an_undisturbed_one(spark, store, drop, stopped_a
     )
 
 
+@pytest.mark.parametrize("job", [run_daily, run_daily_increment])
+def test_a_restart_logs_the_unkeyed_rejections_of_a_file_that_came_meanwhile(spark, store, drop, job):
+    deliver(drop, "a.jsonl", line(None, 1), line(None, 1), line(None, 2), line("A", None, notional=0))
+    with stopped_before_commit_to("check_history"):
+        job(store, drop, DAY_1)
+    deliver(drop, "b.jsonl", line(None, 1), line("B", None, notional=0))
+    job(Store(spark, store.root), drop, DAY_1)
+    assert bag(store.rejections.read(), "trade_id", "version") == {(None, 1): 3, ("A", None): 1, ("B", None): 1}
+
+
+def test_an_incremental_run_records_all_it_changed_even_if_restarted(spark, store, drop):
+    book = [line("updated"), line("deleted"), line("kept", 2), line("maturing", maturity_date=DAY_1.date())]
+    store.landing.append(landed(spark, [*book, line("untouched and incomplete", currency=None)]))
+    build_marts(store, DAY_1)
+    deliver(drop, "a.jsonl", line("new"), line("updated", 2, notional=5), line("deleted", 2, notional=0), line("kept"))
+    deliver(drop, "bad.jsonl", "broken")
+    deliver(drop, "empty.jsonl")
+    with stopped_before_commit_to("check_history"):
+        run_daily_increment(store, drop, DAY_2)
+
+    assert run_daily_increment(Store(spark, store.root), drop, DAY_2).problems == ["1 file(s) quarantined: bad.jsonl"]
+    assert bag(store.run_changes.read()) == {(DAY_2, 2, 1, 4, 4, 1, 1, 1, 4, 1, 3005): 1}
+
+
+def test_a_repair_reads_renamed_keys_in_the_history_and_from_then_on(spark, store, drop):
+    documents = [
+        '{"trade_id": "corrected", "version": 1, "ccy": "EUR", "notional": null, "Notional": 1.5e1}',
+        '{"trade_id": "removed", "version": 1, "ccy": "XXX"}',
+        '{"trade_id": "own keys win", "version": 1, "currency": "USD", "ccy": "XXX", "notional": "?", "Notional": 0}',
+        '{"trade_id": "other case", "version": 1, "CCY": "XXX"}',
+    ]
+    store.landing.append(landed(spark, documents))
+    run_daily_increment(store, drop, DAY_1)
+
+    changes = repair_renamed_keys(store, {"ccy": "currency", "Notional": "notional"}, DAY_2)
+    assert bag(changes) == bag(
+        [
+            ("corrected", 1, "CORRECTED", None, None, "EUR", 15, VALID_CURRENT),
+            ("removed", 1, "REMOVED", None, None, None, None, INVALID_CURRENCY),
+        ]
+    )
+    deliver(drop, "a.jsonl", '{"trade_id": "later", "version": 1, "ccy": "GBP"}', line("corrected", 0))
+    run_daily_increment(Store(spark, store.root), drop, DAY_3)
+    assert bag(store.valid_trades.read(), "trade_id", "currency") == bag(
+        [("corrected", "EUR"), ("own keys win", "USD"), ("other case", None), ("later", "GBP")]
+    )
+    assert bag(store.rejections.read(), *ENTRY) == bag(
+        [("removed", 1, INVALID_CURRENCY, DAY_2), ("corrected", 0, LOWER_VERSION, DAY_3)]
+    )
+
+
 def test_a_backdated_build_still_logs_what_it_removes(spark, store):
     store.landing.append(landed(spark, [line("A"), line(None, notional=0)]))
     build_marts(store, DAY_2)
     build_marts(store, DAY_1, trade_rules(["EUR"]))
     assert store.valid_trades.read().isEmpty()
-    assert bag(store.rejections.read(), "trade_id", "rejected_at") == bag([(None, DAY_2), ("A", DAY_1)])
+    assert bag(store.rejections.read(), "trade_id", "rejected_at") == bag([(None, DAY_2), (None, DAY_1), ("A", DAY_1)])
 
 
 def test_a_build_offers_four_views_and_logs_unkeyed_rejections_every_run(spark, store):

@@ -5,26 +5,34 @@ import pytest
 from tests import brute_force
 from tests.support import RUN_TIME, bag, message, messages, stopped_before_commit_to, trade, trades, unruly_feed
 from tradesieve.operators.facts import as_messages
+from tradesieve.plans.backout import back_out_bad_batches
 from tradesieve.plans.expiry import expire_trades
-from tradesieve.plans.incremental import high_water_mark, merge_messages, run_increment
+from tradesieve.plans.incremental import high_water_mark, import_messages, merge_messages, run_increment
+from tradesieve.plans.layout import compact_store
+from tradesieve.plans.marts import build_marts
 from tradesieve.schema import INVALID_NOTIONAL, LOWER_VERSION
 from tradesieve.sources.store import Store
 
 
+def take_in(store, feed, run_time):
+    import_messages(store, messages(store.spark, feed))
+    run_increment(store, run_time)
+
+
 def test_increments_equal_full_runs(spark, store, either_plan):
-    feed = unruly_feed(5, count=200)
-    runs = [(time, brute_force.loaded_by(feed, time)) for time in (datetime(2024, 1, 16), datetime(2024, 2, 1))]
+    feed, times = unruly_feed(5, count=200), (datetime(2024, 1, 10), datetime(2024, 1, 19, 1), datetime(2024, 2, 1))
+    runs = [(time, brute_force.loaded_by(feed, time)) for time in times]
     for run_time, history in runs:
-        run_increment(Store(spark, store.root), messages(spark, history), run_time)
+        take_in(Store(spark, store.root), history, run_time)
 
+    log = store.rejections.read().collect()
     assert bag(as_messages(store.valid_trades.read())) == bag(brute_force.current(feed))
-    assert bag(brute_force.with_full_key(store.rejections.read().collect())) == bag(
-        brute_force.with_full_key(brute_force.log_after(runs))
-    )
+    assert bag(log) == bag(brute_force.log_after(brute_force.touched_by_runs(feed, times)))
+    assert bag(brute_force.with_full_key(log)) == bag(brute_force.with_full_key(brute_force.log_after(runs)))
     assert high_water_mark(store) == (max(fields["loaded_at"] for fields in feed), len(feed))
 
     versions = store.valid_trades.version, store.rejections.version
-    run_increment(store, messages(spark, feed), runs[-1][0])
+    take_in(store, feed, runs[-1][0])
     assert (store.valid_trades.version, store.rejections.version) == versions
 
 
@@ -34,10 +42,10 @@ def test_a_stale_version_does_not_revive_a_deleted_trade_even_across_a_stop(spar
         message("A", 2, loaded_at="2024-03-11"),
         message("B", loaded_at="2024-03-12"),
     ]
-    run_increment(store, messages(spark, history[:1]), RUN_TIME)
+    take_in(store, history[:1], RUN_TIME)
     with stopped_before_commit_to("leaders"):
-        run_increment(store, messages(spark, history[:2]), RUN_TIME)
-    run_increment(Store(spark, store.root), messages(spark, history), RUN_TIME)
+        take_in(store, history[:2], RUN_TIME)
+    take_in(Store(spark, store.root), history, RUN_TIME)
 
     assert bag(store.valid_trades.read(), "trade_id") == {("B",): 1}
     assert bag(store.rejections.read(), "version", "rejection_reason") == bag(
@@ -46,9 +54,46 @@ def test_a_stale_version_does_not_revive_a_deleted_trade_even_across_a_stop(spar
 
 
 def test_a_backdated_load_is_reported_rather_than_missed(spark, store):
-    run_increment(store, messages(spark, [message("A")]), RUN_TIME)
+    take_in(store, [message("A")], RUN_TIME)
     with pytest.raises(ValueError, match="1 message.* behind the high-water mark"):
-        run_increment(store, messages(spark, [message("A"), message("B")]), RUN_TIME)
+        take_in(store, [message("A"), message("B")], RUN_TIME)
+
+
+def test_new_messages_are_found_by_append_whatever_their_day_and_across_a_compaction(spark, store):
+    store.messages.append(messages(spark, [message("A"), message("B", loaded_at="2024-03-12")]))
+    run_increment(store, RUN_TIME)
+    store.messages.append(messages(spark, [message("A", 2, loaded_at="2024-03-09")]))
+    compact_store(store)
+    assert len(store.messages.appended(1).inputFiles()) == 1
+
+    run_increment(store, RUN_TIME + timedelta(days=1))
+    assert bag(store.valid_trades.read(), "trade_id", "version", "processed_at") == bag(
+        [("A", 2, RUN_TIME + timedelta(days=1)), ("B", 1, RUN_TIME)]
+    )
+
+
+def test_a_back_out_outlasts_increments_and_builds(spark, store):
+    bad = [message("restored", 2, notional=0), message("junk", notional=0), message("removed")]
+    half_bad = [message("kept", source_file_name="half"), message("junk too", notional=0, source_file_name="half")]
+    store.messages.append(messages(spark, [message("restored"), *half_bad, *(m | {"source_file_name": "bad"} for m in bad)]))
+    run_increment(store, RUN_TIME)
+
+    changes = back_out_bad_batches(store, store.messages.read(), RUN_TIME)
+    assert bag(changes, "trade_id", "version", "change", "old_file", "new_file") == bag(
+        [("restored", 1, "RESTORED", None, "f1"), ("removed", 1, "REMOVED", "bad", None)]
+    )
+    store.messages.append(messages(spark, [message("restored", 0)]))
+    for job in (run_increment, build_marts):
+        job(store, RUN_TIME)
+        assert bag(store.valid_trades.read(), "trade_id", "version") == bag([("restored", 1), ("kept", 1)])
+
+
+def test_each_merge_logs_its_unkeyed_rejections_and_a_repeat_adds_none(spark, store):
+    unkeyed = [message(None, notional=0), message("A", None, notional=0)]
+    first, second = (messages(spark, [*unkeyed, message(name, notional=0)]) for name in "BC")
+    for batch in (first, second, second, first):
+        merge_messages(store, batch, RUN_TIME)
+    assert bag(store.rejections.read(), "trade_id") == {(None,): 2, ("A",): 2, ("B",): 1, ("C",): 1}
 
 
 def test_a_merge_inserts_replaces_keeps_and_deletes(spark, store):
@@ -73,13 +118,14 @@ def test_a_merge_inserts_replaces_keeps_and_deletes(spark, store):
 
 
 @pytest.mark.parametrize("trade_id", ["A", None])
-def test_expiry_writes_only_due_trades_and_keeps_their_other_rows(spark, store, trade_id):
+def test_expiry_rewrites_only_the_buckets_of_due_trades_and_keeps_their_other_rows(spark, store, trade_id):
     due = trade(trade_id, maturity_date="2024-03-14")
     others = [trade(trade_id, None), trade("B"), trade("C")]
     store.valid_trades.replace(trades(spark, [due, due, *others]))
+    before = set(store.valid_trades.folders())
 
     expire_trades(store, RUN_TIME)
     expire_trades(store, RUN_TIME)
 
     assert bag(store.valid_trades.read()) == bag([due | {"trade_status": "EXPIRED"}] * 2 + others)
-    assert [spark.read.parquet(folder).count() for folder in store.valid_trades.folders()] == [5, 3]
+    assert store.valid_trades.version == 2 and len(before - set(store.valid_trades.folders())) == 1

@@ -2,15 +2,21 @@
 
 import gzip
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import RUN_TIME, bag, deliver, landed, line, session_settings, stopped_before_commit_to
+from tests.support import RUN_TIME, bag, counted_jobs, deliver, landed, line, session_settings, stopped_before_commit_to
+from tradesieve import schema
 from tradesieve.errors import RunFailed
+from tradesieve.operators.files import load_report
 from tradesieve.plans import load
-from tradesieve.plans.load import LoadResult, load_files, salvage_quarantined
-from tradesieve.sources.dropfolder import DropFolder
+from tradesieve.plans.load import LoadResult, Shelves, load_files, salvage_quarantined
+from tradesieve.session import small_table
+from tradesieve.sources import dropfolder
+from tradesieve.sources.dropfolder import ENDINGS, DropFolder
 from tradesieve.sources.store import Store
+from tradesieve.streaming.ingest import ingest_files
 
 NEXT_RUN = RUN_TIME + timedelta(days=1)
 OUTCOME = ("file_name", "status", "rows_parsed", "rows_loaded", "errors", "first_error_line")
@@ -62,7 +68,9 @@ def test_settled_files_are_never_opened_again_but_late_ones_are_taken(store, dro
     assert bag(store.landing.read()) == bag([(line("B"), "b.jsonl.gz", RUN_TIME), (line("A"), "a.jsonl", NEXT_RUN)])
 
 
-def test_broken_compression_and_encoding_quarantine_only_their_own_file(store, drop, tmp_path):
+@pytest.mark.parametrize("in_memory", [0, 10**6])
+def test_broken_compression_and_encoding_quarantine_only_their_own_file(store, drop, tmp_path, monkeypatch, in_memory):
+    monkeypatch.setattr(dropfolder, "GZIP_BYTES_IN_MEMORY", in_memory)
     packed = gzip.compress("\n".join(line(f"T{number}") for number in range(500)).encode())
     (drop / "whole.jsonl.gz").write_bytes(packed)
     (drop / "cut off.jsonl.gz").write_bytes(packed[:-100])
@@ -77,12 +85,73 @@ def test_a_passing_read_failure_leaves_the_file_untried(spark, store, drop):
     deliver(drop, "a.jsonl", line("A"))
     folder = DropFolder(spark, drop)
     (drop / "a.jsonl").rename(drop / "away")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load.load_portion(store, folder, folder.names, RUN_TIME)
     (drop / "away").rename(drop / "a.jsonl")
     assert load_files(store, drop, RUN_TIME) == LoadResult(1, 1)
 
 
+def test_more_damaged_files_cost_no_more_jobs(spark, drop):
+    packed = gzip.compress(f"{line('A')}\n".encode())
+    (drop / "two members.jsonl.gz").write_bytes(packed * 2)
+    counts = []
+    for damaged in (1, 6):
+        for number in range(damaged):
+            (drop / f"{number}.jsonl.gz").write_bytes(packed[: -1 - number])
+        folder = DropFolder(spark, drop)
+        with counted_jobs(spark) as jobs:
+            delivery = folder.open(folder.names)
+        assert len(delivery.unreadable) == damaged and delivery.lines.count() == 2
+        counts.append(len(jobs))
+    assert counts[0] == counts[1]
+
+
+def test_load_stream_and_report_give_every_file_the_same_outcome(spark, store, drop, tmp_path):
+    contents = {
+        "_a.jsonl": [line("A")],
+        ".b.jsonl": [line("B"), "broken"],
+        "trades_2024-01-29T10:00:00.jsonl": [line("C"), line("C")],
+        "{any}*?.jsonl": [line("D")],
+        "marked.jsonl": [f"\ufeff{line('E')}"],
+        "marked later.jsonl": [line("F"), f"\ufeff{line('F')}"],
+        "_empty.jsonl": [],
+    }
+    for name, lines in contents.items():
+        deliver(drop, name, *lines)
+    watched = Store(spark, tmp_path / "watched")
+    ingest_files(watched, drop).awaitTermination()
+    assert load_files(store, drop, RUN_TIME) == LoadResult(5, 5, (".b.jsonl", "marked later.jsonl"))
+
+    numbered = [(name, *pair) for name, lines in contents.items() for pair in enumerate(lines, 1)]
+    report = load_report(
+        small_table(spark, [{"file_name": name} for name in contents], schema.FILE_LISTING),
+        small_table(spark, [dict(zip(schema.FILE_LINE.names, row)) for row in numbered], schema.FILE_LINE),
+        landed(spark, []),
+        ENDINGS,
+    )
+    assert bag(report) == bag(store.load_history.read(), *OUTCOME) == bag(watched.load_history.read(), *OUTCOME)
+    assert (line("C"), "trades_2024-01-29T10:00:00.jsonl", RUN_TIME) in bag(store.landing.read())
+
+
+def test_settled_files_leave_the_folder_unchanged_even_after_a_stop(store, drop, tmp_path):
+    deliver(drop, "10:00.jsonl", line("A"))
+    deliver(drop, "_bad.jsonl", "broken")
+    deliver(drop, "notes.txt", "stays")
+    (drop / "folder.jsonl").mkdir()
+    shelves = Shelves.under(tmp_path)
+    with patch.object(DropFolder, "move", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        load_files(store, drop, RUN_TIME, shelves=shelves)
+    assert load_files(store, drop, RUN_TIME, shelves=shelves) == LoadResult()
+    deliver(drop, "10:00.jsonl", line("sent again"))
+    assert load_files(store, drop, NEXT_RUN, shelves=shelves) == LoadResult()
+
+    assert [path.name for path in drop.iterdir()] == ["notes.txt"]
+    assert sorted(path.name for path in (tmp_path / "quarantine").iterdir()) == ["_bad.jsonl", "folder.jsonl"]
+    assert len(list((tmp_path / "processed").iterdir())) == 2
+    assert (tmp_path / "processed/10:00.jsonl").read_text() == f"{line('A')}\n"
+    assert bag(store.landing.read(), "raw_payload") == {(line("A"),): 1}
+
+
 def test_an_empty_folder_is_no_error(store, drop):
     assert load_files(store, drop, RUN_TIME) == LoadResult()
 

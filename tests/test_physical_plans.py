@@ -9,14 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, landed, line, plan_of, session_settings
+from tests.support import NO_BROADCASTS, bag, landed, line, message, messages, plan_of, session_settings
 from tradesieve.operators.classification import classify, current_messages
-from tradesieve.operators.skew import HOT_ROWS_SETTING
+from tradesieve.operators.facts import not_yet_logged
+from tradesieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING, HOT_SHARE_SETTING
 from tradesieve.operators.versions import validity_periods
 from tradesieve.plans import layout
 from tradesieve.queries import alerts, dashboard, history, loading, validation
 from tradesieve.session import scratch_folder, shared_folder
-from tradesieve.sources.datasets import read_messages
+from tradesieve.sources.datasets import read_log, read_messages
+
+# The sample export's runaway trade holds a tenth of its messages.
+ONE_HOT_TRADE = {HOT_ROWS_SETTING: "500", HOT_SHARE_SETTING: "0.3"}
 
 
 @pytest.fixture
@@ -43,6 +47,27 @@ def test_one_shuffle_and_no_python(spark, data_dir, query):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_hot_trade_is_filtered_in_the_scan_and_never_shuffled(spark, data_dir):
+    with session_settings(spark, ONE_HOT_TRADE):
+        plan = plan_of(validation.classify_messages(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Not(EqualTo(trade_id" in plan
+    # One shuffle holds the ordinary messages, and the other one row per task and hot trade.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_replaying_all_days_shuffles_the_messages_once(spark, data_dir):
+    plan = plan_of(alerts.rejection_ratio_alert(spark, data_dir))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning(trade_id") == 1
+    with session_settings(spark, ONE_HOT_TRADE):
+        assert plan_of(alerts.rejection_ratio_alert(spark, data_dir)).count("FileScan") == 2
+
+
+def test_a_large_append_shuffles_the_logged_keys_once(spark, data_dir):
+    with session_settings(spark, {**NO_BROADCASTS, BROADCAST_BYTES_SETTING: "0"}):
+        plan = plan_of(not_yet_logged(read_messages(spark, data_dir), read_log(spark, data_dir)))
+    assert plan.count("Exchange") == 2
+
+
 def test_winners_are_picked_before_the_shuffle(spark, data_dir):
     plan = plan_of(validation.valid_trades_as_of(spark, data_dir))
     assert "row_number(), 1, Partial" in plan
@@ -82,7 +107,7 @@ def test_a_clustered_history_has_each_trade_in_one_stretch(spark, store, data_di
 
 def test_a_bucketed_history_is_classified_without_a_shuffle(spark, store, data_dir):
     feed = read_messages(spark, data_dir)
-    with session_settings(spark, {HOT_ROWS_SETTING: "500"}):
+    with session_settings(spark, ONE_HOT_TRADE):
         bucketed = layout.bucket_history(store, feed, "bucketed_history")
     for operator in (classify, current_messages, validity_periods):
         assert "Exchange" not in plan_of(operator(bucketed))
@@ -94,15 +119,33 @@ def test_replacing_a_day_leaves_the_other_folders_alone(spark, store):
     layout.replace_days(
         store, landed(spark, documents, datetime(2024, 1, 1)).union(landed(spark, documents, datetime(2024, 1, 2)))
     )
-    first_day = Path(layout.landing_by_day(store).folders()[0])
+    first_day = Path(urlparse(store.landing.folders()[0]).path)
     assert pq.read_table(first_day)["raw_payload"].to_pylist() == sorted(documents)
 
     layout.replace_days(store, landed(spark, [line("Z")], datetime(2024, 1, 2, 23)))
 
     assert layout.stored_days(store) == [date(2024, 1, 1), date(2024, 1, 2)]
-    assert str(first_day) in layout.landing_by_day(store).folders()
+    assert f"file:{first_day}" in store.landing.folders()
     assert bag(layout.read_days(store, [date(2024, 1, 2)]), "raw_payload") == {(line("Z"),): 1}
-    assert layout.landing_by_day(store).read().count() == 6
+    assert store.landing.read().count() == 6
+
+
+def test_compaction_merges_and_sorts_only_the_periods_in_pieces(spark, store):
+    pieces = [[message(name, loaded_at=day) for day in ("2024-03-01", "2024-03-02")] for name in ("C", None, "A", "C")]
+    for piece in pieces:
+        store.messages.append(messages(spark, piece))
+    layout.compact_store(store)
+    first_day = store.messages.folders({"2024-03-01"})
+    late = message("B", loaded_at="2024-03-02")
+    store.messages.append(messages(spark, [late]))
+    for _ in range(2):
+        layout.compact_store(store)
+
+    stored = store.messages.read()
+    files = [pq.ParquetFile(urlparse(uri).path).read()["trade_id"].to_pylist() for uri in sorted(stored.inputFiles())]
+    assert files == [[None, "A", "C", "C"], [None, "A", "B", "C", "C"]]
+    assert store.messages.version == 7 and store.messages.folders({"2024-03-01"}) == first_day
+    assert bag(stored) == bag([*(fields for piece in pieces for fields in piece), late])
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

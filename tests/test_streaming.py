@@ -1,5 +1,6 @@
 """Each stream gets its input in several deliveries and is stopped in the middle of a batch."""
 
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import count
@@ -11,6 +12,7 @@ from tests.support import (
     RUN_TIME,
     bag,
     deliver,
+    entries,
     entry,
     line,
     message,
@@ -20,11 +22,11 @@ from tests.support import (
 )
 from tradesieve import schema
 from tradesieve.operators.facts import as_messages
-from tradesieve.plans.load import LoadResult, load_files
-from tradesieve.sources import tables
+from tradesieve.plans.layout import compact_store
+from tradesieve.plans.load import LoadResult, Shelves, load_files
 from tradesieve.sources.store import Store
 from tradesieve.streaming import audit, feed, ingest, trades
-from tradesieve.streaming.runner import follow
+from tradesieve.streaming.runner import follow, follow_table
 
 MONTH_END = datetime(2024, 2, 1)
 
@@ -72,6 +74,34 @@ def test_files_are_landed_once_and_a_bad_one_does_not_stop_the_stream(spark, sto
     assert load_files(store, drop, RUN_TIME) == LoadResult()
 
 
+def test_a_running_watch_notices_even_a_lone_hidden_file(store, drop, tmp_path):
+    query = ingest.ingest_files(store, drop, interval="100 milliseconds", shelves=Shelves.under(tmp_path))
+    try:
+        for name in ("a.jsonl", "_b.jsonl"):
+            deliver(drop, "partial", line(name))
+            (drop / "partial").rename(drop / name)
+            deadline = time.monotonic() + 120
+            while (drop / name).exists() and time.monotonic() < deadline:
+                query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    assert bag(store.landing.read(), "source_file_name") == bag([("a.jsonl",), ("_b.jsonl",)])
+
+
+def test_a_stream_sees_neither_a_stopped_append_nor_a_compaction(spark, store):
+    six = entries(spark, [entry()] * 6)
+    with stopped_before_commit_to("rejections"):
+        store.rejections.append(six)
+    store.rejections.append(six)
+    compact_store(store)
+    audit.watch_rejections(store, follow_table(store.rejections)).awaitTermination()
+    assert audit.alerts(store).read().isEmpty()
+
+    store.rejections.append(six)
+    audit.watch_rejections(store, follow_table(store.rejections)).awaitTermination()
+    assert bag(audit.alerts(store).read(), "rejections") == {(12,): 1}
+
+
 def test_the_streamed_valid_table_equals_a_rebuild(store, send):
     messages = unruly_feed(8)
     send(trades.maintain_valid_trades, messages[:350], clock=lambda: datetime(2024, 1, 2))
@@ -85,8 +115,7 @@ def test_the_streamed_valid_table_equals_a_rebuild(store, send):
         )
 
 
-def test_a_running_stream_takes_a_backlog_in_steps_and_then_new_files(spark, store, drop, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_OPEN_UPSERTS", 2)
+def test_a_running_stream_takes_a_backlog_in_steps_and_then_new_files(spark, store, drop):
     messages = unruly_feed(14)
 
     def arrive(number):
@@ -158,10 +187,10 @@ def test_verdicts_rest_on_what_had_arrived(store, send, either_plan):
     send(audit.answer_arrivals, later, stopped_at="verdict_leaders")
 
     expected = []
-    for time in {fields["loaded_at"] for fields in messages}:
-        known = brute_force.loaded_by(messages, time)
+    for moment in {fields["loaded_at"] for fields in messages}:
+        known = brute_force.loaded_by(messages, moment)
         for fields, verdict in zip(known, brute_force.dispositions(known)):
-            if fields["loaded_at"] == time:
+            if fields["loaded_at"] == moment:
                 versions = {other["version"] for other in known if other["trade_id"] == fields["trade_id"]} - {None}
                 expected.append(fields | {"known_version": max(versions, default=None), "verdict": verdict})
     assert bag(audit.verdicts(store).read()) == bag(expected)

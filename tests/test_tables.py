@@ -1,12 +1,13 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
-    NO_BROADCASTS,
     bag,
-    largest_share_of_null_keys,
+    counted_jobs,
+    plan_of,
     session_settings,
     stopped_before_commit_to,
     write_parquet,
@@ -14,8 +15,8 @@ from tests.support import (
 from tradesieve import schema
 from tradesieve.errors import WriteConflict
 from tradesieve.session import small_table
-from tradesieve.sources import tables
-from tradesieve.sources.tables import Step
+from tradesieve.sources.filesystem import Files
+from tradesieve.sources.tables import BUCKETS_SETTING, Step
 
 PAIR = schema.table_of(key=schema.TEXT, value=schema.INTEGER)
 
@@ -67,11 +68,9 @@ def test_adopted_data_is_left_as_it_is(spark, store, tmp_path):
 
 
 @pytest.mark.parametrize("bulk_rows", [0, 20_000])
-def test_upserts_agree_with_a_dictionary_across_merges(spark, store, monkeypatch, bulk_rows):
-    monkeypatch.setattr(tables, "MAX_OPEN_UPSERTS", 3)
+def test_upserts_agree_with_a_dictionary_over_many_writes(spark, store, either_plan, bulk_rows):
     table = store.table("pairs", PAIR, ["key"])
     table.replace(spark.range(bulk_rows).selectExpr("CAST(id AS STRING) AS key", "id + 1 AS value").coalesce(1))
-    bulk = table.folders()[0]
     expected = {str(number): [number + 1] for number in range(bulk_rows)}
     pick = random.Random(4)
     for _ in range(6):
@@ -81,21 +80,40 @@ def test_upserts_agree_with_a_dictionary_across_merges(spark, store, monkeypatch
 
     rows = [(key, value) for key, values in expected.items() for value in values]
     assert bag(table.read()) == bag(rows)
-    assert bag(table.look_up(lambda all_rows: all_rows.where("key IN ('1', '2')"))) == bag(
-        row for row in rows if row[0] in ("1", "2")
-    )
-    assert len(table.folders()) <= 3
-    assert (bulk in table.folders()) == bool(bulk_rows)
+    assert bag(table.look_up(pairs(spark, ("1", 0), ("2", 0)))) == bag(row for row in rows if row[0] in ("1", "2"))
 
 
-def test_a_key_with_very_many_stored_rows_is_split_when_upserts_are_merged(spark, store):
+def test_an_upsert_rewrites_only_its_buckets_and_leaves_a_plain_scan(spark, store):
+    with session_settings(spark, {BUCKETS_SETTING: "40"}):
+        stored = spark.range(2000).selectExpr("CAST(id AS STRING) AS key", "id AS value")
+        store.table("pairs", PAIR, ["key"]).replace(stored)
+    table = store.table("pairs", PAIR, ["key"])
+    before = set(table.folders())
+    table.upsert(pairs(spark, ("7", -7)))
+
+    with counted_jobs(spark) as jobs:
+        plan = plan_of(store.table("pairs", PAIR, ["key"]).read())
+    assert jobs == [] and plan.count("Scan") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert len(before) == len(table.folders()) == 40 and len(before - set(table.folders())) == 1
+    assert bag(table.read().where("key = '7'")) == {("7", -7): 1}
+
+
+def test_a_key_with_very_many_stored_rows_is_split_by_an_upsert(spark, store):
     table = store.table("pairs", PAIR, ["key"])
     stored = spark.range(0, 60_000, numPartitions=8)
-    table.replace(stored.selectExpr("if(id % 2 = 0, NULL, CAST(id AS STRING)) AS key", "xxhash64(id) AS value"))
-    table.upsert(pairs(spark, ("1", 0)))
-    with session_settings(spark, NO_BROADCASTS):
-        assert table.read().count() == 60_000
-        assert largest_share_of_null_keys(table.read()) <= 0.5
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "64k"}
+    with session_settings(spark, small_tasks):
+        table.replace(stored.selectExpr("if(id % 2 = 0, NULL, CAST(id AS STRING)) AS key", "xxhash64(id) AS value"))
+        table.upsert(pairs(spark, *((str(number), 0) for number in range(1, 200, 2))))
+    nulls_per_writer = table.read().where("key IS NULL").select(F.input_file_name())
+    assert table.read().count() == 60_000 and max(bag(nulls_per_writer).values()) <= 15_000
+
+
+def test_an_append_stopped_right_after_its_commit_is_finished_by_the_next_reader(spark, store):
+    with patch.object(Files, "move_once", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        store.table("pairs", PAIR).append(pairs(spark, ("a", 1)))
+    table = store.table("pairs", PAIR)
+    assert bag(spark.read.parquet(table.appends_folder(), recursiveFileLookup=True)) == bag(table.read()) == {("a", 1): 1}
 
 
 def test_unsuitable_writes_are_refused(spark, store):

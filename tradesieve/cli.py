@@ -16,7 +16,20 @@ from tradesieve.functions.clock import utc_now
 from tradesieve.functions.rules import trade_rules
 from tradesieve.operators.classification import classify
 from tradesieve.operators.staging import stage
-from tradesieve.plans import backout, daily, dashboard, expiry, incremental, layout, load, marts, quality, retention
+from tradesieve.plans import (
+    backout,
+    daily,
+    daily_increment,
+    dashboard,
+    expiry,
+    incremental,
+    layout,
+    load,
+    marts,
+    quality,
+    repair,
+    retention,
+)
 from tradesieve.queries.catalogue import library_queries
 from tradesieve.reports import alerts
 from tradesieve.session import build_session
@@ -30,9 +43,9 @@ Options = argparse.Namespace
 EXIT_FINDINGS = 3
 
 # Only these may start a new store. For the others, a mistyped path must not look like a clean one.
-STORE_CREATING_COMMANDS = ("daily", "load", "watch", "merge")
+STORE_CREATING_COMMANDS = ("daily", "daily-increment", "load", "watch", "merge")
 
-ROWS_SHOWN = 50
+ROWS_SHOWN = 200
 
 RULE_STREAMS = {
     "valid-trades": trades.maintain_valid_trades,
@@ -49,6 +62,12 @@ def iso_time(text: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
+def alias_pair(text: str) -> tuple[str, str]:
+    """``KEY=FIELD`` as a pair."""
+    key, field = text.rsplit("=", 1)
+    return key, field
+
+
 ARGUMENTS = {
     "store": {"help": "folder of the store"},
     "drop_folder": {"help": "folder of JSON-lines files, or one such file"},
@@ -58,6 +77,10 @@ ARGUMENTS = {
     "stream": {"choices": [*RULE_STREAMS, *FEED_STREAMS, "alerts"]},
     "query": {"choices": sorted(library_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of exported Parquet datasets"},
+    "aliases": {"type": alias_pair, "nargs": "+", "metavar": "KEY=FIELD", "help": "a new payload key and its field"},
+    "--move-to": {"type": load.Shelves.under, "help": "move settled files to processed/ and quarantine/ in this folder"},
+    "--percent": {"type": float, "default": alerts.RATIO_LIMIT_PERCENT, "help": "limit (default: %(default)s)"},
+    "--file-bytes": {"type": int, "default": layout.TARGET_FILE_BYTES, "help": "target size (default: %(default)s)"},
     "--at": {"type": iso_time, "help": "run time in ISO format, UTC (default: now); reuse it to restart a run"},
     "--currencies": {"nargs": "+", "default": schema.CURRENCIES, "metavar": "CODE", "help": "the allowed currencies"},
     "--strict": {"action": "store_true", "help": "fail on a value that cannot be typed"},
@@ -81,13 +104,19 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 def _daily(store: Store, options: Options) -> None:
     """Load new files, build both fact tables, check them and expire matured trades."""
     rules = trade_rules(options.currencies)
-    run = daily.run_daily(store, options.drop_folder, options.at, rules, strict=options.strict, gate=options.gate)
-    run.raise_if_failed()
+    settings = {"strict": options.strict, "gate": options.gate, "shelves": options.move_to}
+    daily.run_daily(store, options.drop_folder, options.at, rules, **settings).raise_if_failed()
+
+
+def _daily_increment(store: Store, options: Options) -> None:
+    """Load new files, update and check the trades they touch, and record what changed."""
+    rules, settings = trade_rules(options.currencies), {"strict": options.strict, "shelves": options.move_to}
+    daily_increment.run_daily_increment(store, options.drop_folder, options.at, rules, **settings).raise_if_failed()
 
 
 def _load(store: Store, options: Options) -> None:
     """Land new files and quarantine malformed ones."""
-    result = load.load_files(store, options.drop_folder, options.at)
+    result = load.load_files(store, options.drop_folder, options.at, shelves=options.move_to)
     print(f"loaded {result.rows_loaded} row(s) from {result.files_loaded} file(s)")
     result.raise_if_failed()
 
@@ -104,8 +133,8 @@ def _build(store: Store, options: Options) -> None:
 
 def _increment(store: Store, options: Options) -> None:
     """Update both fact tables from the messages landed since the last increment."""
-    history = marts.stage_landed(store, options.strict)
-    incremental.run_increment(store, history, options.at, trade_rules(options.currencies))
+    marts.stage_landed(store, options.strict)
+    incremental.run_increment(store, options.at, trade_rules(options.currencies))
 
 
 def _merge(store: Store, options: Options) -> None:
@@ -125,10 +154,16 @@ def _back_out(store: Store, options: Options) -> None:
     _deliver(backout.back_out_bad_batches(store, marts.stage_landed(store), options.at, rules), options.output)
 
 
+def _repair(store: Store, options: Options) -> None:
+    """Read renamed payload keys from now on and in all that has landed, and correct the fact tables."""
+    rules = trade_rules(options.currencies)
+    _deliver(repair.repair_renamed_keys(store, dict(options.aliases), options.at, rules), options.output)
+
+
 def _check(store: Store, options: Options) -> None:
     """Run the 16 data checks on the stored tables."""
     rules = trade_rules(options.currencies)
-    report = quality.check_stored(store, classify(store.messages.read(), rules), options.at, rules)
+    report = quality.check_stored(store, classify(marts.standing_messages(store), rules), options.at, rules)
     print(f"{len(report.results) - len(report.problems)} of {len(report.results)} checks passed")
     report.raise_if_failed()
 
@@ -143,11 +178,20 @@ def _archive(store: Store, options: Options) -> None:
     retention.archive_rejections(store, options.at, options.years)
 
 
+def _log(store: Store, options: Options) -> None:
+    """Archive old audit entries and log new rejections, leaving the valid table as it is."""
+    rules = trade_rules(options.currencies)
+    retention.log_with_retention(store, marts.stage_landed(store), options.at, options.years, rules)
+
+
+def _compact(store: Store, options: Options) -> None:
+    """Merge the small files that appends leave, and sort each period of the live tables by trade."""
+    layout.compact_store(store, options.file_bytes)
+
+
 def _cluster(store: Store, _: Options) -> None:
-    """Lay out the history and the valid table by trade, and the landing table by day."""
+    """Write a copy of the history in which each trade's messages lie together."""
     layout.cluster_history(store, marts.stage_landed(store))
-    layout.cluster_valid_trades(store)
-    layout.replace_days(store, store.landing.read())
 
 
 def _alert(store: Store, options: Options) -> None:
@@ -156,22 +200,29 @@ def _alert(store: Store, options: Options) -> None:
         raise RunFailed([f"{alert.rejections} rejections in the {options.window} minutes before {options.at}"])
 
 
-def _dashboard(store: Store, _: Options) -> None:
-    """Refresh and print the dashboard's tables."""
+def _ratio_alert(store: Store, options: Options) -> None:
+    """Fail if the latest run logged too many rejections for the number of valid trades."""
+    latest = alerts.latest_run_ratio(store.valid_trades.read(), store.rejections.read(), options.percent).first()
+    if latest and latest.triggered:
+        raise RunFailed([f"{latest.new_rejections} rejections at {latest.run_at} for {latest.valid_trades} valid trades"])
+
+
+def _dashboard(store: Store, options: Options) -> None:
+    """Refresh the dashboard's tables, and print or export them."""
     for name, panel in dashboard.refresh_dashboard(store).items():
         print(name)
-        _deliver(panel)
+        _deliver(panel, options.output and f"{options.output}/{name}")
 
 
 def _sql(store: Store, options: Options) -> None:
     """Run a SQL statement on the store."""
-    marts.register_views(store, classify(store.messages.read(), trade_rules(options.currencies)))
+    marts.register_views(store, classify(marts.standing_messages(store), trade_rules(options.currencies)))
     _deliver(store.spark.sql(options.statement), options.output)
 
 
 def _watch(store: Store, options: Options) -> None:
     """Land files continuously as they arrive."""
-    ingest.ingest_files(store, options.drop_folder, interval=options.interval).awaitTermination()
+    ingest.ingest_files(store, options.drop_folder, interval=options.interval, shelves=options.move_to).awaitTermination()
 
 
 def _stream(store: Store, options: Options) -> None:
@@ -195,22 +246,27 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[..., None], Sequence[str]]] = {
-    "daily": (_daily, ["drop_folder", "store", "--at", "--currencies", "--strict", "--gate"]),
-    "load": (_load, ["drop_folder", "store", "--at"]),
+    "daily": (_daily, ["drop_folder", "store", "--at", "--currencies", "--strict", "--gate", "--move-to"]),
+    "daily-increment": (_daily_increment, ["drop_folder", "store", "--at", "--currencies", "--strict", "--move-to"]),
+    "load": (_load, ["drop_folder", "store", "--at", "--move-to"]),
     "salvage": (_salvage, ["drop_folder", "store", "target"]),
     "build": (_build, ["store", "--at", "--currencies", "--strict"]),
     "increment": (_increment, ["store", "--at", "--currencies", "--strict"]),
     "merge": (_merge, ["batch", "store", "--at", "--currencies"]),
     "backfill": (_backfill, ["store", "--currencies"]),
     "back-out": (_back_out, ["store", "--at", "--currencies", "--output"]),
+    "repair": (_repair, ["store", "aliases", "--at", "--currencies", "--output"]),
     "check": (_check, ["store", "--at", "--currencies"]),
     "expire": (_expire, ["store", "--at"]),
     "archive": (_archive, ["store", "--at", "--years"]),
+    "log": (_log, ["store", "--at", "--years", "--currencies"]),
+    "compact": (_compact, ["store", "--file-bytes"]),
     "cluster": (_cluster, ["store"]),
     "alert": (_alert, ["store", "--at", "--window", "--threshold"]),
-    "dashboard": (_dashboard, ["store"]),
+    "ratio-alert": (_ratio_alert, ["store", "--percent"]),
+    "dashboard": (_dashboard, ["store", "--output"]),
     "sql": (_sql, ["store", "statement", "--currencies", "--output"]),
-    "watch": (_watch, ["drop_folder", "store", "--interval"]),
+    "watch": (_watch, ["drop_folder", "store", "--interval", "--move-to"]),
     "stream": (_stream, ["stream", "store", "--interval", "--files-per-batch", "--currencies", "--threshold"]),
     "query": (_query, ["query", "data_dir", "--output"]),
 }

@@ -34,6 +34,11 @@ def load_day() -> Column:
     return F.col("loaded_at").cast("date")
 
 
+def rejection_month() -> Column:
+    """The first day of the month in which an entry was logged."""
+    return F.trunc(F.col("rejected_at").cast("date"), "month")
+
+
 def minutes(count: int) -> Column:
     """An interval of ``count`` minutes."""
     return F.expr(f"INTERVAL {count:d} MINUTES")

@@ -1,8 +1,9 @@
 """Aggregates and small building blocks that several reports share."""
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve import schema
@@ -26,3 +27,9 @@ def record(**fields: Column | str | int) -> Column:
 def present(candidates: Iterable[Column]) -> Column:
     """An array of those ``candidates`` that are not null, to be exploded into a row each."""
     return F.array_compact(F.array(*candidates))
+
+
+def side_by_side(*totals: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row ``totals``."""
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), totals)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))

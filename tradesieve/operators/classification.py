@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.precedence import newest_first, strongest_first, unnumbered
+from tradesieve.functions.precedence import newest_first, packed, strongest_first, unnumbered
 from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, is_sound
-from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, one_task_each, shard, shard_count, sum_of
+from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, sum_of
+from tradesieve.session import checkpointed
 
 
 def strongest(messages: DataFrame, *keys: Column | str) -> DataFrame:
@@ -79,40 +80,28 @@ def classify(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return standing.select(*messages.columns, verdict.alias("disposition"))
 
 
-def _by_strength(*keys: Column | str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*strongest_first())
-
-
-def _opens_version(window: WindowSpec) -> Column:
-    return (F.row_number().over(window) == 1) | ~F.lag("version").over(window).eqNullSafe(F.col("version"))
-
-
 def _standing(messages: DataFrame) -> DataFrame:
     """Add ``max_version`` and ``wins`` with one shuffle, one sort and one window pass."""
-    trade = _by_strength("trade_id")
+    trade = Window.partitionBy("trade_id").orderBy(*strongest_first())
     highest = F.first("version").over(trade.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return messages.withColumns({"max_version": highest, "wins": _opens_version(trade)})
+    opens_version = (F.row_number().over(trade) == 1) | ~F.lag("version").over(trade).eqNullSafe(F.col("version"))
+    return messages.withColumns({"max_version": highest, "wins": opens_version})
 
 
 def _spread_standing(messages: DataFrame) -> DataFrame:
-    """:func:`_standing` for hot trades.
+    """:func:`_standing` for hot trades, whose messages are read once and never shuffled.
 
-    Lower versions are settled where they lie. The others play a heat within their shard, and only
-    the heat winners meet in one task for the final.
+    A checkpoint pins a number to each, which tells identical copies apart. One aggregation then finds each
+    trade's highest version and the numbers of its leaders. Who wins a lower version makes no difference.
     """
-    topped = SpreadGroups(["trade_id"]).annotate(messages, max_version=F.max("version"))
-    lower = F.coalesce(F.col("version") < F.col("max_version"), F.lit(False))
-    contenders = topped.where(~lower).withColumns({"wins": F.lit(True), "_heat": shard(messages)})
-    # Negative, so that no final has the number of a heat.
-    final = -1 - F.pmod(F.hash("trade_id"), F.lit(shard_count(messages)))
-    finalists = _compete(contenders).withColumn("_heat", F.when(F.col("wins"), final).otherwise(F.col("_heat")))
-    return topped.where(lower).withColumn("wins", F.lit(False)).unionByName(_compete(finalists).drop("_heat"))
-
-
-def _compete(contenders: DataFrame) -> DataFrame:
-    """Leave one winner per version and heat."""
-    opens = _opens_version(_by_strength("trade_id", "_heat"))
-    return one_task_each(contenders, "_heat").withColumn("wins", F.col("wins") & opens)
+    numbered = checkpointed(messages.withColumn("_number", F.monotonically_increasing_id()))
+    leading = (F.max(F.when(in_lane, packed("_number")))["_number"] for in_lane in (~unnumbered(), unnumbered()))
+    return (
+        SpreadGroups(["trade_id"])
+        .annotate(numbered, max_version=F.max("version"), _leading=F.array(*leading))
+        .withColumn("wins", F.array_contains("_leading", F.col("_number")).eqNullSafe(True))
+        .drop("_number", "_leading")
+    )
 
 
 def rank_versions(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradesieve import schema
 from tradesieve.functions.clock import moment
 from tradesieve.functions.measures import record
 from tradesieve.functions.precedence import has_full_key, packed, unnumbered
@@ -78,6 +79,51 @@ def changes_by_version(lanes: DataFrame) -> DataFrame:
     )
 
 
+def _both_tables(before: DataFrame, after: DataFrame) -> DataFrame:
+    marked = before.withColumn("is_new", F.lit(False))
+    return marked.unionByName(after.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
+
+def _old_and_new() -> list[Column]:
+    return [F.max(F.when(F.col("is_new") == (side == "new"), packed())).alias(side) for side in ("old", "new")]
+
+
+def change_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many trades were inserted, updated and deleted between two tables of valid messages."""
+    was, is_now = F.col("rows_before") > 0, F.col("rows_after") > 0
+    return (
+        _both_tables(before, after)
+        .groupBy("trade_id", unnumbered())
+        .agg(*_old_and_new())
+        .groupBy("trade_id")
+        .agg(
+            F.count("old").alias("rows_before"),
+            F.count("new").alias("rows_after"),
+            F.bool_and(F.col("old").eqNullSafe(F.col("new"))).alias("same"),
+        )
+        .agg(
+            F.count_if(~was).alias("inserted"),
+            F.count_if(was & is_now & ~F.col("same")).alias("updated"),
+            F.count_if(~is_now).alias("deleted"),
+        )
+    )
+
+
+def corrections(valid_before: DataFrame, leaders_after: DataFrame) -> DataFrame:
+    """The versions whose valid message a repair added, removed or corrected, given the classified leaders after it."""
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "ADDED").when(new.isNull(), "REMOVED").otherwise("CORRECTED")
+    terms = (F.col(side)[term].alias(f"{side}_{term}") for side in ("old", "new") for term in ("currency", "notional"))
+    return (
+        _both_tables(valid_before, leaders_after)
+        .groupBy("trade_id", "version")
+        .agg(*_old_and_new(), F.max("disposition").alias("disposition"))
+        .withColumn("new", F.when(F.col("disposition") == schema.VALID_CURRENT, new))
+        .where(~old.eqNullSafe(new))
+        .select("trade_id", "version", change.alias("change"), *terms, "disposition")
+    )
+
+
 def rule_change_impact(messages: DataFrame, old_rules: Rules, new_rules: Rules) -> DataFrame:
     """The messages whose disposition differs under ``new_rules``. Only leaders are judged by content."""
     return (

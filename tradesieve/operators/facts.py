@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tradesieve import schema
 from tradesieve.functions.clock import day_of, moment
+from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.classification import current_messages, is_rejected, is_valid
-from tradesieve.operators.skew import KeySet
+from tradesieve.operators.skew import HotKeys, KeySet
 
 
 def has_matured(run_time: datetime) -> Column:
@@ -65,10 +66,17 @@ def not_yet_logged(entries: DataFrame, log: DataFrame) -> DataFrame:
 
     Entries are not compared with each other. Null equals nothing, so an entry without a trade id or
     version always passes. If the entries are few, the log is only scanned, however long it has grown.
+    Otherwise its keys are shuffled once, for both removing repeats and joining.
     """
-    keys = KeySet(entries, *schema.LOG_KEY)
-    logged = log.select(*schema.LOG_KEY).dropna()
-    return keys.attach(entries, (keys.pick(logged) if keys.is_small else logged).distinct(), "left_anti")
+    key = list(schema.LOG_KEY)
+    keys, logged = KeySet(entries, *key), log.select(key).dropna()
+    if keys.is_small:
+        return keys.attach(entries, keys.pick(logged).distinct(), "left_anti")
+    hot = HotKeys.find(entries.where(has_full_key()), key).test
+    is_hot = F.lit(False) if hot is None else hot
+    shuffled = entries.where(has_full_key() & ~is_hot).join(logged.distinct(), key, "left_anti")
+    in_place = entries.where(~has_full_key() | is_hot).join(F.broadcast(logged.where(is_hot).distinct()), key, "left_anti")
+    return shuffled.unionByName(in_place).select(entries.columns)
 
 
 def is_due_to_expire(run_time: datetime) -> Column:

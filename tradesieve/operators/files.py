@@ -21,6 +21,12 @@ def has_ending(endings: Sequence[str]) -> Column:
     return reduce(or_, (F.col("file_name").endswith(ending) for ending in endings))
 
 
+def without_byte_order_mark(lines: DataFrame) -> DataFrame:
+    """Numbered ``lines`` as a file scan gives them: a mark at the very start of a file is no part of its text."""
+    marked = (F.col("line_no") == 1) & F.col("line_text").startswith("\ufeff")
+    return lines.withColumn("line_text", F.when(marked, F.substr("line_text", F.lit(2))).otherwise(F.col("line_text")))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``blank``, and ``bad`` for any other line that is not exactly one strict JSON value in UTF-8."""
     return (
@@ -46,7 +52,7 @@ def _lines_in_earlier_splits() -> Column:
 
 def tally_numbered(lines: DataFrame) -> DataFrame:
     """Per file, its non-blank lines, its bad lines and the first of those, from lines with a ``line_no``."""
-    return judge_lines(lines).groupBy("file_name").agg(*_tallies())
+    return judge_lines(without_byte_order_mark(lines)).groupBy("file_name").agg(*_tallies())
 
 
 def tally_scanned(lines: DataFrame) -> DataFrame:
@@ -105,11 +111,12 @@ def file_outcomes(tallied: DataFrame, skip_reason: Column | None = None) -> Data
 
 
 def load_report(files: DataFrame, lines: DataFrame, landed: DataFrame, endings: Sequence[str]) -> DataFrame:
-    """The outcome for every listed file, also those with another ending or with rows in ``landed``."""
+    """The outcome for every listed file. Those with another ending or with rows in ``landed`` are not parsed."""
     known = landed.select(F.col("source_file_name").alias("file_name"), F.lit(True).alias("known")).distinct()
     skip_reason = F.when(~has_ending(endings), schema.IGNORED).when(F.col("known"), schema.ALREADY_LOADED)
-    tallied = files.join(known, "file_name", "left").join(tally_numbered(lines), "file_name", "left")
-    return file_outcomes(tallied, skip_reason)
+    listed = files.join(known, "file_name", "left")
+    taken = KeySet(files, "file_name").attach(lines, listed.where(skip_reason.isNull()).select("file_name"), "left_semi")
+    return file_outcomes(listed.join(tally_numbered(taken), "file_name", "left"), skip_reason)
 
 
 def salvage_verdicts(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def salvage_verdicts(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     affected = KeySet(quarantined, "file_name").attach(lines, quarantined)
     verdict = F.when(F.col("bad"), "BAD").otherwise("SALVAGED")
     return (
-        judge_lines(affected)
+        judge_lines(without_byte_order_mark(affected))
         .where(~F.col("blank"))
         .select("file_name", "line_no", "line_text", verdict.alias("verdict"), "file_errors")
     )

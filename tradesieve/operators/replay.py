@@ -5,20 +5,27 @@ the span of days on which it had a disposition, so the cost is that of one pass,
 there are. Whatever is gathered or ordered here holds one entry per calendar day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.clock import load_day
-from tradesieve.functions.measures import record
-from tradesieve.functions.precedence import has_full_key, packed
+from tradesieve.functions.clock import load_day, moment
+from tradesieve.functions.measures import present, record
+from tradesieve.functions.precedence import has_full_key, packed, strongest_first, unnumbered
 from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, first_fault
 from tradesieve.operators.classification import is_rejected, is_valid, strongest
 from tradesieve.operators.facts import as_log_entries
-from tradesieve.operators.skew import Groups, HotKeys, by_group
-from tradesieve.operators.versions import leadership_days, overtaken_messages
+from tradesieve.operators.skew import Groups, by_group, least_of
+from tradesieve.operators.versions import leadership_days
+
+
+def seen_by_runs(messages: DataFrame, run_times: Sequence[datetime]) -> Iterator[tuple[datetime, DataFrame]]:
+    """Each run time with the messages loaded by then. The last run sees them all."""
+    for run_time in run_times:
+        yield run_time, messages if run_time == run_times[-1] else messages.where(F.col("loaded_at") <= moment(run_time))
 
 
 def run_days(messages: DataFrame) -> DataFrame:
@@ -51,19 +58,23 @@ def valid_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     return leader_spans(messages, rules).where(is_valid())
 
 
-def disposition_spans(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The spans of days on which each message was valid or rejected.
+def _spans(messages: DataFrame, trades: Groups, rules: Rules) -> DataFrame:
+    """The spans of days on which each message was valid or rejected, from one order of each lane.
 
-    There are two at most: it is judged by its content while it leads, and is a lower version for good
-    once a higher one has landed.
+    There are two at most. A message is judged by its content until the first day that a stronger one
+    landed. It is a lower version for good from the day that the strongest message of its version is beaten.
     """
-    lower = overtaken_messages(messages).select(
-        *messages.columns,
-        F.greatest("loaded_at", "overtaken_at").cast("date").alias("first_day"),
-        F.lit(None).cast("date").alias("end_day"),
-        F.lit(schema.LOWER_VERSION).alias("disposition"),
-    )
-    return lower.unionByName(leader_spans(messages, rules))
+    order, version, day = strongest_first(), F.col("version"), load_day()
+    lanes = messages.withColumn("_lane", unnumbered())
+    compared = trades.preceding(lanes, order, ["_lane"], _beaten=least_of(day), _version_above=least_of(version))
+    version_beaten = F.when(F.col("_version_above") > version, F.col("_beaten"))
+    compared = trades.preceding(compared, order, ["_lane"], _overtaken=least_of(version_beaten))
+
+    beaten, overtaken = F.col("_beaten"), F.least("_overtaken", version_beaten)
+    leads = record(first_day=day, end_day=beaten, disposition=content_verdict(rules))
+    lower = record(first_day=F.greatest(day, overtaken), end_day=None, disposition=schema.LOWER_VERSION)
+    spans = [F.when(beaten.isNull() | (beaten > day), leads), F.when(overtaken.isNotNull(), lower)]
+    return compared.select(*messages.columns, F.inline(present(spans)))
 
 
 def written_spans(
@@ -76,15 +87,13 @@ def written_spans(
     """
     logged_once = is_rejected() & has_full_key()
 
-    def with_first_run(rows: DataFrame, keys: Groups) -> DataFrame:
-        return keys.annotate(rows, _first_run=F.min(F.when(logged_once, F.col("first_day"))))
+    def with_first_run(rows: DataFrame, trades: Groups) -> DataFrame:
+        spans = _spans(rows, trades, rules).select(*columns, "disposition", "first_day", "end_day")
+        first_run = F.min(F.when(logged_once, F.col("first_day")))
+        return trades.annotate(spans.where(is_rejected()) if log_only else spans, schema.LOG_KEY[1:], _first_run=first_run)
 
-    spans = disposition_spans(messages, rules).select(*columns, "disposition", "first_day", "end_day")
-    if log_only:
-        spans = spans.where(is_rejected())
     return (
-        HotKeys.find(messages, schema.LOG_KEY)
-        .by_group(spans, with_first_run, costly=True)
+        by_group(messages, ["trade_id"], with_first_run)
         .where(~logged_once | (F.col("first_day") == F.col("_first_run")))
         .withColumn("end_day", F.when(logged_once, F.date_add("first_day", 1)).otherwise(F.col("end_day")))
         .drop("_first_run")
@@ -111,16 +120,16 @@ def totals_to_date(events: DataFrame, days: DataFrame, by: Sequence[str], **amou
     return _each_covered_day(levels, _calendar(days)).select("load_day", *by, *amounts)
 
 
-def daily_totals(spans: DataFrame, days: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
-    """For each of ``days``, sum ``amounts`` over the spans that cover it.
-
-    A span adds its amounts on its first day and takes them back on its end day, so it costs two
-    rows before the map-side aggregation, however long it is.
-    """
+def span_events(spans: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
+    """Two events per span: its ``amounts`` on the first ``day``, and their negatives on the end day."""
     start = record(day=F.col("first_day"), **amounts)
     end = record(day=F.col("end_day"), **{name: -amount for name, amount in amounts.items()})
-    events = spans.select(*by, F.inline(F.array(start, end)))
-    return totals_to_date(events, days, by, **{name: F.col(name) for name in amounts})
+    return spans.select(*by, F.inline(F.array(start, end)))
+
+
+def daily_totals(spans: DataFrame, days: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
+    """For each of ``days``, sum ``amounts`` over the spans that cover it. A span costs two rows, however long."""
+    return totals_to_date(span_events(spans, by, **amounts), days, by, **{name: F.col(name) for name in amounts})
 
 
 def log_discrepancies(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -129,19 +138,23 @@ def log_discrepancies(messages: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
     Daily runs never add to a key they have logged, nor change its reason, nor take an entry back.
     """
     still_rejected = F.col("end_day").isNull()
-    keys = (
-        disposition_spans(messages.where(has_full_key()), rules)
-        .where(is_rejected())
-        .groupBy(*schema.LOG_KEY, "first_day", "disposition")
-        .agg(F.count("*").alias("rejected"), F.count_if(still_rejected).alias("rejected_now"))
-        .groupBy(*schema.LOG_KEY)
-        .agg(
-            F.min_by("rejected", "first_day").alias("logged"),
-            F.sum("rejected_now").alias("rejected_now"),
-            F.min_by("disposition", "first_day").alias("logged_reason"),
-            F.max(F.when(F.col("rejected_now") > 0, F.col("disposition"))).alias("current_reason"),
+
+    def tally(rows: DataFrame, trades: Groups) -> DataFrame:
+        return (
+            _spans(rows, trades, rules)
+            .where(is_rejected())
+            .groupBy(*schema.LOG_KEY, "first_day", "disposition")
+            .agg(F.count("*").alias("rejected"), F.count_if(still_rejected).alias("rejected_now"))
+            .groupBy(*schema.LOG_KEY)
+            .agg(
+                F.min_by("rejected", "first_day").alias("logged"),
+                F.sum("rejected_now").alias("rejected_now"),
+                F.min_by("disposition", "first_day").alias("logged_reason"),
+                F.max(F.when(F.col("rejected_now") > 0, F.col("disposition"))).alias("current_reason"),
+            )
         )
-    )
+
+    keys = by_group(messages.where(has_full_key()), ["trade_id"], tally)
     finding = (
         F.when(F.col("logged") < F.col("rejected_now"), "MISSING_ENTRIES")
         .when(F.col("logged") > F.col("rejected_now"), "SURPLUS_ENTRIES")

@@ -88,9 +88,9 @@ class Groups:
 
     keys: Sequence[str]
 
-    def annotate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates of the whole group to each of its rows."""
-        group = Window.partitionBy(*self.keys)
+    def annotate(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        """Add aggregates of the whole group, or of its part that agrees ``within`` more columns, to each row."""
+        group = Window.partitionBy(*self.keys, *within)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
     def preceding(self, rows: DataFrame, order: Order, within: Sequence[str] = (), **folds: Fold) -> DataFrame:
@@ -105,8 +105,13 @@ class Groups:
 class SpreadGroups(Groups):
     """The same results over the few hot groups, which may be of any size."""
 
-    def annotate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Aggregate to one row per hot key and broadcast that; the rows themselves never move."""
+    def annotate(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+        """Aggregate to one row per hot key and broadcast that; the rows themselves never move.
+
+        The parts of a hot group can be many, so they are looked at as keys of their own.
+        """
+        if within:
+            return annotate(rows, [*self.keys, *within], **aggregates)
         totals = rows.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         return join_null_safe(rows, F.broadcast(totals), self.keys)
 
@@ -151,35 +156,40 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate group sizes now, in one job that reads only the key columns and shuffles a sample."""
+        """Estimate group sizes now, in one job that reads only the key columns and shuffles a sample.
+
+        A single text column is tested by its values, which reaches the scan. Other keys go by their hash.
+        """
         settings = rows.sparkSession.conf
         least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         most_keys = math.ceil(shard_count(rows) / float(settings.get(HOT_SHARE_SETTING, str(DEFAULT_HOT_SHARE))))
         hits = min(least_rows, _SAMPLE_HITS)
-        fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        sampled = dict(
-            rows.selectExpr(f"{fingerprint} AS fingerprint")
-            .sample(hits / least_rows, seed=0)
-            .rollup("fingerprint")
-            .count()
-            .where(F.col("count") > hits)
-            .orderBy(F.desc("count"), "fingerprint")
+        rate = hits / least_rows
+        by_value = [kind for _, kind in rows.select(*keys).dtypes] == ["string"]
+        key = F.col(keys[0]) if by_value else F.xxhash64(*keys)
+        sampled = (
+            rows.select(key.alias("value"))
+            .sample(rate, seed=0)
+            .rollup("value")
+            .agg(F.grouping("value").alias("is_total"), F.count("*").alias("hits"))
+            .where(F.col("hits") > hits)
+            .orderBy(F.desc("is_total"), F.desc("hits"))
             .take(most_keys + 1)
         )
-        total = sampled.pop(None, 0)
-        hot = [f"{value}L" for value, count in sampled.items() if count * most_keys > total]
-        return cls(keys, F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None)
-
-    def by_group(self, rows: DataFrame, work: GroupWork, costly: bool = False) -> DataFrame:
+        beyond_chance = {row.value: row.hits - 2 * math.sqrt(row.hits * (1 - rate)) for row in sampled[1:]}
+        hot = {value for value, count in beyond_chance.items() if count * most_keys > sampled[0].hits}
+        if not hot:
+            return cls(keys, None)
+        listed = key.isin(sorted(hot - {None}))
+        return cls(keys, key.isNull() | listed if None in hot else key.isNotNull() & listed)
+
+    def by_group(self, rows: DataFrame, work: GroupWork) -> DataFrame:
         """Run ``work`` on the ordinary rows and on the hot ones, each with the fitting :class:`Groups`.
 
-        Ordinary rows arrive partitioned by key, so all steps of ``work`` share that one shuffle. With
-        hot keys ``rows`` is read several times; if that is ``costly``, it is checkpointed first.
+        Ordinary rows arrive partitioned by key, so all steps of ``work`` share that one shuffle.
         """
         if self.test is None:
             return work(rows.repartition(*self.keys), Groups(self.keys))
-        if costly:
-            rows = checkpointed(rows)
         ordinary = work(rows.where(~self.test).repartition(*self.keys), Groups(self.keys))
         return ordinary.unionByName(work(rows.where(self.test), SpreadGroups(self.keys)))
 
@@ -227,13 +237,15 @@ class KeySet:
     """The distinct ``keys`` of some rows, for finding their matches in much larger tables.
 
     Its size is bounded once, by that of the key columns with repeats. A small set is broadcast, so the
-    large table is scanned but not shuffled; a larger one takes a salted shuffle join.
+    large table is scanned but not shuffled; a larger one takes a salted shuffle join. The same job
+    works out ``summary``, a further aggregate of the rows, if one is given.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, summary: Column | None = None):
         self._keys = keys
         self._values = rows.select(*keys).distinct()
-        self._bytes = rows.agg(F.sum(F.octet_length(F.concat_ws(" ", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", *keys)) + _ROW_OVERHEAD_BYTES))
+        self._bytes, self.summary = rows.agg(size, F.lit(summary)).first()
         self.is_small = _fits_broadcast(rows, self._bytes)
 
     def __bool__(self) -> bool:
@@ -243,6 +255,10 @@ class KeySet:
         """The ``rows`` whose key is in the set. Null is a value like any other."""
         return self.attach(rows, self._values, "left_semi") if self else rows.where("false")
 
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is not in the set."""
+        return self.attach(rows, self._values, "left_anti") if self else rows
+
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column ``name`` that says whether a row's key is in the set."""
         return self.attach(rows, self._values.withColumn(name, F.lit(True)), "left").fillna({name: False})

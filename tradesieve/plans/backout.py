@@ -5,22 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesieve import schema
 from tradesieve.functions.precedence import unpacked
 from tradesieve.functions.rules import STANDARD_RULES, Rules, is_sound
+from tradesieve.operators.classification import leaders
 from tradesieve.operators.comparison import before_and_after, changes_by_version
 from tradesieve.operators.facts import as_trades
 from tradesieve.operators.skew import KeySet
+from tradesieve.plans.incremental import taken_through
+from tradesieve.plans.marts import not_withdrawn
 from tradesieve.session import cached, checkpointed
 from tradesieve.sources.store import Store
-from tradesieve.sources.tables import Table
-
-WITHDRAWN_FILE = schema.table_of(source_file_name=schema.TEXT, messages=schema.INTEGER, invalid=schema.INTEGER)
-
-
-def withdrawn_files(store: Store) -> Table:
-    """The files that the last back-out left out."""
-    return store.table("withdrawn_files", WITHDRAWN_FILE)
 
 
 def bad_batches(messages: DataFrame, rules: Rules = STANDARD_RULES, tolerated_share: float = 0.5) -> DataFrame:
@@ -35,9 +29,14 @@ def bad_batches(messages: DataFrame, rules: Rules = STANDARD_RULES, tolerated_sh
 def back_out_bad_batches(
     store: Store, messages: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Rebuild the valid table as if the bad batches had never come, and return what that changes."""
-    withdrawn = withdrawn_files(store)
-    withdrawn.replace(bad_batches(messages, rules))
+    """Rebuild the valid table as if the bad batches had never come, and return what that changes.
+
+    The files stay withdrawn for all later builds and increments. Their rows and log entries are kept.
+    """
+    withdrawn = store.withdrawn_files
+    withdrawn.append(not_withdrawn(store, bad_batches(messages, rules)))
+    if store.leaders.version:
+        store.leaders.replace(leaders(not_withdrawn(store, store.messages.read(taken_through(store)))))
     flagged = KeySet(withdrawn.read(), "source_file_name").flag(messages, "withdrawn")
     with cached(before_and_after(flagged, F.lit(True), ~F.col("withdrawn"), rules)) as lanes:
         corrected = lanes.where(F.col("new").isNotNull()).select(*unpacked("new"))

@@ -8,7 +8,7 @@ from tradesieve.errors import Outcome
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.classification import classify
 from tradesieve.plans.expiry import expire_trades
-from tradesieve.plans.load import LoadResult, load_files
+from tradesieve.plans.load import LoadResult, Shelves, load_files
 from tradesieve.plans.marts import stage_landed, write_facts
 from tradesieve.plans.quality import CheckReport, check_candidate, check_stored
 from tradesieve.session import cached, small_table
@@ -37,6 +37,7 @@ def run_daily(
     strict: bool = False,
     gate: bool = False,
     endings: Sequence[str] = ENDINGS,
+    shelves: Shelves | None = None,
 ) -> DailyRun:
     """Bring ``store`` up to date with ``drop_folder``.
 
@@ -46,7 +47,7 @@ def run_daily(
 
     To restart a stopped run, call it again with the same ``run_time``.
     """
-    load = load_files(store, drop_folder, run_time, endings)
+    load = load_files(store, drop_folder, run_time, endings, shelves)
     with cached(classify(stage_landed(store, strict), rules)) as classified:
         if gate:
             checks = check_candidate(store, classified, run_time, rules)
@@ -58,11 +59,12 @@ def run_daily(
     if checks.succeeded:
         expire_trades(store, run_time)
     run = DailyRun(load, checks)
-    _record(store, run, run_time)
+    record_run(store, run, run_time)
     return run
 
 
-def _record(store: Store, run: DailyRun, run_time: datetime) -> None:
+def record_run(store: Store, run: DailyRun, run_time: datetime) -> None:
+    """Add ``run`` to the run history."""
     entry = {
         "run_time": run_time,
         "status": "SUCCEEDED" if run.succeeded else "FAILED",

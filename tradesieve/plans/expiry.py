@@ -3,16 +3,15 @@
 from datetime import datetime
 
 from tradesieve.operators.facts import is_due_to_expire, mark_expired
-from tradesieve.operators.skew import KeySet
 from tradesieve.sources.store import Store
+from tradesieve.sources.tables import Update
 
 
-def expire_trades(store: Store, run_time: datetime) -> None:
-    """Set ``EXPIRED`` on the stored trades that matured before the run day.
+def expiry(run_time: datetime) -> Update:
+    """The update that sets ``EXPIRED`` on the trades that matured before the run day."""
+    return Update(is_due_to_expire(run_time), lambda trades: mark_expired(trades, run_time))
+
 
-    Only those trades are written, which on a normal day is a tiny share of the table. With none due,
-    the job is a single filtered scan.
-    """
-    trades = store.valid_trades.read()
-    if due := KeySet(trades.where(is_due_to_expire(run_time)), "trade_id"):
-        store.valid_trades.upsert(mark_expired(due.pick(trades), run_time))
+def expire_trades(store: Store, run_time: datetime) -> None:
+    """Apply :func:`expiry` to the stored valid table. With no trade due, that is a single filtered scan."""
+    store.valid_trades.update(expiry(run_time))

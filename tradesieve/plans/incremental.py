@@ -1,4 +1,4 @@
-"""Updating the fact tables from new messages, without classifying or rewriting untouched trades.
+"""Updating the fact tables from new messages, without classifying untouched trades.
 
 New messages only have to compete with the stored leaders of their trades, valid or not. The older
 messages matter once more, when a higher version overtakes theirs and they must be logged. So each
@@ -15,22 +15,20 @@ from pyspark.sql import functions as F
 
 from tradesieve import schema
 from tradesieve.functions.clock import moment
+from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.classification import classify, is_leader, is_rejected, is_valid
-from tradesieve.operators.facts import as_messages, as_trades
+from tradesieve.operators.classification import classify, is_leader, is_rejected, is_valid, leaders
+from tradesieve.operators.facts import as_messages, as_trades, rejected_trades
 from tradesieve.operators.skew import KeySet
-from tradesieve.plans.expiry import expire_trades
-from tradesieve.plans.marts import log_rejections
+from tradesieve.plans.expiry import expire_trades, expiry
+from tradesieve.plans.marts import append_unlogged, built_through, log_rejections, not_withdrawn
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
 
 _HIGH_WATER_MARK = "loaded through"
-
-
-def known_leaders(store: Store) -> Table:
-    """The leaders among all messages that :func:`run_increment` has taken in."""
-    return store.table("leaders", schema.MESSAGE, ["trade_id"])
+_TAKEN_THROUGH = "messages version"
+_MERGED_BATCHES = "merged batches"
 
 
 class Mark(NamedTuple):
@@ -41,52 +39,77 @@ class Mark(NamedTuple):
 
 
 def high_water_mark(store: Store) -> Mark | None:
-    """How far :func:`run_increment` has come."""
-    position = known_leaders(store).progress(_HIGH_WATER_MARK)
+    """How far :func:`import_messages` has come."""
+    position = store.messages.progress(_HIGH_WATER_MARK)
     if position is None:
         return None
     loaded_at, messages = position.split()
     return Mark(datetime.fromisoformat(loaded_at), int(messages))
 
 
-def run_increment(store: Store, history: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
-    """Expire matured trades and take in the messages of ``history`` loaded after the high-water mark.
+def import_messages(store: Store, feed: DataFrame) -> None:
+    """Add to the store the messages of a typed ``feed`` kept elsewhere that were loaded after the high-water mark.
 
-    The valid table then has the trades of a full rebuild. The mark is stored with the last write, so
-    a stopped run is simply done again. A load dated at or before the mark is an error, not a gap.
+    A load dated at or before the mark is an error, not a gap.
     """
     mark = high_water_mark(store)
     is_fresh = F.col("loaded_at") > moment(mark.loaded_at) if mark else F.lit(True)
-    newest, total, earlier = history.agg(F.max("loaded_at"), F.count("*"), F.count_if(~is_fresh)).first()
+    newest, total, earlier = feed.agg(F.max("loaded_at"), F.count("*"), F.count_if(~is_fresh)).first()
     if mark and earlier > mark.messages:
         raise ValueError(f"{earlier - mark.messages} message(s) landed behind the high-water mark {mark.loaded_at}")
-    expire_trades(store, run_time)
-    if earlier == total:
+    if earlier < total:
+        by_day = store.messages.by_partition(feed.where(is_fresh))
+        store.messages.append(by_day, Step(_HIGH_WATER_MARK, f"{newest.isoformat()} {total:020d}"))
+
+
+def taken_through(store: Store) -> int:
+    """The version of the message table that the stored leaders reflect. After a full build, they catch up first."""
+    built = Step(_TAKEN_THROUGH, built_through(store))
+    if built.position and not store.leaders.has_done(built):
+        store.leaders.replace(leaders(not_withdrawn(store, store.messages.read(built.position))), built)
+    return store.leaders.progress(_TAKEN_THROUGH) or 0
+
+
+def run_increment(store: Store, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
+    """Expire matured trades and take in the messages added since the last increment or full build.
+
+    The valid table then has the trades of a full rebuild. The new messages are those of the message
+    table's latest appends, whatever their load times, so no other file is opened to find them. How far
+    the run has come is stored with its last write, so a stopped one is simply done again.
+    """
+    taken, step = taken_through(store), Step(_TAKEN_THROUGH, store.messages.version)
+    if taken == step.position:
+        expire_trades(store, run_time)
         return
-    known, step = known_leaders(store), Step(_HIGH_WATER_MARK, f"{newest.isoformat()} {total:020d}")
-    with judged_against(known, history.where(is_fresh), rules) as classified:
-        log_new_rejections(store, classified, history.where(~is_fresh), run_time, step)
-        _upsert_trades(store, classified, run_time, step)
-        known.upsert(classified.where(is_leader()), step=step)
+    fresh = not_withdrawn(store, store.messages.appended(taken, step.position))
+    with judged_against(store.leaders, fresh, rules) as classified:
+        log_new_rejections(store, classified, not_withdrawn(store, store.messages.read(taken)), run_time)
+        _upsert_trades(store, classified, run_time)
+        store.leaders.upsert(classified.where(is_leader()), step=step)
 
 
 @contextmanager
 def judged_against(known: Table, fresh: DataFrame, rules: Rules) -> Iterator[DataFrame]:
     """Classify ``fresh`` messages with the ``known`` leaders of their trades; ``is_fresh`` tells them apart."""
-    with cached(known.look_up(KeySet(fresh, "trade_id").pick)) as leaders:
-        contenders = leaders.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-        with cached(classify(contenders, rules)) as classified:
-            yield classified
+    earlier = known.look_up(fresh).withColumn("is_fresh", F.lit(False))
+    with cached(classify(earlier.unionByName(fresh.withColumn("is_fresh", F.lit(True))), rules)) as classified:
+        yield classified
+
 
+def log_new_rejections(store: Store, classified: DataFrame, earlier: DataFrame, run_time: datetime) -> None:
+    """Log what a full classification would newly log for the trades of :func:`judged_against`.
 
-def log_new_rejections(store: Store, classified: DataFrame, earlier: DataFrame, run_time: datetime, step: Step) -> None:
-    """Log the fresh rejections of :func:`judged_against`, and the ``earlier`` messages it finds overtaken."""
-    lower = F.lit(schema.LOWER_VERSION)
-    former_leaders = classified.where(~F.col("is_fresh") & (F.col("disposition") == lower))
-    overtaken = KeySet(former_leaders, "trade_id", "version").pick(earlier).withColumn("disposition", lower)
-    fresh = classified.where(F.col("is_fresh") & is_rejected()).drop("is_fresh")
-    with cached(fresh.unionByName(overtaken)) as rejected:
-        log_rejections(store, rejected, run_time, step)
+    These are its fresh rejections and the ``earlier`` messages that it finds overtaken. A rejection without
+    a full key is logged by every run that touches its trade.
+    """
+    lower, unnamed = F.lit(schema.LOWER_VERSION), F.col("trade_id").isNull()
+    former_leaders = classified.where(~F.col("is_fresh") & (F.col("disposition") == lower) & ~unnamed)
+    overtaken = KeySet(former_leaders, "trade_id", "version").pick(earlier)
+    highest_unnamed = classified.where(unnamed).agg(F.max("version")).first()[0]
+    overtaken = overtaken.unionByName(earlier.where(unnamed & (F.col("version") < F.lit(highest_unnamed))))
+    judged = classified.where(is_rejected() & (F.col("is_fresh") | (is_leader() & ~has_full_key()))).drop("is_fresh")
+    with cached(judged.unionByName(overtaken.withColumn("disposition", lower))) as rejected:
+        log_rejections(store, rejected, run_time)
 
 
 def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
@@ -95,14 +118,29 @@ def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Ru
     This needs no other state, but the table forgets a trade that an invalid message has deleted, so
     a stale message can bring it back. Rejections are logged first, because the upsert forgets the
     stored rows that lose.
+
+    A batch is known by its content. Rejections without a full key are logged for every batch, unless
+    the merge repeats one of those made at the latest run time.
     """
-    expire_trades(store, run_time)
-    if touched := KeySet(batch, "trade_id"):
-        stored = as_messages(store.valid_trades.look_up(touched.pick))
-        with cached(stored), cached(classify(stored.unionByName(batch), rules)) as classified:
-            log_rejections(store, classified, run_time)
-            _upsert_trades(store, classified, run_time)
+    with cached(classify(as_messages(store.valid_trades.look_up(batch)).unionByName(batch), rules)) as classified:
+        entries = rejected_trades(classified, run_time)
+        step = _unless_repeated(store, batch, run_time)
+        append_unlogged(store, entries if step else entries.where(has_full_key()), step)
+        _upsert_trades(store, classified, run_time)
+
+
+def _unless_repeated(store: Store, batch: DataFrame, run_time: datetime) -> Step | None:
+    """The step that adds ``batch`` to those merged at ``run_time``; None if it is among them."""
+    row_hash = F.xxhash64(F.struct(*schema.MESSAGE.names).cast("string")).cast("decimal(28,0)")
+    fingerprint = str(batch.agg(F.sum(row_hash)).first()[0])
+    merged = (store.rejections.progress(_MERGED_BATCHES) or "").split()[1:]
+    if merged[:1] != [run_time.isoformat()]:
+        merged = [run_time.isoformat()]
+    if fingerprint in merged:
+        return None
+    return Step(_MERGED_BATCHES, " ".join([f"{store.rejections.version:012d}", *merged, fingerprint]))
 
 
-def _upsert_trades(store: Store, classified: DataFrame, run_time: datetime, step: Step | None = None) -> None:
-    store.valid_trades.upsert(as_trades(classified.where(is_leader()), run_time), keep=is_valid(), step=step)
+def _upsert_trades(store: Store, classified: DataFrame, run_time: datetime) -> None:
+    trades = as_trades(classified.where(is_leader()), run_time)
+    store.valid_trades.upsert(trades, keep=is_valid(), others=expiry(run_time))

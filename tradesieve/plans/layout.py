@@ -1,35 +1,86 @@
-"""Copies of the large tables, laid out so that lookups and reloads touch little of them."""
+"""Keeping the large tables laid out so that lookups and reloads touch little of them."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.clock import load_day
 from tradesieve.operators.skew import HotKeys, shard, shard_count
 from tradesieve.operators.staging import with_trade_id
+from tradesieve.sources.filesystem import Files
 from tradesieve.sources.store import Store
-from tradesieve.sources.tables import Table
+from tradesieve.sources.tables import PARTITION, Table
+
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 # Small row groups and pages: in sorted data their min and max then rule out nearly all of a file.
 LOOKUP_OPTIONS = {"parquet.block.size": str(32 * 1024 * 1024), "parquet.page.row.count.limit": "2000"}
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+def clustered(rows: DataFrame, *columns: str, ranges: int | None = None) -> DataFrame:
     """``rows`` in ranges of ``columns``, sorted within each. A hot value spans several ranges."""
-    return rows.repartitionByRange(*columns, shard(rows)).sortWithinPartitions(*columns)
+    return rows.repartitionByRange(*([ranges] if ranges else []), *columns, shard(rows)).sortWithinPartitions(*columns)
+
+
+def _in_order(table: Table, ranges: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Clusters each partition of ``table`` by trade, or by its first column if its rows are not about trades."""
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        keyed = with_trade_id(rows) if table.schema == schema.LANDING else rows
+        column = "trade_id" if "trade_id" in keyed.columns else rows.columns[0]
+        return clustered(keyed, PARTITION, column, ranges=ranges).select(rows.columns)
+
+    return arrange
+
+
+def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the partitions that appends have left in pieces as sorted files of about the target size.
+
+    No row changes, tidy partitions are not touched, and streams and increments do not take the rewritten
+    rows for new ones.
+    """
+    if untidy := table.untidy_partitions():
+        size = sum(Files(table.spark, folder).size(folder) for folder in table.folders(untidy))
+        table.rewrite(untidy, lambda rows: rows, arrange=_in_order(table, math.ceil(size / target_file_bytes)))
+
+
+def compact_store(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """:func:`compact_table` for every table that grows with the feed."""
+    histories = (store.landing, store.load_history, store.messages)
+    for table in (*histories, store.valid_trades, store.rejections, store.archive, store.archived_keys):
+        compact_table(table, target_file_bytes)
+
+
+def replace_days(store: Store, landed: DataFrame) -> None:
+    """Write each load day of ``landed`` as that day's folder of the landing table. Other days are untouched."""
+    landing, days = store.landing, store.landing.partitions_of(landed)
+    elsewhere = ~landing.partition.isin(days)
+    landing.rewrite(days, lambda stored: stored.where(elsewhere).unionByName(landed), arrange=_in_order(landing))
+
+
+def stored_days(store: Store) -> list[date]:
+    """The load days that have a folder in the landing table, oldest first."""
+    return [date.fromisoformat(day) for day in store.landing.partitions()]
+
+
+def read_days(store: Store, days: Iterable[date]) -> DataFrame:
+    """The rows landed on ``days``, read from their folders alone."""
+    wanted = {day.isoformat() for day in days}
+    return store.landing.read_partitions(wanted).where(store.landing.partition.isin(wanted))
 
 
 def history_by_trade(store: Store) -> Table:
-    """The message history with each trade's messages side by side."""
+    """A copy of the message history with each trade's messages side by side, across all load days."""
     return Table(store.spark, store.path("history_by_trade"), schema.MESSAGE, parquet_options=LOOKUP_OPTIONS)
 
 
 def cluster_history(store: Store, messages: DataFrame) -> None:
     """Rewrite :func:`history_by_trade` from all ``messages``, null ids included."""
-    history_by_trade(store).replace(clustered(messages, "trade_id", "loaded_at"))
+    table = history_by_trade(store)
+    table.rewrite(table.partitions(), lambda _: messages, arrange=_in_order(table))
 
 
 def look_up_trade(store: Store, trade_id: str) -> DataFrame:
@@ -49,29 +100,3 @@ def bucket_history(store: Store, messages: DataFrame, name: str) -> DataFrame:
     rows = messages.where(~is_hot).repartition(buckets, "trade_id").unionByName(messages.where(is_hot))
     rows.write.bucketBy(buckets, "trade_id").sortBy("trade_id").saveAsTable(name, "parquet", path=store.path(name))
     return store.spark.table(name)
-
-
-def cluster_valid_trades(store: Store) -> None:
-    """Rewrite the valid table in order of trade, folding in its open upserts."""
-    store.valid_trades.replace(clustered(store.valid_trades.read(), "trade_id"))
-
-
-def landing_by_day(store: Store) -> Table:
-    """The landing table with one folder per load day."""
-    return store.table("landing_by_day", schema.LANDING)
-
-
-def replace_days(store: Store, landed: DataFrame) -> None:
-    """Write each load day of ``landed`` as that day's folder, ordered by trade. Other days are untouched."""
-    keyed = with_trade_id(landed).withColumn("load_day", load_day())
-    landing_by_day(store).replace_partitions(clustered(keyed, "load_day", "trade_id"), "load_day")
-
-
-def stored_days(store: Store) -> list[date]:
-    """The load days that have a folder, oldest first."""
-    return [date.fromisoformat(day) for day in landing_by_day(store).partitions()]
-
-
-def read_days(store: Store, days: Iterable[date]) -> DataFrame:
-    """The rows landed on ``days``, read from their folders alone."""
-    return landing_by_day(store).read_partitions({day.isoformat() for day in days})

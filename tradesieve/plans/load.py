@@ -6,13 +6,13 @@ rows themselves and no file is loaded twice.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
+from itertools import batched
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradesieve import schema
@@ -20,8 +20,8 @@ from tradesieve.errors import Outcome
 from tradesieve.functions.clock import moment
 from tradesieve.functions.payload import is_blank
 from tradesieve.operators.files import file_outcomes, number_scanned, salvage_verdicts, tally_scanned
-from tradesieve.session import checkpointed, small_table
-from tradesieve.sources.dropfolder import ENDINGS, DropFolder, damaged_file, is_one_of, write_json_lines
+from tradesieve.session import cached, checkpointed, small_table
+from tradesieve.sources.dropfolder import ENDINGS, DropFolder, write_json_lines
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 
@@ -34,7 +34,18 @@ FILES_PER_PORTION = 50_000
 SMALL_FILE_ROWS = 10_000
 
 _ACCOUNTED_FOR = "landing version"
-_NAMES_SHOWN = 10
+_LISTED = schema.table_of(file_name=schema.TEXT, unreadable=schema.INTEGER)
+
+
+class Shelves(NamedTuple):
+    """The folders to which settled files move, on the drop folder's file system."""
+
+    processed: str
+    quarantine: str
+
+    @classmethod
+    def under(cls, folder: str) -> "Shelves":
+        return cls(*(f"{folder}/{name}" for name in cls._fields))
 
 
 @dataclass(frozen=True)
@@ -54,76 +65,85 @@ class LoadResult(Outcome):
 
     @property
     def problems(self) -> list[str]:
-        if not self.quarantined:
-            return []
-        more = ", ..." if len(self.quarantined) > _NAMES_SHOWN else ""
-        return [f"{len(self.quarantined)} file(s) quarantined: {', '.join(self.quarantined[:_NAMES_SHOWN])}{more}"]
+        names = ", ".join(self.quarantined)
+        return [f"{len(self.quarantined)} file(s) quarantined: {names}"] if self.quarantined else []
+
 
+def summed_up(outcomes: DataFrame) -> LoadResult:
+    """The totals of per-file ``outcomes``."""
+    loaded = F.col("status") == schema.LOADED
+    quarantined = F.sort_array(F.collect_list(F.when(F.col("status") == schema.QUARANTINED, F.col("file_name"))))
+    files, rows, names = outcomes.agg(F.count_if(loaded), F.zeroifnull(F.sum("rows_loaded")), quarantined).first()
+    return LoadResult(files, rows, tuple(names))
 
-def load_files(store: Store, path: str, loaded_at: datetime, endings: Sequence[str] = ENDINGS) -> LoadResult:
+
+def load_files(
+    store: Store, path: str, loaded_at: datetime, endings: Sequence[str] = ENDINGS, shelves: Shelves | None = None
+) -> LoadResult:
     """Land the untried files at ``path``, a folder or one file, and record each as loaded or quarantined.
 
-    Neither kind is ever tried again. With nothing new, nothing is written.
+    Neither kind is ever tried again. With nothing new, nothing is written. With ``shelves``, files move
+    there once they are recorded, so that the next load lists only new ones; without, they stay where
+    they are. A failure that may pass ends the load, and leaves its files in place and untried.
     """
+    return load_folder(store, DropFolder(store.spark, path, endings), loaded_at, shelves, FILES_PER_PORTION)
+
+
+def load_folder(
+    store: Store, folder: DropFolder, loaded_at: datetime, shelves: Shelves | None, files_per_portion: int
+) -> LoadResult:
+    """:func:`load_files` for a ``folder`` that is already listed."""
     record_unaccounted_files(store)
-    folder = DropFolder(store.spark, path, endings)
     result = LoadResult()
-    for start in range(0, len(folder.names), FILES_PER_PORTION):
-        result += load_portion(store, folder, folder.names[start : start + FILES_PER_PORTION], loaded_at)
+    for portion in batched(_to_settle(store, folder, recorded_too=bool(shelves)), files_per_portion):
+        loaded = load_portion(store, folder, [name for name, status in portion if status is None], loaded_at)
+        if shelves:
+            bad = {*loaded.quarantined, *(name for name, status in portion if status == schema.QUARANTINED)}
+            folder.move([name for name, _ in portion if name not in bad], shelves.processed)
+            folder.move(bad, shelves.quarantine)
+        result += loaded
     return result
 
 
+def _listing(store: Store, names: Sequence[str], unreadable: Collection[str] = ()) -> DataFrame:
+    records = [{"file_name": name, "unreadable": int(name in unreadable)} for name in names]
+    return small_table(store.spark, records, _LISTED)
+
+
+def _to_settle(store: Store, folder: DropFolder, recorded_too: bool) -> Iterator[Row]:
+    """Each listed file's name and recorded status, or only the untried ones, from one scan of the load history."""
+    settled = store.load_history.read().where(F.col("status").isin(schema.LOADED, schema.QUARANTINED))
+    files = _listing(store, folder.names).join(settled, "file_name", "left" if recorded_too else "left_anti")
+    if recorded_too:
+        return files.groupBy("file_name").agg(F.min("status")).toLocalIterator()
+    return files.select("file_name", F.lit(None)).hint("rebalance").toLocalIterator()
+
+
 def load_portion(store: Store, folder: DropFolder, names: Sequence[str], loaded_at: datetime) -> LoadResult:
-    """Judge the untried ones among a bounded number of files in one scan, and land the sound ones in a second."""
-    untried = set(names) - _recorded(store, names, F.col("status").isin(schema.LOADED, schema.QUARANTINED))
-    if not untried:
+    """Judge a bounded number of untried files in one scan, and land the sound ones in a second."""
+    if not names:
         return LoadResult()
-    files = _judge(store, folder, untried)
-    sound = {file["file_name"]: file["rows_loaded"] for file in files if file["status"] == schema.LOADED}
-    result = LoadResult(len(sound), sum(sound.values()), tuple(sorted(untried - sound.keys())))
-
-    step = None
-    if result.rows_loaded:
-        landed = (
-            folder.lines(sound)
-            .where(~is_blank(F.col("line_text")))
-            .selectExpr("line_text AS raw_payload", "file_name AS source_file_name")
-            .withColumn("loaded_at", moment(loaded_at))
-        )
-        files_are_small = result.rows_loaded < result.files_loaded * SMALL_FILE_ROWS
-        store.landing.append(landed.hint("rebalance") if files_are_small else landed)
-        step = Step(_ACCOUNTED_FOR, store.landing.version)
-    record_outcomes(store, small_table(store.spark, files, schema.FILE_OUTCOME).coalesce(1), loaded_at, step)
+    delivery = folder.open(names)
+    tallied = _listing(store, names, delivery.unreadable).join(tally_scanned(delivery.lines), "file_name", "left")
+    with cached(file_outcomes(tallied.withColumn("errors", F.coalesce("errors", "unreadable")))) as outcomes:
+        result, step = summed_up(outcomes), None
+        if result.rows_loaded:
+            sound = F.broadcast(outcomes.where(F.col("status") == schema.LOADED))
+            landed = (
+                delivery.lines.join(sound, "file_name", "left_semi")
+                .where(~is_blank(F.col("line_text")))
+                .selectExpr("line_text AS raw_payload", "file_name AS source_file_name")
+                .withColumn("loaded_at", moment(loaded_at))
+            )
+            files_are_small = result.rows_loaded < result.files_loaded * SMALL_FILE_ROWS
+            store.landing.append(landed.hint("rebalance") if files_are_small else landed)
+            step = Step(_ACCOUNTED_FOR, store.landing.version)
+        record_outcomes(store, outcomes.coalesce(1), loaded_at, step)
     for problem in result.problems:
         log.warning(problem)
     return result
 
 
-def _recorded(store: Store, names: Sequence[str], outcome: Column) -> set[str]:
-    history = store.load_history.read().where(outcome & is_one_of("file_name", names))
-    return {row.file_name for row in history.select("file_name").collect()}
-
-
-def _judge(store: Store, folder: DropFolder, names: set[str]) -> list[dict[str, Any]]:
-    """One outcome per file. A file that cannot be decompressed is quarantined and the scan is repeated.
-
-    Any other failure may pass, so it ends the load and leaves all these files untried.
-    """
-    damaged: set[str] = set()
-    while True:
-        readable = names - damaged
-        listing = small_table(store.spark, [{"file_name": name} for name in readable], schema.FILE_LISTING)
-        outcomes = file_outcomes(listing.join(tally_scanned(folder.lines(readable)), "file_name", "left"))
-        unreadable = {"status": schema.QUARANTINED, "rows_parsed": 0, "rows_loaded": 0, "errors": 1}
-        try:
-            judged = [row.asDict() for row in outcomes.collect()]
-            return judged + [{"file_name": name, **unreadable} for name in damaged]
-        except Py4JJavaError as failure:
-            if (name := damaged_file(failure)) not in readable:
-                raise
-            damaged.add(name)
-
-
 def record_outcomes(store: Store, outcomes: DataFrame, settled_at: datetime, step: Step | None = None) -> None:
     """Append per-file outcomes to the load history."""
     store.load_history.append(outcomes.withColumn("settled_at", moment(settled_at)), step)
@@ -161,5 +181,7 @@ def write_salvage(lines: DataFrame, outcomes: DataFrame, target: str) -> DataFra
 def salvage_quarantined(store: Store, drop_folder: str, target: str) -> DataFrame:
     """:func:`write_salvage` for the files that ``store`` has quarantined and that still lie in the folder."""
     folder = DropFolder(store.spark, drop_folder)
-    with_bad_lines = _recorded(store, folder.names, F.col("first_error_line").isNotNull())
-    return write_salvage(number_scanned(folder.lines(with_bad_lines)), store.load_history.read(), target)
+    history = store.load_history.read()
+    with_bad_lines = _listing(store, folder.names).join(history.dropna(subset="first_error_line"), "file_name", "left_semi")
+    delivery = folder.open([row.file_name for row in with_bad_lines.collect()])
+    return write_salvage(number_scanned(delivery.lines), history, target)

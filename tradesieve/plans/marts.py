@@ -3,14 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tradesieve.functions.clock import moment
 from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.classification import classify
 from tradesieve.operators.facts import accepted_trades, not_yet_logged, rejected_trades, valid_trades
 from tradesieve.operators.replay import replayed_log
+from tradesieve.operators.skew import KeySet
 from tradesieve.operators.staging import stage
-from tradesieve.session import across_cores, cached
+from tradesieve.session import across_cores, checkpointed
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 
@@ -23,15 +26,44 @@ VIEWS = {
 }
 
 _STAGED_THROUGH = "landing version"
+_BUILT_THROUGH = "built from messages version"
+
+
+def staged_through(store: Store) -> int:
+    """The version of the landing table that has been typed."""
+    return store.messages.progress(_STAGED_THROUGH) or 0
+
+
+def built_through(store: Store) -> int:
+    """The version of the message table from which both fact tables were last built in full."""
+    return store.valid_trades.progress(_BUILT_THROUGH) or 0
+
+
+def renamed_keys(store: Store) -> dict[str, str]:
+    """The other payload keys that repairs have declared, each with its field."""
+    return dict(store.renamed_keys.read().collect()) if store.renamed_keys.version else {}
+
+
+def not_withdrawn(store: Store, messages: DataFrame) -> DataFrame:
+    """``messages`` without those of the files that were backed out."""
+    if not store.withdrawn_files.version:
+        return messages
+    return KeySet(store.withdrawn_files.read(), "source_file_name").omit(messages)
+
+
+def standing_messages(store: Store) -> DataFrame:
+    """All typed messages that count."""
+    return not_withdrawn(store, store.messages.read())
 
 
 def stage_landed(store: Store, strict: bool = False) -> DataFrame:
-    """Type the rows landed since the last call and return all messages. Old JSON is never parsed again."""
-    staged, landed = store.messages.progress(_STAGED_THROUGH) or 0, store.landing.version
+    """Type the rows landed since the last call and return :func:`standing_messages`. Old JSON is not parsed again."""
+    staged, landed = staged_through(store), store.landing.version
     if staged < landed:
-        fresh = across_cores(store.landing.appended(staged, landed))
-        store.messages.append(stage(fresh, strict=strict), Step(_STAGED_THROUGH, landed))
-    return store.messages.read()
+        typed = stage(across_cores(store.landing.appended(staged, landed)), strict=strict, aliases=renamed_keys(store))
+        # Only a first run can meet adopted data, whose files mix all load days.
+        store.messages.append(typed if staged else store.messages.by_partition(typed), Step(_STAGED_THROUGH, landed))
+    return standing_messages(store)
 
 
 def rebuild_valid_trades(store: Store, messages: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
@@ -39,31 +71,38 @@ def rebuild_valid_trades(store: Store, messages: DataFrame, run_time: datetime,
     store.valid_trades.replace(valid_trades(messages, run_time, rules))
 
 
-def log_rejections(store: Store, classified: DataFrame, run_time: datetime, step: Step | None = None) -> None:
-    """Append the rejected messages that neither the log nor its archive holds.
+def append_unlogged(store: Store, entries: DataFrame, step: Step | None = None) -> None:
+    """Append the ``entries`` whose key neither the log nor its archive holds, and all without a full key."""
+    if store.rejections.version:
+        entries = not_yet_logged(entries, store.logged_keys())
+    store.rejections.append(entries, step)
 
-    Entries without a full key cannot be recognised in the log. So that a restart does not repeat
-    them, they are written once per ``step``, by default once per run time.
+
+def log_rejections(store: Store, classified: DataFrame, run_time: datetime) -> None:
+    """Log the rejected messages for the run at ``run_time``, which may have logged some of them before a stop.
+
+    Entries without a full key match no other run's and are logged again by each. So that a restart does
+    not double them, those that carry this very run time are taken off, copy for copy.
     """
-    step = step or Step("run", run_time.isoformat())
-    entries = rejected_trades(classified, run_time)
-    if store.rejections.has_done(step):
-        entries, step = entries.where(has_full_key()), None
-    if store.rejections.version or store.archive.version:
-        entries = not_yet_logged(entries, store.ever_logged())
-    store.rejections.append(entries, step)
+    entries, log = rejected_trades(classified, run_time), store.rejections
+    month = {run_time.date().replace(day=1).isoformat()}
+    own = log.read_partitions(month).where((F.col("rejected_at") == moment(run_time)) & ~has_full_key())
+    if log.folders(month) and not own.isEmpty():
+        entries = entries.where(has_full_key()).unionByName(entries.where(~has_full_key()).exceptAll(own))
+    append_unlogged(store, entries)
 
 
 def write_facts(store: Store, classified: DataFrame, run_time: datetime) -> None:
-    """Replace the valid table and extend the log from one classification."""
+    """Replace the valid table and extend the log from one classification of all the store's messages."""
     store.valid_trades.replace(accepted_trades(classified, run_time))
     log_rejections(store, classified, run_time)
+    store.valid_trades.note(Step(_BUILT_THROUGH, store.messages.version))
 
 
 def stored_relations(store: Store, classified: DataFrame) -> dict[str, DataFrame]:
     """The four relations of a store, by the names that the checks use."""
     return {
-        "staged": store.messages.read(),
+        "staged": standing_messages(store),
         "classified": classified,
         "valid": store.valid_trades.read(),
         "rejected": store.rejections.read(),
@@ -78,8 +117,8 @@ def register_views(store: Store, classified: DataFrame) -> None:
 
 def build_marts(store: Store, run_time: datetime, rules: Rules = STANDARD_RULES, strict: bool = False) -> None:
     """Type and classify all that has landed, write both fact tables and register the views."""
-    with cached(classify(stage_landed(store, strict), rules)) as classified:
-        write_facts(store, classified, run_time)
+    classified = checkpointed(classify(stage_landed(store, strict), rules))
+    write_facts(store, classified, run_time)
     register_views(store, classified)
 
 
@@ -87,4 +126,4 @@ def backfill_log(store: Store, messages: DataFrame, rules: Rules = STANDARD_RULE
     """Give a store without a log the one that a run at the end of every load day would have built."""
     if store.rejections.version:
         raise ValueError(f"{store.root} already has a rejection log; backfill into a new store")
-    store.rejections.append(replayed_log(messages, rules))
+    store.rejections.append(store.rejections.by_partition(replayed_log(messages, rules)))

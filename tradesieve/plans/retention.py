@@ -6,7 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradesieve import schema
 from tradesieve.functions.clock import moment
+from tradesieve.functions.rules import STANDARD_RULES, Rules
+from tradesieve.operators.classification import classify, is_rejected
+from tradesieve.plans.marts import log_rejections
+from tradesieve.session import cached
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
 
@@ -22,26 +27,46 @@ def retention_cutoff(run_time: datetime, years: int) -> datetime:
 def archive_rejections(store: Store, run_time: datetime, years: int = 1) -> None:
     """Move the entries rejected more than ``years`` before ``run_time`` from the log to the archive.
 
-    They are archived first, together with a note of the log version and cutoff used, and dropped from
-    the log second. A run that finds such a note unfinished completes that move before its own, so no
-    entry is lost or archived twice. Archived keys still count as logged.
+    They are archived first, together with a note of the log version and cutoff used. Then their keys are
+    kept, which still count as logged, and last they are dropped from the log. A run that finds such a note
+    unfinished completes that move before its own, so no entry is lost or archived twice. Of the log, only
+    the month of the cutoff is written again.
     """
-    _drop_archived(store)
+    _finish_move(store)
     version, cutoff = store.rejections.version, retention_cutoff(run_time, years)
-    old = store.rejections.read(version).where(F.col("rejected_at") < moment(cutoff))
+    old = _logged_before(store, cutoff)
     if not old.isEmpty():
-        store.archive.append(old, Step(_MOVE, f"{version:012d} {cutoff.isoformat()}"))
-        _drop_archived(store)
+        store.archive.append(store.archive.by_partition(old), Step(_MOVE, f"{version:012d} {cutoff.isoformat()}"))
+        _finish_move(store)
 
 
-def _drop_archived(store: Store) -> None:
-    note = store.archive.progress(_MOVE)
-    if note is None or store.rejections.has_done(Step(_MOVE, note)):
+def _logged_before(store: Store, cutoff: datetime) -> DataFrame:
+    months = {month for month in store.rejections.partitions() if month <= cutoff.isoformat()}
+    return store.rejections.read_partitions(months).where(F.col("rejected_at") < moment(cutoff))
+
+
+def _finish_move(store: Store) -> None:
+    log, move = store.rejections, Step(_MOVE, store.archive.progress(_MOVE))
+    if move.position is None or log.has_done(move):
         return
-    version, cutoff = note.split()
-    kept = store.rejections.read(int(version)).where(F.col("rejected_at") >= moment(datetime.fromisoformat(cutoff)))
-    logged_since = store.rejections.appended(int(version), store.rejections.version)
-    store.rejections.replace(kept.unionByName(logged_since), Step(_MOVE, note))
+    version, cutoff = move.position.split()
+    version, cutoff = int(version), datetime.fromisoformat(cutoff)
+    is_old = F.col("rejected_at") < moment(cutoff)
+
+    def not_archived(entries: DataFrame) -> DataFrame:
+        return log.by_partition(entries.where(~is_old).unionByName(log.appended(version).where(is_old)))
+
+    store.archived_keys.append(log.read(version).where(is_old).select(*schema.LOG_KEY).dropna().distinct(), move)
+    log.rewrite(log.partitions_of(_logged_before(store, cutoff)), not_archived, move)
+
+
+def log_with_retention(
+    store: Store, messages: DataFrame, run_time: datetime, years: int = 1, rules: Rules = STANDARD_RULES
+) -> None:
+    """One run of a log with a cold archive: retire the old entries, then log the rejections among ``messages``."""
+    archive_rejections(store, run_time, years)
+    with cached(classify(messages, rules).where(is_rejected())) as rejected:
+        log_rejections(store, rejected, run_time)
 
 
 def entries_by_tier(store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradesieve.queries import sql
 from tradesieve.queries.defaults import MONTH_START
 from tradesieve.reports import alerts
-from tradesieve.sources.datasets import read_log, read_messages
+from tradesieve.sources.datasets import read_log, read_messages, read_trades
 
 
 def rejection_alert(
@@ -81,6 +81,22 @@ USING (run_time)
 """
 
 
+def latest_run_ratio_alert(spark: SparkSession, data_dir: str, limit_percent: float = 10) -> DataFrame:
+    """Whether the latest run grew the stored log by more than a percentage of the stored valid trades."""
+    return alerts.latest_run_ratio(read_trades(spark, data_dir), read_log(spark, data_dir), limit_percent)
+
+
+LATEST_RUN_RATIO_ALERT_SQL = """
+SELECT run_at, (SELECT count(*) FROM trade_book) AS valid_trades, new_rejections,
+       (100.0 * new_rejections / nullif((SELECT count(*) FROM trade_book), 0))::DOUBLE AS pct,
+       new_rejections * 10 > (SELECT count(*) FROM trade_book) AS triggered
+FROM (SELECT run_at, count(*) FILTER (logged) AS new_rejections
+      FROM (SELECT processed_at AS run_at, false AS logged FROM trade_book
+            UNION ALL SELECT rejected_at, true FROM rejection_log)
+      GROUP BY run_at ORDER BY run_at DESC LIMIT 1)
+"""
+
+
 def rejection_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per booking system and hour, whether it sent far more invalid messages than is normal for it."""
     return alerts.rate_spikes(read_messages(spark, data_dir))

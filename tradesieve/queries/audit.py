@@ -1,13 +1,18 @@
 """Queries that write, rebuild, archive and inspect the rejection log."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tradesieve.functions.clock import moment, rejection_month
+from tradesieve.functions.measures import total_notional
 from tradesieve.operators import classification, replay
 from tradesieve.plans import marts, retention
 from tradesieve.queries import sql
-from tradesieve.queries.defaults import MONTH_END, MONTH_START
+from tradesieve.queries.defaults import INCREMENT_TIMES, MONTH_END, MONTH_START
 from tradesieve.reports import estimates
 from tradesieve.session import cached
 from tradesieve.sources.datasets import dataset_path, read_log, read_messages
@@ -80,6 +85,42 @@ SELECT *, if(rejected_at < TIMESTAMP '{MONTH_START}' - INTERVAL 1 YEAR, 'cold',
 """
 
 
+def rolling_log_retention(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENT_TIMES, years: int = 1
+) -> DataFrame:
+    """The log's two tiers by month after each of several runs that archive old entries and log new ones."""
+    store, after_runs = Store.scratch(spark), []
+    store.rejections.append(store.rejections.by_partition(read_log(spark, data_dir)))
+    for run_time, landed in replay.seen_by_runs(read_messages(spark, data_dir), run_times):
+        retention.log_with_retention(store, landed, run_time, years)
+        after_runs.append(retention.entries_by_tier(store).withColumn("run_at", moment(run_time)))
+    return (
+        reduce(DataFrame.union, after_runs)
+        .groupBy("run_at", "tier", rejection_month().alias("rejected_month"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_distinct("trade_id").alias("trades"),
+            total_notional().alias("notional"),
+        )
+    )
+
+
+ROLLING_LOG_RETENTION_SQL = f"""
+WITH runs AS (SELECT unnest([{sql.quoted(INCREMENT_TIMES)}])::TIMESTAMP AS run_time),
+seen AS (SELECT * FROM trade_messages JOIN runs ON {sql.first_run("loaded_at", INCREMENT_TIMES)} <= run_time),
+entries AS (
+    SELECT *, TIMESTAMP '-infinity' AS since FROM rejection_log
+    UNION ALL
+    SELECT *, rejected_at FROM {sql.log_of_runs("seen")}
+    ANTI JOIN rejection_log USING (trade_id, version, source_file_name))
+SELECT run_time AS run_at, if(rejected_at < run_time - INTERVAL 1 YEAR, 'cold', 'hot') AS tier,
+       date_trunc('month', rejected_at)::DATE AS rejected_month, count(*) AS entries,
+       count(DISTINCT trade_id) AS trades, {sql.TOTAL_NOTIONAL} AS notional
+FROM entries JOIN runs ON since <= run_time
+GROUP BY ALL
+"""
+
+
 def rejection_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 25 audit entries per month and reason."""
     return estimates.review_sample(read_log(spark, data_dir))

@@ -32,7 +32,7 @@ FROM (SELECT count(*) FILTER (trade_status = 'ACTIVE') AS active_trades,
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of active trades, expired trades and rejected messages."""
-    return dashboard.status_breakdown(read_trades(spark, data_dir), read_log(spark, data_dir))
+    return dashboard.status_breakdown(dashboard.status_counts(read_trades(spark, data_dir), read_log(spark, data_dir)))
 
 
 STATUS_BREAKDOWN_SQL = """

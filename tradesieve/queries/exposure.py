@@ -154,7 +154,7 @@ SELECT group_name, currency, count(DISTINCT counterparty) AS names, count(*) AS
        {sql.TOTAL_NOTIONAL} AS notional, max(name_notional) AS largest_name_notional
 FROM (SELECT *, coalesce(sum(notional) OVER (PARTITION BY counterparty, currency), 0) AS name_notional
       FROM {sql.valid_table()} WHERE trade_status = 'ACTIVE' AND currency IS NOT NULL)
-JOIN ({COUNTERPARTY_LINK_GROUPS_SQL}) USING (counterparty)
+LEFT JOIN ({COUNTERPARTY_LINK_GROUPS_SQL}) USING (counterparty)
 GROUP BY group_name, currency
 """
 

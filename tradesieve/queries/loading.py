@@ -1,5 +1,6 @@
 """Queries on delivered files and landed JSON."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -10,7 +11,7 @@ from tradesieve import schema
 from tradesieve.functions.measures import total_notional
 from tradesieve.functions.rules import trade_rules
 from tradesieve.operators import facts, files, staging
-from tradesieve.plans import layout, load, marts
+from tradesieve.plans import layout, load, marts, repair
 from tradesieve.queries import sql
 from tradesieve.queries.defaults import MONTH_END
 from tradesieve.reports import dashboard, profiling
@@ -20,6 +21,9 @@ from tradesieve.sources.store import Store
 # An export holds the text of plain files only.
 PLAIN_ENDINGS = (".jsonl",)
 
+# Keys that booking systems are known to have sent in place of a field's own.
+KNOWN_ALIASES = {"ccy": "currency", "Notional": "notional"}
+
 
 def _incoming(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_dataset(spark, data_dir, "incoming_files"), read_dataset(spark, data_dir, "incoming_lines")
@@ -123,11 +127,11 @@ FROM (SELECT {sql.json_string("source_system")} AS source_system, entry.key AS f
 
 
 def partition_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landing table by load day, reload its newest day, and return a manifest of the copy."""
+    """Store the landing table by load day, reload its newest day, and return its manifest."""
     store = Store.scratch(spark)
     layout.replace_days(store, read_landed(spark, data_dir))
     layout.replace_days(store, layout.read_days(store, layout.stored_days(store)[-1:]))
-    return profiling.landing_manifest(layout.landing_by_day(store).read())
+    return profiling.landing_manifest(store.landing.read())
 
 
 PARTITION_LANDING_TABLE_SQL = f"""
@@ -175,6 +179,31 @@ GROUP BY ALL
 """
 
 
+def repair_schema_drift(
+    spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = KNOWN_ALIASES, run_time: datetime = MONTH_END
+) -> DataFrame:
+    """Build a store, declare renamed payload keys, and list the valid trades that the repair changes."""
+    store = Store.scratch(spark)
+    store.landing.adopt(dataset_path(data_dir, "raw_trades"))
+    marts.build_marts(store, run_time)
+    return repair.repair_renamed_keys(store, aliases, run_time)
+
+
+REPAIR_SCHEMA_DRIFT_SQL = f"""
+WITH winners AS (
+    SELECT * FROM {sql.classified(sql.staged(aliases=KNOWN_ALIASES))}
+    WHERE disposition NOT IN ('REJECTED_LOWER_VERSION', 'SUPERSEDED_SAME_VERSION'))
+SELECT n.trade_id, n.version,
+       CASE WHEN o.loaded_at IS NULL THEN 'ADDED' WHEN stands THEN 'CORRECTED' ELSE 'REMOVED' END AS change,
+       o.currency AS old_currency, o.notional AS old_notional,
+       if(stands, n.currency, NULL) AS new_currency, if(stands, n.notional, NULL) AS new_notional, disposition
+FROM (SELECT *, disposition = 'VALID_CURRENT' AS stands, row({sql.MESSAGE_COLUMNS}) AS whole FROM winners) AS n
+LEFT JOIN (SELECT *, row({sql.MESSAGE_COLUMNS}) AS whole FROM {sql.current(sql.staged())}) AS o
+    ON o.trade_id IS NOT DISTINCT FROM n.trade_id AND o.version IS NOT DISTINCT FROM n.version
+WHERE if(stands, o.whole IS DISTINCT FROM n.whole, o.loaded_at IS NOT NULL)
+"""
+
+
 def landing_to_currency_exposure(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END) -> DataFrame:
     """The active notional in each currency, straight from landed JSON."""
     return dashboard.currency_exposure(facts.valid_trades(stage_trades(spark, data_dir), run_time))

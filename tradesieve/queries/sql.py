@@ -1,6 +1,6 @@
 """DuckDB fragments that the ``*_SQL`` statements of the queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from tradesieve import schema
@@ -97,9 +97,9 @@ def json_string(key: str, document: str = "raw_payload") -> str:
     return f"if(json_type({document}, '$.{key}') = 'VARCHAR', {document} ->> '$.{key}', NULL)"
 
 
-def payload_value(key: str) -> str:
+def payload_value(key: str, *aliases: str) -> str:
     """The typed value of a payload field."""
-    text = f"(raw_payload ->> '$.{key}')"
+    text = "coalesce(" + ", ".join(f"raw_payload ->> '$.{name}'" for name in (key, *aliases)) + ")"
     return {
         "string": text,
         "bigint": f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)",
@@ -110,8 +110,9 @@ def payload_value(key: str) -> str:
     }[schema.PAYLOAD[key].dataType.simpleString()]
 
 
-def staged(source: str = "raw_trades") -> str:
-    values = ", ".join(f"{payload_value(key)} AS {key}" for key in schema.PAYLOAD.names)
+def staged(source: str = "raw_trades", aliases: Mapping[str, str] | None = None) -> str:
+    others = {key: [alias for alias, field in (aliases or {}).items() if field == key] for key in schema.PAYLOAD.names}
+    values = ", ".join(f"{payload_value(key, *others[key])} AS {key}" for key in others)
     return f"(SELECT {values}, source_file_name, loaded_at FROM {source})"
 
 

@@ -10,6 +10,7 @@ from tradesieve import schema
 from tradesieve.functions.clock import moment
 from tradesieve.functions.rules import STANDARD_RULES, trade_rules
 from tradesieve.operators import classification, comparison, facts
+from tradesieve.operators.replay import seen_by_runs
 from tradesieve.plans import backout, expiry, incremental, marts
 from tradesieve.queries import sql
 from tradesieve.queries.defaults import INCREMENT_TIMES, MID_MONTH, MONTH_END
@@ -89,16 +90,20 @@ SELECT * FROM {sql.valid_table("known", MID_MONTH)}
 """
 
 
+def _after_increments(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Store:
+    root = Store.scratch(spark).root
+    for run_time, landed in seen_by_runs(read_messages(spark, data_dir), run_times):
+        store = Store(spark, root)
+        incremental.import_messages(store, landed)
+        incremental.run_increment(store, run_time)
+    return Store(spark, root)
+
+
 def incremental_valid_trades(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENT_TIMES
 ) -> DataFrame:
     """The valid table after incremental runs at ``run_times``; the last takes all remaining messages."""
-    messages = read_messages(spark, data_dir)
-    root = Store.scratch(spark).root
-    for run_time in run_times:
-        landed = messages if run_time == run_times[-1] else messages.where(F.col("loaded_at") <= moment(run_time))
-        incremental.run_increment(Store(spark, root), landed, run_time)
-    return Store(spark, root).valid_trades.read()
+    return _after_increments(spark, data_dir, run_times).valid_trades.read()
 
 
 INCREMENTAL_VALID_TRADES_SQL = f"""
@@ -110,6 +115,23 @@ JOIN (SELECT trade_id, max({sql.first_run("loaded_at", INCREMENT_TIMES)}) AS las
 """
 
 
+def incremental_rejection_log(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INCREMENT_TIMES
+) -> DataFrame:
+    """The log after incremental runs at ``run_times``; the last takes all remaining messages."""
+    return _after_increments(spark, data_dir, run_times).rejections.read()
+
+
+INCREMENTAL_REJECTION_LOG_SQL = f"""
+WITH taken AS (SELECT *, {sql.first_run("loaded_at", INCREMENT_TIMES)} AS taken_at FROM trade_messages),
+seen AS (
+    SELECT taken.* EXCLUDE (taken_at), run_time
+    FROM taken JOIN (SELECT DISTINCT trade_id AS touched, taken_at AS run_time FROM taken)
+      ON trade_id IS NOT DISTINCT FROM touched AND taken_at <= run_time)
+SELECT * FROM {sql.log_of_runs("seen")}
+"""
+
+
 def merge_into_trade_book(spark: SparkSession, data_dir: str, run_time: datetime = MONTH_END) -> DataFrame:
     """The stored valid table after merging all messages into it."""
     store = Store.scratch(spark)

@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.clock import MINUTES_PER_HOUR, minutes, moment, period_number, period_start, tick_number
-from tradesieve.functions.measures import percent
+from tradesieve.functions.clock import (
+    MINUTES_PER_HOUR,
+    load_day,
+    minutes,
+    moment,
+    period_number,
+    period_start,
+    tick_number,
+)
+from tradesieve.functions.measures import percent, side_by_side
 from tradesieve.functions.rules import STANDARD_RULES, Rules, is_sound
 from tradesieve.operators.classification import is_rejected, is_valid
-from tradesieve.operators.replay import daily_totals, run_days, written_spans
+from tradesieve.operators.replay import span_events, written_spans
 
 # The alert fires when more than this many rejections fall in a window of this many minutes.
 ALERT_THRESHOLD = 10
 ALERT_WINDOW_MINUTES = 60
 
+# The ratio alert fires when one run logs more than this percentage of the valid trades.
+RATIO_LIMIT_PERCENT = 10
+
 
 def rejection_alert(
     log: DataFrame, checked_at: datetime, window_minutes: int = ALERT_WINDOW_MINUTES, threshold: int = ALERT_THRESHOLD
@@ -97,19 +108,42 @@ def spike_causes(log: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     )
 
 
-def rejection_ratios(messages: DataFrame, limit_percent: float = 10, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Per daily run, whether its new log entries exceed ``limit_percent`` of the valid trades."""
-    days = run_days(messages)
-    every_day = days.select(F.col("load_day").alias("first_day"), F.lit("").alias("disposition"))
-    totals = daily_totals(
-        written_spans(messages, schema.LOG_KEY, rules).unionByName(every_day, allowMissingColumns=True),
-        days,
-        by=[],
-        valid_trades=is_valid().cast("int"),
-        new_rejections=is_rejected().cast("int"),
-    )
+def _with_ratio(runs: DataFrame, limit_percent: float) -> DataFrame:
     valid, logged = F.col("valid_trades"), F.col("new_rejections")
-    return totals.withColumns({"pct": percent(logged, valid), "triggered": logged * 100 > valid * limit_percent})
+    return runs.withColumns({"pct": percent(logged, valid), "triggered": logged * 100 > valid * limit_percent})
+
+
+def latest_run_ratio(trades: DataFrame, log: DataFrame, limit_percent: float = RATIO_LIMIT_PERCENT) -> DataFrame:
+    """Whether the latest run that wrote to either fact table logged more than ``limit_percent`` of the valid trades.
+
+    There is one row, or none if both tables are empty. Each table is read once, for one column.
+    """
+    book = trades.agg(F.max("processed_at").alias("processed_at"), F.count("*").alias("valid_trades"))
+    last_logged = log.groupBy("rejected_at").count().agg(F.max(F.struct("rejected_at", "count")).alias("last"))
+    run_at = F.greatest("processed_at", "last.rejected_at")
+    logged = F.when(F.col("last.rejected_at") == run_at, F.col("last.count")).otherwise(0)
+    latest = side_by_side(book, last_logged).select(run_at.alias("run_at"), "valid_trades", logged.alias("new_rejections"))
+    return _with_ratio(latest.where(F.col("run_at").isNotNull()), limit_percent)
+
+
+def rejection_ratios(
+    messages: DataFrame, limit_percent: float = RATIO_LIMIT_PERCENT, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Per daily run, whether its new log entries exceed ``limit_percent`` of the valid trades.
+
+    The messages are shuffled once, by trade. All that follows holds one row per day.
+    """
+    counted = {"valid_trades": is_valid().cast("int"), "new_rejections": is_rejected().cast("int")}
+    landings = messages.select(load_day().alias("day"), F.lit(True).alias("has_run"))
+    runs = (
+        span_events(written_spans(messages, schema.LOG_KEY, rules), [], **counted)
+        .unionByName(landings, allowMissingColumns=True)
+        .groupBy(F.col("day").alias("load_day"))
+        .agg(*(F.sum(name).alias(name) for name in counted), F.bool_or("has_run").alias("has_run"))
+        .where(F.col("load_day").isNotNull())
+        .withColumns({name: F.zeroifnull(F.sum(name).over(Window.orderBy("load_day"))) for name in counted})
+    )
+    return _with_ratio(runs.where("has_run").drop("has_run"), limit_percent)
 
 
 def rate_spikes(

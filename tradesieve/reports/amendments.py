@@ -9,7 +9,7 @@ from tradesieve.functions.measures import present, record
 from tradesieve.functions.precedence import has_full_key, packed
 from tradesieve.functions.rules import STANDARD_RULES, Rules, first_fault
 from tradesieve.operators.classification import strongest
-from tradesieve.operators.skew import Groups, by_group, greatest_of
+from tradesieve.operators.skew import Groups, KeySet, by_group, greatest_of
 from tradesieve.operators.versions import first_loads, overtaken_messages
 
 
@@ -118,12 +118,14 @@ def vanished_trades(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
 
 
 def version_lookback(history: DataFrame) -> DataFrame:
-    """For each trade in the newest day's load, its messages and highest version on that day and before."""
-    newest_day = history.agg(F.max("loaded_at").cast("date")).scalar()
-    new = F.col("new")
+    """For each trade in the newest day's load, its messages and highest version on that day and before.
+
+    Those trades are found first, and the messages of all others are dropped before the aggregation.
+    """
+    new = load_day() == F.lit(history.agg(F.max(load_day())).first()[0])
     return (
-        history.where(F.col("trade_id").isNotNull())
-        .withColumn("new", load_day() == newest_day)
+        KeySet(history.where(new & F.col("trade_id").isNotNull()), "trade_id")
+        .pick(history)
         .groupBy("trade_id")
         .agg(
             F.count_if(new).alias("new_messages"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tradesieve import schema
 from tradesieve.functions import display
-from tradesieve.functions.measures import percent, record, total_notional
+from tradesieve.functions.measures import percent, record, side_by_side, total_notional
 from tradesieve.operators.facts import active_trades
+from tradesieve.session import checkpointed
 
 
 def placed(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -32,8 +33,7 @@ def status_counts(trades: DataFrame, log: DataFrame) -> DataFrame:
         F.count_if(F.col("trade_status") == schema.EXPIRED).alias("expired_trades"),
         total_notional().alias("total_notional"),
     )
-    figures = of_trades.unionByName(log.agg(F.count("*").alias("rejected_messages")), allowMissingColumns=True)
-    return figures.agg(*(F.max(name).alias(name) for name in figures.columns)).selectExpr(
+    return side_by_side(of_trades, log.agg(F.count("*").alias("rejected_messages"))).selectExpr(
         "active_trades",
         "expired_trades",
         "rejected_messages",
@@ -42,9 +42,9 @@ def status_counts(trades: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def headline(trades: DataFrame, log: DataFrame) -> DataFrame:
+def headline(counts: DataFrame) -> DataFrame:
     """:func:`status_counts` with the text of the four headline tiles."""
-    return status_counts(trades, log).withColumns(
+    return counts.withColumns(
         {
             "active_text": display.count_text(F.col("active_trades")),
             "expired_text": display.count_text(F.col("expired_trades")),
@@ -54,13 +54,12 @@ def headline(trades: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def status_breakdown(trades: DataFrame, log: DataFrame) -> DataFrame:
-    """Always three rows with the share of each status. Superseded messages are in none of them."""
-    counts = {"Active": "active_trades", "Expired": "expired_trades", "Rejected": "rejected_messages"}
-    slices = F.array(*(record(status=status, n=F.col(count)) for status, count in counts.items()))
+def status_breakdown(counts: DataFrame) -> DataFrame:
+    """:func:`status_counts` as three rows with the share of each status. Superseded messages are in none."""
+    columns = {"Active": "active_trades", "Expired": "expired_trades", "Rejected": "rejected_messages"}
+    slices = F.array(*(record(status=status, n=F.col(count)) for status, count in columns.items()))
     return (
-        status_counts(trades, log)
-        .select(F.inline(slices), "total")
+        counts.select(F.inline(slices), "total")
         .select("status", "n", F.coalesce(percent(F.col("n"), F.col("total")), F.lit(0.0)).alias("pct"))
         .withColumn("legend", F.format_string("%s (%s)", "status", display.percent_text(F.col("pct"))))
     )
@@ -112,10 +111,11 @@ def recent_trades(trades: DataFrame, count: int = 200) -> DataFrame:
 
 
 def panels(trades: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
-    """Everything the dashboard shows, by name."""
+    """Everything the dashboard shows, by name. The status counts are worked out now, for two panels."""
+    counts = checkpointed(status_counts(trades, log))
     return {
-        "headline": headline(trades, log),
-        "status_breakdown": status_breakdown(trades, log),
+        "headline": headline(counts),
+        "status_breakdown": status_breakdown(counts),
         "rejection_reasons": rejection_reasons(log),
         "notional_by_currency": notional_by_currency(trades),
         "recent_rejections": recent_rejections(log),

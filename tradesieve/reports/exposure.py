@@ -160,17 +160,20 @@ def linked_counterparties(messages: DataFrame) -> DataFrame:
 def group_exposure(trades: DataFrame, groups: DataFrame) -> DataFrame:
     """Active notional per currency and group of :func:`linked_counterparties`.
 
-    ``largest_name_notional`` is the most that a report by single names would show of it.
+    ``largest_name_notional`` is the most that a report by single names would show of it. A name that
+    no message has is a group of its own, and null and blank names form the null group, so the groups of a
+    currency add up to its active notional.
     """
     return (
         active_trades(trades)
         .where(F.col("currency").isNotNull())
         .groupBy("counterparty", "currency")
         .agg(F.count("*").alias("trades"), total_notional().alias("name_notional"))
-        .join(groups, "counterparty")
+        .join(groups, "counterparty", "left")
+        .withColumn("group_name", F.coalesce("group_name", F.when(F.trim("counterparty") != "", F.col("counterparty"))))
         .groupBy("group_name", "currency")
         .agg(
-            F.count("*").alias("names"),
+            F.count("counterparty").alias("names"),
             F.sum("trades").alias("trades"),
             total_notional("name_notional").alias("notional"),
             F.max("name_notional").alias("largest_name_notional"),

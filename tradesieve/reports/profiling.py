@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tradesieve import schema
 from tradesieve.functions.clock import load_day
-from tradesieve.functions.measures import present, record
+from tradesieve.functions.measures import present, record, total_notional
 from tradesieve.functions.payload import json_type, string_field
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.staging import with_document, with_trade_id
@@ -102,3 +102,17 @@ def landing_manifest(landed: DataFrame) -> DataFrame:
             *_load_range(),
         )
     )
+
+
+def period_manifest(stored: DataFrame, period: Column) -> DataFrame:
+    """Rows, trades, unconverted notional and data files per ``period`` of a table, given as a plain scan."""
+    return (
+        stored.select(period.alias("period"), "trade_id", "notional", F.input_file_name().alias("file"))
+        .groupBy("period")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("trade_id").alias("trades"),
+            total_notional().alias("notional"),
+            F.count_distinct("file").alias("data_files"),
+        )
+    )

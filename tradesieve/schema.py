@@ -86,9 +86,26 @@ LOAD_HISTORY = table_of(*FILE_OUTCOME, settled_at=TIME)
 CHECK_RESULT = table_of(relation=TEXT, check_name=TEXT, column_name=TEXT, failures=INTEGER, status=TEXT)
 CHECK_HISTORY = table_of(*CHECK_RESULT, checked_at=TIME)
 RUN_HISTORY = table_of(run_time=TIME, status=TEXT, files_loaded=INTEGER, rows_loaded=INTEGER, problems=TEXT)
+RUN_CHANGES = table_of(
+    run_at=TIME,
+    files_loaded=INTEGER,
+    files_quarantined=INTEGER,
+    rows_landed=INTEGER,
+    new_rejections=INTEGER,
+    inserted=INTEGER,
+    updated=INTEGER,
+    deleted=INTEGER,
+    active_trades=INTEGER,
+    expired_trades=INTEGER,
+    active_notional=MONEY,
+)
+
+WITHDRAWN_FILE = table_of(source_file_name=TEXT, messages=INTEGER, invalid=INTEGER)
+RENAMED_KEY = table_of(alias=TEXT, field=TEXT)
 
 # The economic terms of a deal, as opposed to its identity and delivery details.
 TERMS = ("trade_date", "maturity_date", "counterparty", "instrument_type", "notional", "currency", "price")
 
 # What makes a rejection count as already logged.
 LOG_KEY = ("trade_id", "version", "source_file_name")
+LOGGED_KEY = table_of(*(MESSAGE[name] for name in LOG_KEY))

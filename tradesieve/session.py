@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -31,6 +31,9 @@ _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 # Once a step is written, nothing reads the shuffle files behind it again.
 _STEP_WRITE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark starts a job to list more than 32 paths, which costs more than listing several hundred directly.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``spark-submit`` supplies the master by default."""
@@ -51,6 +54,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def listing_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a read of a moderate number of paths starts no job to list them."""
+    return default_settings(spark, _DIRECT_LISTING)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -112,3 +120,9 @@ def across_cores(scan: DataFrame) -> DataFrame:
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A DataFrame of a few local records, handed over as Arrow so that no Python worker starts."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a way that lets the planner drop whatever is joined to them."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.range(0).selectExpr(*nulls).where("false")

@@ -1,90 +1,157 @@
 """The folder into which booking systems drop JSON-lines files, plain or gzipped.
 
-Files are only ever read. A sender must write under another ending and rename when done. Names that
-start with a dot or an underscore are hidden, as everywhere in Spark.
+A sender must write under another ending and rename when done. A file is judged by its ending and its
+bytes alone, however its name begins, and is never changed or deleted.
 """
 
 import re
-from collections.abc import Collection, Sequence
-from functools import cached_property
+import uuid
+import zlib
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesieve.sources.filesystem import ANY_AGE, Files
+from tradesieve import schema
+from tradesieve.session import empty_table, listing_in_place, scratch_folder, small_table
+from tradesieve.sources.filesystem import Files
 
 ENDINGS = (".jsonl", ".jsonl.gz")
 
+# Gzip files up to this size are tested together in one job. A larger one is streamed by a job of its own.
+GZIP_BYTES_IN_MEMORY = 128 * 1024 * 1024
+
+# Spark hides names that start with a dot or an underscore, takes others for patterns, and trips over colons.
+_NEEDS_ALIAS = re.compile(r"^[._]|[:*?\[\]{}\\]")
+
 # Spark reports file names percent-encoded, except that it leaves a plus sign as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
-_READ_FAILURE = re.compile(r"FAILED_READ_FILE.*? while reading file (?P<uri>\S+)\. ")
 _DECOMPRESSORS = ("org.apache.hadoop.io.compress.", "java.util.zip.")
+_PARALLEL_REQUESTS = 16
+
+_SCANNED_LINE = schema.table_of(file_name=schema.TEXT, split_start=schema.INTEGER, line_text=schema.TEXT)
+_ALIAS = schema.table_of(file_name=schema.TEXT, delivered_as=schema.TEXT)
 
 
-def is_one_of(expression: str, names: Collection[str]) -> Column:
-    """Whether a SQL ``expression`` equals one of many names; far quicker to build than ``isin``."""
-    literals = ", ".join(f"X'{name.encode().hex()}'" for name in names)
-    return F.expr(f"CAST({expression} AS BINARY) IN ({literals})") if names else F.lit(False)
+class Delivery(NamedTuple):
+    """The ``lines`` of some files, and the names of those that are ``unreadable`` for good.
 
+    Beside ``file_name`` and ``line_text`` is ``split_start``, the offset of the piece of the file that one
+    task reads.
+    """
 
-def _glob(endings: Sequence[str]) -> str:
-    return f"*{{{','.join(endings)}}}"
+    lines: DataFrame
+    unreadable: set[str]
 
 
-def _base_name(uri: str) -> str:
-    return unquote(uri.rpartition("/")[2])
+def _base_name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 class DropFolder:
     """The files that lay at ``path``, a folder or one named file, when this object was made."""
 
     def __init__(self, spark: SparkSession, path: str, endings: Sequence[str] = ENDINGS):
-        self._text = spark.read.text(str(path), lineSep="\n", pathGlobFilter=_glob(endings))
-
-    @cached_property
-    def names(self) -> list[str]:
-        """The base names of the files, empty ones included, from the listing that Spark holds anyway."""
-        return sorted(map(_base_name, self._text.inputFiles()))
-
-    def lines(self, names: Collection[str]) -> DataFrame:
-        """The lines of the named files. Spark prunes by name while planning and opens no other file.
-
-        Beside ``file_name`` and ``line_text`` is ``split_start``, the offset of the piece of the file
-        that one task reads.
-        """
-        others = set(self.names).difference(names)
-        wanted = ~is_one_of(_FILE_NAME, others) if len(others) < len(names) else is_one_of(_FILE_NAME, names)
-        return self._text.where(wanted).selectExpr(
-            f"{_FILE_NAME} AS file_name",
-            "_metadata.file_block_start AS split_start",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-
-
-def damaged_file(failure: Exception) -> str | None:
-    """The name of the file whose broken compression made a scan fail; None for any other ``failure``."""
-    error, name = getattr(failure, "java_exception", None), None
-    while error is not None:
-        if reading := _READ_FAILURE.search(error.getMessage() or ""):
-            name = _base_name(reading["uri"])
+        self._spark, self._files = spark, Files(spark, str(path))
+        path = self._files.absolute(str(path))
+        self._folder = path if self._files.is_folder(path) else path.rpartition("/")[0]
+        self.names = [name for name in self._files.names(path) if name.endswith(tuple(endings))]
+
+    def open(self, names: Collection[str]) -> Delivery:
+        """Prepare to read the named files and no others. Damaged gzip files and folders are unreadable."""
+        aliases = self._copy_to_aliases([name for name in names if _NEEDS_ALIAS.search(name)])
+        paths = {name: aliases.get(name, f"{self._folder}/{name}") for name in names}
+        damaged = _damaged(self._spark, [path for path in paths.values() if path.endswith(".gz")])
+        lines = _read_lines(self._spark, [path for path in paths.values() if _base_name(path) not in damaged])
+        found = {unquote(_base_name(uri)) for uri in lines.inputFiles()}
+        unreadable = {name for name, path in paths.items() if _base_name(path) not in found}
+        return Delivery(self._under_delivered_names(lines, aliases) if aliases else lines, unreadable)
+
+    def move(self, names: Iterable[str], target: str) -> None:
+        """Move the named files into the folder ``target``. If a name is taken there, the newcomer's gets a suffix."""
+
+        def move_one(name: str) -> None:
+            suffix = f".{uuid.uuid4().hex[:8]}" if self._files.exists(f"{target}/{name}") else ""
+            self._files.rename(f"{self._folder}/{name}", f"{target}/{name}{suffix}")
+
+        self._files.make_folder(target)
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            list(pool.map(move_one, names))
+
+    def _copy_to_aliases(self, names: Sequence[str]) -> dict[str, str]:
+        if not names:
+            return {}
+        folder = scratch_folder(self._spark, "aliases")
+        aliases = {name: f"{folder}/{uuid.uuid4().hex}.{name.rpartition('.')[2]}" for name in names}
+        Files(self._spark, folder).make_folder(folder)
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            list(pool.map(self._files.copy, (f"{self._folder}/{name}" for name in aliases), aliases.values()))
+        return aliases
+
+    def _under_delivered_names(self, lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+        pairs = [{"file_name": _base_name(alias), "delivered_as": name} for name, alias in aliases.items()]
+        named = lines.join(F.broadcast(small_table(self._spark, pairs, _ALIAS)), "file_name", "left")
+        return named.withColumn("file_name", F.coalesce("delivered_as", "file_name")).drop("delivered_as")
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return empty_table(spark, _SCANNED_LINE)
+    with listing_in_place(spark):
+        text = spark.read.text(paths, lineSep="\n")
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+    return text.selectExpr(_FILE_NAME, "_metadata.file_block_start AS split_start", line)
+
+
+def _damaged(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The names of those gzip files at ``paths`` that do not decompress to their end."""
+
+    def is_whole(content: pa.Buffer) -> bool:
+        member, piece = zlib.decompressobj(31), 16 * 1024
+        try:
+            for start in range(0, len(content), piece):
+                rest = content[start : start + piece]
+                while len(rest):
+                    member = zlib.decompressobj(31) if member.eof else member
+                    member.decompress(rest)
+                    rest = member.unused_data
+        except zlib.error:
+            return False
+        return member.eof
+
+    def keep_broken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["file_name"]).filter([not is_whole(one.as_buffer()) for one in batch["content"]])
+
+    if not paths:
+        return set()
+    with listing_in_place(spark):
+        files = spark.read.format("binaryFile").load(paths).selectExpr(_FILE_NAME, "length", "content")
+    fits = F.col("length") <= GZIP_BYTES_IN_MEMORY
+    damaged = {row.file_name for row in files.where(fits).mapInArrow(keep_broken, "file_name string").collect()}
+    large = {row.file_name for row in files.where(~fits).select("file_name").collect()}
+    return damaged | {_base_name(path) for path in paths if _base_name(path) in large and not _streams(spark, path)}
+
+
+def _streams(spark: SparkSession, path: str) -> bool:
+    """Whether a file decompresses. Any other failure may pass, and is raised."""
+    try:
+        _read_lines(spark, [path]).count()
+    except Py4JJavaError as failure:
+        error = failure.java_exception
+        while error.getCause() is not None:
+            error = error.getCause()
         frames = error.getStackTrace()
-        if error.getCause() is None and len(frames) and frames[0].getClassName().startswith(_DECOMPRESSORS):
-            return name
-        error = error.getCause()
-    return None
-
-
-def watch(spark: SparkSession, folder: str, files_per_batch: int, endings: Sequence[str] = ENDINGS) -> DataFrame:
-    """A stream of the ``file_name`` of each file with content that appears. No file is opened."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=_glob(endings), maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-        .load(str(folder))
-        .selectExpr(f"{_FILE_NAME} AS file_name")
-    )
+        if len(frames) and frames[0].getClassName().startswith(_DECOMPRESSORS):
+            return False
+        raise
+    return True
 
 
 def write_json_lines(lines: DataFrame, folder: str) -> None:

@@ -2,18 +2,20 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# File streams skip files a week older than the newest by default, which would drop late deliveries.
-ANY_AGE = "36500d"
-
 
 class Files:
     """The Hadoop file system that holds ``location``: HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The checksums that Hadoop keeps beside local files cannot be named if a file's name has a colon.
+        if self._system.getUri().getScheme() == "file":
+            self._system = self._system.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -22,9 +24,15 @@ class Files:
         """``path`` with its scheme, so that it means the same from any working directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The names of the entries directly inside ``folder``."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
+    def names(self, path: str) -> list[str]:
+        """The names of all entries directly inside a folder, hidden ones too, or the name of a file."""
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(path)))
+        # One string for all, because a call into the JVM for each entry would take longer than the listing.
+        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(entries).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -56,3 +64,22 @@ class Files:
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def move_once(self, source: str, target: str) -> None:
+        """Rename ``source`` unless that has been done, by this process or by another at the same time."""
+        if not self.exists(target):
+            self.make_folder(target.rpartition("/")[0])
+            try:
+                self.rename(source, target)
+            except (OSError, Py4JJavaError):
+                if not self.exists(target):
+                    raise
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new one, which may be on another file system."""
+        destination, settings = Files(self._spark, target)._system, self._system.getConf()
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path(source), destination, self._path(target), False, False, settings)
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradesieve import schema
+from tradesieve.functions.clock import load_day, rejection_month
 from tradesieve.session import scratch_folder
 from tradesieve.sources.filesystem import Files
 from tradesieve.sources.tables import Table
@@ -30,13 +31,13 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, columns: StructType, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), columns, key)
+    def table(self, name: str, columns: StructType, key: Sequence[str] = (), period: Column | None = None) -> Table:
+        return Table(self.spark, self.path(name), columns, key, period)
 
     @cached_property
     def landing(self) -> Table:
-        """Every JSON document as it arrived. Append-only."""
-        return self.table("landing", schema.LANDING)
+        """Every JSON document as it arrived, by load day. Append-only."""
+        return self.table("landing", schema.LANDING, period=load_day())
 
     @cached_property
     def load_history(self) -> Table:
@@ -45,8 +46,8 @@ class Store:
 
     @cached_property
     def messages(self) -> Table:
-        """The typed messages, so that each document is parsed once. Append-only."""
-        return self.table("messages", schema.MESSAGE)
+        """The typed messages by load day, so that each document is parsed once. Append-only."""
+        return self.table("messages", schema.MESSAGE, period=load_day())
 
     @cached_property
     def valid_trades(self) -> Table:
@@ -55,13 +56,33 @@ class Store:
 
     @cached_property
     def rejections(self) -> Table:
-        """The audit log of rejected messages. Entries never change, and leave only for the archive."""
-        return self.table("rejections", schema.REJECTION)
+        """The audit log of rejected messages, by month. Entries never change, and leave only for the archive."""
+        return self.table("rejections", schema.REJECTION, period=rejection_month())
 
     @cached_property
     def archive(self) -> Table:
-        """Audit entries past their retention period. Append-only."""
-        return self.table("archive", schema.REJECTION)
+        """Audit entries past their retention period, by month. Append-only."""
+        return self.table("archive", schema.REJECTION, period=rejection_month())
+
+    @cached_property
+    def archived_keys(self) -> Table:
+        """The log keys of the archive, so that appending to the log never opens the archive itself."""
+        return self.table("archived_keys", schema.LOGGED_KEY)
+
+    @cached_property
+    def leaders(self) -> Table:
+        """The strongest messages of every trade, valid or not, among those that increments have taken in."""
+        return self.table("leaders", schema.MESSAGE, ["trade_id"])
+
+    @cached_property
+    def withdrawn_files(self) -> Table:
+        """The files that were backed out, and that builds and increments leave out since."""
+        return self.table("withdrawn_files", schema.WITHDRAWN_FILE)
+
+    @cached_property
+    def renamed_keys(self) -> Table:
+        """The other payload keys under which a field may come."""
+        return self.table("renamed_keys", schema.RENAMED_KEY)
 
     @cached_property
     def check_history(self) -> Table:
@@ -73,6 +94,11 @@ class Store:
         """Whether each daily run that reached its end succeeded or failed. Append-only."""
         return self.table("run_history", schema.RUN_HISTORY)
 
-    def ever_logged(self) -> DataFrame:
-        """All audit entries, archived ones included."""
-        return self.rejections.read().unionByName(self.archive.read())
+    @cached_property
+    def run_changes(self) -> Table:
+        """What each incremental daily run added and changed."""
+        return self.table("run_changes", schema.RUN_CHANGES, ["run_at"])
+
+    def logged_keys(self) -> DataFrame:
+        """The keys of all audit entries, archived ones included."""
+        return self.rejections.read().select(*schema.LOG_KEY).unionByName(self.archived_keys.read())

@@ -4,37 +4,36 @@ Overwriting a Parquet folder empties it first, and a failed append can leave hal
 So every write goes to a new folder, and a small numbered JSON file then names the folders that make
 up the table. A job that stops before that last step has changed nothing a reader can see.
 
+A read is always a plain scan of those folders. A change rewrites the partitions that it touches.
+
 Nothing is ever deleted or overwritten. A table is meant to have one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tradesieve.errors import WriteConflict
-from tradesieve.operators.skew import join_by_key
-from tradesieve.schema import table_of
+from tradesieve.operators.skew import KeySet
+from tradesieve.session import cached, empty_table, listing_in_place
 from tradesieve.sources.filesystem import Files
 
-# Upserts pile up until there are this many, and are then merged into one.
-MAX_OPEN_UPSERTS = 12
-
-_APPENDS = "appends"
-_REWRITES = "rewrites"
-_KEPT = "_kept"
+# The number of buckets that a keyed table gets when it is first written; by default one per core.
+BUCKETS_SETTING = "spark.tradesieve.tableBuckets"
 
-Pick = Callable[[DataFrame], DataFrame]
+PARTITION = "partition"
 
+_PENDING, _APPENDS, _REWRITES = "pending", "appends", "rewrites"
 
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Step(NamedTuple):
@@ -44,26 +43,36 @@ class Step(NamedTuple):
     position: int | str
 
 
+class Update(NamedTuple):
+    """A ``change`` of single rows, which alters only those ``where`` a condition holds and moves none."""
+
+    where: Column
+    change: Change
+
+
 @dataclass(frozen=True)
 class _Part:
     folder: str
-    version: int
-    upsert: bool = False
     partition: str | None = None
+    in_order: bool = False
 
 
 @dataclass(frozen=True)
 class _Contents:
     version: int = 0
     parts: Sequence[_Part] = ()
+    appended: Sequence[str] = ()
     progress: dict[str, int | str] = field(default_factory=dict)
+    buckets: int | None = None
 
 
 class Table:
     """A table with a declared ``schema`` under ``path``. It reads as empty until first written.
 
+    A table with a ``key`` takes upserts, and is partitioned into hash buckets of that key. One without
+    takes appends, and is partitioned by the date ``period``, if given.
+
     A write that is given a :class:`Step` is skipped if that step is already done.
-    A table with a ``key`` takes upserts; one without takes appends.
     """
 
     def __init__(
@@ -72,15 +81,18 @@ class Table:
         path: str,
         schema: StructType,
         key: Sequence[str] = (),
+        period: Column | None = None,
         parquet_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._period = period
         self._parquet_options = dict(parquet_options or {})
         self._files = Files(spark, path)
         self._newest_seen = _Contents()
+        self._first_buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
     @property
     def version(self) -> int:
@@ -88,8 +100,16 @@ class Table:
         return self._contents().version
 
     @property
+    def partition(self) -> Column:
+        """The partition that a row belongs in, as text."""
+        if self.key:
+            return F.pmod(F.xxhash64(*self.key), self._contents().buckets or self._first_buckets).cast("string")
+        return F.coalesce(F.lit(self._period).cast("string"), F.lit("undated"))
+
     def appends_folder(self) -> str:
-        """Where appended rows, and no others, appear. A stream can follow it."""
+        """Where appended rows, and no others, appear once they are committed. A stream can follow it."""
+        self._files.make_folder(f"{self.path}/{_APPENDS}")
+        self._expose(self._contents())
         return f"{self.path}/{_APPENDS}"
 
     def progress(self, writer: str) -> int | str | None:
@@ -102,37 +122,65 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at ``version``. Later writes do not affect them."""
-        return self._rows((self._contents() if version is None else self._load(version)).parts, _everything)
-
-    def look_up(self, pick: Pick) -> DataFrame:
-        """The current rows of the keys that ``pick`` lets through. Only these are merged with upserts."""
-        return self._rows(self._contents().parts, pick)
+        return self._scan(part.folder for part in self._load(self.version if version is None else version).parts)
 
-    def appended(self, after: int, through: int) -> DataFrame:
-        """The rows that an append-only table gained between two versions."""
-        return self._scan([part for part in self._load(through).parts if part.version > after], self.schema)
+    def appended(self, after: int, through: int | None = None) -> DataFrame:
+        """The rows appended since a version, up to another one or until now. No older file is opened."""
+        versions = range(after + 1, (self.version if through is None else through) + 1)
+        return self._scan(folder for version in versions for folder in self._load(version).appended)
 
     def partitions(self) -> list[str]:
-        """The partition values written by :meth:`replace_partitions`, in order."""
-        return sorted(part.partition for part in self._contents().parts if part.partition)
-
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The rows of some partitions; the other folders are not even listed."""
-        return self._scan([part for part in self._contents().parts if part.partition in values], self.schema)
-
-    def folders(self) -> list[str]:
-        """Where the current rows lie. Other folders under ``path`` serve only earlier versions."""
-        return [self._location(part) for part in self._contents().parts]
+        """The partitions that have a folder, in order."""
+        return sorted({part.partition for part in self._contents().parts} - {None})
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return set(rows.agg(F.collect_set(self.partition)).first()[0])
+
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """Regroup ``rows`` of many partitions, so that not every task writes a file to each. Large ones are split."""
+        return rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION).drop(PARTITION)
+
+    def untidy_partitions(self) -> set[str]:
+        """The partitions that are not one sorted write, or that have rows in adopted data."""
+        parts = self._contents().parts
+        writes = Counter(part.partition for part in parts)
+        untidy = {part.partition for part in parts if writes[part.partition] > 1 or not part.in_order}
+        if None in untidy:
+            untidy |= self.partitions_of(self.read_partitions(()))
+        return untidy - {None}
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some ``partitions``, with all adopted ones. The other folders are not even listed."""
+        return self._scan(self.folders(partitions))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``, read from those buckets alone."""
+        if not self.folders():
+            return self.read()
+        keys = self._keys_of(rows)
+        return keys.pick(self.read_partitions(keys.summary))
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """Where the current rows lie, or those of :meth:`read_partitions`. Other folders serve earlier versions."""
+        parts = self._contents().parts
+        return [self._location(part.folder) for part in parts if partitions is None or _is_among(part, partitions)]
 
     def adopt(self, dataset: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
-        self._commit(_Contents(), [_Part(Files(self.spark, dataset).absolute(dataset), 1)], None)
+        folder = Files(self.spark, dataset).absolute(dataset)
+        self._commit(_Contents(), [_Part(folder)], None, [folder])
+
+    def note(self, step: Step) -> None:
+        """Record ``step`` as its writer's last, whatever came before, and change no row."""
+        before = self._contents()
+        self._commit(before, before.parts, step)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         if not self.has_done(step):
             before = self._contents()
-            self._commit(before, [self._write(self._conform(rows), before)], step)
+            self._commit(before, self._write(rows, before, self._by_key if self.key else None), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -140,67 +188,61 @@ class Table:
             raise ValueError(f"{self.path} has a key; upsert into it instead")
         if not self.has_done(step):
             before = self._contents()
-            self._commit(before, [*before.parts, self._write(self._conform(rows), before, _APPENDS)], step)
+            parts = self._write(rows, before, area=_APPENDS)
+            self._commit(before, [*before.parts, *parts], step, [part.folder for part in parts])
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Write one folder per value of ``column``, replacing those partitions and no others."""
-        before = self._contents()
-        folder = self._write(self._conform(rows, F.col(column)), before, partition_by=[column]).folder
-        written = {
-            name.removeprefix(f"{column}="): f"{folder}/{name}"
-            for name in self._files.names(f"{self.path}/{folder}")
-            if name.startswith(f"{column}=")
-        }
-        fresh = [_Part(path, before.version + 1, partition=value) for value, path in written.items()]
-        self._commit(before, [*(part for part in before.parts if part.partition not in written), *fresh], None)
-
-    def upsert(self, rows: DataFrame, keep: Column | bool = True, step: Step | None = None) -> None:
+    def rewrite(
+        self, partitions: Collection[str], change: Change, step: Step | None = None, arrange: Change | None = None
+    ) -> None:
+        """Replace the rows of :meth:`read_partitions` by their ``change``. The other folders stay as they are.
+
+        ``arrange`` deals out and sorts the new rows, which then have the column ``PARTITION``.
+        """
+        if not self.has_done(step):
+            before = self._contents()
+            parts = self._write(change(self.read_partitions(partitions)), before, arrange)
+            self._commit(before, [*(part for part in before.parts if not _is_among(part, partitions)), *parts], step)
+
+    def update(self, update: Update) -> None:
+        """Rewrite the partitions that ``update`` alters, if any. Only adopted data is shuffled for that."""
+        if partitions := self.partitions_of(self.read().where(update.where)):
+            arrange = self._by_key if self.folders(()) else lambda rows: rows.sortWithinPartitions(PARTITION, *self.key)
+            self.rewrite(partitions, update.change, arrange=arrange)
+
+    def upsert(
+        self, rows: DataFrame, keep: Column | bool = True, step: Step | None = None, others: Update | None = None
+    ) -> None:
         """For each key in ``rows``, replace all its stored rows by those for which ``keep`` is true.
 
-        A key with no such row is thereby deleted. Only the changes are written; readers merge them.
+        A key with no such row is thereby deleted. The ``others`` get their update in the same write.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        before = self._contents()
-        if not before.parts:
+        if not self.folders():
             self.replace(rows.where(F.lit(keep)), step)
         elif not self.has_done(step):
-            changes = self._write(self._conform(rows, F.lit(keep).eqNullSafe(True).alias(_KEPT)), before)
-            self._commit(before, [*before.parts, changes], step)
-            self._merge_upserts()
+            with cached(self._conform(rows, F.lit(keep).alias("_kept"))) as changes:
+                keys, kept = self._keys_of(changes), changes.where("_kept").drop("_kept")
+                touched = set(keys.summary)
+                if others and (rest := set(self.partitions()) - touched):
+                    touched |= self.partitions_of(self.read_partitions(rest).where(others.where))
 
-    def _merge_upserts(self) -> None:
-        """Keep reads cheap. The bulk of the table is rewritten only once the upserts rival it in size."""
-        before = self._contents()
-        first = next(index for index, part in enumerate(before.parts) if part.upsert)
-        bulk, recent = before.parts[:first], before.parts[first:]
-        if len(recent) < MAX_OPEN_UPSERTS:
-            return
-        if 4 * self._size(recent) >= self._size(bulk):
-            self.replace(self.read())
-        else:
-            self._commit(before, [*bulk, self._write(self._latest_per_key(recent, _everything), before)], None)
-
-    def _rows(self, parts: Sequence[_Part], pick: Pick) -> DataFrame:
-        if not any(part.upsert for part in parts):
-            return pick(self._scan(parts, self.schema))
-        return self._latest_per_key(parts, pick).where(f"{_KEPT} IS NOT FALSE").drop(_KEPT)
-
-    def _latest_per_key(self, parts: Sequence[_Part], pick: Pick) -> DataFrame:
-        """The rows of ``parts``, deletion marks included, whose key no later part upserts."""
-        marked = table_of(*self.schema, **{_KEPT: BooleanType()})
-        scans = (self._scan([part], marked).withColumn("_version", F.lit(part.version)) for part in parts)
-        rows = pick(reduce(DataFrame.union, scans))
-        upserted = rows.where(F.col("_version").isin([part.version for part in parts if part.upsert]))
-        last_upserts = upserted.groupBy(*self.key).agg(F.max("_version").alias("_last"))
-        latest = join_by_key(rows, last_upserts, self.key, "left").where("_last IS NULL OR _version >= _last")
-        return latest.select(marked.names)
-
-    def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        if parts:
-            return self.spark.read.schema(schema).parquet(*map(self._location, parts))
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
-        return self.spark.range(0).selectExpr(*nulls).where("false")
+                def merged(stored: DataFrame) -> DataFrame:
+                    return keys.omit(others.change(stored) if others else stored).unionByName(kept)
+
+                self.rewrite(touched, merged, step, self._by_key)
+
+    def _keys_of(self, rows: DataFrame) -> KeySet:
+        return KeySet(rows, *self.key, summary=F.collect_set(self.partition))
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.key)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if locations := list(map(self._location, folders)):
+            with listing_in_place(self.spark):
+                return self.spark.read.schema(self.schema).parquet(*locations)
+        return empty_table(self.spark, self.schema)
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """The declared columns of ``rows``. A wrong type fails here rather than at some later read."""
@@ -210,20 +252,34 @@ class Table:
         return rows.select(*self.schema.names, *extra)
 
     def _write(
-        self, rows: DataFrame, before: _Contents, area: str = _REWRITES, partition_by: Sequence[str] = ()
-    ) -> _Part:
-        version = before.version + 1
-        part = _Part(f"{area}/{version:08d}-{uuid.uuid4().hex[:12]}", version, upsert=_KEPT in rows.columns)
-        rows.write.options(**self._parquet_options).partitionBy(*partition_by).parquet(self._location(part))
-        return part
-
-    def _commit(self, before: _Contents, parts: Sequence[_Part], step: Step | None) -> None:
-        after = _Contents(before.version + 1, parts, {**before.progress, **dict([step] if step else [])})
+        self, rows: DataFrame, before: _Contents, arrange: Change | None = None, area: str = _REWRITES
+    ) -> list[_Part]:
+        """Write a folder per partition. An append waits out of the streams' sight until it is committed."""
+        name = f"{before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/{_PENDING if area == _APPENDS else area}/{name}"
+        rows = self._conform(rows, self.partition.alias(PARTITION))
+        (arrange(rows) if arrange else rows).write.options(**self._parquet_options).parquet(folder, partitionBy=PARTITION)
+        return [
+            _Part(f"{area}/{name}/{entry}", entry.removeprefix(f"{PARTITION}="), in_order=arrange is not None)
+            for entry in self._files.names(folder)
+            if entry.startswith(f"{PARTITION}=")
+        ]
+
+    def _commit(self, before: _Contents, parts: Sequence[_Part], step: Step | None, appended: Sequence[str] = ()) -> None:
+        progress = {**before.progress, **dict([step] if step else [])}
+        after = _Contents(before.version + 1, parts, appended, progress, before.buckets or self._first_buckets)
         try:
             self._files.create_text(self._version_file(after.version), json.dumps(asdict(after)))
         except FileExistsError as taken:
             raise WriteConflict(f"{self.path} already has a version {after.version}") from taken
-        self._newest_seen = after
+        self._expose(after)
+
+    def _expose(self, newest: _Contents) -> None:
+        """Move a committed append into place. Whoever first opens the table does so if its writer has stopped."""
+        if newest.appended and newest.appended[0].startswith(f"{_APPENDS}/"):
+            name = newest.appended[0].split("/")[1]
+            self._files.move_once(f"{self.path}/{_PENDING}/{name}", f"{self.path}/{_APPENDS}/{name}")
+        self._newest_seen = newest
 
     def _contents(self) -> _Contents:
         """The newest version. Versions have no gaps, so doubling and halving finds it without a listing."""
@@ -233,7 +289,8 @@ class Table:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        self._newest_seen = self._load(version)
+        if version > self._newest_seen.version:
+            self._expose(self._load(version))
         return self._newest_seen
 
     def _load(self, version: int) -> _Contents:
@@ -242,13 +299,18 @@ class Table:
         if version == 0:
             return _Contents()
         stored = json.loads(self._files.read_text(self._version_file(version)))
-        return _Contents(version, [_Part(**part) for part in stored["parts"]], stored["progress"])
+        return _Contents(**{**stored, "parts": [_Part(**part) for part in stored["parts"]]})
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"
 
-    def _location(self, part: _Part) -> str:
-        return part.folder if ":/" in part.folder else f"{self.path}/{part.folder}"
+    def _location(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self._absolute_path}/{folder}"
+
+    @cached_property
+    def _absolute_path(self) -> str:
+        return self._files.absolute(self.path)
+
 
-    def _size(self, parts: Sequence[_Part]) -> int:
-        return sum(Files(self.spark, path).size(path) for path in map(self._location, parts))
+def _is_among(part: _Part, partitions: Collection[str]) -> bool:
+    return part.partition is None or part.partition in partitions

@@ -9,7 +9,6 @@ from tradesieve.functions.clock import period_start, tick_number, utc_now
 from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.classification import is_leader, leaders
-from tradesieve.operators.skew import KeySet
 from tradesieve.operators.versions import arrival_verdicts
 from tradesieve.plans.incremental import judged_against, log_new_rejections
 from tradesieve.reports.alerts import ALERT_THRESHOLD
@@ -49,7 +48,7 @@ def maintain_rejection_log(
         unkeyed_messages(store).append(batch.where(~has_full_key()), step)
         if not known.has_done(step):
             with judged_against(known, keyed, rules) as classified:
-                log_new_rejections(store, classified, history.read(), clock(), step)
+                log_new_rejections(store, classified, history.read(), clock())
                 known.upsert(classified.where(is_leader()), step=step)
         history.append(keyed, step)
 
@@ -71,7 +70,7 @@ def answer_arrivals(
     known = store.table("verdict_leaders", schema.MESSAGE, ["trade_id"])
 
     def answer(batch: DataFrame, step: Step) -> None:
-        with cached(known.look_up(KeySet(batch, "trade_id").pick)) as earlier:
+        with cached(known.look_up(batch)) as earlier:
             verdicts(store).append(arrival_verdicts(batch, earlier, rules), step)
             known.upsert(leaders(earlier.unionByName(batch)), step=step)
 

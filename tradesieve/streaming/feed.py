@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradesieve import schema
 from tradesieve.operators.bursts import BURST, DEFAULT_GAP_MINUTES, extend_bursts
-from tradesieve.operators.skew import KeySet
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
 from tradesieve.streaming.runner import LARGE_STATE, start
@@ -51,8 +50,7 @@ def track_bursts(
     table = bursts(store)
 
     def extend(batch: DataFrame, step: Step) -> None:
-        known = table.look_up(KeySet(batch, "trade_id").pick)
-        table.upsert(extend_bursts(known, batch, gap_minutes), step=step)
+        table.upsert(extend_bursts(table.look_up(batch), batch, gap_minutes), step=step)
 
     timed = messages.select("trade_id", "version", "event_timestamp")
     return start(store, "bursts", timed, extend, last_written=table, interval=interval)

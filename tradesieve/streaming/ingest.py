@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradesieve.functions.clock import utc_now
-from tradesieve.plans.load import FILES_PER_PORTION, load_portion, record_unaccounted_files
-from tradesieve.sources.dropfolder import ENDINGS, DropFolder, watch
+from tradesieve.plans.load import FILES_PER_PORTION, Shelves, load_folder
+from tradesieve.session import scratch_folder
+from tradesieve.sources.dropfolder import ENDINGS, DropFolder
 from tradesieve.sources.store import Store
-from tradesieve.sources.tables import Step
-from tradesieve.streaming.runner import Clock, start
+from tradesieve.streaming.runner import Clock, trigger
 
 
 def ingest_files(
@@ -21,18 +21,24 @@ def ingest_files(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_PORTION,
     endings: Sequence[str] = ENDINGS,
+    shelves: Shelves | None = None,
 ) -> StreamingQuery:
     """Watch ``drop_folder`` and land each new file once. A bad file is quarantined and the stream goes on.
 
-    The load history decides what is new, as it does for the batch loader, so either can take over
-    from the other. ``files_per_batch`` bounds the file names handled at once.
+    Spark's own file stream never reports empty files or names that it takes for hidden. So each trigger
+    lists the folder once, and starts no job if that has not changed. With ``shelves`` the folder holds only
+    new files. The load history is the stream's whole state, as it is the batch loader's, so either can
+    take over from the other.
     """
+    settled: list[str] | None = None
 
-    def land(arrivals: DataFrame, _: Step) -> None:
-        record_unaccounted_files(store)
+    def land(tick: DataFrame, number: int) -> None:
+        nonlocal settled
         folder = DropFolder(store.spark, drop_folder, endings)
-        still_there = {row.file_name for row in arrivals.collect()}.intersection(folder.names)
-        load_portion(store, folder, sorted(still_there), clock())
+        if folder.names != settled:
+            load_folder(store, folder, clock(), shelves, files_per_batch)
+            settled = [] if shelves else folder.names
 
-    new_files = watch(store.spark, drop_folder, files_per_batch, endings)
-    return start(store, "ingest", new_files, land, interval=interval)
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(store.spark, "ticks"))
+    return writer.trigger(**trigger(interval)).foreachBatch(land).start()

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from tradesieve.errors import WriteConflict
 from tradesieve.session import default_settings
-from tradesieve.sources.filesystem import ANY_AGE, Files
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
 
@@ -28,6 +27,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# File streams skip files a week older than the newest by default, which would drop late deliveries.
+ANY_AGE = "36500d"
+
 Clock = Callable[[], datetime]
 BatchHandler = Callable[[DataFrame, Step], None]
 
@@ -43,13 +45,13 @@ def follow(spark: SparkSession, folder: str, columns: StructType, files_per_batc
 
 
 def follow_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows appended to ``table``.
+    """A stream of the rows appended to ``table``: each once, and only after its append is committed."""
+    return follow(table.spark, table.appends_folder(), table.schema, files_per_batch)
 
-    It sees files before the table names them. If the table's writer stops just in between and
-    appends again, the stream gets those rows twice.
-    """
-    Files(table.spark, table.path).make_folder(table.appends_folder)
-    return follow(table.spark, table.appends_folder, table.schema, files_per_batch)
+
+def trigger(interval: str | None) -> dict[str, str | bool]:
+    """Run every ``interval``, or without one until the stream has caught up."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
 def start(
@@ -80,11 +82,10 @@ def start(
         else:
             raise WriteConflict(f"{last_written.path} is at batch {written}; the checkpoint of {name} was reset")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path(f"_streams/{name}"))
-        .trigger(**trigger)
+        .trigger(**trigger(interval))
         .foreachBatch(handle_once)
     )
     with default_settings(stream.sparkSession, settings or {}):

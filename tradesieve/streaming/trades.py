@@ -14,8 +14,7 @@ from tradesieve.functions.measures import present, total_notional
 from tradesieve.functions.precedence import packed, unnumbered, unpacked
 from tradesieve.functions.rules import STANDARD_RULES, Rules, is_sound
 from tradesieve.operators.facts import as_trades, has_matured
-from tradesieve.operators.skew import KeySet
-from tradesieve.plans.expiry import expire_trades
+from tradesieve.plans.expiry import expiry
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step, Table
@@ -54,10 +53,9 @@ def maintain_valid_trades(
     def upsert(leaders: DataFrame, step: Step) -> None:
         nonlocal expired_on
         now = clock()
-        if expired_on != now.date():
-            expire_trades(store, now)
-            expired_on = now.date()
-        store.valid_trades.upsert(as_trades(leaders, now), keep=is_sound(rules), step=step)
+        due = expiry(now) if expired_on != now.date() else None
+        store.valid_trades.upsert(as_trades(leaders, now), keep=is_sound(rules), step=step, others=due)
+        expired_on = now.date()
 
     changes = changed_leaders(messages)
     return start(
@@ -89,7 +87,7 @@ def maintain_active_notional(
     def update(leaders: DataFrame, step: Step) -> None:
         counts = is_sound(rules) & F.col("currency").isNotNull()
         with cached(leaders.select(*POSITION.names, counts.alias("counts"))) as changed:
-            replaced = positions.look_up(KeySet(changed, "trade_id").pick)
+            replaced = positions.look_up(changed)
             ladder.replace(_moved(ladder.read(), added=changed.where("counts"), removed=replaced), step)
             unmatured = ladder.read().where(~has_matured(clock()) | F.col("maturity_date").isNull())
             totals = [F.sum("trades").alias("active_trades"), total_notional().alias("notional")]
