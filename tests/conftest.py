@@ -7,6 +7,9 @@ from tests.support import FORCE_SPREADING, session_settings, write_data_folder
 from tradesieve.session import build_session
 from tradesieve.sources.store import Store
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -70,7 +70,7 @@ def test_archived_keys_still_count_as_logged(spark, store):
 
 
 def test_a_run_rewrites_only_the_boundary_month_and_never_opens_the_archive(spark, store, tmp_path):
-    times = {"old": datetime(2022, 5, 1), "just too old": TOO_OLD, "on the cutoff": CUTOFF, "newer": datetime(2023, 9, 1)}
+    times = {"old": datetime(2022, 5, 1), "too old": TOO_OLD, "on the cutoff": CUTOFF, "newer": datetime(2023, 9, 1)}
     store.rejections.append(entries(spark, [entry(name, rejected_at=time) for name, time in times.items()]))
     september = store.rejections.folders({"2023-09-01"})
     archive_rejections(store, RUN_TIME)

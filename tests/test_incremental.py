@@ -75,7 +75,8 @@ def test_new_messages_are_found_by_append_whatever_their_day_and_across_a_compac
 def test_a_back_out_outlasts_increments_and_builds(spark, store):
     bad = [message("restored", 2, notional=0), message("junk", notional=0), message("removed")]
     half_bad = [message("kept", source_file_name="half"), message("junk too", notional=0, source_file_name="half")]
-    store.messages.append(messages(spark, [message("restored"), *half_bad, *(m | {"source_file_name": "bad"} for m in bad)]))
+    bad = [fields | {"source_file_name": "bad"} for fields in bad]
+    store.messages.append(messages(spark, [message("restored"), *half_bad, *bad]))
     run_increment(store, RUN_TIME)
 
     changes = back_out_bad_batches(store, store.messages.read(), RUN_TIME)

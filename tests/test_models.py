@@ -147,7 +147,8 @@ def test_a_wild_trade_scores_high_however_rare_its_instrument(run_on, peers):
     sizes = random.Random(5)
     kinds = ["BOND"] * 100 + ["BNOD"] * peers
     book = [trade(instrument_type=kind, notional=sizes.randrange(10**6, 3 * 10**6)) for kind in kinds]
-    rows = run_on(models.unusual_trade_scores, trade_book=[*book, trade("wild", instrument_type="BNOD", notional=10**15)])
+    book.append(trade("wild", instrument_type="BNOD", notional=10**15))
+    rows = run_on(models.unusual_trade_scores, trade_book=book)
     wild, runner_up = sorted(rows, key=lambda row: -row.score)[:2]
     assert (wild.trade_id, wild.main_factor) == ("wild", "size") and wild.score > max(8, 4 * runner_up.score)
 

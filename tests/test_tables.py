@@ -113,7 +113,8 @@ def test_an_append_stopped_right_after_its_commit_is_finished_by_the_next_reader
     with patch.object(Files, "move_once", side_effect=InterruptedError), pytest.raises(InterruptedError):
         store.table("pairs", PAIR).append(pairs(spark, ("a", 1)))
     table = store.table("pairs", PAIR)
-    assert bag(spark.read.parquet(table.appends_folder(), recursiveFileLookup=True)) == bag(table.read()) == {("a", 1): 1}
+    seen_by_streams = spark.read.parquet(table.appends_folder(), recursiveFileLookup=True)
+    assert bag(seen_by_streams) == bag(table.read()) == {("a", 1): 1}
 
 
 def test_unsuitable_writes_are_refused(spark, store):

@@ -7,14 +7,7 @@ import pytest
 
 from tests.support import bag, entry, message, trade
 from tradesieve.queries.catalogue import library_queries
-from tradesieve.schema import (
-    INVALID_CURRENCY,
-    INVALID_DATES,
-    INVALID_NOTIONAL,
-    LOWER_VERSION,
-    SUPERSEDED,
-    VALID_CURRENT,
-)
+from tradesieve.schema import INVALID_CURRENCY, INVALID_DATES, INVALID_NOTIONAL, SUPERSEDED, VALID_CURRENT
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -62,8 +55,8 @@ def test_file_load_report(answer):
 
 
 def test_resent_files(answer):
-    files = {"a": ["1", "2"], "b": ["2", "\t", "1"], "c.tmp": ["1", "2"], "twice": ["1", "2", "2"], "padded": ["1 ", "2"]}
-    datasets = delivered(files | {"blank": [" "], "blank too": [" "]}, arrivals={"a": 2})
+    files = {"a": ["1", "2"], "b": ["2", "\t", "1"], "c.tmp": ["1", "2"], "twice": ["1", "2", "2"]}
+    datasets = delivered(files | {"padded": ["1 ", "2"], "blank": [" "], "blank too": [" "]}, arrivals={"a": 2})
     assert answer("resent_files", **datasets) == bag([("a", "b", 2, day(2)), ("c.tmp", "b", 2, day(1))])
 
 
@@ -99,7 +92,8 @@ def test_currency_list_change_impact(answer):
         sent(2, "worthless", currency="INR", notional=0),
         *[sent(2, "amended", currency="INR"), sent(2, "amended", 2, currency=None)],
     ]
-    assert answer("currency_list_change_impact", "trade_id", "old_disposition", "new_disposition", trade_messages=feed) == {
+    shown = ("trade_id", "old_disposition", "new_disposition")
+    assert answer("currency_list_change_impact", *shown, trade_messages=feed) == {
         ("out", VALID_CURRENT, INVALID_CURRENCY): 1,
         ("in", INVALID_CURRENCY, VALID_CURRENT): 1,
         ("uncovered", INVALID_CURRENCY, INVALID_DATES): 1,
@@ -113,7 +107,8 @@ def test_valid_trades_as_of(answer):
         sent(2, "A", None, maturity_date=None),
         *[sent(2, "B", maturity_date="2024-01-15")] * 2,
     ]
-    assert answer("valid_trades_as_of", "trade_id", "version", "trade_status", "processed_at", trade_messages=feed) == bag(
+    shown = ("trade_id", "version", "trade_status", "processed_at")
+    assert answer("valid_trades_as_of", *shown, trade_messages=feed) == bag(
         [("A", 1, "ACTIVE", day(16)), ("A", None, "ACTIVE", day(16)), ("B", 1, "EXPIRED", day(16))]
     )
 
@@ -144,10 +139,11 @@ def test_unaccepted_values(answer):
 
 
 def test_message_column_profile(answer):
-    feed = [*(sent(2, counterparty=name) for name in (None, "", "  ", "\t", "a", "a", "A")), sent(2, source_system=None)]
-    profile = answer("message_column_profile", trade_messages=feed)
+    feed = [sent(2, counterparty=name) for name in (None, "", "  ", "\t", "a", "a", "A")]
+    profile = answer("message_column_profile", trade_messages=[*feed, sent(2, source_system=None)])
     assert profile.total() == 22
-    assert {("SYS_0", "counterparty", 7, 1, 2, 5), ("SYS_0", "price", 7, 0, 0, 1), (None, "version", 1, 0, 0, 1)} < set(profile)
+    for row in [("SYS_0", "counterparty", 7, 1, 2, 5), ("SYS_0", "price", 7, 0, 0, 1), (None, "version", 1, 0, 0, 1)]:
+        assert row in profile
 
 
 def test_rule_overlap_counts(answer):
@@ -254,7 +250,8 @@ def test_valid_trade_changes(answer):
         *[sent(2, "stale", 2), sent(17, "stale"), sent(17, None)],
         *(sent(2, maturity, maturity_date=maturity) for maturity in maturities),
     ]
-    assert answer("valid_trade_changes", "trade_id", "change", "old_version", "new_version", trade_messages=feed) == bag(
+    shown = ("trade_id", "change", "old_version", "new_version")
+    assert answer("valid_trade_changes", *shown, trade_messages=feed) == bag(
         [
             ("new", "INSERT", None, 1),
             ("gone", "DELETE", 1, None),
@@ -279,7 +276,8 @@ def test_vanished_trades(answer):
 
 
 def test_lower_version_causes(answer):
-    feed = [*(sent(on, None, 1) for on in (2, 3, 4, 4)), sent(3, None, 2, notional=0), sent(9, None, 3), sent(1, None, None)]
+    feed = [sent(on, None, 1) for on in (2, 3, 4, 4)]
+    feed += [sent(3, None, 2, notional=0), sent(9, None, 3), sent(1, None, None)]
     assert answer("lower_version_causes", "version", "loaded_at", "overtaken_at", "cause", trade_messages=feed) == {
         (1, day(2), day(3), "AMENDED_LATER"): 1,
         (1, day(3), day(3), "SAME_LOAD"): 1,
@@ -292,7 +290,8 @@ def test_contested_corrections(answer):
     feed = [
         *[sent(2, "late", event_timestamp=day(2)), *[sent(3, "late", event_timestamp=day(1), price=None)] * 2],
         *(sent(2, "tied", event_timestamp=None, notional=amount) for amount in (1, 2)),
-        *[sent(2, "same terms", event_timestamp=day(2)), sent(3, "same terms", event_timestamp=day(1), status="AMENDED")],
+        sent(2, "same terms", event_timestamp=day(2)),
+        sent(3, "same terms", event_timestamp=day(1), status="AMENDED"),
         *[sent(2, "orderly"), sent(3, "orderly", notional=5)],
     ]
     assert answer("contested_corrections", trade_messages=feed) == bag(
@@ -314,10 +313,13 @@ def test_daily_active_notional(answer):
     feed = [
         sent(2, "maturing", notional=1, maturity_date="2024-01-03"),
         *[sent(2, "moved", notional=10), sent(3, "moved", 2, notional=None, currency="EUR")],
-        *[sent(5, "moved", 3, notional=0), sent(5, None, notional=100, maturity_date=None), sent(5, "X", currency=None)],
+        sent(5, "moved", 3, notional=0),
+        sent(5, None, notional=100, maturity_date=None),
+        sent(5, "X", currency=None),
     ]
+    expected = [(2, "USD", 2, 11), (3, "USD", 1, 1), (3, "EUR", 1, 0), (5, "USD", 1, 100)]
     assert answer("daily_active_notional", trade_messages=feed) == bag(
-        (date(2024, 1, on), *rest) for on, *rest in [(2, "USD", 2, 11), (3, "USD", 1, 1), (3, "EUR", 1, 0), (5, "USD", 1, 100)]
+        (date(2024, 1, on), *rest) for on, *rest in expected
     )
 
 
@@ -343,7 +345,8 @@ def test_top_counterparty_exposure(answer):
 
 
 def test_book_notional_cube(answer):
-    cube = answer("book_notional_cube", trade_book=[trade(), trade(), trade(currency=None, counterparty=None, notional=None)])
+    book = [trade(), trade(), trade(currency=None, counterparty=None, notional=None)]
+    cube = answer("book_notional_cube", trade_book=book)
     assert cube.total() == 12
     assert {
         (False, False, False, None, None, None, 3, 1, 2000),
@@ -363,7 +366,9 @@ def test_duplicate_bookings(answer):
 def test_counterparty_group_exposure_adds_up_to_the_active_notional(answer):
     feed = [
         *[sent(2, "respelt", counterparty="Acme"), sent(3, "respelt", 2, counterparty="ACME", notional=1)],
-        *(sent(2, f"T{amount}", counterparty=name, notional=amount) for name, amount in [("Acme", 20), (None, 300), (" ", 4)]),
+        sent(2, "old spelling", counterparty="Acme", notional=20),
+        sent(2, "nameless", counterparty=None, notional=300),
+        sent(2, "blank", counterparty=" ", notional=4),
         sent(2, "expired", counterparty="Acme", maturity_date="2024-01-31"),
     ]
     assert answer("counterparty_group_exposure", trade_messages=feed) == bag(
@@ -381,7 +386,8 @@ def test_file_disposition_reconciliation(answer):
 
 
 def test_source_daily_scorecard(answer):
-    feed = [sent(1, None, notional=0), sent(7, "A"), *[sent(7, "A", 2)] * 2, sent(8, "B"), sent(8, "C", source_system=None)]
+    feed = [sent(1, None, notional=0), sent(7, "A"), *[sent(7, "A", 2)] * 2]
+    feed += [sent(8, "B"), sent(8, "C", source_system=None)]
     assert answer("source_daily_scorecard", trade_messages=feed) == bag(
         [
             ("SYS_0", date(2024, 1, 1), 1, 0, 0, 1, 1, 100.0, 100.0),

@@ -78,7 +78,7 @@ ARGUMENTS = {
     "query": {"choices": sorted(library_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of exported Parquet datasets"},
     "aliases": {"type": alias_pair, "nargs": "+", "metavar": "KEY=FIELD", "help": "a new payload key and its field"},
-    "--move-to": {"type": load.Shelves.under, "help": "move settled files to processed/ and quarantine/ in this folder"},
+    "--move-to": {"type": load.Shelves.under, "help": "folder whose processed/ and quarantine/ get settled files"},
     "--percent": {"type": float, "default": alerts.RATIO_LIMIT_PERCENT, "help": "limit (default: %(default)s)"},
     "--file-bytes": {"type": int, "default": layout.TARGET_FILE_BYTES, "help": "target size (default: %(default)s)"},
     "--at": {"type": iso_time, "help": "run time in ISO format, UTC (default: now); reuse it to restart a run"},
@@ -204,7 +204,8 @@ def _ratio_alert(store: Store, options: Options) -> None:
     """Fail if the latest run logged too many rejections for the number of valid trades."""
     latest = alerts.latest_run_ratio(store.valid_trades.read(), store.rejections.read(), options.percent).first()
     if latest and latest.triggered:
-        raise RunFailed([f"{latest.new_rejections} rejections at {latest.run_at} for {latest.valid_trades} valid trades"])
+        counts = f"{latest.new_rejections} rejections for {latest.valid_trades} valid trades"
+        raise RunFailed([f"the run at {latest.run_at} logged {counts}"])
 
 
 def _dashboard(store: Store, options: Options) -> None:
@@ -222,7 +223,8 @@ def _sql(store: Store, options: Options) -> None:
 
 def _watch(store: Store, options: Options) -> None:
     """Land files continuously as they arrive."""
-    ingest.ingest_files(store, options.drop_folder, interval=options.interval, shelves=options.move_to).awaitTermination()
+    query = ingest.ingest_files(store, options.drop_folder, interval=options.interval, shelves=options.move_to)
+    query.awaitTermination()
 
 
 def _stream(store: Store, options: Options) -> None:

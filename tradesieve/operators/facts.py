@@ -75,7 +75,8 @@ def not_yet_logged(entries: DataFrame, log: DataFrame) -> DataFrame:
     hot = HotKeys.find(entries.where(has_full_key()), key).test
     is_hot = F.lit(False) if hot is None else hot
     shuffled = entries.where(has_full_key() & ~is_hot).join(logged.distinct(), key, "left_anti")
-    in_place = entries.where(~has_full_key() | is_hot).join(F.broadcast(logged.where(is_hot).distinct()), key, "left_anti")
+    hot_and_logged = F.broadcast(logged.where(is_hot).distinct())
+    in_place = entries.where(~has_full_key() | is_hot).join(hot_and_logged, key, "left_anti")
     return shuffled.unionByName(in_place).select(entries.columns)
 
 

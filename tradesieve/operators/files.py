@@ -115,7 +115,8 @@ def load_report(files: DataFrame, lines: DataFrame, landed: DataFrame, endings:
     known = landed.select(F.col("source_file_name").alias("file_name"), F.lit(True).alias("known")).distinct()
     skip_reason = F.when(~has_ending(endings), schema.IGNORED).when(F.col("known"), schema.ALREADY_LOADED)
     listed = files.join(known, "file_name", "left")
-    taken = KeySet(files, "file_name").attach(lines, listed.where(skip_reason.isNull()).select("file_name"), "left_semi")
+    to_read = listed.where(skip_reason.isNull()).select("file_name")
+    taken = KeySet(files, "file_name").attach(lines, to_read, "left_semi")
     return file_outcomes(listed.join(tally_numbered(taken), "file_name", "left"), skip_reason)
 
 

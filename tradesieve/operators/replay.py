@@ -24,8 +24,9 @@ from tradesieve.operators.versions import leadership_days
 
 def seen_by_runs(messages: DataFrame, run_times: Sequence[datetime]) -> Iterator[tuple[datetime, DataFrame]]:
     """Each run time with the messages loaded by then. The last run sees them all."""
-    for run_time in run_times:
-        yield run_time, messages if run_time == run_times[-1] else messages.where(F.col("loaded_at") <= moment(run_time))
+    for run_time in run_times[:-1]:
+        yield run_time, messages.where(F.col("loaded_at") <= moment(run_time))
+    yield run_times[-1], messages
 
 
 def run_days(messages: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def written_spans(
     def with_first_run(rows: DataFrame, trades: Groups) -> DataFrame:
         spans = _spans(rows, trades, rules).select(*columns, "disposition", "first_day", "end_day")
         first_run = F.min(F.when(logged_once, F.col("first_day")))
-        return trades.annotate(spans.where(is_rejected()) if log_only else spans, schema.LOG_KEY[1:], _first_run=first_run)
+        wanted = spans.where(is_rejected()) if log_only else spans
+        return trades.annotate(wanted, within=schema.LOG_KEY[1:], _first_run=first_run)
 
     return (
         by_group(messages, ["trade_id"], with_first_run)

@@ -83,9 +83,13 @@ def run_daily_increment(
         change_counts(as_messages(before), as_messages(after)),
         _book_totals(store.valid_trades.read()),
     )
-    files = {"files_loaded": load.files_loaded, "files_quarantined": len(load.quarantined), "rows_landed": load.rows_loaded}
-    counts = {name: F.lit(count).cast("bigint") for name, count in files.items()}
-    store.run_changes.upsert(figures.withColumns({"run_at": moment(run_time), **counts}))
+    of_the_load = {
+        "run_at": moment(run_time),
+        "files_loaded": F.lit(load.files_loaded).cast("bigint"),
+        "files_quarantined": F.lit(len(load.quarantined)).cast("bigint"),
+        "rows_landed": F.lit(load.rows_loaded).cast("bigint"),
+    }
+    store.run_changes.upsert(figures.withColumns(of_the_load))
     record_run(store, run, run_time)
     return run
 

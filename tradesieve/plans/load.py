@@ -182,6 +182,7 @@ def salvage_quarantined(store: Store, drop_folder: str, target: str) -> DataFram
     """:func:`write_salvage` for the files that ``store`` has quarantined and that still lie in the folder."""
     folder = DropFolder(store.spark, drop_folder)
     history = store.load_history.read()
-    with_bad_lines = _listing(store, folder.names).join(history.dropna(subset="first_error_line"), "file_name", "left_semi")
-    delivery = folder.open([row.file_name for row in with_bad_lines.collect()])
+    with_bad_lines = history.where(F.col("first_error_line").isNotNull())
+    still_there = _listing(store, folder.names).join(with_bad_lines, "file_name", "left_semi")
+    delivery = folder.open([row.file_name for row in still_there.collect()])
     return write_salvage(number_scanned(delivery.lines), history, target)

@@ -122,8 +122,9 @@ def latest_run_ratio(trades: DataFrame, log: DataFrame, limit_percent: float = R
     last_logged = log.groupBy("rejected_at").count().agg(F.max(F.struct("rejected_at", "count")).alias("last"))
     run_at = F.greatest("processed_at", "last.rejected_at")
     logged = F.when(F.col("last.rejected_at") == run_at, F.col("last.count")).otherwise(0)
-    latest = side_by_side(book, last_logged).select(run_at.alias("run_at"), "valid_trades", logged.alias("new_rejections"))
-    return _with_ratio(latest.where(F.col("run_at").isNotNull()), limit_percent)
+    both = side_by_side(book, last_logged).where(run_at.isNotNull())
+    latest = both.select(run_at.alias("run_at"), "valid_trades", logged.alias("new_rejections"))
+    return _with_ratio(latest, limit_percent)
 
 
 def rejection_ratios(

@@ -258,14 +258,17 @@ class Table:
         name = f"{before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{_PENDING if area == _APPENDS else area}/{name}"
         rows = self._conform(rows, self.partition.alias(PARTITION))
-        (arrange(rows) if arrange else rows).write.options(**self._parquet_options).parquet(folder, partitionBy=PARTITION)
+        writer = (arrange(rows) if arrange else rows).write.options(**self._parquet_options)
+        writer.partitionBy(PARTITION).parquet(folder)
         return [
             _Part(f"{area}/{name}/{entry}", entry.removeprefix(f"{PARTITION}="), in_order=arrange is not None)
             for entry in self._files.names(folder)
             if entry.startswith(f"{PARTITION}=")
         ]
 
-    def _commit(self, before: _Contents, parts: Sequence[_Part], step: Step | None, appended: Sequence[str] = ()) -> None:
+    def _commit(
+        self, before: _Contents, parts: Sequence[_Part], step: Step | None, appended: Sequence[str] = ()
+    ) -> None:
         progress = {**before.progress, **dict([step] if step else [])}
         after = _Contents(before.version + 1, parts, appended, progress, before.buckets or self._first_buckets)
         try:
