@@ -89,4 +89,5 @@ def test_the_sample_corpus(spark, data_root):
     for doc_id, text in sample_texts(data_root).items():
         ids, decoded = published_round_trip(WORD_LEVEL, text)
         expected[doc_id] = (len(ids), digest(" ".join(map(str, ids))), digest(decoded))
-    assert by_id(token_round_trips(spark, data_root / "sf0.001"), "n_tokens", "ids_sha256", "decoded_sha256") == expected
+    found = token_round_trips(spark, data_root / "sf0.001")
+    assert by_id(found, "n_tokens", "ids_sha256", "decoded_sha256") == expected

@@ -53,7 +53,8 @@ def test_any_turns_can_be_read_back(spark):
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((at is None, at or 0, role or "", text or "") for conv, at, role, text in rows if conv == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        turns = sorted((number is None, number or 0, role or "", text or "") for number, role, text in own)
         trained = "".join(text for *_, role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         expected[conv_id] = (len(turns), digest(lines), len(trained), digest(trained))

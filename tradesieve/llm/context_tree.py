@@ -35,7 +35,7 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Level:
-    """The ``nodes`` of one depth with their bit counts. ``below`` is their children's log probability; None at leaves."""
+    """One depth's ``nodes`` and bit counts. ``below`` is their children's log probability; None at leaves."""
 
     nodes: np.ndarray
     zeros: np.ndarray

@@ -100,7 +100,8 @@ def _score(docs: pa.Table, items: _Items, values: np.ndarray, smoothed_total: fl
         "n_bytes": (lengths for _, lengths in items.grams),
         "score": _sums(values, items.grams),
     }
-    return pa.table({"doc_id": docs["doc_id"], **{name: np.concatenate(list(parts)) for name, parts in columns.items()}})
+    joined = {name: np.concatenate(list(parts)) for name, parts in columns.items()}
+    return pa.table({"doc_id": docs["doc_id"], **joined})
 
 
 def score_documents(

@@ -184,7 +184,9 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int, block_bytes: int) -> DataFrame:
     blocks = Blocks(texts, partial(_Picked.of, window=window), block_bytes)
     suffixes = written(blocks.with_corpus_counts(_with_repeated_leads, f"{_SUFFIX}, periodic_end long"))
-    periodic = suffixes.where("periodic_end > 0").selectExpr("doc_id", "position - before AS start", "periodic_end AS end")
+    periodic = suffixes.where("periodic_end > 0").selectExpr(
+        "doc_id", "position - before AS start", "periodic_end AS end"
+    )
 
     buckets = max(math.ceil(suffixes.count() / bucket_suffixes), texts.sparkSession.sparkContext.defaultParallelism)
     found = written(

@@ -41,7 +41,8 @@ def shared_with_previous(texts: Texts, starts: np.ndarray, sizes: np.ndarray) ->
     while len(matching):
         depths = shared[matching]
         widths = np.minimum(limits[matching] - depths, 8)
-        differences = texts.lanes(starts[matching] + depths, widths) ^ texts.lanes(starts[matching - 1] + depths, widths)
+        own, previous = (texts.lanes(starts[rows] + depths, widths) for rows in (matching, matching - 1))
+        differences = own ^ previous
         differing = np.flatnonzero(differences)
         widths[differing] = (differences[differing].view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1)
         shared[matching] += widths
