@@ -40,6 +40,12 @@ def test_a_key_is_hot_by_its_share_of_a_partition(spark):
         assert rows.where(HotKeys.find(rows, ["key"]).test).count() == 5000
 
 
+def test_no_hot_key_is_missed_however_many_there_are(spark):
+    rows = spark.range(3000).selectExpr("if(id < 2000, id % 100, id) AS key")
+    with session_settings(spark, FORCE_SPREADING):
+        assert rows.where(HotKeys.find(rows, ["key"]).test).count() == 2000
+
+
 def test_folds_are_exact_for_hot_and_ordinary_keys_side_by_side(spark):
     rows = spark.range(17).selectExpr("id", "nullif(id % 5, 0) AS key")
 

@@ -31,6 +31,7 @@ BROADCAST_BYTES_SETTING = "spark.tradesieve.broadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SAMPLE_HITS = 20
+_KEYS_AT_FIRST = 64
 _ROW_OVERHEAD_BYTES = 48
 
 Order = Sequence[Column | str]
@@ -158,6 +159,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate group sizes now, in one job that reads only the key columns and shuffles a sample.
 
+        Estimates are lowered by two standard errors. A second job is needed only if very many keys are hot.
         A single text column is tested by its values, which reaches the scan. Other keys go by their hash.
         """
         settings = rows.sparkSession.conf
@@ -173,11 +175,12 @@ class HotKeys:
             .rollup("value")
             .agg(F.grouping("value").alias("is_total"), F.count("*").alias("hits"))
             .where(F.col("hits") > hits)
-            .orderBy(F.desc("is_total"), F.desc("hits"))
-            .take(most_keys + 1)
+            .withColumn("weight", (F.col("hits") - 2 * F.sqrt(F.col("hits") * (1 - rate))) * most_keys)
         )
-        beyond_chance = {row.value: row.hits - 2 * math.sqrt(row.hits * (1 - rate)) for row in sampled[1:]}
-        hot = {value for value, count in beyond_chance.items() if count * most_keys > sampled[0].hits}
+        heaviest = sampled.orderBy(F.desc("is_total"), F.desc("hits")).take(1 + _KEYS_AT_FIRST)
+        hot = {row.value for row in heaviest[1:] if row.weight > heaviest[0].hits}
+        if len(hot) == _KEYS_AT_FIRST:
+            hot = {row.value for row in sampled.where(f"is_total = 0 AND weight > {heaviest[0].hits}").collect()}
         if not hot:
             return cls(keys, None)
         listed = key.isin(sorted(hot - {None}))
