@@ -15,6 +15,7 @@ from tradesieve.operators.facts import not_yet_logged
 from tradesieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING, HOT_SHARE_SETTING
 from tradesieve.operators.versions import validity_periods
 from tradesieve.plans import layout
+from tradesieve.plans.marts import stage_landed
 from tradesieve.queries import alerts, dashboard, history, loading, validation
 from tradesieve.session import scratch_folder, shared_folder
 from tradesieve.sources.datasets import read_log, read_messages
@@ -122,12 +123,13 @@ def test_replacing_a_day_leaves_the_other_folders_alone(spark, store):
     first_day = Path(urlparse(store.landing.folders()[0]).path)
     assert pq.read_table(first_day)["raw_payload"].to_pylist() == sorted(documents)
 
+    stage_landed(store)
     layout.replace_days(store, landed(spark, [line("Z")], datetime(2024, 1, 2, 23)))
 
     assert layout.stored_days(store) == [date(2024, 1, 1), date(2024, 1, 2)]
     assert f"file:{first_day}" in store.landing.folders()
     assert bag(layout.read_days(store, [date(2024, 1, 2)]), "raw_payload") == {(line("Z"),): 1}
-    assert store.landing.read().count() == 6
+    assert store.landing.read().count() == store.messages.read().count() == 6
 
 
 def test_compaction_merges_and_sorts_only_the_periods_in_pieces(spark, store):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tradesieve import schema
 from tradesieve.operators.skew import HotKeys, shard, shard_count
-from tradesieve.operators.staging import with_trade_id
+from tradesieve.operators.staging import stage, with_trade_id
+from tradesieve.plans.marts import renamed_keys, stage_landed
 from tradesieve.sources.filesystem import Files
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import PARTITION, Table
@@ -54,11 +55,21 @@ def compact_store(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> N
         compact_table(table, target_file_bytes)
 
 
+def _replace_partitions(table: Table, partitions: set[str], rows: DataFrame) -> None:
+    elsewhere = ~table.partition.isin(partitions)
+    table.rewrite(partitions, lambda stored: stored.where(elsewhere).unionByName(rows), arrange=_in_order(table))
+
+
 def replace_days(store: Store, landed: DataFrame) -> None:
-    """Write each load day of ``landed`` as that day's folder of the landing table. Other days are untouched."""
-    landing, days = store.landing, store.landing.partitions_of(landed)
-    elsewhere = ~landing.partition.isin(days)
-    landing.rewrite(days, lambda stored: stored.where(elsewhere).unionByName(landed), arrange=_in_order(landing))
+    """Reload each load day of ``landed``: its folder of the landing table, and of the typed messages if there are any.
+
+    Other days are untouched. The fact tables follow at the next full build.
+    """
+    days = store.landing.partitions_of(landed)
+    if store.messages.version:
+        stage_landed(store)
+        _replace_partitions(store.messages, days, stage(landed, aliases=renamed_keys(store)))
+    _replace_partitions(store.landing, days, landed)
 
 
 def stored_days(store: Store) -> list[date]:

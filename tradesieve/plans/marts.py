@@ -29,11 +29,6 @@ _STAGED_THROUGH = "landing version"
 _BUILT_THROUGH = "built from messages version"
 
 
-def staged_through(store: Store) -> int:
-    """The version of the landing table that has been typed."""
-    return store.messages.progress(_STAGED_THROUGH) or 0
-
-
 def built_through(store: Store) -> int:
     """The version of the message table from which both fact tables were last built in full."""
     return store.valid_trades.progress(_BUILT_THROUGH) or 0
@@ -58,9 +53,10 @@ def standing_messages(store: Store) -> DataFrame:
 
 def stage_landed(store: Store, strict: bool = False) -> DataFrame:
     """Type the rows landed since the last call and return :func:`standing_messages`. Old JSON is not parsed again."""
-    staged, landed = staged_through(store), store.landing.version
+    staged, landed = store.messages.progress(_STAGED_THROUGH) or 0, store.landing.version
     if staged < landed:
-        typed = stage(across_cores(store.landing.appended(staged, landed)), strict=strict, aliases=renamed_keys(store))
+        fresh = store.landing.appended(staged, landed) if staged else store.landing.read(landed)
+        typed = stage(across_cores(fresh), strict=strict, aliases=renamed_keys(store))
         # Only a first run can meet adopted data, whose files mix all load days.
         store.messages.append(typed if staged else store.messages.by_partition(typed), Step(_STAGED_THROUGH, landed))
     return standing_messages(store)

@@ -11,7 +11,7 @@ from tradesieve.operators.classification import classify, is_leader
 from tradesieve.operators.comparison import corrections
 from tradesieve.operators.facts import as_messages
 from tradesieve.operators.staging import stage
-from tradesieve.plans.marts import renamed_keys, stage_landed, staged_through, write_facts
+from tradesieve.plans.marts import renamed_keys, stage_landed, write_facts
 from tradesieve.session import across_cores, cached, checkpointed, small_table
 from tradesieve.sources.store import Store
 
@@ -28,7 +28,7 @@ def repair_renamed_keys(
     if unknown := set(aliases.values()) - set(schema.PAYLOAD.names):
         raise ValueError(f"messages have no field {', '.join(sorted(unknown))}")
     stage_landed(store)
-    landed = store.landing.read(staged_through(store))
+    landed = store.landing.read()
     if landed.count() != store.messages.read().count():
         raise ValueError(f"{store.root} has messages that did not come from its landing table")
 
