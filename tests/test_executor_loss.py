@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import FORCE_SPREADING, bag, session_settings, unruly_feed, write_parquet
+from tests.support import FORCE_SPREADING, bag, read_with_losses, session_settings, unruly_feed, write_parquet
 from tradesieve import schema
 from tradesieve.operators.classification import classify, rank_versions
 from tradesieve.operators.versions import overtaken_messages
@@ -20,14 +20,6 @@ def feed(spark, tmp_path):
         yield spark.read.parquet(str(tmp_path))
 
 
-def read_with_losses(spark, rows):
-    """Fetch ``rows`` one task at a time, and before each make Spark forget every shuffle's output."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    for partition in range(rows.rdd.getNumPartitions()):
-        tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-        yield from spark.sparkContext.runJob(rows.rdd, list, [partition])
-
-
 def cluster_by_trade(messages):
     return clustered(messages, "trade_id")
 
