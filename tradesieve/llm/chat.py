@@ -25,6 +25,9 @@ _CLOSERS = [*(closer for _, closer in ROLE_MARKERS.values()), OTHER_END]
 _OPENERS = [*(opener for opener, _ in ROLE_MARKERS.values()), OTHER_TEXT]
 CONTROL_STRINGS = [BEGIN, NEXT_TURN, OTHER_ROLE, *_OPENERS, *_CLOSERS]
 
+# Spark copies an aggregate's state at every step, so a long conversation is folded in stretches.
+_TURNS_PER_FOLD = 256
+
 # The first character of a control string, with any backslashes between it and the rest.
 _CONTROL_HEAD = "|".join(rf"{re.escape(string[0])}(?=\\*+{re.escape(string[1:])})" for string in CONTROL_STRINGS)
 
@@ -47,9 +50,17 @@ def unescape(text: Column) -> Column:
 
 
 def _message_heads(turns: Column) -> Column:
-    """The indexes of the sorted ``turns`` whose role differs from that of the turn before."""
-    marked = F.transform(turns, lambda turn, index: F.when(~turn.role.eqNullSafe(F.get(turns, index - 1).role), index))
-    return F.array_compact(marked)
+    """Aggregate the sorted ``turns`` into messages, each given by the index of its first turn."""
+
+    def merge_or_open(heads: Column, index: Column) -> Column:
+        same_role = F.get(turns, index).role == F.get(turns, index - 1).role
+        return F.when(same_role, heads).otherwise(F.array_append(heads, index))
+
+    def heads_from(start: Column) -> Column:
+        indexes = F.sequence(start, F.least(start + _TURNS_PER_FOLD, F.size(turns)) - 1)
+        return F.aggregate(indexes, F.array().cast("array<int>"), merge_or_open)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(turns) - 1, F.lit(_TURNS_PER_FOLD)), heads_from))
 
 
 def _merged(turns: Column, heads: Column) -> Column:
