@@ -224,6 +224,13 @@ def _matrix(rows: pa.Table, width: int, constant: float) -> Sparse:
     )
 
 
+def _drawn(examples: DataFrame, count: int) -> DataFrame:
+    """The ``count`` examples whose ids hash lowest. A generous cut comes first, so that only few are sorted."""
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = examples.where(lot * examples.count() <= 2 * count + 100)
+    return likely.orderBy(lot, "label").limit(count)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from a bounded sample of the ``docs`` that have a 0 or 1 in ``labels``, of ``(doc_id, label)``.
 
@@ -231,13 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     model gives every text the same score, which is 0.1 without any labels.
     """
     texts = keyed_texts(docs)
-    drawn = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .where("label IN (0, 1)")
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "label")
-        .limit(training.max_examples)
-    )
+    examples = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
+    drawn = _drawn(examples.join(texts, "doc_id", "left_semi"), training.max_examples)
     chosen = texts.join(F.broadcast(drawn), "doc_id").select("label", F.make_valid_utf8("text").alias("text"))
     sample = across_cores(written(chosen))
     toxic, total = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
