@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, digest, documents, prose, sample_texts, unruly_documents
+from tests.support import session_settings
 from tradesieve.llm.queries import repeated_substring_cuts
 from tradesieve.llm.suffix_dedup import remove_repeated_substrings
 from tradesieve.llm.suffix_sort import multikey_quicksort, shared_with_previous
@@ -54,7 +55,8 @@ def test_crowded_leads_across_many_buckets(spark, window, bucket_suffixes):
     pick = random.Random(window)
     pieces = ["a", "b", "a", "b", "ab" * 9, "aaaaaaaaaaaaaaaa", "bbabaabbbaabab"] if window > 20 else "ab"
     texts = ["".join(pick.choices(pieces, k=pick.randrange(20 if window > 20 else 150))) for _ in range(40)] + ["q"]
-    found = remove_repeated_substrings(documents(spark, texts), window, bucket_suffixes, block_bytes=1000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = remove_repeated_substrings(documents(spark, texts), window, bucket_suffixes, block_bytes=1000)
     assert by_id(found, "n_bytes", "spans", "kept") == brute_force(dict(enumerate(texts)), window)
 
 

@@ -26,12 +26,15 @@ from tradesieve.llm.blocks import BLOCK_BYTES, Blocks
 from tradesieve.llm.corpus import join_on_id, keyed_texts
 from tradesieve.llm.suffix_sort import SuffixArray
 from tradesieve.llm.texts import Texts, run_heads
-from tradesieve.operators.skew import annotate
+from tradesieve.operators.skew import annotate, shard_count
 from tradesieve.session import written
 
 WINDOW_BYTES = 400
 BUCKET_SUFFIXES = 32_768
 
+# The sort has at most this many tasks for each of the session's shuffle partitions.
+_TASKS_PER_PARTITION = 4
+
 _SUFFIX = "doc_id long, position long, before long, context binary"
 _SPAN = "doc_id long, start long, end long"
 
@@ -127,21 +130,45 @@ def _spans(suffixes: pa.Table, array: SuffixArray, window: int) -> pa.Table:
     return pa.table({"doc_id": suffixes["doc_id"].take(rows), "start": positions - behind, "end": positions + ahead})
 
 
-def _sort_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _sort_bucket(suffixes: pa.Table, window: int) -> pa.Table:
     """The repeated spans within a bucket, and then one suffix per distinct context of its first and last run."""
-    if batches := list(batches):
-        suffixes = pa.Table.from_batches(batches)
-        array = _sorted(suffixes, window)
-        at_ends = suffixes.take(array.order[np.isin(array.runs, array.runs[[0, -1]])])
-        numbered = at_ends.append_column("row", pa.array(np.arange(len(at_ends))))
-        distinct = at_ends.take(numbered.group_by(["before", "context"]).aggregate([("row", "min")])["row_min"])
-        yield from pa.concat_tables([_spans(suffixes, array, window), distinct], promote_options="default").to_batches()
+    array = _sorted(suffixes, window)
+    at_ends = suffixes.take(array.order[np.isin(array.runs, array.runs[[0, -1]])])
+    numbered = at_ends.append_column("row", pa.array(np.arange(len(at_ends))))
+    distinct = at_ends.take(numbered.group_by(["before", "context"]).aggregate([("row", "min")])["row_min"])
+    return pa.concat_tables([_spans(suffixes, array, window), distinct], promote_options="default")
+
+
+def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int, full_at: float) -> Iterator[pa.RecordBatch]:
+    bucket = []
+    for batch in batches:
+        bucket.append(batch)
+        if sum(map(len, bucket)) >= full_at:
+            yield from _sort_bucket(pa.Table.from_batches(bucket), window).to_batches()
+            bucket = []
+    if bucket:
+        yield from _sort_bucket(pa.Table.from_batches(bucket), window).to_batches()
 
 
 def _lead(window: int) -> Column:
     return F.substring("context", F.col("before") + 1, _lead_bytes(window))
 
 
+def _within_buckets(suffixes: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    """Cut the suffixes into ranges at sampled splitters, and apply :func:`_sort_bucket` to each.
+
+    Where that would take too many tasks, each gets a wider range in order of lead, and cuts it further.
+    """
+    cores = suffixes.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(suffixes.count() / bucket_suffixes), cores)
+    tasks = min(buckets, _TASKS_PER_PARTITION * shard_count(suffixes))
+    ranges, full_at = suffixes.repartitionByRange(tasks, _lead(window), "doc_id", "position"), math.inf
+    if tasks < buckets:
+        ranges, full_at = ranges.sortWithinPartitions(_lead(window)), bucket_suffixes
+    schema = f"{_SPAN}, position long, before long, context binary"
+    return ranges.mapInArrow(partial(_sort_buckets, window=window, full_at=full_at), schema)
+
+
 def _across_boundaries(at_ends: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
     """The repeated spans among the suffixes of runs that a splitter may have cut.
 
@@ -188,12 +215,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int, block_b
         "doc_id", "position - before AS start", "periodic_end AS end"
     )
 
-    buckets = max(math.ceil(suffixes.count() / bucket_suffixes), texts.sparkSession.sparkContext.defaultParallelism)
-    found = written(
-        suffixes.drop("periodic_end")
-        .repartitionByRange(buckets, _lead(window), "doc_id", "position")
-        .mapInArrow(partial(_sort_bucket, window=window), f"{_SPAN}, position long, before long, context binary")
-    )
+    found = written(_within_buckets(suffixes.drop("periodic_end"), window, bucket_suffixes))
     within = found.where("start IS NOT NULL").select("doc_id", "start", "end")
     across = _across_boundaries(found.where("start IS NULL").drop("start", "end"), window, bucket_suffixes)
     return _merged(within.unionByName(across).unionByName(periodic))
