@@ -43,7 +43,7 @@ def test_a_stale_version_does_not_revive_a_deleted_trade_even_across_a_stop(spar
         message("B", loaded_at="2024-03-12"),
     ]
     take_in(store, history[:1], RUN_TIME)
-    with stopped_before_commit_to("leaders"):
+    with stopped_before_commit_to("contenders"):
         take_in(store, history[:2], RUN_TIME)
     take_in(Store(spark, store.root), history, RUN_TIME)
 
@@ -72,6 +72,16 @@ def test_new_messages_are_found_by_append_whatever_their_day_and_across_a_compac
     )
 
 
+def test_an_increment_logs_overtaken_messages_without_opening_the_history(spark, store, tmp_path):
+    store.messages.append(messages(spark, [message("A"), message("A"), message("A", source_file_name="f2")]))
+    run_increment(store, RUN_TIME)
+    for path in (tmp_path / "store/messages").rglob("*.parquet"):
+        path.write_text("out of reach")
+    store.messages.append(messages(spark, [message("A", 2, loaded_at="2024-03-11")]))
+    run_increment(store, RUN_TIME)
+    assert bag(store.rejections.read(), "version", "source_file_name") == {(1, "f1"): 2, (1, "f2"): 1}
+
+
 def test_a_back_out_outlasts_increments_and_builds(spark, store):
     bad = [message("restored", 2, notional=0), message("junk", notional=0), message("removed")]
     half_bad = [message("kept", source_file_name="half"), message("junk too", notional=0, source_file_name="half")]

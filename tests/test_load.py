@@ -165,7 +165,7 @@ def test_one_named_file_can_be_loaded(store, drop):
 
 def test_odd_names_and_windows_line_ends(store, drop):
     name = "desk 'A'+B 100%20é[1].jsonl"
-    (drop / name).write_bytes(f"﻿{line('A')}\r\n\r\n{line('B')}".encode())
+    (drop / name).write_bytes(f"\ufeff{line('A')}\r\n\r\n{line('B')}".encode())
     load_files(store, drop, RUN_TIME)
     assert bag(store.landing.read(), "raw_payload", "source_file_name") == bag([(line("A"), name), (line("B"), name)])
     assert load_files(store, drop, NEXT_RUN) == LoadResult()

@@ -167,7 +167,7 @@ def test_totals_take_back_what_is_replaced(store, send):
     assert bag(trades.active_notional(store).read()) == bag((name, counts[name], sums[name]) for name in counts)
 
 
-@pytest.mark.parametrize("stopped_at", ["audited_leaders", "audited_messages"])
+@pytest.mark.parametrize("stopped_at", ["rejections", "audited_contenders"])
 def test_the_streamed_log_equals_a_run_per_batch(store, send, stopped_at):
     messages, split = unruly_feed(11, count=200), datetime(2024, 1, 16)
     earlier, later = in_load_order(messages, split)

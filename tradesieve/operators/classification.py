@@ -6,7 +6,7 @@ older, sound ones, and its trade has no valid row until a better message arrives
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesieve import schema
@@ -60,6 +60,16 @@ def is_leader() -> Column:
     return ~F.col("disposition").isin(schema.LOWER_VERSION, schema.SUPERSEDED)
 
 
+def still_matters() -> Column:
+    """Whether a later run can have to do with a classified message again.
+
+    A leader can lose, a superseded version can be overtaken and must then be logged, and a lower version
+    without a trade id is logged anew each time. All other messages are settled for good.
+    """
+    superseded = F.col("disposition") == schema.SUPERSEDED
+    return is_leader() | F.when(superseded, ~unnumbered()).otherwise(F.col("trade_id").isNull())
+
+
 def classify(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add a ``disposition`` to every message. The first of these that is true decides:
 

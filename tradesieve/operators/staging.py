@@ -17,7 +17,7 @@ _UP_TO_NEXT_NUMBER = (
 )
 
 # A character that Unicode reserves for a program's own use. It tells a quoted number from a string.
-_WAS_NUMBER = "﷐"
+_WAS_NUMBER = "\ufdd0"
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:

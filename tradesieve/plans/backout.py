@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tradesieve.functions.precedence import unpacked
 from tradesieve.functions.rules import STANDARD_RULES, Rules, is_sound
-from tradesieve.operators.classification import leaders
 from tradesieve.operators.comparison import before_and_after, changes_by_version
 from tradesieve.operators.facts import as_trades
 from tradesieve.operators.skew import KeySet
-from tradesieve.plans.incremental import taken_through
+from tradesieve.plans.incremental import contenders_at, taken_through
 from tradesieve.plans.marts import not_withdrawn
 from tradesieve.session import cached, checkpointed
 from tradesieve.sources.store import Store
@@ -35,8 +34,8 @@ def back_out_bad_batches(
     """
     withdrawn = store.withdrawn_files
     withdrawn.append(not_withdrawn(store, bad_batches(messages, rules)))
-    if store.leaders.version:
-        store.leaders.replace(leaders(not_withdrawn(store, store.messages.read(taken_through(store)))))
+    if store.contenders.version:
+        store.contenders.replace(contenders_at(store, taken_through(store)))
     flagged = KeySet(withdrawn.read(), "source_file_name").flag(messages, "withdrawn")
     with cached(before_and_after(flagged, F.lit(True), ~F.col("withdrawn"), rules)) as lanes:
         corrected = lanes.where(F.col("new").isNotNull()).select(*unpacked("new"))

@@ -32,7 +32,7 @@ class _Outset(NamedTuple):
     """The versions of the tables when a run first began."""
 
     messages: int
-    leaders: int
+    contenders: int
     load_history: int
     valid_trades: int
     rejections: int
@@ -43,7 +43,7 @@ def _outset(store: Store, run_time: datetime) -> _Outset:
     if begun_at == run_time.isoformat():
         return _Outset(*map(int, versions))
     record_unaccounted_files(store)
-    tables = (store.leaders, store.load_history, store.valid_trades, store.rejections)
+    tables = (store.contenders, store.load_history, store.valid_trades, store.rejections)
     outset = _Outset(taken_through(store), *(table.version for table in tables))
     store.run_changes.note(Step(_BEGUN, " ".join([run_time.isoformat(), *map(str, outset)])))
     return outset
@@ -73,7 +73,7 @@ def run_daily_increment(
     fresh = not_withdrawn(store, store.messages.appended(outset.messages))
     touched, logged = KeySet(fresh, "trade_id"), store.rejections.appended(outset.rejections)
     before, after = (touched.pick(store.valid_trades.read(version)) for version in (outset.valid_trades, None))
-    classified = classify(fresh.unionByName(touched.pick(store.leaders.read(outset.leaders))), rules)
+    classified = classify(fresh.unionByName(touched.pick(store.contenders.read(outset.contenders))), rules)
     relations = {"staged": classified, "classified": classified, "valid": after, "rejected": logged}
     load = summed_up(store.load_history.appended(outset.load_history))
     run = DailyRun(load, check(store, relations, standard_suite(rules), run_time))

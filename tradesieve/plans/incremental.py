@@ -1,8 +1,8 @@
-"""Updating the fact tables from new messages, without classifying untouched trades.
+"""Updating the fact tables from new messages, without reading the history or classifying untouched trades.
 
-New messages only have to compete with the stored leaders of their trades, valid or not. The older
-messages matter once more, when a higher version overtakes theirs and they must be logged. So each
-message is shuffled a fixed number of times in its life, even on a trade that every run touches.
+New messages only have to compete with the stored *contenders* of their trades: the messages of the highest
+version, valid or not, and the few others that a run can still have to log. Once a message is logged as a
+lower version it is never read again, even on a trade that every run touches.
 """
 
 from collections.abc import Iterator
@@ -17,9 +17,8 @@ from tradesieve import schema
 from tradesieve.functions.clock import moment
 from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.classification import classify, is_leader, is_rejected, is_valid, leaders
+from tradesieve.operators.classification import classify, is_leader, is_valid, still_matters
 from tradesieve.operators.facts import as_messages, as_trades, rejected_trades
-from tradesieve.operators.skew import KeySet
 from tradesieve.plans.expiry import expire_trades, expiry
 from tradesieve.plans.marts import append_unlogged, built_through, log_rejections, not_withdrawn
 from tradesieve.session import cached
@@ -62,12 +61,17 @@ def import_messages(store: Store, feed: DataFrame) -> None:
         store.messages.append(by_day, Step(_HIGH_WATER_MARK, f"{newest.isoformat()} {total:020d}"))
 
 
+def contenders_at(store: Store, version: int) -> DataFrame:
+    """The contenders that one ``version`` of the message table gives."""
+    return classify(not_withdrawn(store, store.messages.read(version))).where(still_matters())
+
+
 def taken_through(store: Store) -> int:
-    """The version of the message table that the stored leaders reflect. After a full build, they catch up first."""
+    """The version of the message table that the stored contenders reflect. After a full build, they catch up first."""
     built = Step(_TAKEN_THROUGH, built_through(store))
-    if built.position and not store.leaders.has_done(built):
-        store.leaders.replace(leaders(not_withdrawn(store, store.messages.read(built.position))), built)
-    return store.leaders.progress(_TAKEN_THROUGH) or 0
+    if built.position and not store.contenders.has_done(built):
+        store.contenders.replace(contenders_at(store, built.position), built)
+    return store.contenders.progress(_TAKEN_THROUGH) or 0
 
 
 def run_increment(store: Store, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
@@ -82,34 +86,17 @@ def run_increment(store: Store, run_time: datetime, rules: Rules = STANDARD_RULE
         expire_trades(store, run_time)
         return
     fresh = not_withdrawn(store, store.messages.appended(taken, step.position))
-    with judged_against(store.leaders, fresh, rules) as classified:
-        log_new_rejections(store, classified, not_withdrawn(store, store.messages.read(taken)), run_time)
+    with judged_against(store.contenders, fresh, rules, step) as classified:
+        log_rejections(store, classified, run_time)
         _upsert_trades(store, classified, run_time)
-        store.leaders.upsert(classified.where(is_leader()), step=step)
 
 
 @contextmanager
-def judged_against(known: Table, fresh: DataFrame, rules: Rules) -> Iterator[DataFrame]:
-    """Classify ``fresh`` messages with the ``known`` leaders of their trades; ``is_fresh`` tells them apart."""
-    earlier = known.look_up(fresh).withColumn("is_fresh", F.lit(False))
-    with cached(classify(earlier.unionByName(fresh.withColumn("is_fresh", F.lit(True))), rules)) as classified:
+def judged_against(contenders: Table, fresh: DataFrame, rules: Rules, step: Step) -> Iterator[DataFrame]:
+    """Classify ``fresh`` messages with the ``contenders`` of their trades, and store the new ones after the block."""
+    with cached(classify(contenders.look_up(fresh).unionByName(fresh), rules)) as classified:
         yield classified
-
-
-def log_new_rejections(store: Store, classified: DataFrame, earlier: DataFrame, run_time: datetime) -> None:
-    """Log what a full classification would newly log for the trades of :func:`judged_against`.
-
-    These are its fresh rejections and the ``earlier`` messages that it finds overtaken. A rejection without
-    a full key is logged by every run that touches its trade.
-    """
-    lower, unnamed = F.lit(schema.LOWER_VERSION), F.col("trade_id").isNull()
-    former_leaders = classified.where(~F.col("is_fresh") & (F.col("disposition") == lower) & ~unnamed)
-    overtaken = KeySet(former_leaders, "trade_id", "version").pick(earlier)
-    highest_unnamed = classified.where(unnamed).agg(F.max("version")).first()[0]
-    overtaken = overtaken.unionByName(earlier.where(unnamed & (F.col("version") < F.lit(highest_unnamed))))
-    judged = classified.where(is_rejected() & (F.col("is_fresh") | (is_leader() & ~has_full_key()))).drop("is_fresh")
-    with cached(judged.unionByName(overtaken.withColumn("disposition", lower))) as rejected:
-        log_rejections(store, rejected, run_time)
+        contenders.upsert(classified.where(still_matters()), step=step)
 
 
 def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:

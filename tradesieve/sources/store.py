@@ -70,9 +70,9 @@ class Store:
         return self.table("archived_keys", schema.LOGGED_KEY)
 
     @cached_property
-    def leaders(self) -> Table:
-        """The strongest messages of every trade, valid or not, among those that increments have taken in."""
-        return self.table("leaders", schema.MESSAGE, ["trade_id"])
+    def contenders(self) -> Table:
+        """The messages that increments have taken in and that later ones can still affect."""
+        return self.table("contenders", schema.MESSAGE, ["trade_id"])
 
     @cached_property
     def withdrawn_files(self) -> Table:

@@ -8,9 +8,10 @@ from tradesieve import schema
 from tradesieve.functions.clock import period_start, tick_number, utc_now
 from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
-from tradesieve.operators.classification import is_leader, leaders
+from tradesieve.operators.classification import leaders
 from tradesieve.operators.versions import arrival_verdicts
-from tradesieve.plans.incremental import judged_against, log_new_rejections
+from tradesieve.plans.incremental import judged_against
+from tradesieve.plans.marts import log_rejections
 from tradesieve.reports.alerts import ALERT_THRESHOLD
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
@@ -40,19 +41,14 @@ def maintain_rejection_log(
 
     A trade can have any number of those, so they are kept in a table rather than in per-key state.
     """
-    history = store.table("audited_messages", schema.MESSAGE)
-    known = store.table("audited_leaders", schema.MESSAGE, ["trade_id"])
+    contenders = store.table("audited_contenders", schema.MESSAGE, ["trade_id"])
 
     def append(batch: DataFrame, step: Step) -> None:
-        keyed = batch.where(has_full_key())
         unkeyed_messages(store).append(batch.where(~has_full_key()), step)
-        if not known.has_done(step):
-            with judged_against(known, keyed, rules) as classified:
-                log_new_rejections(store, classified, history.read(), clock())
-                known.upsert(classified.where(is_leader()), step=step)
-        history.append(keyed, step)
+        with judged_against(contenders, batch.where(has_full_key()), rules, step) as classified:
+            log_rejections(store, classified, clock())
 
-    return start(store, "rejection_log", messages, append, last_written=history, interval=interval)
+    return start(store, "rejection_log", messages, append, last_written=contenders, interval=interval)
 
 
 def verdicts(store: Store) -> Table:
