@@ -1,3 +1,3 @@
 """Validation, audit and reporting of versioned trade messages on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
