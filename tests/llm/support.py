@@ -17,7 +17,7 @@ CLASHING_NAMES = (
     "term training value word words"
 ).split()
 
-ODD_TEXTS = [None, "", " ", "\n\n", "\t\x0b\x0c\r", "x", "\x00", "😀 İSTANBUL ΟΔΟΣ Straße é"]
+ODD_TEXTS = [None, "", " ", "\n\n", "\t\x0b\x0c\r", "x", "\x00", "😀 İSTANBUL ΟΔΟΣ\u00a0Straße\u2003e\u0301"]
 
 
 def words(pick: random.Random, count: int) -> list[str]:

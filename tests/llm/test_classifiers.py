@@ -115,7 +115,7 @@ def test_conflicting_null_and_stray_labels(spark):
     ("query", "name", "fold", "folds", "rare"),
     [(toxicity_predictions, "toxic", 2, 4, 1), (quality_predictions, "quality", 0, 5, 0)],
 )
-def test_accuracy_on_held_out_rows_whose_labels_are_falsified(spark, data_root, tmp_path, query, name, fold, folds, rare):
+def test_held_out_accuracy_with_those_labels_falsified(spark, data_root, tmp_path, query, name, fold, folds, rare):
     labels = sample_table(data_root, "labels", "sf0.1")
     truth = {row["doc_id"]: row[name] for row in labels if crc32(str(row["doc_id"]).encode()) % folds == fold}
     flipped = [row | {name: 1 - row[name]} if row["doc_id"] in truth else row for row in labels]

@@ -30,7 +30,7 @@ _SMALLEST_BLOCK_BYTES = 512 * 1024
 _ROW_BYTES = 64
 
 
-class Survey(Protocol):
+class Census(Protocol):
     """The unsigned 64-bit ``keys`` of a block, evenly spread in their high bits, and its ``counts`` of them."""
 
     keys: np.ndarray
@@ -81,17 +81,17 @@ _REPLY = "block int, desk int, values binary"
 
 
 class Blocks:
-    """Keyed ``texts`` dealt by id into blocks, and a ``survey`` that finds the keys in the table of a block.
+    """Keyed ``texts`` dealt by id into blocks, and a ``census`` that finds the keys in the table of a block.
 
     A block's documents follow from their ids alone, so any step can be repeated after a lost executor.
     """
 
-    def __init__(self, texts: DataFrame, survey: Callable[[pa.Table], Survey], block_bytes: int = BLOCK_BYTES):
+    def __init__(self, texts: DataFrame, census: Callable[[pa.Table], Census], block_bytes: int = BLOCK_BYTES):
         self.total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
         for_all_cores = min(shard_count(texts), math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
         self.count = max(math.ceil(self.total_bytes / block_bytes), for_all_cores)
         self._team_size = min(self.count, TEAM_BLOCKS)
-        self._survey = survey
+        self._census = census
         block = F.pmod(F.xxhash64("doc_id"), self.count).cast("int")
         self._blocks = self.grouped(texts.withColumn("block", block), "block")
 
@@ -101,10 +101,10 @@ class Blocks:
 
     def questions(self, key_bits: int = 64) -> DataFrame:
         """One row per block and desk, with the first ``key_bits`` bits of the keys that it asks about."""
-        survey, team_size = self._survey, self._team_size
+        census, team_size = self._census, self._team_size
 
         def ask(block: pa.Table) -> pa.Table:
-            found = survey(block)
+            found = census(block)
             order = np.argsort(found.keys, kind="stable")
             keys = found.keys[order] >> (64 - key_bits) << (64 - key_bits)
             ranges = ((keys >> 32) * team_size >> 32).astype(np.int32)
@@ -126,13 +126,13 @@ class Blocks:
         return self.grouped(questions, "desk").applyInArrow(_tally_rows, "desk int, key long, count long")
 
     def with_answers(self, questions: DataFrame, answers: DataFrame, finish: Callable, schema: str) -> DataFrame:
-        """The rows of ``finish(block, survey, values)``, given a ``(desk, key, value)`` for each of the tallies."""
+        """The rows of ``finish(block, census, values)``, given a ``(desk, key, value)`` for each of the tallies."""
         answers = answers.select("desk", "key", F.col("value").cast("double"))
         desks = self.grouped(questions, "desk").cogroup(self.grouped(answers, "desk"))
         return self._finish(desks.applyInArrow(_reply_with_answers, _REPLY), finish, schema)
 
     def with_corpus_counts(self, finish: Callable, schema: str) -> DataFrame:
-        """The rows of ``finish(block, survey, counts)``, with each key's count in the whole corpus.
+        """The rows of ``finish(block, census, counts)``, with each key's count in the whole corpus.
 
         Keys are shortened to what the corpus' size calls for. Fewer than one in 500 then share their count
         with another key, so a count may be too high, but is never too low and is the same in every block.
@@ -146,10 +146,10 @@ class Blocks:
         return self.with_answers(questions, answers, finish, schema)
 
     def _finish(self, replies: DataFrame, finish: Callable, schema: str) -> DataFrame:
-        survey = self._survey
+        census = self._census
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-            found = survey(block)
+            found = census(block)
             values = np.empty(len(found.keys))
             values[np.argsort(found.keys, kind="stable")] = _unpacked(replies.sort_by("desk")["values"], np.float64)[0]
             return finish(block, found, values)
