@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, blank_separated, by_id, documents, prose, sample_texts, unruly_documents, words
 from tests.support import FORCE_SPREADING, session_settings
-from tradesieve.llm import blocks, incidence
+from tradesieve.llm import blocks, incidence, jaccard_join
 from tradesieve.llm.incidence import Incidence
 from tradesieve.llm.jaccard_join import jaccard_components
 from tradesieve.llm.queries import near_duplicate_components
@@ -63,6 +63,14 @@ def test_small_blocks_tiles_and_teams_give_the_same(spark, monkeypatch):
         assert by_id(found, *COLUMNS) == brute_force(dict(enumerate(texts)), 3, 60)
 
 
+def test_a_large_family_of_close_copies_is_never_multiplied(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_multiply", None)
+    original = words(random.Random(3), 100)
+    texts = [" ".join([*original[: n % 100], f"edit{n}", *original[n % 100 + 1 :]]) for n in range(3000)]
+    found = jaccard_components(documents(spark, texts), tile_rows=50)
+    assert by_id(found, "component_id", "n_links") == dict.fromkeys(range(3000), (0, 2999))
+
+
 def test_the_sample_corpus(spark, data_root):
     found = near_duplicate_components(spark, data_root / "sf0.001")
     assert by_id(found, *COLUMNS) == brute_force(sample_texts(data_root))

@@ -10,13 +10,16 @@ that follow from the set sizes say which parts of that product can hold a link (
    is rarely in it.
 3. Rows are put in blocks of bounded size, like with like. Two blocks are multiplied only if their prefixes
    meet in rows of compatible size.
+4. Jaccard distance obeys the triangle inequality, so all rows within (1 - t) / 2 of one set link with each
+   other. The *core* that this gives a large family of near copies is counted, and not multiplied by itself.
 
 A tile of the product never leaves its task. It returns each row's number of links and a spanning forest,
-so a family of n near copies is spread over many tasks and never written out as n squared pairs.
+so pairs are never written out.
 
 Shingles are told apart by a 64-bit hash.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -31,7 +34,7 @@ from tradesieve.llm.corpus import join_on_id, keyed_texts
 from tradesieve.llm.incidence import Incidence
 from tradesieve.llm.texts import GOLDEN, Texts, binary_array, mix, offsets_of, ranks_within
 from tradesieve.operators.components import connected_components
-from tradesieve.operators.skew import annotate, join_by_key, shard_count
+from tradesieve.operators.skew import annotate, join_by_key, join_measured, join_null_safe, shard_count
 from tradesieve.session import written
 
 SHINGLE_WORDS = 5
@@ -101,30 +104,91 @@ def _profile(docs: pa.Table, matrix: Incidence, frequencies: np.ndarray, percent
     )
 
 
-def _row_blocks(live: DataFrame, tile_rows: int) -> DataFrame:
-    """One row per distinct set, under its smallest ``doc_id``, with its number of ``copies`` and its ``block``."""
-    sets = live.groupBy("fingerprint", "anchor", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    )
-    families = annotate(sets, ["anchor"], load=F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)))
+def _in_blocks(sets: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each set a ``block``: one of the ``pieces`` of its core or, outside any core, of its anchor's family."""
+    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    families = annotate(sets.withColumn("family", F.coalesce("core", "anchor")), ["family", "core"], load=F.sum(places))
     pieces = F.ceil(F.col("load") / tile_rows)
     piece = F.pmod(F.xxhash64("doc_id"), pieces)
-    block = record(load=F.ceil(F.col("load") / pieces), anchor=F.col("anchor"), piece=piece)
-    return families.select("doc_id", "fingerprint", "copies", block.alias("block"))
+    block = record(load=F.ceil(F.col("load") / pieces), family=F.col("family"), core=F.col("core"), piece=piece)
+    return families.withColumns({"pieces": pieces, "block": block}).drop("family", "load")
+
+
+def _centre(block: pa.Table, size: int) -> pa.Table:
+    """The shingles that most rows of a ``block`` have."""
+    matrix = _incidence(block, size)
+    common = matrix.keys[2 * matrix.counts > matrix.height].view(np.int64)
+    return block.select(["anchor", "pieces"]).slice(0, 1).append_column("centre", pa.array([common]))
+
+
+def _near_centre(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows whose distance from their ``centre`` is at most half of what a link allows."""
+    for batch in batches:
+        near = np.zeros(len(batch), bool)
+        for rows, texts in Texts.of(batch["text"]).slices():
+            hashes, owners = _shingles(texts, size)
+            each = np.split(hashes.view(np.int64), np.searchsorted(owners, np.arange(1, len(texts))))
+            for row, (own, centre) in enumerate(zip(map(np.unique, each), batch["centre"][rows]), rows.start):
+                shared = len(np.intersect1d(own, centre.values, assume_unique=True))
+                union = len(own) + len(centre) - shared
+                near[row] = 200 * (union - shared) <= (100 - percent) * union
+        yield batch.select(["doc_id", "core"]).filter(near)
+
+
+def _core_members(live: DataFrame, sets: DataFrame, examples: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(doc_id, core)`` for the sets close to the centre of a large family, as one of its blocks shows it.
+
+    Edits that hit the anchor split a family. So a set tries the largest family whose centre has its anchor.
+    """
+    texts = live.select("doc_id", "text")
+    centres = written(
+        join_on_id(texts, examples.select("doc_id", "anchor", "pieces"))
+        .groupBy("anchor")
+        .applyInArrow(lambda block: _centre(block, size), "anchor long, pieces long, centre array<long>")
+        .withColumnRenamed("anchor", "core")
+    )
+    offers = centres.select(F.explode("centre").alias("anchor"), F.struct("pieces", "core").alias("offer"))
+    chosen = offers.groupBy("anchor").agg(F.max("offer")["core"].alias("core"))
+    candidates = join_on_id(texts, join_measured(sets.select("doc_id", "anchor"), chosen, ["anchor"]))
+    measure = partial(_near_centre, size=size, percent=percent)
+    return join_measured(candidates, centres, ["core"]).mapInArrow(measure, "doc_id long, core long")
+
+
+def _row_blocks(live: DataFrame, size: int, percent: int, tile_rows: int) -> DataFrame:
+    """One row per distinct set, under its smallest ``doc_id``, with its ``copies``, ``block`` and any ``core``."""
+    distinct = live.groupBy("fingerprint", "anchor", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.lit(None).cast("long").alias("core")
+    )
+    sets = written(_in_blocks(distinct, tile_rows))
+    examples = sets.where("pieces > 1 AND block.piece = 0")
+    if examples.isEmpty():
+        return sets
+    members = written(_core_members(live, sets, examples, size, percent))
+    return written(_in_blocks(sets.drop("core").join(members, "doc_id", "left"), tile_rows))
 
 
 def _meeting_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs of different blocks that can hold a link, with the fuller one as ``host``."""
+    """The pairs of blocks, not of one core, that can hold a link, with the fuller one as ``host``.
+
+    A host is first paired with the cores that a shingle has, so pairs within a core are never even formed.
+    """
     cells = (
         rows.select("block", "n_shingles", F.explode("prefix").alias("shingle"))
         .groupBy("shingle", "block")
         .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     )
-    compatible = f"100 * host.most >= {percent} * guest.least AND 100 * guest.most >= {percent} * host.least"
+    guests = written(annotate(written(cells), ["shingle"], blocks=F.count("*")).where("blocks > 1")).selectExpr(
+        "shingle", "block.core", "block AS guest", "least", "most"
+    )
+    hosts = (
+        guests.toDF("shingle", "own_core", "host", "host_least", "host_most")
+        .join(guests.select("shingle", "core").distinct(), "shingle")
+        .where("(core = own_core) IS NOT TRUE")
+    )
     return (
-        cells.alias("host")
-        .join(cells.alias("guest"), F.expr(f"host.shingle = guest.shingle AND host.block > guest.block AND {compatible}"))
-        .selectExpr("host.block AS host", "guest.block AS guest")
+        join_null_safe(hosts, guests, ["shingle", "core"])
+        .where(f"host > guest AND 100 * host_most >= {percent} * least AND 100 * most >= {percent} * host_least")
+        .select("host", "guest")
         .distinct()
     )
 
@@ -137,8 +201,8 @@ def _tiles(sets: DataFrame, meetings: DataFrame, tile_rows: int) -> DataFrame:
     so_far = Window.partitionBy("host").orderBy("guest").rowsBetween(Window.unboundedPreceding, 0)
     strips = meetings.withColumn("strip", F.floor(F.sum("guest.load").over(so_far) / tile_rows))
     between = strips.select("host", "strip", F.explode(F.array("host", "guest")).alias("block")).distinct()
-    within = sets.groupBy("block").count().where("count > 1").selectExpr("block AS host", "-1L AS strip", "block")
-    return between.unionByName(within)
+    within = sets.where("core IS NULL").groupBy("block").count().where("count > 1")
+    return between.unionByName(within.selectExpr("block AS host", "-1L AS strip", "block"))
 
 
 def _spanning_roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,15 +235,17 @@ def _multiply(tile: pa.Table, size: int, percent: int) -> pa.Table:
 
 
 def _links(live: DataFrame, sets: DataFrame, size: int, percent: int, tile_rows: int) -> DataFrame:
-    rows = join_on_id(live.drop("fingerprint"), sets)
-    tiles = _tiles(sets, _meeting_blocks(rows, percent), tile_rows)
-    return (
-        rows.join(tiles, "block")
+    """``(doc_id, root, links)`` from each tile and each core that a set has links in."""
+    rows = join_on_id(live.select("doc_id", "prefix", "text"), sets)
+    multiplied = (
+        rows.join(_tiles(sets, _meeting_blocks(rows, percent), tile_rows), "block")
         .select("host", "strip", "doc_id", "copies", "text", (F.col("block") == F.col("host")).alias("is_host"))
         .repartition(shard_count(rows), "host", "strip")
         .groupBy("host", "strip")
         .applyInArrow(lambda tile: _multiply(tile, size, percent), "doc_id long, root long, links long")
     )
+    cores = annotate(sets.where("core IS NOT NULL"), ["core"], root=F.min("doc_id"), members=F.sum("copies"))
+    return multiplied.unionByName(cores.selectExpr("doc_id", "root", "members - copies AS links"))
 
 
 def jaccard_components(
@@ -206,7 +272,7 @@ def jaccard_components(
     blocks = Blocks(keyed_texts(docs), partial(_incidence, size=shingle_words), block_bytes)
     profiles = written(blocks.with_corpus_counts(partial(_profile, percent=threshold_percent), _PROFILE))
     live = profiles.where("fingerprint IS NOT NULL")
-    sets = written(_row_blocks(live, tile_rows))
+    sets = _row_blocks(live, shingle_words, threshold_percent, tile_rows)
     links = written(_links(live, sets, shingle_words, threshold_percent, tile_rows))
 
     components = connected_components(links.selectExpr("doc_id AS node", "root AS other"))
