@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ class Files:
         self._spark = spark
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         # The checksums that Hadoop keeps beside local files cannot be named if a file's name has a colon.
-        if self._system.getUri().getScheme() == "file":
+        if is_instance_of(spark.sparkContext._gateway, self._system, "org.apache.hadoop.fs.LocalFileSystem"):
             self._system = self._system.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
