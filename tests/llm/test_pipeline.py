@@ -22,7 +22,9 @@ def folder(tmp_path_factory):
     pick, path = random.Random(1), tmp_path_factory.mktemp("corpus")
     toxic = [int(number % 5 == 0) for number in range(200)]
     texts = [prose(pick, 40) + " splurg" * 2 * label for label in toxic]
-    pq.write_table(document_table([*texts, texts[1]]), path / "documents.parquet")
+    table = document_table([*texts, texts[1]])
+    table = table.append_column("lang", pa.repeat("xx", 201)).append_column("n_chars", pa.repeat(1, 201))
+    pq.write_table(table, path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": range(200), "toxic": toxic}), path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [QUESTION]}), path / "benchmark.parquet")
     return str(path)
@@ -60,6 +62,13 @@ def test_run_applies_the_stages_to_the_folder(spark, folder):
     assert by_id(corpus_pipeline.run(spark, folder), "n_tokens").keys() == {n for n in range(200) if n % 5}
 
 
+def test_lines_of_the_sample_corpus_are_cut_and_written(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    cut = written(corpus_pipeline.cut_repeated_lines(spark, docs, data_root / "sf0.01"))
+    assert cut.dtypes == docs.dtypes and 0.9 * docs.count() < cut.count() < docs.count()
+    assert cut.where("n_chars != length(text)").isEmpty()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_every_stage(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).collect() == []

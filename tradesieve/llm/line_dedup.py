@@ -131,5 +131,6 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES, max_lines
     return (
         join_on_id(rows, cuts, "left")
         .withColumn("lines", F.when(touched, F.split("row.text", "\n")))
-        .select(F.inline(F.array(result)))
+        .select(result.alias("row"))
+        .select("row.*")
     )
