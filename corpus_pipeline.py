@@ -34,7 +34,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return cut.where(~changed | (F.col("text") != "")).select(F.inline(F.array(row)))
+    return cut.where(~changed | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
