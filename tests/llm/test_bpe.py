@@ -1,4 +1,3 @@
-import json
 import random
 from functools import cache
 
@@ -15,8 +14,9 @@ from tradesieve.llm.texts import Texts
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY = [
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "'", "</w>", "aaaa", "The", "12", "!"),
-    *" \n\t\r\x0b\x1c\x00\x85  　́­ΣİßÉ½²ªǅ世😀가",
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "'", "</w>", "aaaa", "The", "12"),
+    *"!.,-$",
+    *" \n\t\r\x0b\x1c\x00\x85\u00a0\u2003\u3000\u0301\u00adΣİßÉ½²ªǅ世😀\u1100\u1161",
 ]
 
 
@@ -76,12 +76,14 @@ def test_unknown_and_null_ids_are_skipped():
     assert codec.decode(lists).to_pylist() == [published.decode([320, 321]), "", ""]
 
 
-def test_unsupported_models_are_refused(tmp_path):
-    spec = json.loads(both(WORD_LEVEL)[1].to_str())
-    spec["model"]["dropout"] = 0.1
-    (tmp_path / "random.json").write_text(json.dumps(spec))
-    with pytest.raises(ValueError, match="dropout"):
-        BytePairCodec(tokenizer_path("random.json", tmp_path))
+@pytest.mark.parametrize(
+    ("original", "changed", "complaint"),
+    [('"dropout":null', '"dropout":0.1', "dropout"), ("'s|'t", "[a-z]+'s|'t", "run on past")],
+)
+def test_unsupported_models_are_refused(tmp_path, original, changed, complaint):
+    (tmp_path / "other.json").write_text(both(WORD_LEVEL)[1].to_str().replace(original, changed))
+    with pytest.raises(ValueError, match=complaint):
+        BytePairCodec(tokenizer_path("other.json", tmp_path))
 
 
 def test_the_sample_corpus(spark, data_root):

@@ -12,8 +12,9 @@ import json
 import os
 import pickle
 import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -71,18 +72,37 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
 
 
 def _independent_cuts(texts: Texts) -> np.ndarray:
-    """Offsets that no word spans: each text's ends, the last space before a word, a line feed after one."""
+    """Offsets that no word spans: each text's ends, the last space before a word, and a mark or line feed after one."""
     data = texts.data
-    visible = data > ord(" ")
+    visible, is_letter = data > ord(" "), texts.between("a", "z") | texts.between("A", "Z")
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (data[1:] == ord("\n")) & visible[:-1] & (data[:-1] < 0x80)
+    cuts[1:-1] |= texts.between("!", ".")[1:] & is_letter[:-1]
     spaces = np.flatnonzero((data[:-1] == ord(" ")) & visible[1:])
     cuts[spaces[~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)]] = True
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
 
 
-def _refuse_unsupported(spec: dict) -> None:
+def _stretches_of(text: str) -> list[str]:
+    texts = Texts.of(pa.array([text]))
+    return binary_array(texts.data, _independent_cuts(texts)).cast(pa.string()).to_pylist()
+
+
+def _word_splitter(spec: str) -> Callable[[str], list[tuple[str, tuple[int, int]]]]:
+    steps = Tokenizer.from_str(spec)
+    normalise, split = steps.normalizer.normalize_str if steps.normalizer else str, steps.pre_tokenizer.pre_tokenize_str
+    return lambda text: split(normalise(text))
+
+
+def _splits_at_cuts(spec: str) -> bool:
+    """Whether a word splitter does the same on the stretches of a probe as on all of it."""
+    probe = "".join(f"It{mark}s  a{mark}{mark}\n\n 12 b{mark}\n" for mark in string.punctuation)
+    split = _word_splitter(spec)
+    return [word for word, _ in split(probe)] == [word for part in _stretches_of(probe) for word, _ in split(part)]
+
+
+def _refuse_unsupported(spec: dict, splitter_spec: str) -> None:
     model, added = spec["model"], spec["added_tokens"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     found = [option for option in options if model.get(option)]
@@ -93,8 +113,9 @@ def _refuse_unsupported(spec: dict) -> None:
         found.append("a model other than plain byte-level BPE")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         found.append(f"the decoder {spec['decoder']['type']}")
-    if any(re.search(r"\s", token["content"]) for token in added):
-        found.append("white space in added tokens")
+    tokens_stay_whole = all(len(_stretches_of(token["content"])) == 1 for token in added)
+    if not found and not (tokens_stay_whole and _splits_at_cuts(splitter_spec)):
+        found.append("words or added tokens that run on past spaces, marks or line feeds")
     if found:
         raise ValueError(f"the tokenizer uses what is not supported: {', '.join(found)}")
 
@@ -105,7 +126,9 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        _refuse_unsupported(spec)
+        steps = {step: spec[step] for step in ("normalizer", "pre_tokenizer")}
+        self._splitter_spec = json.dumps({**steps, "model": {"type": "BPE", "vocab": {}, "merges": []}})
+        _refuse_unsupported(spec, self._splitter_spec)
         model = spec["model"]
         ids = self._ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -115,8 +138,6 @@ class BytePairCodec:
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._restores_bytes = spec["decoder"] is not None
-        steps = {step: spec[step] for step in ("normalizer", "pre_tokenizer")}
-        self._splitter_spec = json.dumps({**steps, "model": {"type": "BPE", "vocab": {}, "merges": []}})
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_encode_stretches"}
@@ -128,10 +149,7 @@ class BytePairCodec:
     @cached_property
     def _encode_stretches(self):
         """A function from stretches of UTF-8 to their packed ids. It is made in the worker and keeps its caches."""
-        splitter = Tokenizer.from_str(self._splitter_spec)
-        normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        split = splitter.pre_tokenizer.pre_tokenize_str
-        known_word = lru_cache(CACHE_ENTRIES)(self._encode_word)
+        split, known_word = _word_splitter(self._splitter_spec), lru_cache(CACHE_ENTRIES)(self._encode_word)
 
         def encode(stretch: bytes) -> bytes:
             packed = []
@@ -139,7 +157,7 @@ class BytePairCodec:
                 if part in self._added:
                     packed.append(array("i", [self._added[part]]).tobytes())
                     continue
-                for word, _ in split(normalise(part)):
+                for word, _ in split(part):
                     packed.append(known_word(word) if len(word) <= CACHED_LENGTH else self._encode_word(word))
             return b"".join(packed)
 
