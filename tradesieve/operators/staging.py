@@ -61,8 +61,7 @@ def _with_field_texts(landed: DataFrame, fields: StructType, aliases: Mapping[st
 
 
 def _text(field: StructField) -> Column:
-    text = F.col("texts")[field.name]
-    return F.when(text.startswith(_WAS_NUMBER), F.substr(text, F.lit(2))).otherwise(text)
+    return F.ltrim(F.col("texts")[field.name], F.lit(_WAS_NUMBER))
 
 
 def _string(field: StructField) -> Column:

@@ -6,7 +6,7 @@ rows themselves and no file is loaded twice.
 """
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -110,13 +110,13 @@ def _listing(store: Store, names: Sequence[str], unreadable: Collection[str] = (
     return small_table(store.spark, records, _LISTED)
 
 
-def _to_settle(store: Store, folder: DropFolder, recorded_too: bool) -> Iterator[Row]:
+def _to_settle(store: Store, folder: DropFolder, recorded_too: bool) -> list[Row]:
     """Each listed file's name and recorded status, or only the untried ones, from one scan of the load history."""
     settled = store.load_history.read().where(F.col("status").isin(schema.LOADED, schema.QUARANTINED))
     files = _listing(store, folder.names).join(settled, "file_name", "left" if recorded_too else "left_anti")
     if recorded_too:
-        return files.groupBy("file_name").agg(F.min("status")).toLocalIterator()
-    return files.select("file_name", F.lit(None)).hint("rebalance").toLocalIterator()
+        return files.groupBy("file_name").agg(F.min("status")).collect()
+    return files.select("file_name", F.lit(None)).collect()
 
 
 def load_portion(store: Store, folder: DropFolder, names: Sequence[str], loaded_at: datetime) -> LoadResult:

@@ -56,8 +56,9 @@ def _finish_move(store: Store) -> None:
     def not_archived(entries: DataFrame) -> DataFrame:
         return log.by_partition(entries.where(~is_old).unionByName(log.appended(version).where(is_old)))
 
-    store.archived_keys.append(log.read(version).where(is_old).select(*schema.LOG_KEY).dropna().distinct(), move)
-    log.rewrite(log.partitions_of(_logged_before(store, cutoff)), not_archived, move)
+    store.archived_keys.append(log.read(version).where(is_old).select(*schema.LOG_KEY).dropna(), move)
+    losing = log.partitions_of(_logged_before(store, cutoff)) if log.partitions() else ()
+    log.rewrite(losing, not_archived, move)
 
 
 def log_with_retention(

@@ -23,13 +23,20 @@ from pyspark.sql.types import StructType
 
 from tradesieve.errors import WriteConflict
 from tradesieve.operators.skew import KeySet
-from tradesieve.session import cached, empty_table, listing_in_place
+from tradesieve.session import cached, default_settings, empty_table, listing_in_place
 from tradesieve.sources.filesystem import Files
 
 # The number of buckets that a keyed table gets when it is first written; by default one per core.
 BUCKETS_SETTING = "spark.tradesieve.tableBuckets"
 
 PARTITION = "partition"
+_UNDATED = "undated"
+
+# Each partition is a file of its own, so even a small write is worth sharing among the cores.
+_PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
+# The version file says that a write is complete, so Spark's marker is not needed.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _PENDING, _APPENDS, _REWRITES = "pending", "appends", "rewrites"
 
@@ -89,7 +96,7 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self._period = period
-        self._parquet_options = dict(parquet_options or {})
+        self._parquet_options = {**_NO_MARKER, **(parquet_options or {})}
         self._files = Files(spark, path)
         self._newest_seen = _Contents()
         self._first_buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
@@ -104,7 +111,7 @@ class Table:
         """The partition that a row belongs in, as text."""
         if self.key:
             return F.pmod(F.xxhash64(*self.key), self._contents().buckets or self._first_buckets).cast("string")
-        return F.coalesce(F.lit(self._period).cast("string"), F.lit("undated"))
+        return F.coalesce(F.lit(self._period).cast("string"), F.lit(_UNDATED))
 
     def appends_folder(self) -> str:
         """Where appended rows, and no others, appear once they are committed. A stream can follow it."""
@@ -258,8 +265,12 @@ class Table:
         name = f"{before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{_PENDING if area == _APPENDS else area}/{name}"
         rows = self._conform(rows, self.partition.alias(PARTITION))
-        writer = (arrange(rows) if arrange else rows).write.options(**self._parquet_options)
-        writer.partitionBy(PARTITION).parquet(folder)
+        rows = arrange(rows) if arrange else rows
+        if not self.key and self._period is None:
+            rows.drop(PARTITION).write.options(**self._parquet_options).parquet(folder)
+            return [_Part(f"{area}/{name}", _UNDATED, in_order=arrange is not None)]
+        with default_settings(rows.sparkSession, _PARALLEL_WRITE):
+            rows.write.options(**self._parquet_options).partitionBy(PARTITION).parquet(folder)
         return [
             _Part(f"{area}/{name}/{entry}", entry.removeprefix(f"{PARTITION}="), in_order=arrange is not None)
             for entry in self._files.names(folder)
