@@ -2,9 +2,10 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, lowered, prose, unruly_documents, words
-from tests.support import bag
+from tests.support import bag, plan_of
 from tradesieve.llm.decontamination import PositionalIndex, contamination
 
 
@@ -69,6 +70,20 @@ def test_a_stored_index_serves_phrase_and_proximity_searches(spark, tmp_path):
     assert bag(index.search(phrase, slop=1), "doc_id", "start") == {(0, 1): 1, (1, 1): 1}
 
 
+def test_every_step_is_made_of_spark_expressions(spark, monkeypatch):
+    docs, steps, write = documents(spark, ["a b c", "c b a"]), [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        steps.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    monkeypatch.setattr(type(docs), "rdd", None)
+    report = contamination(PositionalIndex.build(docs), benchmark(spark, [(1, "b c")]))
+    assert by_id(report, "n_hit") == {0: 2, 1: 0}
+    assert steps and not re.search("Python|Pandas|InArrow", "".join([*steps, plan_of(report)]))
+
+
 def test_empty_tables(spark):
     without_items = contamination(PositionalIndex.build(documents(spark, ["a b"])), benchmark(spark, []))
     assert by_id(without_items, "n_words", "n_hit", "contaminated") == {0: (2, 0, False)}

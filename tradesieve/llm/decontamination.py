@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradesieve.functions.measures import record
 from tradesieve.llm.corpus import join_on_id, keyed_texts, whole_text
 from tradesieve.operators.skew import join_measured
-from tradesieve.session import across_cores, scratch_folder, written
+from tradesieve.session import scratch_folder, written
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -54,7 +54,7 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
         """Index ``docs`` into the new folder ``path``, by default one in the shared folder."""
         texts, path = keyed_texts(docs), path or scratch_folder(docs.sparkSession, "index")
-        words = across_cores(texts).select("doc_id", F.posexplode(_raw_words(F.col("text"))).alias("position", "word"))
+        words = texts.select("doc_id", F.posexplode(_raw_words(F.col("text"))).alias("position", "word"))
         postings = words.select(F.xxhash64(_lowered(F.col("word"))).alias("term"), "doc_id", "position")
         writer = postings.sortWithinPartitions("term").write.option("parquet.enable.dictionary#term", "false")
         writer.parquet(path, compression="zstd")
