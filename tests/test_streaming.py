@@ -232,3 +232,9 @@ def test_a_late_message_joins_two_bursts(store, send):
     assert bag(feed.suspicious_bursts(store)) == bag(
         [("A", at(0), at(119), 7, 1, 4), ("B", at(0), at(4), 5, None, None)]
     )
+
+
+def test_a_backlog_is_written_as_one_file_per_bucket(store, send):
+    send(trades.maintain_valid_trades, [message(f"T{number}") for number in range(400)], clock=lambda: MONTH_END)
+    table = store.valid_trades
+    assert table.read().count() == 400 and len(table.read().inputFiles()) == len(table.partitions())

@@ -6,7 +6,8 @@ Spark hands a batch over again after a stop. Each write therefore carries the ba
 No stream has a watermark. A message can be weeks late and must still be judged.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ LARGE_STATE = {
 # File streams skip files a week older than the newest by default, which would drop late deliveries.
 ANY_AGE = "36500d"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 Clock = Callable[[], datetime]
 BatchHandler = Callable[[DataFrame, Step], None]
 
@@ -54,6 +57,21 @@ def trigger(interval: str | None) -> dict[str, str | bool]:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
+@contextmanager
+def _planned_as_in(spark: SparkSession, batch: DataFrame) -> Iterator[None]:
+    """Give the jobs on a ``batch`` the adaptive execution of ``spark``, which a stream with state turns off.
+
+    Without it Spark ignores a rebalance, and every task writes a file to every partition of a table.
+    """
+    settings = batch.sparkSession.conf
+    own = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        settings.set(_ADAPTIVE, own)
+
+
 def start(
     store: Store,
     name: str,
@@ -75,7 +93,8 @@ def start(
         step = Step(f"stream {name}", number)
         written = last_written.progress(step.writer) if last_written else None
         if written is None or written < number:
-            handle(batch, step)
+            with _planned_as_in(store.spark, batch):
+                handle(batch, step)
         elif written == number:
             # Stateful operators commit only when their output is read to the end.
             batch.write.format("noop").mode("append").save()
