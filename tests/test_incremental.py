@@ -107,6 +107,14 @@ def test_each_merge_logs_its_unkeyed_rejections_and_a_repeat_adds_none(spark, st
     assert bag(store.rejections.read(), "trade_id") == {(None,): 2, ("A",): 2, ("B",): 1, ("C",): 1}
 
 
+def test_batches_that_differ_only_in_their_nulls_are_no_repeats(spark, store):
+    names = [(None, "BOND"), ("null", "BOND"), ("BOND", None)]
+    for counterparty, instrument in names:
+        unkeyed = message(None, notional=0, counterparty=counterparty, instrument_type=instrument)
+        merge_messages(store, messages(spark, [unkeyed]), RUN_TIME)
+    assert bag(store.rejections.read(), "counterparty", "instrument_type") == bag(names)
+
+
 def test_a_merge_inserts_replaces_keeps_and_deletes(spark, store):
     book = [trade("replaced"), trade("kept", 5), trade("deleted"), trade("untouched"), trade("untouched")]
     store.valid_trades.replace(trades(spark, book))

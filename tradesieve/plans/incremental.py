@@ -118,7 +118,8 @@ def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Ru
 
 def _unless_repeated(store: Store, batch: DataFrame, run_time: datetime) -> Step | None:
     """The step that adds ``batch`` to those merged at ``run_time``; None if it is among them."""
-    row_hash = F.xxhash64(F.struct(*schema.MESSAGE.names).cast("string")).cast("decimal(28,0)")
+    # The hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*schema.MESSAGE.names, *map(F.isnull, schema.MESSAGE.names)).cast("decimal(28,0)")
     fingerprint = str(batch.agg(F.sum(row_hash)).first()[0])
     merged = (store.rejections.progress(_MERGED_BATCHES) or "").split()[1:]
     if merged[:1] != [run_time.isoformat()]:
