@@ -40,6 +40,9 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# The commonest kind of stretch, for which the word splitter's answer is known beforehand.
+_PLAIN_WORD = re.compile(rb" [a-z]+")
+
 Merges = dict[tuple[int, int], tuple[int, int]]
 
 
@@ -146,12 +149,23 @@ class BytePairCodec:
         symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
         return array("i", merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)).tobytes()
 
+    def _plain_word_lead(self, split: Callable) -> str | None:
+        """What the space before a plain word becomes. None unless such words stay whole and hold no added token."""
+        letters = string.ascii_lowercase * 2
+        words = [word for word, _ in split(f" {letters}")]
+        if len(words) != 1 or any(re.fullmatch("[ a-z]+", token) for token in self._added):
+            return None
+        return words[0].removesuffix(letters) if words[0].endswith(letters) else None
+
     @cached_property
     def _encode_stretches(self):
         """A function from stretches of UTF-8 to their packed ids. It is made in the worker and keeps its caches."""
         split, known_word = _word_splitter(self._splitter_spec), lru_cache(CACHE_ENTRIES)(self._encode_word)
+        lead, is_plain = self._plain_word_lead(split), _PLAIN_WORD.fullmatch
 
         def encode(stretch: bytes) -> bytes:
+            if lead is not None and len(stretch) <= CACHED_LENGTH and is_plain(stretch):
+                return known_word(lead + stretch[1:].decode())
             packed = []
             for part in self._added_pattern.split(stretch.decode(errors="replace")):
                 if part in self._added:
