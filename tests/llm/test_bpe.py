@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, digest, documents, prose, sample_texts, unruly_documents
-from tradesieve.llm.bpe import BytePairCodec, decode_documents, encode_documents, merge_symbols, tokenizer_path
+from tradesieve.llm.bpe import (
+    BytePairCodec,
+    Merges,
+    RecentResults,
+    decode_documents,
+    encode_documents,
+    merge_symbols,
+    tokenizer_path,
+)
 from tradesieve.llm.queries import token_round_trips
 from tradesieve.llm.texts import Texts
 
@@ -48,8 +56,28 @@ def test_every_alphabetic_script_character_among_letters_digits_and_marks(name):
     assert_agrees(name, ["a{0}B {0}{0}1{0}.{0}'t {0}".format(chr(point)) for point in range(0x600)])
 
 
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+def test_words_of_mixed_case_and_script_after_every_lead(name):
+    pick, letters = random.Random(2), [chr(point) for point in range(0x500) if chr(point).isalpha()]
+    words = ["".join(pick.choices(letters, k=pick.randint(1, 60))) for _ in range(1000)]
+    assert_agrees(name, [f"{word} {word}\n{word}, {word.title()}'s" for word in words])
+
+
+def test_only_the_recent_results_are_remembered():
+    computed = []
+
+    def doubled(key):
+        computed.append(key)
+        return key * 2
+
+    two_entries = RecentResults(doubled, limit=40)
+    for keys in ([b"a", b"b"], [], [b"c", b"b"], [b"b", b"a", b"c"], [b"x" * 99], [b"x" * 99]):
+        assert two_entries(pa.array(keys, pa.binary())).to_pylist() == [key * 2 for key in keys]
+    assert computed == [b"a", b"b", b"c", b"a", b"x" * 99, b"x" * 99]
+
+
 def test_stale_merges_are_skipped():
-    merges = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (11, 23): (3, 1123)}
+    merges = Merges([(2, 3, 23), (1, 2, 12), (1, 1, 11), (11, 23, 1123)], 1124)
     assert merge_symbols([1, 1, 2, 3], merges) == [1123]
     assert merge_symbols([1, 1, 1], merges) == [11, 1]
     assert merge_symbols([], merges) == []

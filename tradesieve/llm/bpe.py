@@ -14,7 +14,7 @@ import pickle
 import re
 import string
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -30,20 +30,22 @@ from tradesieve.llm.corpus import whole_text
 from tradesieve.llm.texts import Texts, binary_array
 from tradesieve.session import across_cores
 
-# Entries in each of a worker's two caches, at about 250 bytes each. Longer strings are not cached.
-CACHE_ENTRIES = 250_000
+# A worker remembers this many bytes of stretches and their ids, and this many short words from within stretches.
+CACHE_BYTES = 32 * 1024 * 1024
+CACHED_WORDS = 20_000
 CACHED_LENGTH = 48
 
+# Text that is encoded at once. The more there is, the more of its stretches repeat within it.
+PORTION_BYTES = 4 * 1024 * 1024
+
 # Byte-level vocabularies write these bytes as the character of the same number, and the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-# The commonest kind of stretch, for which the word splitter's answer is known beforehand.
-_PLAIN_WORD = re.compile(rb" [a-z]+")
-
-Merges = dict[tuple[int, int], tuple[int, int]]
+# The Latin and Cyrillic letters, which no Unicode normal form joins to a letter before them.
+_PLAIN_LETTERS = [chr(point) for point in (*range(0x250), *range(0x400, 0x500)) if chr(point).isalpha()]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,27 +53,71 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply ``merges``, which map two ids to a rank and a new id, lowest rank and then leftmost first."""
-    count, find = len(symbols), merges.get
-    queue = [(merge, left) for left, merge in enumerate(map(find, zip(symbols, symbols[1:]))) if merge]
+class Merges:
+    """``ranks[left][right]`` is the rank, from 1, at which two ids merge, and ``products[rank]`` the id they give."""
+
+    def __init__(self, in_order: Sequence[tuple[int, int, int]], n_ids: int):
+        # The extra item belongs to the id -1, which merges with nothing.
+        self.ranks = [{} for _ in range(n_ids + 1)]
+        self.products = [None, *(product for _, _, product in in_order)]
+        for rank, (left, right, _) in enumerate(in_order, 1):
+            self.ranks[left][right] = rank
+
+
+def merge_symbols(symbols: Iterable[int], merges: Merges) -> list[int]:
+    """Apply ``merges`` to the ids of one word, lowest rank and then leftmost first."""
+    ranks, products = merges.ranks, merges.products
+    # The extra symbol, which is also at index -1, ends the list on both sides.
+    symbols = [*symbols, -1]
+    size = len(symbols)
+    following, preceding = [*range(1, size + 1)], [*range(-1, size)]
+    # The rank at which each symbol merges with the next one now. A queue entry with another rank is stale.
+    current = [*map(dict.get, map(ranks.__getitem__, symbols), symbols[1:]), None]
+    queue = [rank * size + left for left, rank in enumerate(current) if rank]
     heapify(queue)
-    # The extra item, at index ``count`` and also at -1, ends the list on both sides.
-    symbols = [*symbols, None]
-    following, preceding = list(range(1, count + 2)), list(range(-1, count))
     while queue:
-        merge, left = heappop(queue)
-        right = following[left]
-        if find((symbols[left], symbols[right])) is not merge:
+        rank, left = divmod(heappop(queue), size)
+        if current[left] != rank:
             continue
-        merged, before, after = merge[1], preceding[left], following[right]
-        symbols[left], symbols[right] = merged, None
-        following[left], preceding[after] = after, left
-        if merge := find((symbols[before], merged)):
-            heappush(queue, (merge, before))
-        if merge := find((merged, symbols[after])):
-            heappush(queue, (merge, left))
-    return [symbol for symbol in symbols if symbol is not None]
+        before, right = preceding[left], following[left]
+        after = following[left] = following[right]
+        preceding[after] = left
+        merged = symbols[left] = products[rank]
+        symbols[right] = current[right] = None
+        rank = current[before] = ranks[symbols[before]].get(merged)
+        if rank:
+            heappush(queue, rank * size + before)
+        rank = current[left] = ranks[merged].get(symbols[after])
+        if rank:
+            heappush(queue, rank * size + left)
+    return [symbol for symbol in symbols[:-1] if symbol is not None]
+
+
+class RecentResults:
+    """Applies a function of bytes to arrays of distinct keys, remembering the most recent ``limit`` bytes of both.
+
+    Keys and results stay in Arrow arrays, so only a key that is new becomes a Python object.
+    """
+
+    def __init__(self, compute: Callable[[bytes], bytes], limit: int):
+        self._compute, self._limit = compute, limit
+        self._keys = self._results = pa.array([], pa.large_binary())
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        keys, n_known = keys.cast(pa.large_binary()), len(self._keys)
+        asked_at = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        places = np.full(len(keys), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = keys.filter(places < 0)
+        places[places < 0] = np.arange(n_known, n_known + len(new))
+        computed = pa.array([*map(self._compute, new.to_numpy(False))], pa.large_binary())
+        all_keys, results = pa.concat_arrays([self._keys, new]), pa.concat_arrays([self._results, computed])
+        recent_first = np.concatenate([places, np.flatnonzero(asked_at < 0)])
+        # Each entry also takes two offsets of eight bytes.
+        sizes = Texts.of(all_keys).sizes + Texts.of(results).sizes + 16
+        kept = recent_first[np.cumsum(sizes[recent_first]) <= self._limit]
+        self._keys, self._results = all_keys.take(kept), results.take(kept)
+        return results.take(places)
 
 
 def _independent_cuts(texts: Texts) -> np.ndarray:
@@ -135,7 +181,7 @@ class BytePairCodec:
         model = spec["model"]
         ids = self._ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[one], ids[other]): (rank, ids[one + other]) for rank, (one, other) in enumerate(pairs)}
+        self._merges = Merges([(ids[one], ids[other], ids[one + other]) for one, other in pairs], max(ids.values()) + 1)
         self._word_end = model.get("end_of_word_suffix") or ""
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
@@ -149,25 +195,42 @@ class BytePairCodec:
         symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
         return array("i", merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)).tobytes()
 
-    def _plain_word_lead(self, split: Callable) -> str | None:
-        """What the space before a plain word becomes. None unless such words stay whole and hold no added token."""
-        letters = string.ascii_lowercase * 2
-        words = [word for word, _ in split(f" {letters}")]
-        if len(words) != 1 or any(re.fullmatch("[ a-z]+", token) for token in self._added):
-            return None
-        return words[0].removesuffix(letters) if words[0].endswith(letters) else None
+    def _plain_word_reader(self, split: Callable) -> Callable[[str], str | None]:
+        """A function from a short run of letters, after one space or line feed at most, to the splitter's word.
+
+        The splitter is asked once what it makes of each letter and each lead. Those that it does not keep within
+        one word are left to it, as is every other stretch: for them the function gives None.
+        """
+
+        def only_word(text: str) -> str | None:
+            words = split(text)
+            return words[0][0] if len(words) == 1 else None
+
+        def spelled(text: str) -> str:
+            return text.translate(spellings)
+
+        spellings = {ord(letter): word for letter in _PLAIN_LETTERS if (word := only_word(letter))}
+        probes = {letter: f"{letter}a{letter * CACHED_LENGTH}a" for letter in map(chr, spellings)}
+        letters = "".join(letter for letter, probe in probes.items() if only_word(probe) == spelled(probe))
+        spellings |= {ord(lead): (only_word(f"{lead}a") or "").removesuffix("a") for lead in " \n"}
+        leads = [lead for lead in (" ", "\n", "") if letters and only_word(lead + letters) == spelled(lead + letters)]
+        if not leads or any(set(token) <= set(f" \n{letters}") for token in self._added):
+            return lambda text: None
+        is_plain = re.compile(f"(?:{'|'.join(leads)})[{letters}]{{1,{CACHED_LENGTH}}}").fullmatch
+        return lambda text: text.translate(spellings) if is_plain(text) else None
 
     @cached_property
-    def _encode_stretches(self):
-        """A function from stretches of UTF-8 to their packed ids. It is made in the worker and keeps its caches."""
-        split, known_word = _word_splitter(self._splitter_spec), lru_cache(CACHE_ENTRIES)(self._encode_word)
-        lead, is_plain = self._plain_word_lead(split), _PLAIN_WORD.fullmatch
+    def _encode_stretches(self) -> RecentResults:
+        """From distinct stretches of UTF-8 to their packed ids. It is made in the worker and keeps its caches."""
+        split, known_word = _word_splitter(self._splitter_spec), lru_cache(CACHED_WORDS)(self._encode_word)
+        plain_word = self._plain_word_reader(split)
 
         def encode(stretch: bytes) -> bytes:
-            if lead is not None and len(stretch) <= CACHED_LENGTH and is_plain(stretch):
-                return known_word(lead + stretch[1:].decode())
+            text = stretch.decode(errors="replace")
+            if word := plain_word(text):
+                return self._encode_word(word)
             packed = []
-            for part in self._added_pattern.split(stretch.decode(errors="replace")):
+            for part in self._added_pattern.split(text):
                 if part in self._added:
                     packed.append(array("i", [self._added[part]]).tobytes())
                     continue
@@ -175,15 +238,13 @@ class BytePairCodec:
                     packed.append(known_word(word) if len(word) <= CACHED_LENGTH else self._encode_word(word))
             return b"".join(packed)
 
-        known = lru_cache(CACHE_ENTRIES)(encode)
-        return lambda stretches: [known(one) if len(one) <= CACHED_LENGTH else encode(one) for one in stretches]
+        return RecentResults(encode, CACHE_BYTES)
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text. Added tokens that stand in a text are recognised, and none is put in."""
         cuts = _independent_cuts(texts)
         stretches = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = pa.array(self._encode_stretches(stretches.dictionary.to_numpy(False)), pa.large_binary())
-        packed = Texts.of(distinct.take(stretches.indices))
+        packed = Texts.of(self._encode_stretches(stretches.dictionary).take(stretches.indices))
         offsets = packed.offsets[np.searchsorted(cuts, texts.offsets)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.data.view(np.int32))
 
@@ -234,7 +295,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = F
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in Texts.of(batch["text"]).slices():
+            for rows, texts in Texts.of(batch["text"]).slices(PORTION_BYTES):
                 ids = shared.value.encode(texts)
                 decoded = {"decoded": shared.value.decode(ids)} if round_trip else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": ids, **decoded})

@@ -101,9 +101,9 @@ class Texts:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def slices(self) -> Iterator[tuple[slice, "Texts"]]:
-        """All texts, whole, in portions of bounded size, each with the rows that it holds."""
-        for rows in portions(np.maximum(self.sizes, SLICE_BYTES // SLICE_ROWS), SLICE_BYTES):
+    def slices(self, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, "Texts"]]:
+        """All texts, whole, in portions of ``limit`` bytes or one longer text, each with the rows that it holds."""
+        for rows in portions(np.maximum(self.sizes, SLICE_BYTES // SLICE_ROWS), limit):
             offsets = self.offsets[rows.start : rows.stop + 1]
             yield rows, Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
