@@ -14,6 +14,7 @@ from tests.support import (
 )
 from tradesieve import schema
 from tradesieve.errors import WriteConflict
+from tradesieve.plans.layout import compact_table
 from tradesieve.session import small_table
 from tradesieve.sources.filesystem import Files
 from tradesieve.sources.tables import BUCKETS_SETTING, Step
@@ -98,6 +99,26 @@ def test_an_upsert_rewrites_only_its_buckets_and_leaves_a_plain_scan(spark, stor
     assert bag(table.read().where("key = '7'")) == {("7", -7): 1}
 
 
+def test_compaction_gives_a_grown_table_more_buckets(spark, store):
+    stored = spark.range(30_000).selectExpr("nullif(CAST(id AS STRING), '0') AS key", "xxhash64(id) AS value")
+    with session_settings(spark, {BUCKETS_SETTING: "2"}):
+        table = store.table("pairs", PAIR, ["key"])
+    table.replace(stored, Step("job", 1))
+    with stopped_before_commit_to("pairs"):
+        compact_table(table, target_file_bytes=40_000)
+    assert table.buckets == 2
+
+    for _ in range(2):
+        compact_table(store.table("pairs", PAIR, ["key"]), target_file_bytes=40_000)
+    assert table.version == 2 and table.buckets == len(table.folders()) > 4 and table.has_done(Step("job", 1))
+    assert bag(table.read()) == bag(stored)
+
+    before, changes = set(table.folders()), pairs(spark, ("7", -7), (None, 0))
+    table.upsert(changes)
+    assert bag(table.look_up(changes)) == bag(changes) and table.read().count() == 30_000
+    assert len(before - set(table.folders())) <= 2
+
+
 def test_a_key_with_very_many_stored_rows_is_split_by_an_upsert(spark, store):
     table = store.table("pairs", PAIR, ["key"])
     stored = spark.range(0, 60_000, numPartitions=8)

@@ -37,20 +37,27 @@ def _in_order(table: Table, ranges: int | None = None) -> Callable[[DataFrame],
     return arrange
 
 
+def _files_needed(table: Table, folders: Iterable[str], target_file_bytes: int) -> int:
+    return math.ceil(sum(Files(table.spark, folder).size(folder) for folder in folders) / target_file_bytes)
+
+
 def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that appends have left in pieces as sorted files of about the target size.
 
     No row changes, tidy partitions are not touched, and streams and increments do not take the rewritten
-    rows for new ones.
+    rows for new ones. A keyed table whose buckets have grown past twice that size gets more of them, so that
+    the cost of changing one key does not grow with the table.
     """
-    if untidy := table.untidy_partitions():
-        size = sum(Files(table.spark, folder).size(folder) for folder in table.folders(untidy))
-        table.rewrite(untidy, lambda rows: rows, arrange=_in_order(table, math.ceil(size / target_file_bytes)))
+    if table.key and (buckets := _files_needed(table, table.folders(), target_file_bytes)) > 2 * table.buckets:
+        table.rebucket(buckets)
+    elif untidy := table.untidy_partitions():
+        files = _files_needed(table, table.folders(untidy), target_file_bytes)
+        table.rewrite(untidy, lambda rows: rows, arrange=_in_order(table, files))
 
 
 def compact_store(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """:func:`compact_table` for every table that grows with the feed."""
-    histories = (store.landing, store.load_history, store.messages)
+    histories = (store.landing, store.load_history, store.messages, store.contenders)
     for table in (*histories, store.valid_trades, store.rejections, store.archive, store.archived_keys):
         compact_table(table, target_file_bytes)
 

@@ -13,7 +13,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -109,9 +109,12 @@ class Table:
     @property
     def partition(self) -> Column:
         """The partition that a row belongs in, as text."""
-        if self.key:
-            return F.pmod(F.xxhash64(*self.key), self._contents().buckets or self._first_buckets).cast("string")
-        return F.coalesce(F.lit(self._period).cast("string"), F.lit(_UNDATED))
+        return self._partition_in(self._contents())
+
+    @property
+    def buckets(self) -> int:
+        """The number of hash buckets of a table with a key."""
+        return self._contents().buckets or self._first_buckets
 
     def appends_folder(self) -> str:
         """Where appended rows, and no others, appear once they are committed. A stream can follow it."""
@@ -239,6 +242,18 @@ class Table:
 
                 self.rewrite(touched, merged, step, self._by_key)
 
+    def rebucket(self, buckets: int) -> None:
+        """Deal the rows into another number of ``buckets``. No row changes, nor how far any writer has come."""
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to bucket by")
+        resized = replace(self._contents(), buckets=buckets)
+        self._commit(resized, self._write(self.read(), resized, self._by_key), None)
+
+    def _partition_in(self, contents: _Contents) -> Column:
+        if self.key:
+            return F.pmod(F.xxhash64(*self.key), contents.buckets or self._first_buckets).cast("string")
+        return F.coalesce(F.lit(self._period).cast("string"), F.lit(_UNDATED))
+
     def _keys_of(self, rows: DataFrame) -> KeySet:
         return KeySet(rows, *self.key, summary=F.collect_set(self.partition))
 
@@ -264,7 +279,7 @@ class Table:
         """Write a folder per partition. An append waits out of the streams' sight until it is committed."""
         name = f"{before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{_PENDING if area == _APPENDS else area}/{name}"
-        rows = self._conform(rows, self.partition.alias(PARTITION))
+        rows = self._conform(rows, self._partition_in(before).alias(PARTITION))
         rows = arrange(rows) if arrange else rows
         if not self.key and self._period is None:
             rows.drop(PARTITION).write.options(**self._parquet_options).parquet(folder)
