@@ -216,3 +216,25 @@ def test_a_file_read_in_many_splits_is_numbered_and_salvaged_as_a_whole(spark, s
     )
     resent = load_files(store, tmp_path / "salvage/resend", NEXT_RUN)
     assert resent.succeeded and resent.rows_loaded == 170
+
+
+def tasks_of(spark, jobs) -> int:
+    tracker = spark.sparkContext.statusTracker()
+    return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+
+
+def test_many_files_cost_neither_a_task_nor_a_call_into_the_jvm_each_to_list_and_move(spark, drop, tmp_path):
+    for number in range(1100):
+        deliver(drop, f"{number}.jsonl", line("A"))
+    session = spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    folder = DropFolder(session, drop)
+    with counted_jobs(spark) as jobs:
+        assert not folder.open(folder.names).unreadable
+    assert tasks_of(spark, jobs) <= 2 * spark.sparkContext.defaultParallelism
+
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as calls:
+        folder.move(folder.names, str(tmp_path / "moved"))
+    assert calls.call_count < len(folder.names)
+    assert sorted(path.name for path in (tmp_path / "moved").iterdir()) == folder.names

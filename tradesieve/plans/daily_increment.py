@@ -21,6 +21,7 @@ from tradesieve.plans.incremental import run_increment, taken_through
 from tradesieve.plans.load import Shelves, load_files, record_unaccounted_files, summed_up
 from tradesieve.plans.marts import not_withdrawn, stage_landed
 from tradesieve.plans.quality import check
+from tradesieve.session import cached
 from tradesieve.sources.dropfolder import ENDINGS
 from tradesieve.sources.store import Store
 from tradesieve.sources.tables import Step
@@ -73,10 +74,11 @@ def run_daily_increment(
     fresh = not_withdrawn(store, store.messages.appended(outset.messages))
     touched, logged = KeySet(fresh, "trade_id"), store.rejections.appended(outset.rejections)
     before, after = (touched.pick(store.valid_trades.read(version)) for version in (outset.valid_trades, None))
-    classified = classify(fresh.unionByName(touched.pick(store.contenders.read(outset.contenders))), rules)
-    relations = {"staged": classified, "classified": classified, "valid": after, "rejected": logged}
     load = summed_up(store.load_history.appended(outset.load_history))
-    run = DailyRun(load, check(store, relations, standard_suite(rules), run_time))
+    with cached(touched.pick(store.contenders.read(outset.contenders))) as earlier:
+        classified = classify(fresh.unionByName(earlier), rules)
+        relations = {"staged": classified, "classified": classified, "valid": after, "rejected": logged}
+        run = DailyRun(load, check(store, relations, standard_suite(rules), run_time))
 
     figures = side_by_side(
         logged.agg(F.count("*").alias("new_rejections")),

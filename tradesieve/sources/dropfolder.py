@@ -75,6 +75,7 @@ class DropFolder:
 
     def move(self, names: Iterable[str], target: str) -> None:
         """Move the named files into the folder ``target``. If a name is taken there, the newcomer's gets a suffix."""
+        target = self._files.absolute(target)
 
         def move_one(name: str) -> None:
             suffix = f".{uuid.uuid4().hex[:8]}" if self._files.exists(f"{target}/{name}") else ""

@@ -1,12 +1,22 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import os
 import uuid
+from contextlib import suppress
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _mounted(path: str) -> str | None:
+    """The operating system's name for an :meth:`Files.absolute` path on a local or mounted disk, else None.
+
+    Asking the system directly takes a small part of the time that the calls into the JVM take.
+    """
+    return path.removeprefix("file:") if path.startswith("file:/") and not path.startswith("file://") else None
+
+
 class Files:
     """The Hadoop file system that holds ``location``: HDFS, an object store or the local disk."""
 
@@ -19,7 +29,7 @@ class Files:
             self._system = self._system.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+        return os.path.exists(local) if (local := _mounted(path)) else self._system.exists(self._path(path))
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, so that it means the same from any working directory."""
@@ -63,6 +73,10 @@ class Files:
         """Give a file a name that is not yet taken."""
         if self.exists(target):
             raise FileExistsError(target)
+        if _mounted(source) and _mounted(target):
+            # What the system refuses is left to Hadoop, which can also move a file between two disks.
+            with suppress(OSError):
+                return os.rename(_mounted(source), _mounted(target))
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
