@@ -15,6 +15,7 @@ from tradesieve.plans.load import LoadResult, Shelves, load_files, salvage_quara
 from tradesieve.session import small_table
 from tradesieve.sources import dropfolder
 from tradesieve.sources.dropfolder import ENDINGS, DropFolder
+from tradesieve.sources.filesystem import Files
 from tradesieve.sources.store import Store
 from tradesieve.streaming.ingest import ingest_files
 
@@ -238,3 +239,17 @@ def test_many_files_cost_neither_a_task_nor_a_call_into_the_jvm_each_to_list_and
         folder.move(folder.names, str(tmp_path / "moved"))
     assert calls.call_count < len(folder.names)
     assert sorted(path.name for path in (tmp_path / "moved").iterdir()) == folder.names
+
+
+def test_oddly_named_files_are_read_where_they_lie(store, drop):
+    deliver(drop, "_a.jsonl", line("A"))
+    (drop / "10:00.jsonl.gz").write_bytes(gzip.compress(line("B").encode()))
+    with patch.object(Files, "copy", side_effect=AssertionError):
+        assert load_files(store, drop, RUN_TIME) == LoadResult(2, 2)
+    assert bag(store.landing.read(), "source_file_name") == {("_a.jsonl",): 1, ("10:00.jsonl.gz",): 1}
+
+
+def test_oddly_named_files_also_load_from_a_disk_without_links(store, drop):
+    deliver(drop, "_a.jsonl", line("A"))
+    with patch("os.symlink", side_effect=PermissionError):
+        assert load_files(store, drop, RUN_TIME) == LoadResult(1, 1)

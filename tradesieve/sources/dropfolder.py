@@ -65,7 +65,7 @@ class DropFolder:
 
     def open(self, names: Collection[str]) -> Delivery:
         """Prepare to read the named files and no others. Damaged gzip files and folders are unreadable."""
-        aliases = self._copy_to_aliases([name for name in names if _NEEDS_ALIAS.search(name)])
+        aliases = self._make_aliases([name for name in names if _NEEDS_ALIAS.search(name)])
         paths = {name: aliases.get(name, f"{self._folder}/{name}") for name in names}
         damaged = _damaged(self._spark, [path for path in paths.values() if path.endswith(".gz")])
         lines = _read_lines(self._spark, [path for path in paths.values() if _base_name(path) not in damaged])
@@ -85,14 +85,16 @@ class DropFolder:
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
             list(pool.map(move_one, names))
 
-    def _copy_to_aliases(self, names: Sequence[str]) -> dict[str, str]:
+    def _make_aliases(self, names: Sequence[str]) -> dict[str, str]:
         if not names:
             return {}
-        folder = scratch_folder(self._spark, "aliases")
+        scratch = scratch_folder(self._spark, "aliases")
+        shared = Files(self._spark, scratch)
+        folder = shared.absolute(scratch)
         aliases = {name: f"{folder}/{uuid.uuid4().hex}.{name.rpartition('.')[2]}" for name in names}
-        Files(self._spark, folder).make_folder(folder)
+        shared.make_folder(folder)
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-            list(pool.map(self._files.copy, (f"{self._folder}/{name}" for name in aliases), aliases.values()))
+            list(pool.map(self._files.alias, (f"{self._folder}/{name}" for name in aliases), aliases.values()))
         return aliases
 
     def _under_delivered_names(self, lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

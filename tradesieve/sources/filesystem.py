@@ -96,5 +96,12 @@ class Files:
         copy = self._java("org.apache.hadoop.fs.FileUtil").copy
         copy(self._system, self._path(source), destination, self._path(target), False, False, settings)
 
+    def alias(self, source: str, target: str) -> None:
+        """Make a file readable under the new name ``target`` too: by a link where the disk has links, else a copy."""
+        if _mounted(source) and _mounted(target):
+            with suppress(OSError):
+                return os.symlink(_mounted(source), _mounted(target))
+        self.copy(source, target)
+
     def _java(self, name: str):
         return getattr(self._spark._jvm, name)
