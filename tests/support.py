@@ -265,6 +265,14 @@ def counted_jobs(spark):
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffled_rows(spark, jobs) -> int:
+    """How many rows the finished ``jobs`` wrote to shuffles."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

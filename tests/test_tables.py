@@ -9,15 +9,17 @@ from tests.support import (
     counted_jobs,
     plan_of,
     session_settings,
+    shuffled_rows,
     stopped_before_commit_to,
     write_parquet,
 )
 from tradesieve import schema
 from tradesieve.errors import WriteConflict
+from tradesieve.operators.skew import BROADCAST_BYTES_SETTING
 from tradesieve.plans.layout import compact_table
 from tradesieve.session import small_table
 from tradesieve.sources.filesystem import Files
-from tradesieve.sources.tables import BUCKETS_SETTING, Step
+from tradesieve.sources.tables import BUCKETS_SETTING, Step, Update
 
 PAIR = schema.table_of(key=schema.TEXT, value=schema.INTEGER)
 
@@ -145,3 +147,29 @@ def test_unsuitable_writes_are_refused(spark, store):
         store.table("pairs", PAIR).upsert(pairs(spark, ("a", 1)))
     with pytest.raises(ValueError, match="has a key"):
         store.table("pairs", PAIR, ["key"]).append(pairs(spark, ("a", 1)))
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(10**6, 10_000), (20_000, 50_000), (0, 650_000)])
+def test_an_upsert_into_large_files_is_exact_and_shuffles_few_other_rows(spark, store, broadcast_bytes, most_shuffled):
+    def numbered(ids, value):
+        return ids.selectExpr("nullif(CAST(id AS STRING), '0') AS key", f"{value} AS value")
+
+    with session_settings(spark, {BUCKETS_SETTING: "2", "spark.sql.adaptive.enabled": "false"}):
+        table = store.table("pairs", PAIR, ["key"])
+        table.replace(numbered(spark.range(200_000).coalesce(1), "xxhash64(id)"))
+    changes = numbered(spark.range(0, 220_000, 100), "id")
+    cleared = Update(F.col("value") < 0, lambda rows: rows.withColumn("value", F.greatest("value", F.lit(0))))
+    limits = {BROADCAST_BYTES_SETTING: str(broadcast_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        with counted_jobs(spark) as jobs:
+            found = bag(table.look_up(changes))
+            table.upsert(changes, keep=F.col("value") != 500, others=cleared)
+        assert shuffled_rows(spark, jobs) < most_shuffled
+        table.upsert(changes, keep=F.col("value") != 500)
+
+    assert found == bag(numbered(spark.range(0, 200_000, 100), "xxhash64(id)"))
+    remaining = spark.range(220_000).where("(id < 200000 OR id % 100 = 0) AND id != 500")
+    expected = numbered(remaining, "if(id % 100 = 0, id, greatest(xxhash64(id), 0))")
+    assert table.read().count() == expected.count() and expected.exceptAll(table.read()).isEmpty()
+    assert all(table.partitions_of(table.read_partitions({name})) == {name} for name in table.partitions())
+    assert table.untidy_partitions() == {"0", "1"}
