@@ -3,7 +3,18 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests import brute_force
-from tests.support import RUN_TIME, bag, message, messages, stopped_before_commit_to, trade, trades, unruly_feed
+from tests.support import (
+    RUN_TIME,
+    bag,
+    counted_jobs,
+    message,
+    messages,
+    shuffled_rows,
+    stopped_before_commit_to,
+    trade,
+    trades,
+    unruly_feed,
+)
 from tradesieve.operators.facts import as_messages
 from tradesieve.plans.backout import back_out_bad_batches
 from tradesieve.plans.expiry import expire_trades
@@ -148,3 +159,15 @@ def test_expiry_rewrites_only_the_buckets_of_due_trades_and_keeps_their_other_ro
 
     assert bag(store.valid_trades.read()) == bag([due | {"trade_status": "EXPIRED"}] * 2 + others)
     assert store.valid_trades.version == 2 and len(before - set(store.valid_trades.folders())) == 1
+
+
+@pytest.mark.parametrize(("day", "is_shuffled"), [("id DIV 15000", False), ("id % 4", True)])
+def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, day, is_shuffled):
+    times = spark.range(0, 60_000, numPartitions=4).selectExpr(
+        f"CAST(date_add(DATE '2024-03-01', int({day})) AS TIMESTAMP_NTZ) AS loaded_at"
+    )
+    feed = times.crossJoin(messages(spark, [message()]).drop("loaded_at").hint("broadcast"))
+    with counted_jobs(spark) as jobs:
+        import_messages(store, feed)
+    assert (shuffled_rows(spark, jobs) >= 60_000) == is_shuffled
+    assert store.messages.read().count() == 60_000 and len(store.messages.read().inputFiles()) == 4

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.clock import moment
+from tradesieve.functions.clock import load_day, moment
 from tradesieve.functions.precedence import has_full_key
 from tradesieve.functions.rules import STANDARD_RULES, Rules
 from tradesieve.operators.classification import classify, is_leader, is_valid, still_matters
 from tradesieve.operators.facts import as_messages, as_trades, rejected_trades
 from tradesieve.plans.expiry import expire_trades, expiry
+from tradesieve.plans.load import SMALL_FILE_ROWS
 from tradesieve.plans.marts import append_unlogged, built_through, log_rejections, not_withdrawn
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
@@ -49,15 +50,19 @@ def high_water_mark(store: Store) -> Mark | None:
 def import_messages(store: Store, feed: DataFrame) -> None:
     """Add to the store the messages of a typed ``feed`` kept elsewhere that were loaded after the high-water mark.
 
-    A load dated at or before the mark is an error, not a gap.
+    A load dated at or before the mark is an error, not a gap. The messages are shuffled only if writing them
+    as they are read would leave small files.
     """
     mark = high_water_mark(store)
     is_fresh = F.col("loaded_at") > moment(mark.loaded_at) if mark else F.lit(True)
-    newest, total, earlier = feed.agg(F.max("loaded_at"), F.count("*"), F.count_if(~is_fresh)).first()
+    file = F.when(is_fresh, F.xxhash64(F.spark_partition_id(), load_day()))
+    figures = (F.max("loaded_at"), F.count("*"), F.count_if(~is_fresh), F.approx_count_distinct("_file"))
+    newest, total, earlier, files = feed.withColumn("_file", file).agg(*figures).first()
     if mark and earlier > mark.messages:
         raise ValueError(f"{earlier - mark.messages} message(s) landed behind the high-water mark {mark.loaded_at}")
     if earlier < total:
-        by_day = store.messages.by_partition(feed.where(is_fresh))
+        fresh = feed.where(is_fresh)
+        by_day = store.messages.by_partition(fresh) if total - earlier < files * SMALL_FILE_ROWS else fresh
         store.messages.append(by_day, Step(_HIGH_WATER_MARK, f"{newest.isoformat()} {total:020d}"))
 
 
