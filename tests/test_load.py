@@ -253,3 +253,11 @@ def test_oddly_named_files_also_load_from_a_disk_without_links(store, drop):
     deliver(drop, "_a.jsonl", line("A"))
     with patch("os.symlink", side_effect=PermissionError):
         assert load_files(store, drop, RUN_TIME) == LoadResult(1, 1)
+
+
+def test_small_files_share_their_tasks(spark, store, drop):
+    for number in range(300):
+        deliver(drop, f"{number}.jsonl", line("A"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), counted_jobs(spark) as jobs:
+        assert load_files(store, drop, RUN_TIME) == LoadResult(300, 300)
+    assert max(tasks_of(spark, [job]) for job in jobs) < 300
