@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,14 +16,16 @@ from tests.support import (
     trades,
     unruly_feed,
 )
+from tradesieve.functions.rules import STANDARD_RULES
 from tradesieve.operators.facts import as_messages
 from tradesieve.plans.backout import back_out_bad_batches
 from tradesieve.plans.expiry import expire_trades
-from tradesieve.plans.incremental import high_water_mark, import_messages, merge_messages, run_increment
+from tradesieve.plans.incremental import high_water_mark, import_messages, judged_against, merge_messages, run_increment
 from tradesieve.plans.layout import compact_store
 from tradesieve.plans.marts import build_marts
 from tradesieve.schema import INVALID_NOTIONAL, LOWER_VERSION
 from tradesieve.sources.store import Store
+from tradesieve.sources.tables import Step
 
 
 def take_in(store, feed, run_time):
@@ -171,3 +174,19 @@ def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, day, is_s
         import_messages(store, feed)
     assert (shuffled_rows(spark, jobs) >= 60_000) == is_shuffled
     assert store.messages.read().count() == 60_000 and len(store.messages.read().inputFiles()) == 4
+
+
+def test_the_contenders_of_a_batch_are_looked_up_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    stored = messages(spark, [message("A"), message("B")])
+    contenders = Mock(**{"look_up.return_value": stored.mapInArrow(counted, stored.schema)})
+    fresh = messages(spark, [message("A", 2), message("B", 2)])
+    with judged_against(contenders, fresh, STANDARD_RULES, Step("job", 1)) as classified:
+        assert bag(classified.where("version = 1"), "disposition") == {(LOWER_VERSION,): 2}
+    assert reads.value == 2

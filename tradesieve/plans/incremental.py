@@ -99,7 +99,10 @@ def run_increment(store: Store, run_time: datetime, rules: Rules = STANDARD_RULE
 @contextmanager
 def judged_against(contenders: Table, fresh: DataFrame, rules: Rules, step: Step) -> Iterator[DataFrame]:
     """Classify ``fresh`` messages with the ``contenders`` of their trades, and store the new ones after the block."""
-    with cached(classify(contenders.look_up(fresh).unionByName(fresh), rules)) as classified:
+    with (
+        cached(contenders.look_up(fresh)) as earlier,
+        cached(classify(earlier.unionByName(fresh), rules)) as classified,
+    ):
         yield classified
         contenders.upsert(classified.where(still_matters()), step=step)
 
