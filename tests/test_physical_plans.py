@@ -162,3 +162,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_compaction_bounds_each_sort_however_well_the_rows_compress(spark, store):
+    rows = spark.range(2_500_000).selectExpr("id DIV 1000 AS value")
+    table = store.table("values", rows.schema)
+    table.append(rows)
+    layout.compact_table(table)
+    sizes = [pq.read_metadata(urlparse(uri).path).num_rows for uri in table.read().inputFiles()]
+    assert sum(sizes) == 2_500_000 and len(sizes) == 2 and max(sizes) <= 2_000_000

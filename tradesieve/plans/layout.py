@@ -17,6 +17,9 @@ from tradesieve.sources.tables import PARTITION, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# One task sorts each file, and rows take ten times or more in memory what they take in Parquet.
+ROWS_PER_SORT = 2_000_000
+
 # Small row groups and pages: in sorted data their min and max then rule out nearly all of a file.
 LOOKUP_OPTIONS = {"parquet.block.size": str(32 * 1024 * 1024), "parquet.page.row.count.limit": "2000"}
 
@@ -47,12 +50,15 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> N
     No row changes, tidy partitions are not touched, and streams and increments do not take the rewritten
     rows for new ones. A keyed table whose buckets have grown past twice that size gets more of them, so that
     the cost of changing one key does not grow with the table.
+
+    Files stay below the target size where that would be more than about ``ROWS_PER_SORT`` rows.
     """
     if table.key and (buckets := _files_needed(table, table.folders(), target_file_bytes)) > 2 * table.buckets:
         table.rebucket(buckets)
     elif untidy := table.untidy_partitions():
         files = _files_needed(table, table.folders(untidy), target_file_bytes)
-        table.rewrite(untidy, lambda rows: rows, arrange=_in_order(table, files))
+        sorts = math.ceil(table.read_partitions(untidy).count() / ROWS_PER_SORT)
+        table.rewrite(untidy, lambda rows: rows, arrange=_in_order(table, max(files, sorts)))
 
 
 def compact_store(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
