@@ -266,10 +266,10 @@ def counted_jobs(spark):
 
 
 def shuffled_rows(spark, jobs) -> int:
-    """How many rows the finished ``jobs`` wrote to shuffles."""
+    """How many rows the finished ``jobs`` wrote to shuffles. A long session forgets skipped stages, which wrote none."""
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 

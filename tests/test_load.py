@@ -221,7 +221,8 @@ def test_a_file_read_in_many_splits_is_numbered_and_salvaged_as_a_whole(spark, s
 
 def tasks_of(spark, jobs) -> int:
     tracker = spark.sparkContext.statusTracker()
-    return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    return sum(stage.numTasks for stage in stages if stage)
 
 
 def test_many_files_cost_neither_a_task_nor_a_call_into_the_jvm_each_to_list_and_move(spark, drop, tmp_path):
