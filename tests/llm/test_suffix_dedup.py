@@ -82,3 +82,14 @@ def test_multikey_quicksort_orders_like_sorted(strings):
     assert ordered == sorted(strings)
     shared = shared_with_previous(texts, texts.offsets[order], texts.sizes[order])
     assert shared.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)]
+
+
+def test_a_repeat_is_measured_in_bytes_however_many_words_it_has(spark):
+    short, long = (" ".join(f"{letter}{number:0{digits}d}" for number in range(60)) for letter, digits in ("a4", "b6"))
+    found = remove_repeated_substrings(documents(spark, [f"1{short}", f"2{short}", f"3{long}", f"4{long}"]))
+    assert by_id(found, "n_bytes", "kept") == {
+        0: (360, f"1{short}".encode()),
+        1: (360, f"2{short}".encode()),
+        2: (480, b"3"),
+        3: (480, b"4"),
+    }
