@@ -4,7 +4,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import FORCE_SPREADING, NO_BROADCASTS, bag, largest_share_of_null_keys, plan_of, session_settings
+from tests.support import (
+    FORCE_SPREADING,
+    NO_BROADCASTS,
+    bag,
+    counted_jobs,
+    largest_share_of_null_keys,
+    plan_of,
+    session_settings,
+    shuffled_rows,
+)
 from tradesieve import schema
 from tradesieve.operators import skew
 from tradesieve.operators.components import connected_components
@@ -77,3 +86,14 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
         found = connected_components(small_table(spark, [dict(zip(columns.names, link)) for link in links], columns))
         groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in groups) == [["a", "b"], sorted(chain), sorted(star)]
+
+
+@pytest.mark.parametrize("shared", [0, 100, 5000])
+def test_a_large_key_set_does_not_shuffle_its_keys_without_a_match(spark, shared):
+    wanted = spark.range(60_000, numPartitions=2).selectExpr("string(nullif(id, 0)) AS key")
+    stored = spark.range(-10_000, shared).selectExpr("id", "string(nullif(id, 0)) AS key")
+    with session_settings(spark, {**NO_BROADCASTS, skew.BROADCAST_BYTES_SETTING: "200000"}):
+        with counted_jobs(spark) as jobs:
+            picked = bag(KeySet(wanted, "key").pick(stored.union(stored)), "id")
+    assert picked == bag([(number,) for number in range(shared)] * 2)
+    assert shuffled_rows(spark, jobs) < 60_000

@@ -1,5 +1,7 @@
 """What a batch of a stream shuffles must follow the batch, not all that came before it."""
 
+from datetime import datetime
+
 from tests.support import bag, message, messages, session_settings, shuffled_rows
 from tradesieve import schema
 from tradesieve.operators.skew import BROADCAST_BYTES_SETTING
@@ -24,3 +26,31 @@ def test_verdicts_do_not_shuffle_the_leaders_of_other_trades(spark, store):
     assert bag(verdicts(store).read().groupBy("known_version", "verdict").count()) == bag(
         [(2, schema.VALID_CURRENT, 50_000), (2, schema.LOWER_VERSION, 1000)]
     )
+
+
+def test_verdicts_read_a_large_batch_with_a_hot_trade_three_times(spark, store):
+    terms = messages(spark, [message()]).drop("trade_id", "version").hint("broadcast")
+    with session_settings(spark, LARGE_BATCHES):
+        for version in (1, 2):
+            keys = spark.range(6000).selectExpr("string(greatest(id, 3999)) AS trade_id", f"{version}L AS version")
+            store.messages.append(keys.crossJoin(terms))
+            stream = answer_arrivals(store, follow_table(store.messages))
+            stream.awaitTermination()
+
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 3 * 6000
+    assert bag(verdicts(store).read(), "verdict") == {(schema.VALID_CURRENT,): 4002, (schema.SUPERSEDED,): 7998}
+
+
+def test_verdicts_carry_on_from_whole_leaders_and_store_only_their_standing(spark, store):
+    known = store.table("verdict_leaders", schema.MESSAGE, ["trade_id"])
+    known.replace(messages(spark, [message(version=2, loaded_at=datetime(2024, 1, 10))]))
+    later = [message(version=version, loaded_at=datetime(2024, 1, 11)) for version in (1, 2, 2)]
+    store.messages.append(messages(spark, later))
+    answer_arrivals(store, follow_table(store.messages)).awaitTermination()
+
+    assert bag(verdicts(store).read(), "version", "known_version", "verdict") == bag(
+        [(1, 2, schema.LOWER_VERSION), (2, 2, schema.VALID_CURRENT), (2, 2, schema.SUPERSEDED)]
+    )
+    stored = spark.read.parquet(*known.folders())
+    assert stored.columns == ["trade_id", "version", "event_timestamp", "loaded_at"]
+    assert bag(stored, "version", "loaded_at") == {(2, datetime(2024, 1, 11)): 1}

@@ -19,7 +19,7 @@ from tradesieve.operators.skew import BROADCAST_BYTES_SETTING
 from tradesieve.plans.layout import compact_table
 from tradesieve.session import small_table
 from tradesieve.sources.filesystem import Files
-from tradesieve.sources.tables import BUCKETS_SETTING, Step, Update
+from tradesieve.sources.tables import BUCKETS_SETTING, Found, Step, Update
 
 PAIR = schema.table_of(key=schema.TEXT, value=schema.INTEGER)
 
@@ -173,3 +173,16 @@ def test_an_upsert_into_large_files_is_exact_and_shuffles_few_other_rows(spark,
     assert table.read().count() == expected.count() and expected.exceptAll(table.read()).isEmpty()
     assert all(table.partitions_of(table.read_partitions({name})) == {name} for name in table.partitions())
     assert table.untidy_partitions() == {"0", "1"}
+
+
+def test_an_upsert_replaces_the_rows_that_its_look_up_found(spark, store, either_plan):
+    def rows(*records):
+        return small_table(spark, [dict(zip(PAIR.names, record)) for record in records], PAIR)
+
+    table = store.table("looked_up", PAIR, ["key"])
+    table.replace(rows(("other", 1), ("twice", 1), ("twice", 2), ("gone", 1), (None, 1)))
+    changes = rows(("twice", 3), ("gone", 0), (None, 4), ("new", 5), ("new", 5))
+    found = Found(changes, table.look_up(changes))
+    assert bag(found.stored) == bag([("twice", 1), ("twice", 2), ("gone", 1), (None, 1)])
+    table.upsert(changes, keep=F.col("value") > 0, found=found)
+    assert bag(table.read()) == bag([("other", 1), ("twice", 3), (None, 4), ("new", 5), ("new", 5)])

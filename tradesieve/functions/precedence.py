@@ -7,13 +7,20 @@ Messages without a version cannot be compared with numbered ones. They compete a
 a trade has up to two *lanes*, and the strongest message of a lane is its *leader*.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradesieve import schema
 
-_RECENCY = ("event_timestamp", "loaded_at", "source_file_name")
-_WITHIN_VERSION = (*_RECENCY, *schema.TERMS, "status", "source_system")
+# Messages of different loads never tie on both times, so no other column decides between them within a version.
+ACROSS_LOADS = ("event_timestamp", "loaded_at")
+_RECENCY = (*ACROSS_LOADS, "source_file_name")
+WITHIN_VERSION = (*_RECENCY, *schema.TERMS, "status", "source_system")
+
+# All that a later load needs to know of a message to compete with it.
+STANDING = schema.table_of(*(schema.MESSAGE[name] for name in ("trade_id", "version", *ACROSS_LOADS)))
 
 
 def unnumbered() -> Column:
@@ -31,17 +38,18 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_first(name) for name in _RECENCY]
 
 
-def strongest_first() -> list[Column]:
+def strongest_first(by: Sequence[str] = WITHIN_VERSION) -> list[Column]:
     """Sort order of a trade's messages; the unnumbered lane comes last."""
-    return [F.desc_nulls_last("version"), *(F.desc_nulls_first(name) for name in _WITHIN_VERSION)]
+    return [F.desc_nulls_last("version"), *(F.desc_nulls_first(name) for name in by)]
 
 
-def packed(*carried: str) -> Column:
+def packed(*carried: str, by: Sequence[str] = WITHIN_VERSION) -> Column:
     """A message as a struct that compares by precedence, so ``max`` finds the leader of a lane.
 
-    It holds every message column but ``trade_id`` under its own name, then the ``carried`` columns.
+    It holds the version and the columns to compare ``by`` under their own names, then the ``carried`` columns.
+    By default that is every message column but ``trade_id``.
     """
-    fields = ["version", *(f"{name} IS NULL AS no_{name}, {name}" for name in _WITHIN_VERSION), *carried]
+    fields = ["version", *(f"{name} IS NULL AS no_{name}, {name}" for name in by), *carried]
     return F.expr(f"struct({', '.join(fields)})")
 
 

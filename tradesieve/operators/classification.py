@@ -10,25 +10,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesieve import schema
-from tradesieve.functions.precedence import newest_first, packed, strongest_first, unnumbered
+from tradesieve.functions.precedence import WITHIN_VERSION, newest_first, packed, strongest_first, unnumbered
 from tradesieve.functions.rules import STANDARD_RULES, Rules, content_verdict, is_sound
 from tradesieve.operators.skew import Groups, HotKeys, SpreadGroups, by_group, sum_of
 from tradesieve.session import checkpointed
 
 
-def strongest(messages: DataFrame, *keys: Column | str) -> DataFrame:
-    """The one winning message of each group.
+def strongest(messages: DataFrame, *keys: Column | str, by: Sequence[str] = WITHIN_VERSION) -> DataFrame:
+    """The one winning message of each group. Within a version, messages are compared ``by`` the given columns.
 
     Spark keeps only each group's best row on the map side, so a huge group costs the shuffle one row
     per input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*strongest_first()))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*strongest_first(by)))
     return messages.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def leaders(messages: DataFrame) -> DataFrame:
+def leaders(messages: DataFrame, by: Sequence[str] = WITHIN_VERSION) -> DataFrame:
     """Each trade's winner at its highest version, and its winner among messages without a version."""
-    return strongest(messages, "trade_id", unnumbered())
+    return strongest(messages, "trade_id", unnumbered(), by=by)
 
 
 def current_messages(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

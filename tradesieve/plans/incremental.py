@@ -24,7 +24,7 @@ from tradesieve.plans.load import SMALL_FILE_ROWS
 from tradesieve.plans.marts import append_unlogged, built_through, log_rejections, not_withdrawn
 from tradesieve.session import cached
 from tradesieve.sources.store import Store
-from tradesieve.sources.tables import Step, Table
+from tradesieve.sources.tables import Found, Step, Table
 
 _HIGH_WATER_MARK = "loaded through"
 _TAKEN_THROUGH = "messages version"
@@ -100,11 +100,12 @@ def run_increment(store: Store, run_time: datetime, rules: Rules = STANDARD_RULE
 def judged_against(contenders: Table, fresh: DataFrame, rules: Rules, step: Step) -> Iterator[DataFrame]:
     """Classify ``fresh`` messages with the ``contenders`` of their trades, and store the new ones after the block."""
     with (
-        cached(contenders.look_up(fresh)) as earlier,
+        cached(fresh.select("trade_id")) as trades,
+        cached(contenders.look_up(trades)) as earlier,
         cached(classify(earlier.unionByName(fresh), rules)) as classified,
     ):
         yield classified
-        contenders.upsert(classified.where(still_matters()), step=step)
+        contenders.upsert(classified.where(still_matters()), step=step, found=Found(trades, earlier))
 
 
 def merge_messages(store: Store, batch: DataFrame, run_time: datetime, rules: Rules = STANDARD_RULES) -> None:
